@@ -42,13 +42,15 @@ def status_changes(pings: DataFrame) -> DataFrame:
     ordered = kept_timeline(pings, ARRIVAL_ORDER).annotate(previous=previous_row("status")).rows()
     before = F.col("previous.status")
     changes = ordered.where(F.col("previous").isNotNull() & ~before.eqNullSafe(F.col("status")))
-    return changes.select("seq", "taxi", "received_at", "timestamp_utc", "operator", before.alias("previous_status"), "status")
+    return changes.select(
+        "seq", "taxi", "received_at", "timestamp_utc", "operator", before.alias("previous_status"), "status"
+    )
 
 
 def status_transitions(pings: DataFrame) -> DataFrame:
     """Per operator, how often one status follows another in device time, and its share of the earlier one."""
     ordered = kept_timeline(pings, DEVICE_ORDER).annotate(previous=previous_row("status")).rows()
-    steps = ordered.select("operator", F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"))
+    steps = ordered.select("operator", "previous.status", "status").toDF("operator", "from_status", "to_status")
     counts = steps.dropna().groupBy(steps.columns).agg(F.count("*").alias("pair_count"))
     leaving = F.sum("pair_count").over(Window.partitionBy("operator", "from_status"))
     return counts.withColumn("share", F.col("pair_count") / leaving)

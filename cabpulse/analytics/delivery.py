@@ -18,7 +18,7 @@ from cabpulse.operators.pings import (
     usable_pings,
 )
 from cabpulse.operators.replay import replay_slots
-from cabpulse.operators.skew import per_key
+from cabpulse.operators.skew import find_hot_keys, per_key
 from cabpulse.operators.timeline import Timeline, previous_row, row_position
 from cabpulse.session import checkpoint
 from cabpulse.slots import SLOT_MINUTES, SLOT_US
@@ -27,20 +27,22 @@ from cabpulse.sources.positions import accepted_reports, as_pings, check_dumps
 
 def distinct_reports(pings: DataFrame) -> DataFrame:
     """The distinct combinations of taxi, device time and status, nulls included, with their ``copies``."""
-    return pings.groupBy(*REPORT_KEY, "status").agg(F.count("*").alias("copies"))
+    return pings.groupBy("taxi", "timestamp_utc", "status").agg(F.count("*").alias("copies"))
 
 
 def resent_reports(pings: DataFrame) -> DataFrame:
     """The reports that came more than once: which copy is kept, how far the copies differ and spread in time."""
+    usable = usable_pings(pings)
+    ordinary, hot = find_hot_keys(usable, REPORT_KEY).divide(usable)
 
-    def variants(name: str) -> Column:
-        # The set holds distinct statuses, operators or slots, not copies. The struct makes null a value.
-        return F.size(F.collect_set(F.struct(name))).cast("long").alias(f"{name}_count")
-
-    reports = usable_pings(pings).groupBy(*REPORT_KEY).agg(
+    # Distinct counts are costly, so the great majority of reports, which came once, is dropped first.
+    counted = ordinary.withColumn("copies", F.count("*").over(Window.partitionBy(*REPORT_KEY)))
+    repeated = counted.where(F.col("copies") > 1).drop("copies")
+    reports = (repeated if hot is None else repeated.unionByName(hot)).groupBy("taxi", "timestamp_utc").agg(
         F.count("*").alias("copies"),
         F.min(F.struct(*ARRIVAL_ORDER))["seq"].alias("kept_seq"),
-        *map(variants, ("status", "operator", "slot")),
+        # Inside a struct, null counts as a value.
+        *[F.count_distinct(F.struct(name)).alias(f"{name}_count") for name in ("status", "operator", "slot")],
         micros_between(F.min("received_at"), F.max("received_at")).alias("spread_us"),
     )
     return reports.where(F.col("copies") > 1)
@@ -86,6 +88,18 @@ def delay_percentiles(pings: DataFrame) -> DataFrame:
     )
 
 
+def wrong_clocks(pings: DataFrame, max_delay_us: int = SLOT_US) -> DataFrame:
+    """The taxis whose clock is set wrong, with the ``median_delay_us`` that would about correct it.
+
+    A backlog delays some pings, but a wrong clock shifts them all, so the test is on the median: the clock
+    is ``ahead`` if that is negative and ``behind`` if it is above ``max_delay_us``.
+    """
+    delays = distribution(kept_pings(pings), ["taxi"], delay_us())
+    taxis = delays.groupBy("taxi").agg(F.sum("count").alias("ping_count"), nearest_rank(50).alias("median_delay_us"))
+    median = F.col("median_delay_us")
+    return taxis.withColumn("clock", F.when(median < 0, "ahead").when(median > max_delay_us, "behind")).dropna()
+
+
 def slot_fill(pings: DataFrame) -> DataFrame:
     """For each of a slot's eleven minute boundaries, how many of its pings had arrived before it."""
 
@@ -126,11 +140,14 @@ def load_accounting(pings: DataFrame, state: DataFrame) -> DataFrame:
     """
     replay = replay_slots(pings, state)
     key = [*REPORT_KEY, "slot"]
-    sightings = replay.pings.select(*key, F.lit(False).alias("in_state")).union(replay.openings.select(*key, F.lit(True)))
+    delivered = replay.pings.select(*key, F.lit(False).alias("in_state"))
+    sightings = delivered.unionByName(replay.openings.select(*key, F.lit(True).alias("in_state")))
 
     def classify(rows: DataFrame) -> DataFrame:
         copies, held = F.col("copies"), F.col("held")
-        reports = rows.groupBy(key).agg(F.count_if(~F.col("in_state")).alias("copies"), F.bool_or("in_state").alias("held"))
+        reports = rows.groupBy(key).agg(
+            F.count_if(~F.col("in_state")).alias("copies"), F.bool_or("in_state").alias("held")
+        )
         first_kept_in = F.min(F.when(~held, F.col("slot"))).over(Window.partitionBy(*REPORT_KEY))
         return reports.where(copies > 0).select(
             "slot",

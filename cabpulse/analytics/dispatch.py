@@ -47,7 +47,8 @@ def feed_outages(pings: DataFrame, silence_us: int = 120 * SECOND_US, backlog_us
     # A backlog lies within two adjacent buckets of its own length, which makes the range join an equi-join.
     first_bucket = bucket_number("silent_until", backlog_us)
     recoveries = outages.withColumn("bucket", F.explode(F.array(first_bucket, first_bucket + 1)))
-    arrivals = pings.groupBy("operator", "received_at").count().withColumn("bucket", bucket_number("received_at", backlog_us))
+    instants = pings.groupBy("operator", "received_at").count()
+    arrivals = instants.withColumn("bucket", bucket_number("received_at", backlog_us))
     in_backlog = micros_between("silent_until", "received_at").between(0, backlog_us - 1)
     backlog = arrivals.join(recoveries, ["operator", "bucket"]).where(in_backlog)
     return backlog.groupBy(outages.columns).agg(F.sum("count").alias("backlog_pings"))
@@ -62,7 +63,8 @@ def rolling_activity(pings: DataFrame, minutes: int = 10) -> DataFrame:
     """
     minute = F.col("minute")
     dispatched = kept_pings(pings).dropna(subset=["operator"])
-    taxi_minutes = dispatched.groupBy("taxi", "operator", bucket_number("received_at", MINUTE_US).alias("minute")).count()
+    arrival_minute = bucket_number("received_at", MINUTE_US)
+    taxi_minutes = dispatched.groupBy("taxi", "operator", arrival_minute.alias("minute")).count()
     next_minute = F.lead(minute).over(Window.partitionBy("taxi", "operator").orderBy(minute))
     stays = (
         taxi_minutes.withColumn("leaves", F.least(next_minute, minute + minutes))
@@ -71,7 +73,8 @@ def rolling_activity(pings: DataFrame, minutes: int = 10) -> DataFrame:
     )
 
     entering = F.col("event") == 0
-    events = stays.select("operator", "pings", "taxis", F.posexplode(F.array(minute, "leaves")).alias("event", "minute"))
+    enter_and_leave = F.posexplode(F.array(minute, "leaves")).alias("event", "minute")
+    events = stays.select("operator", "pings", "taxis", enter_and_leave)
     changes = events.groupBy("operator", minute).agg(
         F.sum(F.when(entering, F.col("pings"))).alias("ping_count"),
         F.sum(F.when(entering, F.col("taxis"))).alias("taxi_count"),

@@ -104,6 +104,13 @@ SELECT * EXCLUDE (delays), delays[(ping_count * 50 + 99) // 100] AS p50_us,
        delays[-1] AS max_us
 FROM groups"""
 
+WRONG_DEVICE_CLOCKS = f"""
+WITH {KEPT_PINGS}
+SELECT taxi, count(*) AS ping_count,
+       list_sort(list(epoch_us(received_at) - epoch_us(timestamp_utc)))[(count(*) + 1) // 2] AS median_delay_us,
+       CASE WHEN median_delay_us < 0 THEN 'ahead' WHEN median_delay_us > 600000000 THEN 'behind' END AS clock
+FROM kept GROUP BY taxi HAVING clock IS NOT NULL"""
+
 SLOT_MINUTE_GRID = f"""
 WITH grid AS (
     SELECT *, slot + to_minutes(boundary_no - 10) AS boundary
@@ -288,6 +295,17 @@ SELECT taxi,
        count(*) AS ping_count, max(received_at) AS last_received_at
 FROM pings ANTI JOIN ({ENRICH_PINGS}) USING (taxi) WHERE taxi IS NOT NULL GROUP BY taxi"""
 
+MULTIPLIED_PINGS = f"""
+SELECT taxi, count(*) // count(DISTINCT seq) AS match_count,
+       count(DISTINCT (special_need_vehicle, vdm_vignette)) AS variant_count,
+       count(DISTINCT seq) AS ping_count, count(*) - ping_count AS surplus_rows
+FROM ({ENRICH_PINGS}) GROUP BY taxi HAVING surplus_rows > 0"""
+
+MISSPELLED_TAXI_IDS = """
+SELECT taxi, min(id) AS registered_id, count(DISTINCT seq) AS ping_count
+FROM pings JOIN taxis ON lower(trim(taxi, ' ')) = lower(trim(id, ' '))
+WHERE taxi NOT IN (SELECT id FROM taxis) GROUP BY taxi HAVING count(DISTINCT id) = 1"""
+
 SILENT_REGISTERED_TAXIS = f"""
 WITH {POSITION_REPORTS}
 SELECT id AS taxi, count(DISTINCT ads_id) AS permit_count, max(last_connexions.timestamp_utc) AS last_seen

@@ -21,7 +21,8 @@ DURATIONS = {"min_us": "delta_min", "max_us": "delta_max", "sum_us": "delta_sum"
 def numeric_facts(facts: DataFrame) -> DataFrame:
     """The distinct fact rows with their durations in microseconds, null where missing."""
     distinct = per_key(facts.select(FACT_COLUMNS), ["taxi_id"], lambda rows: rows.distinct())
-    return distinct.select(*FACT_KEY, "ping_count", *[parse_duration(text).alias(name) for name, text in DURATIONS.items()])
+    durations = [parse_duration(text).alias(name) for name, text in DURATIONS.items()]
+    return distinct.select(*FACT_KEY, "ping_count", *durations)
 
 
 def first_facts(facts: DataFrame, count: int) -> DataFrame:

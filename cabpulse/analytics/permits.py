@@ -1,4 +1,4 @@
-"""Pings seen through the registers: use of permits, and where traffic and registers disagree."""
+"""How permits are used: time per sticker and status, and taxis that share a permit or a vehicle."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from cabpulse.operators.enrich import enrich, taxi_stickers
 from cabpulse.operators.pings import CONNECTION_TIMEOUT_US, heard_spans
 from cabpulse.operators.skew import find_hot_keys, salted_join
 from cabpulse.operators.timeline import Timeline, previous_row
-from cabpulse.session import checkpoint
+from cabpulse.session import checkpoint, measured
 from cabpulse.sources.positions import CORE_FIELDS, as_pings, flatten_positions
 from cabpulse.sources.registry import Registers, check_registry
 
@@ -40,7 +40,7 @@ def dwell_by_report(position_dumps: DataFrame, registry_dumps: DataFrame) -> Dat
 def dwell_totals(pings: DataFrame, registers: Registers) -> DataFrame:
     """Per sticker and status: the pings, the taxis that sent them and the time spent without a change."""
     timed = pings.dropna(subset=["taxi", "timestamp_utc"]).select("seq", "taxi", "timestamp_utc", "status")
-    stickers = taxi_stickers(registers.taxis, registers.ads, registers.vehicles)
+    stickers = measured(taxi_stickers(registers.taxis, registers.ads, registers.vehicles))
     rows = _with_dwell(salted_join(timed, stickers, ["taxi"]), ["timestamp_utc", "seq"]).dropna(subset=["status"])
     return rows.groupBy("vdm_vignette", "status").agg(
         F.count("*").alias("ping_count"),
@@ -49,36 +49,6 @@ def dwell_totals(pings: DataFrame, registers: Registers) -> DataFrame:
     )
 
 
-def unmatched_taxis(pings: DataFrame, registers: Registers) -> DataFrame:
-    """The taxis whose pings enrichment loses: ``unknown_taxi``, ``unknown_vehicle`` or ``unknown_permit``."""
-    rows = registers.taxis
-    for key, register in (("vehicle_id", registers.vehicles), ("ads_id", registers.ads)):
-        known = register.select(F.col("id").alias(key)).distinct().withColumn(f"known_{key}", F.lit(True))
-        rows = salted_join(rows, known, find_hot_keys(registers.taxis, [key]), "left")
-    registered = rows.fillna(False).groupBy(F.col("id").alias("taxi")).agg(
-        F.bool_or("known_vehicle_id").alias("has_vehicle"),
-        F.bool_or(F.col("known_vehicle_id") & F.col("known_ads_id")).alias("matched"),
-    )
-    traffic = pings.dropna(subset=["taxi"]).groupBy("taxi").agg(
-        F.count("*").alias("ping_count"), F.max("received_at").alias("last_received_at")
-    )
-    reason = (
-        F.when(F.col("matched").isNull(), "unknown_taxi")
-        .when(~F.col("has_vehicle"), "unknown_vehicle")
-        .when(~F.col("matched"), "unknown_permit")
-    )
-    verdicts = traffic.join(registered, "taxi", "left").select("taxi", reason.alias("reason"), "ping_count", "last_received_at")
-    return verdicts.dropna(subset=["reason"])
-
-
-def silent_taxis(taxis: DataFrame, pings: DataFrame, position_dumps: DataFrame, state: DataFrame) -> DataFrame:
-    """The registered taxis that appear in neither feed, with their permits and when the state last saw them."""
-    heard = pings.select("taxi").union(flatten_positions(position_dumps, CORE_FIELDS).select("taxi")).distinct()
-    registered = taxis.groupBy(F.col("id").alias("taxi")).agg(F.count_distinct("ads_id").alias("permit_count"))
-    last_seen = state.groupBy("taxi").agg(F.max("timestamp_utc").alias("last_seen"))
-    return registered.join(heard, "taxi", "left_anti").join(last_seen, "taxi", "left")
-
-
 def online_stretches(pings: DataFrame, timeout_us: int = CONNECTION_TIMEOUT_US) -> DataFrame:
     """The stretches of positive length in which a taxi's pings arrived at most ``timeout_us`` apart."""
     by_time = Window.partitionBy("taxi").orderBy("heard_from")
@@ -100,17 +70,19 @@ def permit_overlaps(pings: DataFrame, taxis: DataFrame, timeout_us: int = CONNEC
     A permit's taxis are not paired up. Two stretches overlap if one begins while the other is running,
     so each beginning is joined only to the stretches running in its few minutes, and finds each overlap once.
     """
-    holders = taxis.select(F.col("id").alias("taxi"), "ads_id").dropna().distinct()
-    stretch = F.struct("online_from", "taxi", "online_until")
-    stretches = checkpoint(online_stretches(pings, timeout_us).join(holders, "taxi"))
+    holders = taxis.select(F.col("id").alias("taxi"), "ads_id").dropna()
+    online = online_stretches(pings, timeout_us)
+    stretches = checkpoint(salted_join(holders.distinct(), online, find_hot_keys(holders, ["taxi"])))
 
+    stretch = F.struct("online_from", "taxi", "online_until")
     first, last = bucket_number("online_from", timeout_us), bucket_number("online_until", timeout_us)
     beginning = stretches.select("ads_id", first.alias("bucket"), stretch.alias("later"))
     running = stretches.select("ads_id", F.explode(F.sequence(first, last)).alias("bucket"), stretch.alias("earlier"))
     met = salted_join(running, beginning, find_hot_keys(running, ["ads_id", "bucket"], STRETCHES_PER_TASK))
 
     start, end = F.col("later.online_from"), F.least("earlier.online_until", "later.online_until")
-    pair = [F.least("earlier.taxi", "later.taxi").alias("taxi_a"), F.greatest("earlier.taxi", "later.taxi").alias("taxi_b")]
+    both = ("earlier.taxi", "later.taxi")
+    pair = [F.least(*both).alias("taxi_a"), F.greatest(*both).alias("taxi_b")]
     overlaps = met.where((F.col("earlier") < F.col("later")) & (start < end))
     return overlaps.groupBy("ads_id", *pair).agg(
         F.sum(micros_between(start, end)).alias("overlap_us"), F.min(start).alias("first_overlap_at")
@@ -125,7 +97,8 @@ def linked_groups(taxis: DataFrame, pings: DataFrame) -> DataFrame:
     """
     # The first letter of a node keeps the ids of the three registers apart.
     taxi, vehicle, permit = (
-        F.concat(F.lit(letter), F.col(name).cast("string")) for letter, name in zip("tvp", ("id", "vehicle_id", "ads_id"))
+        F.concat(F.lit(letter), F.col(name).cast("string"))
+        for letter, name in (("t", "id"), ("v", "vehicle_id"), ("p", "ads_id"))
     )
     targets = F.array_compact(F.array(F.coalesce(vehicle, taxi), permit))
     nodes = connected_components(taxis.select(taxi.alias("source"), F.explode(targets).alias("target")))

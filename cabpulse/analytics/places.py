@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabpulse.functions.geo import distance_km, grid_cell, hop_km, hop_kmh, is_jump, is_located
+from cabpulse.functions.geo import grid_cell, hop_hours, hop_km, is_jump, is_located
 from cabpulse.functions.times import micros_between
 from cabpulse.operators.components import connected_components
 from cabpulse.operators.pings import ARRIVAL_ORDER, CONNECTION_TIMEOUT_US, DEVICE_ORDER, kept_pings, kept_timeline
@@ -23,7 +23,8 @@ def occupied_trips(pings: DataFrame, timeout_us: int = CONNECTION_TIMEOUT_US) ->
     The distance connects the trip's located pings by great circles and skips the others.
     """
     time = F.col("timestamp_utc")
-    continues = (F.col("previous.status") == "occupied") & (micros_between("previous.timestamp_utc", time) <= timeout_us)
+    connected = micros_between("previous.timestamp_utc", time) <= timeout_us
+    continues = connected & (F.col("previous.status") == "occupied")
     on_trips = (
         kept_timeline(pings, DEVICE_ORDER)
         .annotate(previous=previous_row("timestamp_utc", "status"))
@@ -37,7 +38,7 @@ def occupied_trips(pings: DataFrame, timeout_us: int = CONNECTION_TIMEOUT_US) ->
         .withColumn("started_at", F.when(F.col("starts"), time).otherwise(F.col("start.timestamp_utc")))
     )
     has_leg = is_located() & (F.col("fix.timestamp_utc") >= F.col("started_at"))
-    leg = F.when(has_leg, distance_km("fix.lat", "fix.lon", "lat", "lon")).otherwise(0.0)
+    leg = F.when(has_leg, hop_km("fix")).otherwise(0.0)
     return on_trips.groupBy("taxi", "started_at").agg(
         F.max(time).alias("ended_at"), F.count("*").alias("ping_count"), F.sum(leg).alias("distance_km")
     )
@@ -53,7 +54,7 @@ def position_jumps(pings: DataFrame) -> DataFrame:
         F.col("previous.seq").alias("previous_seq"),
         micros_between("previous.timestamp_utc", "timestamp_utc").alias("gap_us"),
         hop_km("previous").alias("distance_km"),
-        hop_kmh("previous").alias("implied_kmh"),
+        (hop_km("previous") / hop_hours("previous")).alias("implied_kmh"),
     )
 
 
@@ -84,7 +85,8 @@ def waiting_areas(pings: DataFrame, cells_per_degree: int = 1000, min_pings: int
     members = checkpoint(busy.join(connected_components(touching), "node"))
     least = F.min(F.struct(F.col("cell_lat").alias("area_lat"), F.col("cell_lon").alias("area_lon")))
     areas = members.groupBy("component").agg(least.alias("least"), F.count("*").alias("area_cells"))
-    return salted_join(members, areas, ["component"]).select("cell_lat", "cell_lon", "waiting_pings", "least.*", "area_cells")
+    named = salted_join(members, areas, ["component"])
+    return named.select("cell_lat", "cell_lon", "waiting_pings", "least.*", "area_cells")
 
 
 def _cell(cells_per_degree: int) -> list[Column]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabpulse.analytics import activity, delivery, dispatch, facts, fleet, permits, places
+from cabpulse.analytics import activity, coverage, delivery, dispatch, facts, fleet, permits, places
 from cabpulse.operators.enrich import enrich
 from cabpulse.slots import Instant
 from cabpulse.sources.registry import Registers
@@ -87,6 +87,11 @@ def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delay_percentiles(read_table(spark, data_dir, "pings"))
 
 
+def wrong_device_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxis whose clock runs ahead or far behind, and by how much."""
+    return delivery.wrong_clocks(read_table(spark, data_dir, "pings"))
+
+
 def slot_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each slot's pings accumulate over its minute boundaries."""
     return delivery.slot_fill(read_table(spark, data_dir, "pings"))
@@ -175,12 +180,22 @@ def permit_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taxis whose pings are lost in enrichment, and why."""
-    return permits.unmatched_taxis(read_table(spark, data_dir, "pings"), Registers.read(spark, data_dir))
+    return coverage.unmatched_taxis(read_table(spark, data_dir, "pings"), Registers.read(spark, data_dir))
+
+
+def multiplied_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxis whose pings enrichment repeats, and whether the registers contradict themselves."""
+    return coverage.multiplied_taxis(read_table(spark, data_dir, "pings"), Registers.read(spark, data_dir))
+
+
+def misspelled_taxi_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unregistered ids that are a registered one in another case or with blanks."""
+    return coverage.misspelled_taxis(*read_tables(spark, data_dir, "pings", "taxis"))
 
 
 def silent_registered_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered taxis that sent nothing in either feed."""
-    return permits.silent_taxis(*read_tables(spark, data_dir, "taxis", "pings", "position_dumps", "last_connexions"))
+    return coverage.silent_taxis(*read_tables(spark, data_dir, "taxis", "pings", "position_dumps", "last_connexions"))
 
 
 def shared_permit_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,14 +36,14 @@ def hop_km(fix: str) -> Column:
     return distance_km(f"{fix}.lat", f"{fix}.lon", "lat", "lon")
 
 
-def hop_kmh(fix: str) -> Column:
-    """The speed that it takes to get to a ping from an earlier ``fix``."""
-    return hop_km(fix) / (micros_between(f"{fix}.timestamp_utc", "timestamp_utc") / HOUR_US)
+def hop_hours(fix: str) -> Column:
+    """Device time to a ping from an earlier ``fix``."""
+    return micros_between(f"{fix}.timestamp_utc", "timestamp_utc") / HOUR_US
 
 
 def is_jump(fix: str) -> Column:
     """Whether no car could have come to a ping from an earlier ``fix``."""
-    return (hop_km(fix) > MIN_JUMP_KM) & (hop_kmh(fix) > MAX_SPEED_KMH)
+    return hop_km(fix) > F.greatest(F.lit(MIN_JUMP_KM), MAX_SPEED_KMH * hop_hours(fix))
 
 
 def grid_cell(degrees: ColumnOrName, cells_per_degree: int) -> Column:

@@ -35,11 +35,6 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
-    """Signed fractional seconds from ``earlier`` to ``later``."""
-    return micros_between(earlier, later) / SECOND_US
-
-
 def shift_time(time: ColumnOrName, micros: Column | int) -> Column:
     """Move an instant by a signed number of microseconds."""
     return F.timestamp_micros(F.unix_micros(time) + micros)
@@ -80,9 +75,12 @@ def parse_time_text(text: ColumnOrName) -> Column:
 
 def second_text(time: ColumnOrName) -> Column:
     """Write an instant as YYYY-MM-DDThh:mm:ss, without fraction or zone."""
-    seconds = F.pmod(bucket_number(time, SECOND_US), DAY_US // SECOND_US)
-    clock = F.format_string("T%02d:%02d:%02d", quotient(seconds, 3600), quotient(seconds, 60) % 60, seconds % 60)
-    return F.concat(utc_date(time).cast("string"), clock)
+    micros = F.unix_micros(time)
+    hours, minutes, seconds = (
+        F.lpad(quotient(F.pmod(micros, whole), unit).cast("string"), 2, "0")
+        for whole, unit in ((DAY_US, HOUR_US), (HOUR_US, MINUTE_US), (MINUTE_US, SECOND_US))
+    )
+    return F.concat(utc_date(time).cast("string"), F.lit("T"), F.concat_ws(":", hours, minutes, seconds))
 
 
 def time_text(time: ColumnOrName) -> Column:

@@ -61,7 +61,8 @@ class Classifier:
         """Add the probability of a true label, never null, as column ``name``."""
         if self.pipeline is None:
             return rows.withColumn(name, F.lit(self.base_rate))
-        return self.pipeline.transform(rows).select(*rows.columns, vector_to_array(F.col("_probabilities"))[1].alias(name))
+        probability = vector_to_array(F.col("_probabilities"))[1]
+        return self.pipeline.transform(rows).select(*rows.columns, probability.alias(name))
 
 
 def log_band(value: Column, bands_per_doubling: int = 1) -> Column:

@@ -59,7 +59,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     model = KMeans(k=clusters, seed=KMEANS_SEED, weightCol="weight", maxIter=100).fit(cells)
     centres = sorted(model.clusterCenters(), key=lambda centre: centre @ centre)
-    distances = F.array([sum(F.pow(F.col(name) - float(x), 2) for name, x in zip(PROFILE, centre)) for centre in centres])
+    distances = F.array([_squared_distance(centre.tolist()) for centre in centres])
     return profiles.withColumn("cluster_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
@@ -89,7 +89,7 @@ def fault_scores(pings: DataFrame) -> DataFrame:
 
     norms = taxis.approxQuantile(list(shares.values()), [0.5, 0.9], 0.0001)
     excess = {name: _excess(F.col(shares[name]), *(norm or (0.0, 0.0))) for name, norm in zip(symptoms, norms)}
-    largest = F.greatest(*[F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items()])
+    largest = F.greatest(*[F.struct(size.alias("excess"), F.lit(name).alias("name")) for name, size in excess.items()])
     scored = taxis.withColumns(
         {
             "score": F.sqrt(sum(F.pow(value, 2) for value in excess.values())),
@@ -97,7 +97,7 @@ def fault_scores(pings: DataFrame) -> DataFrame:
         }
     )
     # The whole fleet is one key, which the timeline ranks in pieces.
-    fleet = Timeline.of(scored.withColumns({"fleet": F.lit(0), "health": -F.col("score")}), ["fleet"], ["health", "taxi"])
+    fleet = Timeline.of(scored.withColumns({"all": F.lit(0), "health": -F.col("score")}), ["all"], ["health", "taxi"])
     ranked = fleet.annotate(place=row_position()).rows()
     return ranked.select("place", "taxi", "score", "main_symptom", "report_count", *shares.values())
 
@@ -112,6 +112,7 @@ def _reports(pings: DataFrame, *columns: str) -> Timeline:
 
     def first_with_count(rows: DataFrame) -> DataFrame:
         first = F.min(F.struct(*ARRIVAL_ORDER, *columns)).alias("first")
-        return rows.groupBy(*REPORT_KEY).agg(first, F.count("*").alias("copies")).select(*REPORT_KEY, "first.*", "copies")
+        reports = rows.groupBy(*REPORT_KEY).agg(first, F.count("*").alias("copies"))
+        return reports.select(*REPORT_KEY, "first.*", "copies")
 
     return Timeline.of(usable_pings(pings), ["taxi"], DEVICE_ORDER).transform(first_with_count)

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabpulse.functions.times import DAY_US, HOUR_US, bucket_number, floor_time, shift_time, time_grid, utc_date
+from cabpulse.functions.times import DAY_US, HOUR_US, floor_time, shift_time, time_grid, utc_date
 from cabpulse.schemas import FACT_COLUMNS
 from cabpulse.slots import Instant, utc
 
@@ -30,7 +30,8 @@ def forecast_volume(facts: DataFrame, cutoff: Instant) -> DataFrame:
         raise ValueError(f"The cut-off must be a whole hour, not {start}.")
     hour, pings = F.col("hour_start"), F.col("ping_count")
     known = facts.select(FACT_COLUMNS).where(F.col("minute_start") < start + timedelta(days=1)).distinct()
-    volumes = known.groupBy("operator", floor_time("minute_start", HOUR_US).alias("hour_start")).agg(F.sum(pings).alias("volume"))
+    hourly = known.groupBy("operator", floor_time("minute_start", HOUR_US).alias("hour_start"))
+    volumes = hourly.agg(F.sum(pings).alias("volume"))
 
     # From here on there is one row per operator, with at most 29 days of hours, and then 24.
     history_start = F.lit(start - timedelta(days=HISTORY_DAYS))

@@ -29,7 +29,9 @@ def approx_flooding_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.flooding_taxis(read_table(spark, data_dir, "pings"))
 
 
-def dropout_risk_model(spark: SparkSession, data_dir: str, last_training_slot: Instant = LAST_TRAINING_SLOT) -> DataFrame:
+def dropout_risk_model(
+    spark: SparkSession, data_dir: str, last_training_slot: Instant = LAST_TRAINING_SLOT
+) -> DataFrame:
     """The learned risk that a later ping is followed by a loss of connection."""
     return ping_models.dropout_risk(read_table(spark, data_dir, "pings"), last_training_slot)
 

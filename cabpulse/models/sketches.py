@@ -16,7 +16,7 @@ from cabpulse.operators.timeline import previous_row
 SKETCH_LOG_SIZE = 14
 
 # The rank of an approximate quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 
 
 def taxi_sketches(facts: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def active_taxis(sketches: DataFrame) -> DataFrame:
 def gap_quantiles(pings: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Approximate quantiles of the device-time gaps between kept pings, by the operator of the later one."""
     ordered = kept_timeline(pings, ARRIVAL_ORDER).annotate(previous=previous_row("timestamp_utc")).rows()
-    gaps = ordered.select("operator", micros_between("previous.timestamp_utc", "timestamp_utc").alias("gap_us")).dropna()
+    gap = micros_between("previous.timestamp_utc", "timestamp_utc")
+    gaps = ordered.select("operator", gap.alias("gap_us")).dropna()
     quantiles = F.percentile_approx("gap_us", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return gaps.groupBy("operator").agg(
         F.count("*").alias("gap_count"),
@@ -50,8 +51,9 @@ def flooding_taxis(pings: DataFrame, min_percent: float = 1) -> DataFrame:
     Counting per taxi before the shuffle is as cheap here as a frequency sketch, so ``ping_estimate`` is
     exact. Only 100 / ``min_percent`` taxis of an operator can qualify, and only those meet its total.
     """
-    counts = pings.dropna(subset=["taxi", "operator"]).groupBy("operator", "taxi").agg(F.count("*").alias("ping_estimate"))
+    counts = pings.groupBy("operator", "taxi").agg(F.count("*").alias("ping_estimate")).dropna()
     totals = counts.groupBy("operator").agg(F.sum("ping_estimate").alias("operator_pings"))
     busiest = top_per_group(counts, ["operator"], [F.desc("ping_estimate"), "taxi"], math.ceil(100 / min_percent))
     flooding = F.col("ping_estimate") * 100 >= F.col("operator_pings") * min_percent
-    return busiest.join(totals, "operator").where(flooding).select("operator", "taxi", "operator_pings", "ping_estimate")
+    found = busiest.join(totals, "operator").where(flooding)
+    return found.select("operator", "taxi", "operator_pings", "ping_estimate")

@@ -16,10 +16,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabpulse.functions.geo import EARTH_RADIUS_KM, is_jump, is_located
+from cabpulse.functions.geo import EARTH_RADIUS_KM, hop_hours, is_jump, is_located
 from cabpulse.functions.times import HOUR_US, SECOND_US, bucket_number, micros_between, shift_time
 from cabpulse.operators.components import connected_components
-from cabpulse.operators.pings import ARRIVAL_ORDER, DEVICE_ORDER, REPORT_KEY, kept_timeline, usable_pings
+from cabpulse.operators.pings import ARRIVAL_ORDER, DEVICE_ORDER, REPORT_KEY, usable_pings
 from cabpulse.operators.ranking import first_per_group
 from cabpulse.operators.skew import find_hot_keys, salted_join
 from cabpulse.operators.timeline import Timeline, previous_row
@@ -37,6 +37,9 @@ CITY_DEGREES = 0.25
 BLOCK_PINGS = 20_000
 MARGIN_DEGREES = 0.01
 
+# A block that is still larger than this, as at a crowded stand, is sliced by time. Tracks end at such a cut.
+MAX_BLOCK_PINGS = 100_000
+
 # A device may be silent for this long and still continue its track.
 MAX_SILENCE_SECONDS = 900
 
@@ -82,9 +85,12 @@ def split_tracks(pings: DataFrame) -> DataFrame:
 
 def shared_ids(pings: DataFrame) -> DataFrame:
     """The ids behind which there are several devices, with the ``peak_pings`` of their busiest such hour."""
-    located = kept_timeline(pings, DEVICE_ORDER).where(is_located())
+    located = Timeline.of(usable_pings(pings).where(is_located()), ["taxi"], ["timestamp_utc", "seq"])
     hops = located.annotate(previous=previous_row("timestamp_utc", "lat", "lon")).rows()
-    hours = hops.groupBy("taxi", bucket_number("timestamp_utc", HOUR_US)).agg(
+
+    # A second report of the same instant is a resend only if it comes from the same place.
+    moves = hops.where((hop_hours("previous") > 0) | is_jump("previous"))
+    hours = moves.groupBy("taxi", bucket_number("timestamp_utc", HOUR_US)).agg(
         F.count("*").alias("pings"), F.count_if(is_jump("previous")).alias("jumps")
     )
     erratic = (F.col("jumps") >= MIN_JUMPS) & (F.col("jumps") >= MIN_JUMP_SHARE * F.col("pings"))
@@ -105,9 +111,14 @@ def _observation() -> list[Column]:
 
 def _chains(reports: DataFrame) -> DataFrame:
     """Link the located reports and return each ``seq`` with the ``first_seq`` of its chain."""
-    links = _blocks(reports).groupBy("taxi", "hour", "tile_lat", "tile_lon").applyInPandas(
-        _link_block, "source bigint, target bigint, cost double"
-    )
+    block = ["taxi", "hour", "tile_lat", "tile_lon"]
+    copies = _blocks(reports)
+    extents = copies.groupBy(block).agg(F.count("*").alias("size"), (F.max("time") - F.min("time")).alias("span"))
+    crowded = extents.where(F.col("size") > MAX_BLOCK_PINGS)
+    time_slice = F.floor(F.try_divide("time", F.col("span") * MAX_BLOCK_PINGS / F.col("size")))
+    sliced = salted_join(copies, crowded, block, "left").withColumn("slice", time_slice)
+    links = sliced.groupBy(*block, "slice").applyInPandas(_link_block, "source bigint, target bigint, cost double")
+
     # Two blocks can both claim a ping in their common margin. The better link wins, and a ping without
     # a link points at itself.
     wins = F.row_number().over(Window.partitionBy("target").orderBy("cost", "source")) == 1
@@ -121,15 +132,17 @@ def _blocks(reports: DataFrame) -> DataFrame:
     """Copy each report into its own block, where ``is_home`` holds, and into those in whose margin it lies."""
     width = CITY_DEGREES / F.ceil(F.sqrt(F.col("peak_pings") / BLOCK_PINGS))
     margin = F.least(width / 4, F.lit(MARGIN_DEGREES))
+    needed_until = shift_time("timestamp_utc", MAX_SILENCE_SECONDS * SECOND_US)
     homes = {"hour": bucket_number("timestamp_utc", HOUR_US)}
-    reach = {"hour": F.sequence(homes["hour"], bucket_number(shift_time("timestamp_utc", MAX_SILENCE_SECONDS * SECOND_US), HOUR_US))}
+    reach = {"hour": (homes["hour"], bucket_number(needed_until, HOUR_US))}
     for name in ("lat", "lon"):
         homes[f"tile_{name}"] = F.floor(F.col(name) / width)
-        reach[f"tile_{name}"] = F.sequence(F.floor((F.col(name) - margin) / width), F.floor((F.col(name) + margin) / width))
+        reach[f"tile_{name}"] = (F.floor((F.col(name) - margin) / width), F.floor((F.col(name) + margin) / width))
 
     copies = reports.withColumns({"is_home": F.lit(True), "time": F.unix_micros("timestamp_utc") / SECOND_US})
     for name, home in homes.items():
-        copies = copies.withColumn(name, F.explode(reach[name])).withColumn("is_home", F.col("is_home") & (F.col(name) == home))
+        copies = copies.withColumn(name, F.explode(F.sequence(*reach[name])))
+        copies = copies.withColumn("is_home", F.col("is_home") & (F.col(name) == home))
     return copies.drop("timestamp_utc", "received_at", "peak_pings")
 
 

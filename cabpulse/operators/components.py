@@ -50,12 +50,13 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
 
 def _contract(edges: DataFrame, level: int, block_edges: int) -> DataFrame:
     """Give each node a root as ``component``, and list the ``other_roots``, at most one per block, that claim it."""
-    directions = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
-    both_ways = (edges.distinct() if level else edges).select(F.inline(directions))
+    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    both_ways = (edges.distinct() if level else edges).select(F.inline(F.array(F.struct("source", "target"), reverse)))
 
     # Fresh ranks at each level keep a chain of ascending ids from shrinking one node at a time.
-    ranks = [F.xxhash64(end, F.lit(level)).alias(f"{end}_rank") for end in ("source", "target")]
-    arranged = both_ways.hint("rebalance", "source").sortWithinPartitions("source").select("source", "target", *ranks)
+    # The full sort makes a retried task cut the same blocks.
+    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(level)) for end in ("source", "target")}
+    arranged = both_ways.hint("rebalance", "source").sortWithinPartitions("source", "target").withColumns(ranks)
 
     node_type = edges.schema["source"].dataType.simpleString()
     roots = arranged.mapInArrow(

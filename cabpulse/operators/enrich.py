@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.operators.skew import find_hot_keys, salted_join
+from cabpulse.session import measured
 from cabpulse.sources.registry import Registers
 
 
@@ -29,9 +30,8 @@ def taxi_attributes(registers: Registers) -> DataFrame:
 
 def enrich(pings: DataFrame, registers: Registers) -> DataFrame:
     """Add the accessibility flag and permit sticker. Unmatched pings drop out; repeated ids multiply rows."""
-    return salted_join(pings, taxi_attributes(registers), ["taxi"]).select(
-        *pings.columns, "special_need_vehicle", "vdm_vignette"
-    )
+    matched = salted_join(pings, measured(taxi_attributes(registers)), ["taxi"])
+    return matched.select(*pings.columns, "special_need_vehicle", "vdm_vignette")
 
 
 def taxi_stickers(taxis: DataFrame, ads: DataFrame, vehicles: DataFrame | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabpulse.functions.durations import duration_text
 from cabpulse.functions.times import DAY_US, floor_time, micros_between, quotient
-from cabpulse.operators.pings import ARRIVAL_ORDER, usable_pings
+from cabpulse.operators.pings import ARRIVAL_ORDER, REPORT_KEY, usable_pings
 from cabpulse.operators.ranking import first_per_group
 from cabpulse.operators.timeline import Timeline, previous_row, row_position
 from cabpulse.schemas import FACT_KEY, STATE_COLUMNS
@@ -55,10 +55,10 @@ def credit_gaps(
         rows = rows.unionByName(state.select(*batch_columns, *STATE_COLUMNS), allowMissingColumns=True)
 
     # State rows have no arrival time, and nulls sort first.
-    keys = ["taxi", *batch_columns]
+    report, precedence = [*REPORT_KEY, *batch_columns], [*ARRIVAL_ORDER, "operator", "status"]
     ordered = (
-        Timeline.of(rows, keys, [*ARRIVAL_ORDER, "timestamp_utc"])
-        .transform(lambda part: first_per_group(part, [*keys, "timestamp_utc"], [*ARRIVAL_ORDER, "operator", "status"]))
+        Timeline.of(rows, ["taxi", *batch_columns], [*ARRIVAL_ORDER, "timestamp_utc"])
+        .transform(lambda part: first_per_group(part, report, precedence))
         .annotate(previous=previous_row("timestamp_utc", "status"), position=row_position())
         .rows()
     )

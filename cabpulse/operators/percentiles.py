@@ -18,7 +18,8 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFra
     counted in pieces. Aggregate the result with ``nearest_rank``.
     """
     counts = checkpoint(rows.groupBy(*keys, value.alias("value")).count())
-    return Timeline.of(counts, keys, ["value"]).annotate(at_or_below=running_sum("count"), total=key_total("count")).rows()
+    ascending = Timeline.of(counts, keys, ["value"])
+    return ascending.annotate(at_or_below=running_sum("count"), total=key_total("count")).rows()
 
 
 def nearest_rank(percent: int) -> Column:

@@ -17,7 +17,8 @@ from cabpulse.operators.ranking import first_per_group
 from cabpulse.operators.skew import per_key
 from cabpulse.operators.timeline import Timeline
 
-REPORT_KEY = ("taxi", "timestamp_utc")
+# The time comes first because Spark sorts much faster when the leading column tells most rows apart.
+REPORT_KEY = ("timestamp_utc", "taxi")
 ARRIVAL_ORDER = ("received_at", "seq")
 DEVICE_ORDER = ("timestamp_utc",)
 
@@ -64,4 +65,5 @@ def heard_spans(pings: DataFrame, key: str, max_gap_us: int) -> DataFrame:
     """
     arrivals = pings.dropna(subset=[key, "received_at"])
     buckets = arrivals.groupBy(key, bucket_number("received_at", max_gap_us).alias("bucket"))
-    return buckets.agg(F.min("received_at").alias("heard_from"), F.max("received_at").alias("heard_until")).drop("bucket")
+    spans = buckets.agg(F.min("received_at").alias("heard_from"), F.max("received_at").alias("heard_until"))
+    return spans.drop("bucket")

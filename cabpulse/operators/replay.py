@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cabpulse.functions.columns import let
 from cabpulse.operators.gaps import Carry, credit_gaps, summarize_gaps
-from cabpulse.operators.pings import ARRIVAL_ORDER, usable_pings
+from cabpulse.operators.pings import ARRIVAL_ORDER, REPORT_KEY, usable_pings
 from cabpulse.operators.ranking import first_per_group, top_per_group
 from cabpulse.operators.skew import per_key, salted_join
 from cabpulse.operators.upsert import upsert
@@ -106,7 +106,7 @@ def _tails(pings: DataFrame, length: int) -> DataFrame:
     """The last ``length`` distinct reports of each taxi and slot; ``place`` 1 arrived last."""
 
     def last_reports(rows: DataFrame) -> DataFrame:
-        reports = first_per_group(rows, ["taxi", "slot", "timestamp_utc"], ARRIVAL_ORDER)
+        reports = first_per_group(rows, [*REPORT_KEY, "slot"], ARRIVAL_ORDER)
         return top_per_group(reports, ["taxi", "slot"], [F.desc(name) for name in ARRIVAL_ORDER], length)
 
     return per_key(pings, ["taxi"], last_reports).select("taxi", "slot", "place", "timestamp_utc", "operator", "status")

@@ -7,7 +7,6 @@ which keys are hot. It only decides how the work is divided and never affects a
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -15,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabpulse.session import shuffle_partitions
+
 PIECE_ROWS_SETTING = "spark.cabpulse.skew.minPieceRows"
 DEFAULT_PIECE_ROWS = 25_000
 
@@ -71,10 +72,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_piece_rows: int | No
 
     A piece is a quarter of an average shuffle partition, but no less than ``min_piece_rows``.
     """
-    conf = rows.sparkSession.conf
-    configured_rows = int(conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    configured_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
     min_piece_rows = min(min_piece_rows or configured_rows, configured_rows)
-    budget = min(MAX_PIECES, PIECES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
+    budget = min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     rate = min(1.0, SAMPLES_PER_PIECE / min_piece_rows)
 
     # The rollup's grand total has a null hash. Fewer than ``budget`` keys can be hot beside it.

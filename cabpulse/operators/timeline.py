@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType
 from cabpulse.functions.columns import ColumnOrName, as_column
 from cabpulse.operators.skew import SAMPLE_SEED, SAMPLES_PER_PIECE, HotKeys, find_hot_keys
 
-_PIECE = "_piece"
+_PIECE, _POINT = "_piece", "_point"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -134,14 +134,14 @@ class Timeline:
     order: tuple[str, ...]
     ordinary: DataFrame
     hot: DataFrame | None
-    piece_number: Callable[[Sequence[str]], Column]
+    number_pieces: Callable[[DataFrame, Sequence[str]], DataFrame]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Sample ``rows`` for hot keys and divide them accordingly."""
         hot_keys = find_hot_keys(rows, keys)
         ordinary, hot = hot_keys.divide(rows)
-        return cls(tuple(keys), tuple(order), ordinary, hot, partial(_piece_number, hot, hot_keys))
+        return cls(tuple(keys), tuple(order), ordinary, hot, partial(_number_pieces, hot, hot_keys))
 
     def ordered_by(self, order: Sequence[str]) -> Timeline:
         """The same rows in another order. Ordinary keys are only sorted again, not shuffled."""
@@ -181,8 +181,8 @@ class Timeline:
         return rows.withColumns({name: measure.over_rows(window) for name, measure in measures.items()})
 
     def _over_pieces(self, measures: dict[str, Measure]) -> DataFrame:
-        rows = self.hot if _PIECE in self.hot.columns else self.hot.withColumn(_PIECE, self.piece_number(self.order))
-        piece_keys = [*self.keys, _PIECE]
+        rows = self.hot if _PIECE in self.hot.columns else self.number_pieces(self.hot, self.order)
+        piece_keys = [_PIECE, *self.keys]
         inside = self._over_rows(rows, piece_keys, measures)
 
         order = F.struct(*self.order)
@@ -200,26 +200,25 @@ class Timeline:
         return joined.withColumns(combined).select(inside.columns)
 
 
-def _piece_number(hot_rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
-    """Return an expression that never falls along a key's order and rises about once per piece.
+def _number_pieces(source: DataFrame, hot: HotKeys, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add to ``rows`` a number that never falls along a key's order and rises about once per piece.
 
-    The cuts are taken over the whole order, tie-breakers included, so even rows that share one instant
-    are divided. They enter the plan as a literal: a retried task cannot see other cuts than its peers.
+    The cuts are sampled from ``source`` over the whole order, tie-breakers included, so even rows that share
+    one instant are divided. They enter the plan as literals: a retried task sees the same cuts as its peers.
     """
-    point = F.struct(hot.key_hash.alias("_key_hash"), *order)
-    rate = min(1.0, SAMPLES_PER_PIECE / hot.piece_rows)
+    point = F.struct(hot.key_hash.alias("_key_hash"), *order).alias(_POINT)
     stride = min(SAMPLES_PER_PIECE, hot.piece_rows)
-    sample = hot_rows.select(point.alias("point")).sample(fraction=rate, seed=SAMPLE_SEED)
-
-    # The sample has about SAMPLES_PER_PIECE rows for each of a bounded number of pieces.
-    place = F.row_number().over(Window.partitionBy("point._key_hash").orderBy("point"))
-    chosen = sample.withColumn("place", place).where(F.col("place") % stride == 0)
-    texts = [text for (text,) in chosen.select(F.to_json("point", _EXACT_TIMES)).collect()]
-    cut_type = ArrayType(sample.schema["point"].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), cut_type, _EXACT_TIMES))
-
-    # Binary search for the number of cuts at or before the row.
-    steps = F.lit([1 << power for power in reversed(range(len(texts).bit_length() + 1))])
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: found + F.when(F.get(cuts, found + step - 1) <= point, step).otherwise(0)
-    )
+    sample = source.select(point).sample(fraction=stride / hot.piece_rows, seed=SAMPLE_SEED)
+
+    # The sample has about ``stride`` rows for each of a bounded number of pieces.
+    chosen = F.filter(F.sort_array(F.collect_list(_POINT)), lambda cut, index: index % stride == stride - 1)
+    (cuts,) = sample.select(F.transform(chosen, lambda cut: F.to_json(cut, _EXACT_TIMES))).first()
+    cut_type = ArrayType(sample.schema[_POINT].dataType)
+
+    # A binary search, one projection for each bit of the answer, which Spark compiles into a single loop body.
+    rows = rows.select("*", point, F.lit(0).alias(_PIECE))
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), cut_type, _EXACT_TIMES)
+        beyond = F.when(F.get(pivots, F.col(_PIECE)) <= F.col(_POINT), 1).otherwise(0)
+        rows = rows.withColumn(_PIECE, F.col(_PIECE) * 2 + beyond)
+    return rows.drop(_POINT)

@@ -87,6 +87,15 @@ SELECT slot, page_no, envelope_pos, item_pos,
             ELSE 'bad_arrival_time' END
 FROM reports ANTI JOIN valid_reports USING (seq)"""
 
+HARMFUL_REFETCHES = """
+WITH fetches AS (
+    SELECT *, coalesce(len(json_extract(CASE WHEN json_valid(body) THEN body END, '$.items[*].items[*]')), 0) AS reports
+    FROM position_dumps
+)
+SELECT slot, page_no, max(fetch_id) AS current_fetch_id, last(reports ORDER BY fetch_id) AS current_reports,
+       last(fetch_id ORDER BY reports, fetch_id) AS best_fetch_id, max(reports) AS best_reports
+FROM fetches GROUP BY ALL HAVING best_reports > current_reports"""
+
 REFRESH_DIMENSIONS = f"WITH {REGISTRY_RECORDS} SELECT * FROM records"
 
 REGISTRY_CHANGES = f"""
@@ -128,6 +137,15 @@ SELECT taxi, snapshot_time, state_time, coalesce(snapshots, 0) AS snapshot_count
             ELSE 'same_time' END AS verdict
 FROM saved FULL JOIN carried USING (taxi)"""
 
+RESTORE_STATE_FROM_SNAPSHOTS = f"""
+WITH {SNAPSHOT_ROWS}
+SELECT * FROM last_connexions
+UNION ALL
+SELECT taxi, timestamp_utc, status, NULL FROM snapshot_rows saved
+WHERE taxi IS NOT NULL AND timestamp_utc IS NOT NULL
+  AND NOT EXISTS (FROM last_connexions WHERE taxi = saved.taxi AND timestamp_utc >= saved.timestamp_utc)
+QUALIFY row_number() OVER (PARTITION BY taxi ORDER BY timestamp_utc DESC, status DESC NULLS LAST) = 1"""
+
 STAGE_PING_GAPS = f"""
 WITH {KEPT_PINGS}
 SELECT seq, slot, taxi, received_at, timestamp_utc, status, operator, credited_status, gap_us,

@@ -9,6 +9,7 @@ from cabpulse.functions.durations import duration_text
 from cabpulse.functions.times import SECOND_US, micros_between, quotient, shift_time
 from cabpulse.operators.gaps import credit_gaps
 from cabpulse.operators.pings import usable_pings
+from cabpulse.session import shuffle_partitions
 from cabpulse.slots import Instant, utc
 from cabpulse.sources.csv_files import read_csv, write_csv
 from cabpulse.sources.store import Store
@@ -35,9 +36,12 @@ def presence_signal(pings: DataFrame, start: Instant, seconds: int) -> DataFrame
     offset = micros_between(origin, "timestamp_utc")
     on_grid = offset.between(0, (seconds - 1) * SECOND_US) & (offset % SECOND_US == 0)
     hits = F.collect_set(F.when(on_grid, quotient(offset, SECOND_US))).alias("hits")
+    taxis = usable_pings(pings).groupBy("taxi").agg(hits)
+
+    # Left alone, Spark would merge these few rows into a few tasks, not knowing how much they are about to grow.
+    spread = taxis.repartition(shuffle_partitions(pings.sparkSession), "taxi")
     second = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(seconds - 1)))
-    grid = usable_pings(pings).groupBy("taxi").agg(hits).withColumn("second", second)
-    return grid.select(
+    return spread.withColumn("second", second).select(
         "taxi",
         shift_time(origin, F.col("second") * SECOND_US).alias("timestamp_utc"),
         F.when(F.array_contains("hits", F.col("second")), 1).alias("signal"),

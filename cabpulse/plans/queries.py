@@ -6,8 +6,6 @@ what it wrote there.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cabpulse.operators import gaps
@@ -16,16 +14,14 @@ from cabpulse.operators.upsert import upsert
 from cabpulse.plans import exports, landing, loads, registers, state
 from cabpulse.plans.warehouse import STATE, Warehouse, new_warehouse
 from cabpulse.schemas import STATE_KEY
-from cabpulse.session import is_local, run_folder
+from cabpulse.session import run_folder
 from cabpulse.slots import Instant, slots_in
 from cabpulse.sources import positions
-from cabpulse.sources.database import FleetDatabase
+from cabpulse.sources.database import STATE_TABLE, configured_database
 from cabpulse.sources.registry import Registers
 from cabpulse.sources.store import new_store
 from cabpulse.sources.tables import read_table, read_tables, table_path
 
-JDBC_SETTINGS = "spark.cabpulse.jdbc."
-
 
 def minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ping counts and gap statistics per taxi, minute, status and operator, over the whole archive in one pass."""
@@ -76,27 +72,14 @@ def carry_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_slot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state table of a new relational database after the load of the archive's earliest slot.
-
-    ``spark.cabpulse.jdbc.url`` names an empty database, and ``spark.cabpulse.jdbc.user`` and ``.password``
-    the credentials. Without them, a local session uses an in-memory Derby database.
-    """
-    url = spark.conf.get(JDBC_SETTINGS + "url", None)
-    if url is None and not is_local(spark):
-        raise RuntimeError(f"Set {JDBC_SETTINGS}url to a database that all executors can reach.")
-    if url is None:
-        # Derby would otherwise write its log into the working directory.
-        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        url = f"jdbc:derby:memory:fleet{uuid.uuid4().hex};create=true"
-    credentials = {name: spark.conf.get(JDBC_SETTINGS + name, None) for name in ("user", "password")}
-    database = FleetDatabase(spark, url, {name: value for name, value in credentials.items() if value})
-
+    """The state table of the configured database, which must be empty, after loading the earliest slot into it."""
     pings, opening_state = read_tables(spark, data_dir, "pings", "last_connexions")
+    database = configured_database(spark)
     database.create_tables()
-    database.import_state(opening_state)
+    database.append("opening-state", STATE_TABLE, opening_state)
     for slot in slots_in(pings)[:1]:
         loads.load_slot_into_database(pings, slot, database)
-    return database.read_state()
+    return database.read(STATE_TABLE)
 
 
 def upsert_listed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +107,11 @@ def validate_position_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.validate_dumps(dumps, new_store(spark, "validation")).drop("raw")
 
 
+def harmful_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position pages that lost reports by being fetched again."""
+    return landing.harmful_refetches(read_table(spark, data_dir, "position_dumps"))
+
+
 def refresh_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of the three registers after replacing them from the raw dumps."""
     dumps = read_table(spark, data_dir, "registry_dumps")
@@ -166,6 +154,12 @@ def reconcile_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.reconcile_snapshots(*read_tables(spark, data_dir, "last_test", "last_connexions"))
 
 
+def restore_state_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored state after adding what only the snapshots know."""
+    warehouse = Warehouse(spark, new_warehouse(spark, data_dir))
+    return state.restore_state(warehouse, read_table(spark, data_dir, "last_test"))
+
+
 def stage_ping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intermediate table of kept pings with credited status and gap."""
     return exports.stage_gaps(read_table(spark, data_dir, "pings"), new_store(spark, "staging"))

@@ -55,13 +55,14 @@ def latest_by_device_time(reports: DataFrame) -> DataFrame:
 def save_snapshot(state: DataFrame, store: Store) -> DataFrame:
     """Append a state with one row per taxi to the table ``snapshots``, and return its documents as stored.
 
-    Earlier snapshots stay. In the table, the documents of one call share a ``generation``, which rises.
+    Earlier snapshots stay. In the table, each document has a ``snapshot_id``, and those of one call share
+    a ``generation``, which rises.
     """
     generation = store.version + 1
+    labels = {"generation": F.lit(generation), "snapshot_id": F.xxhash64(F.lit(generation), "donnees")}
     with cached(state), store.commit() as commit:
-        documents = encode_snapshots(state)
-        commit.append(SNAPSHOTS, documents.withColumn("generation", F.lit(generation)), str(generation))
-    return store.read(SNAPSHOTS, [str(generation)]).drop("generation")
+        commit.append(SNAPSHOTS, encode_snapshots(state).withColumns(labels), str(generation))
+    return store.read(SNAPSHOTS, [str(generation)]).drop(*labels)
 
 
 def bootstrap(dumps: DataFrame, store: Store, slots: Sequence[datetime] | None = None) -> DataFrame:
@@ -108,3 +109,18 @@ def reconcile_snapshots(snapshots: DataFrame, state: DataFrame) -> DataFrame:
     )
     both = in_snapshots.join(in_state, "taxi", "full").fillna(0, ["snapshot_count"])
     return both.select("taxi", snapshot_time, state_time, "snapshot_count", verdict.alias("verdict"))
+
+
+def restore_state(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
+    """Add to the stored state what only the snapshots know, and return the state afterwards.
+
+    A taxi gets its newest snapshot row if the state has nothing as recent for it. Snapshots do not record
+    operators, so that row has none. No row is changed, and restoring twice adds nothing.
+    """
+    state = warehouse.state()
+    saved = decode_snapshots(snapshots).dropna(subset=["taxi", "timestamp_utc"])
+    candidates = newest_rows(saved.withColumn("operator", F.lit(None).cast("string")))
+    known = state.groupBy("taxi").agg(F.max("timestamp_utc").alias("known_until"))
+    is_news = F.col("known_until").isNull() | (F.col("timestamp_utc") > F.col("known_until"))
+    restored = candidates.join(known, "taxi", "left").where(is_news).select(STATE_COLUMNS)
+    return warehouse.store.replace(STATE, state.unionByName(restored))

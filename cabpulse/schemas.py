@@ -30,9 +30,14 @@ TABLES = {
 }
 
 
+def column_types(schema: str) -> dict[str, str]:
+    """Map the columns of one of the flat schemas above to their types."""
+    return dict(column.split() for column in schema.split(","))
+
+
 def column_names(schema: str) -> list[str]:
     """List the columns of one of the flat schemas above."""
-    return [column.split()[0] for column in schema.split(",")]
+    return list(column_types(schema))
 
 
 STATE_COLUMNS = column_names(STATE)

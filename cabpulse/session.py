@@ -35,6 +35,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
@@ -61,6 +66,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Write a lookup table to the shared folder and read it back, so that Spark knows its real size.
+
+    Spark then broadcasts it if it is under the broadcast threshold, and shuffles it if not. Left to
+    estimate the size of a join's output, it would learn this only after shuffling the other side.
+    """
+    folder = run_folder(rows.sparkSession, "lookup")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors for the length of a block. Lost partitions are computed again."""

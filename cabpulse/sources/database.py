@@ -1,7 +1,7 @@
-"""The state and fact tables in a relational database, reached through JDBC.
+"""The state, fact and snapshot tables in a relational database, reached through JDBC.
 
 Spark writes a load's rows to staging tables in parallel. One transaction of set-based statements then
-moves them into place and records the slot, so a load takes effect entirely and once, or not at all.
+moves them into place and records the load, so it takes effect entirely and once, or not at all.
 """
 
 from __future__ import annotations
@@ -11,20 +11,47 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabpulse.schemas import FACT_COLUMNS, FACTS, STATE, STATE_COLUMNS, STATE_KEY, STATE_VALUES, column_names
-from cabpulse.session import checkpoint
-
-STATE_TABLE = "last_connexions"
-FACT_TABLE = "table_taxi"
-LEDGER_TABLE = "finished_loads"
+from cabpulse import schemas
+from cabpulse.session import checkpoint, is_local
 
+JDBC_SETTINGS = "spark.cabpulse.jdbc"
+LEDGER = "finished_loads"
 STAGING_ATTEMPTS = 3
 
-_INITIAL_IMPORT = "initial-state"
-_NULLABLE_STATE_COLUMNS = ("status", "operator")
+# The columns that existing databases know under another name.
+DATABASE_NAMES = {"timestamp_utc": "timestampUTC", "minute_start": "time", "ping_count": "count"}
+
+
+@dataclass(frozen=True)
+class Table:
+    """A database table.
+
+    Attributes:
+        schema: Its columns, as Spark sees them.
+        spread_by: The text column by whose hash parallel readers divide the rows.
+        nullable: The text columns that may be null.
+        documents: The text columns that may be of any length.
+    """
+
+    name: str
+    schema: str
+    spread_by: str
+    nullable: tuple[str, ...] = ()
+    documents: tuple[str, ...] = ()
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns in Spark."""
+        return schemas.column_names(self.schema)
+
+
+STATE_TABLE = Table("last_connexions", schemas.STATE, "taxi", nullable=("status", "operator"))
+FACT_TABLE = Table("table_taxi", schemas.FACTS, "taxi_id")
+SNAPSHOT_TABLE = Table("last_test", "donnees string", "donnees", documents=("donnees",))
 
 
 @dataclass(frozen=True)
@@ -32,42 +59,61 @@ class Dialect:
     """What differs between databases.
 
     Attributes:
-        text: The column type for text.
+        text: The column type for text that is compared.
+        long_text: The column type for any text, including null, that Spark writes.
         timestamp: The column type for instants.
-        nullable_text: The column type into which Spark can write text that may be null.
         same_text: Condition that two texts, ``{0}`` and ``{1}``, are exactly equal.
+        text_hash: A whole number, not negative, derived from the text ``{0}``.
     """
 
     text: str
+    long_text: str
     timestamp: str
-    nullable_text: str
     same_text: str
+    text_hash: str
 
-    def columns(self, schema: str, nullable: Sequence[str] = ()) -> str:
-        """Column definitions for one of the flat schemas in ``cabpulse.schemas``."""
+    def create(self, name: str, table: Table, staging: bool = False) -> str:
+        """The statement that creates a table, or a staging table for it."""
         types = {"string": self.text, "timestamp": self.timestamp, "bigint": "BIGINT"}
-        columns = (column.split() for column in schema.split(","))
-        return ", ".join(f'"{name}" {self.nullable_text if name in nullable else types[kind]}' for name, kind in columns)
-
-    def staged(self, name: str) -> str:
-        """A column of the staging table ``staged``, in the type of the stored tables."""
-        return f'CAST(staged."{name}" AS {self.text})' if name in _NULLABLE_STATE_COLUMNS else f'staged."{name}"'
-
-    def insert(self, table: str, columns: Sequence[str], staging: str) -> str:
-        """The statement that copies a staging table into a stored one."""
-        names = ", ".join(f'"{name}"' for name in columns)
-        return f"INSERT INTO {table} ({names}) SELECT {', '.join(map(self.staged, columns))} FROM {staging} staged"
+        long = table.documents + (table.nullable if staging else ())
+        columns = [
+            f"{_quoted(column)} {self.long_text if column in long else types[kind]}"
+            for column, kind in schemas.column_types(table.schema).items()
+        ]
+        return f"CREATE TABLE {name} ({', '.join(columns)})"
+
+    def staged(self, table: Table, column: str) -> str:
+        """A column of the staging table ``staged``, in the type that ``table`` has for it."""
+        value = f"staged.{_quoted(column)}"
+        return f"CAST({value} AS {self.text})" if column in table.nullable else value
+
+    def insert(self, table: Table, staging: str) -> str:
+        """The statement that appends a staging table to its table."""
+        names = ", ".join(map(_quoted, table.columns))
+        values = ", ".join(self.staged(table, column) for column in table.columns)
+        return f"INSERT INTO {table.name} ({names}) SELECT {values} FROM {staging} staged"
+
+    def upsert(self, table: Table, staging: str, keys: Sequence[str], listed: Sequence[str]) -> list[str]:
+        """The statements that upsert a staging table with one row per key. The table needs no unique index."""
+        same_key = " AND ".join(self.same_text.format(f"kept.{_quoted(key)}", self.staged(table, key)) for key in keys)
+        match = f"FROM {staging} staged WHERE {same_key}"
+        changes = ", ".join(f"{_quoted(name)} = (SELECT {self.staged(table, name)} {match})" for name in listed)
+        return [
+            f"CREATE INDEX {staging}_key ON {staging} ({_quoted(keys[0])})",
+            f"UPDATE {table.name} kept SET {changes} WHERE EXISTS (SELECT 1 {match})",
+            f"{self.insert(table, staging)} WHERE NOT EXISTS (SELECT 1 FROM {table.name} kept WHERE {same_key})",
+        ]
 
 
 DIALECTS = {
-    "postgresql": Dialect("TEXT", "TIMESTAMP WITH TIME ZONE", "TEXT", "{0} = {1}"),
-    # Spark sends null text to Derby as a CLOB, and Derby ignores trailing blanks when it compares.
-    "derby": Dialect("VARCHAR(32672)", "TIMESTAMP", "CLOB", "{0} = {1} AND LENGTH({0}) = LENGTH({1})"),
+    "postgresql": Dialect("TEXT", "TEXT", "TIMESTAMP WITH TIME ZONE", "{0} = {1}", "ABS(HASHTEXT({0})::BIGINT)"),
+    # Derby ignores trailing blanks when it compares text, and has no hash function.
+    "derby": Dialect("VARCHAR(32672)", "CLOB", "TIMESTAMP", "{0} = {1} AND LENGTH({0}) = LENGTH({1})", "LENGTH({0})"),
 }
 
 
 class FleetDatabase:
-    """A database that holds the carried state, the facts and a ledger of finished loads.
+    """A database that holds the carried state, the facts, state snapshots and a ledger of finished loads.
 
     Args:
         url: JDBC URL of a PostgreSQL or Derby database.
@@ -89,91 +135,74 @@ class FleetDatabase:
             raise ValueError(f"Unsupported database {product!r}; use one of {sorted(DIALECTS)}.")
         self.spark = spark
         self._url = url
-        self._dialect = DIALECTS[product]
+        self._sql = DIALECTS[product]
         self._properties = dict(properties or {})
         self._connections = connections
         self._options = self._properties | {"batchsize": str(batch_size), "fetchsize": str(batch_size)}
 
     def create_tables(self) -> None:
-        """Create the empty tables. ``row_id`` exists only so that they can be read in parallel ranges."""
-        row_id = '"row_id" BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY'
-        self._execute(
-            f"CREATE TABLE {STATE_TABLE} ({row_id}, {self._dialect.columns(STATE)})",
-            f'CREATE INDEX {STATE_TABLE}_key ON {STATE_TABLE} ("taxi", "operator")',
-            f"CREATE TABLE {FACT_TABLE} ({row_id}, {self._dialect.columns(FACTS)})",
-            f'CREATE TABLE {LEDGER_TABLE} ("name" VARCHAR(64) PRIMARY KEY)',
-        )
-
-    def import_state(self, state: DataFrame) -> None:
-        """Fill the state table with its first rows, unless that has been done."""
-        if not self.has_finished(_INITIAL_IMPORT):
-            with self._staged(state, STATE, _NULLABLE_STATE_COLUMNS) as staging:
-                self._execute(self._dialect.insert(STATE_TABLE, STATE_COLUMNS, staging), finishing=_INITIAL_IMPORT)
-
-    def read_state(self) -> DataFrame:
-        """The state table."""
-        return self._read(STATE_TABLE).select(STATE_COLUMNS)
-
-    def read_facts(self) -> DataFrame:
-        """The fact table."""
-        return self._read(FACT_TABLE).select(FACT_COLUMNS)
-
-    def has_finished(self, name: str) -> bool:
+        """Set up an empty database. One that has the three tables already needs only ``create_ledger``."""
+        tables = [self._sql.create(table.name, table) for table in (STATE_TABLE, FACT_TABLE, SNAPSHOT_TABLE)]
+        self._execute(*tables, f'CREATE INDEX {STATE_TABLE.name}_key ON {STATE_TABLE.name} ("taxi", "operator")')
+        self.create_ledger()
+
+    def create_ledger(self) -> None:
+        """Create the table that records which loads have been applied."""
+        self._execute(f'CREATE TABLE {LEDGER} ("name" VARCHAR(200) PRIMARY KEY)')
+
+    def has_finished(self, load: str) -> bool:
         """Tell whether the load of this name has been applied."""
         with self._connection() as connection:
-            lookup = connection.prepareStatement(f'SELECT 1 FROM {LEDGER_TABLE} WHERE "name" = ?')
-            lookup.setString(1, name)
+            lookup = connection.prepareStatement(f'SELECT 1 FROM {LEDGER} WHERE "name" = ?')
+            lookup.setString(1, load)
             return lookup.executeQuery().next()
 
-    def apply_load(self, name: str, facts: DataFrame, closing: DataFrame) -> None:
+    def read(self, table: Table) -> DataFrame:
+        """Read a table over several connections."""
+        share = f"COALESCE(MOD({self._sql.text_hash.format(_quoted(table.spread_by))}, {self._connections}), 0)"
+        predicates = [f"{share} = {number}" for number in range(self._connections)]
+        rows = self.spark.read.jdbc(self._url, table.name, predicates=predicates, properties=self._options)
+        # Empty metadata drops the length limit that Spark remembers for a VARCHAR column.
+        return rows.select([F.col(DATABASE_NAMES.get(name, name)).alias(name, metadata={}) for name in table.columns])
+
+    def append(self, load: str, table: Table, rows: DataFrame) -> None:
+        """Append rows to a table, unless the load of this name has done so already."""
+        if not self.has_finished(load):
+            with self._staged(table, rows) as staging:
+                self._execute(self._sql.insert(table, staging), finishing=load)
+
+    def apply_load(self, load: str, facts: DataFrame, closing: DataFrame) -> None:
         """Append ``facts`` and upsert ``closing``, at most one row per taxi, into the state, atomically."""
-        sql = self._dialect
-        same_key = " AND ".join(sql.same_text.format(f'stored."{key}"', sql.staged(key)) for key in STATE_KEY)
-        with self._staged(facts, FACTS) as new_facts, self._staged(closing, STATE, _NULLABLE_STATE_COLUMNS) as rows:
-            match = f"FROM {rows} staged WHERE {same_key}"
-            changes = ", ".join(f'"{column}" = (SELECT {sql.staged(column)} {match})' for column in STATE_VALUES)
-            is_new = f"NOT EXISTS (SELECT 1 FROM {STATE_TABLE} stored WHERE {same_key})"
-            self._execute(
-                f'CREATE INDEX {rows}_key ON {rows} ("taxi")',
-                sql.insert(FACT_TABLE, FACT_COLUMNS, new_facts),
-                f"UPDATE {STATE_TABLE} stored SET {changes} WHERE EXISTS (SELECT 1 {match})",
-                f"{sql.insert(STATE_TABLE, STATE_COLUMNS, rows)} WHERE {is_new}",
-                finishing=name,
-            )
-
-    def _read(self, table: str) -> DataFrame:
-        last_row = self._number(f'SELECT MAX("row_id") FROM {table}')
-        rows = self.spark.read.jdbc(self._url, table, "row_id", 0, last_row + 1, self._connections, None, self._options)
-        # Casting drops the length limit that Spark remembers for a VARCHAR column.
-        return rows.select([F.col(name).cast(data_type).alias(name, metadata={}) for name, data_type in rows.dtypes])
+        with self._staged(FACT_TABLE, facts) as new_facts, self._staged(STATE_TABLE, closing) as new_state:
+            upsert = self._sql.upsert(STATE_TABLE, new_state, schemas.STATE_KEY, schemas.STATE_VALUES)
+            self._execute(self._sql.insert(FACT_TABLE, new_facts), *upsert, finishing=load)
 
     @contextmanager
-    def _staged(self, rows: DataFrame, schema: str, nullable: Sequence[str] = ()) -> Iterator[str]:
-        """Write rows to a new table that is dropped again when the block ends.
+    def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
+        """Write rows to a new staging table that is dropped again when the block ends.
 
         A task that is lost just after its transaction is run again and writes its rows twice. The count
         shows that, and the write starts over.
         """
-        table = f"staging_{uuid.uuid4().hex}"
-        self._execute(f"CREATE TABLE {table} ({self._dialect.columns(schema, nullable)})")
+        rows = checkpoint(rows.select(table.columns).withColumnsRenamed(DATABASE_NAMES))
+        expected = rows.count()
+        staging = f"staging_{uuid.uuid4().hex}"
+        self._execute(self._sql.create(staging, table, staging=True))
         try:
-            rows = checkpoint(rows.select(column_names(schema)))
-            expected = rows.count()
             for _ in range(STAGING_ATTEMPTS):
-                writer = rows.write.option("numPartitions", self._connections)
-                writer.jdbc(self._url, table, "append", self._options)
-                if self._number(f"SELECT COUNT(*) FROM {table}") == expected:
+                rows.write.option("numPartitions", self._connections).jdbc(self._url, staging, "append", self._options)
+                if self._row_count(staging) == expected:
                     break
-                self._execute(f"DELETE FROM {table}")
+                self._execute(f"DELETE FROM {staging}")
             else:
                 raise RuntimeError(f"Could not stage exactly {expected} rows in {STAGING_ATTEMPTS} attempts.")
-            yield table
+            yield staging
         finally:
-            self._execute(f"DROP TABLE {table}")
+            self._execute(f"DROP TABLE {staging}")
 
-    def _number(self, query: str) -> int:
+    def _row_count(self, name: str) -> int:
         with self._connection() as connection:
-            result = connection.createStatement().executeQuery(query)
+            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {name}")
             result.next()
             return result.getLong(1)
 
@@ -181,7 +210,7 @@ class FleetDatabase:
         """Run statements in one transaction. The ledger's key makes it fail if ``finishing`` is already there."""
         with self._connection() as connection:
             if finishing is not None:
-                entry = connection.prepareStatement(f'INSERT INTO {LEDGER_TABLE} ("name") VALUES (?)')
+                entry = connection.prepareStatement(f'INSERT INTO {LEDGER} ("name") VALUES (?)')
                 entry.setString(1, finishing)
                 entry.executeUpdate()
             for statement in statements:
@@ -189,7 +218,7 @@ class FleetDatabase:
             connection.commit()
 
     @contextmanager
-    def _connection(self) -> Iterator:
+    def _connection(self) -> Iterator[JavaObject]:
         """A JDBC connection whose uncommitted work is rolled back at the end."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
@@ -202,3 +231,23 @@ class FleetDatabase:
         finally:
             connection.rollback()
             connection.close()
+
+
+def configured_database(spark: SparkSession) -> FleetDatabase:
+    """The database named by ``spark.cabpulse.jdbc.url``, with ``.user`` and ``.password`` as credentials.
+
+    Without that setting, a local session gets a new in-memory Derby database that only its process sees.
+    """
+    url = spark.conf.get(f"{JDBC_SETTINGS}.url", None)
+    if url is None:
+        if not is_local(spark):
+            raise RuntimeError(f"Set {JDBC_SETTINGS}.url to a database that all executors can reach.")
+        # Derby would otherwise write its log into the working directory.
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+        url = f"jdbc:derby:memory:fleet{uuid.uuid4().hex};create=true"
+    credentials = {name: spark.conf.get(f"{JDBC_SETTINGS}.{name}", None) for name in ("user", "password")}
+    return FleetDatabase(spark, url, {name: value for name, value in credentials.items() if value})
+
+
+def _quoted(column: str) -> str:
+    return f'"{DATABASE_NAMES.get(column, column)}"'

@@ -51,6 +51,11 @@ def parse_envelopes(body: Column, fields: Sequence[str] = CORE_FIELDS) -> Column
     return F.coalesce(in_one_go["items"], by_level)
 
 
+def count_reports(envelopes: Column) -> Column:
+    """The number of reports, valid or not, in the result of ``parse_envelopes``; 0 for an unreadable page."""
+    return F.coalesce(F.array_size(F.flatten(F.array_compact(envelopes["items"]))), F.lit(0)).cast("long")
+
+
 def flatten_positions(dumps: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """One typed row per report on the current, readable pages, valid or not.
 
@@ -76,28 +81,25 @@ def check_dumps(dumps: DataFrame, fields: Sequence[str] = CORE_FIELDS) -> DataFr
     items = (
         pages.withColumn("fault", F.when(unreadable, F.struct("body")))
         .select(*page_columns, F.posexplode_outer("envelopes").alias("envelope_pos", "envelope"))
-        .select(
-            *page_columns,
-            "envelope_pos",
-            F.col("envelope.receivedAt").alias("received_text"),
-            F.posexplode_outer("envelope.items").alias("item_pos", "report"),
-        )
+        .select(*page_columns, "envelope_pos", "envelope.*")
+        .withColumn("received_at", parse_time_text("receivedAt"))
+        .select("*", F.posexplode_outer("items").alias("item_pos", "report"))
         .where(F.col("fault").isNotNull() | F.col("item_pos").isNotNull())
         .fillna(WHOLE_PAGE, ["envelope_pos", "item_pos"])
     )
-    typed = items.select("*", parse_time_text("received_text").alias("received_at"), *map(_typed_field, fields))
+    typed = items.select(*DOCUMENT_ORDER, "received_at", *map(_typed_field, fields), "fault", "receivedAt", "report")
     reason = (
         F.when(F.col("fault").isNotNull(), "unreadable_page")
         .when(F.col("taxi").isNull(), "missing_taxi")
         .when(F.col("timestamp_utc").isNull(), "bad_device_time")
         .when(F.col("received_at").isNull(), "bad_arrival_time")
     )
-    raw_report = F.to_json(F.struct(F.col("received_text").alias("receivedAt"), "report"))
+    raw_report = F.to_json(F.struct("receivedAt", "report"))
     raw = F.when(F.col("fault").isNotNull(), F.col("fault.body")).when(F.col("reason").isNotNull(), raw_report)
     return (
         typed.withColumn("reason", reason)
         .withColumns({"raw": raw, "device_time_text": F.col("report.timestampUTC")})
-        .drop("fault", "received_text", "report")
+        .drop("fault", "receivedAt", "report")
     )
 
 

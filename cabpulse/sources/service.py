@@ -117,7 +117,8 @@ def fetch_pages(requests: DataFrame, service: DumpService) -> DataFrame:
                 bodies.append(service.download(location))
                 size += len(bodies[-1] or b"")
                 if size >= _BATCH_BYTES or done == batch.num_rows:
-                    yield batch.slice(done - len(bodies), len(bodies)).append_column("body", pa.array(bodies, pa.binary()))
+                    downloaded = batch.slice(done - len(bodies), len(bodies))
+                    yield downloaded.append_column("body", pa.array(bodies, pa.binary()))
                     bodies, size = [], 0
 
     tasks = requests.sparkSession.sparkContext.defaultParallelism

@@ -16,7 +16,10 @@ from cabpulse.operators.skew import salted_join
 # Keeps a document, which one task builds in memory, near 50 MB.
 MAX_TAXIS_PER_DOCUMENT = 500_000
 
-_MEMBERS = "struct<taxi: string, timestampUTC: string, status: string>"
+MEMBERS = ("taxi", "timestampUTC", "status")
+
+# Members are first read as text, so that one of an unexpected type does not cost the others.
+_DOCUMENT = "struct<" + ", ".join(f"{name}: string" for name in MEMBERS) + ">"
 
 
 def encode_snapshots(state: DataFrame, max_taxis: int = MAX_TAXIS_PER_DOCUMENT) -> DataFrame:
@@ -31,8 +34,9 @@ def encode_snapshots(state: DataFrame, max_taxis: int = MAX_TAXIS_PER_DOCUMENT)
 
     row = F.struct("taxi", time_text("timestamp_utc").alias("timestampUTC"), "status")
     documents = placed.groupBy("bucket", "document").agg(F.sort_array(F.collect_list(row)).alias("rows"))
-    members = [F.map_from_arrays("rows.taxi", f"rows.{name}").alias(name) for name in ("taxi", "timestampUTC", "status")]
-    return documents.select("bucket", F.size("rows").cast("long").alias("taxi_count"), F.to_json(F.struct(members)).alias("donnees"))
+    members = [F.map_from_arrays("rows.taxi", f"rows.{name}").alias(name) for name in MEMBERS]
+    taxi_count = F.size("rows").cast("long")
+    return documents.select("bucket", taxi_count.alias("taxi_count"), F.to_json(F.struct(members)).alias("donnees"))
 
 
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     )
     carried = [name for name in snapshots.columns if name != "donnees"]
     return (
-        snapshots.withColumn("members", parse_document("donnees", _MEMBERS))
+        snapshots.withColumn("members", parse_document("donnees", _DOCUMENT))
         .select(*carried, F.explode(rows).alias("row_label", "row"))
         .select(*carried, "row_label", "row.taxi", parse_time_text("row.time").alias("timestamp_utc"), "row.status")
     )
@@ -64,4 +68,4 @@ def unreadable_snapshots(snapshots: DataFrame) -> DataFrame:
     """The documents that are not one well-formed JSON object, with a ``reason``: missing, empty or malformed."""
     text = F.col("donnees")
     reason = F.when(text.isNull(), "missing").when(text == "", "empty").otherwise("malformed")
-    return snapshots.where(parse_document(text, _MEMBERS).isNull()).withColumn("reason", reason)
+    return snapshots.where(parse_document(text, _DOCUMENT).isNull()).withColumn("reason", reason)

@@ -138,7 +138,8 @@ class Commit:
             labelled = rows.withColumns({"part": part, "write": F.lit(write_id)})
             labelled.write.mode("append").partitionBy("part", "write").parquet(self._folder.location(table))
         for label, name in names.items():
-            parts[label] = parts.get(label, []) + ([name] if self._folder.exists(name) else [])
+            if self._folder.exists(name):
+                parts.setdefault(label, []).append(name)
 
     def _entry(self, table: str, schema: StructType) -> dict:
         entry = self.contents["tables"].setdefault(table, {"schema": schema.jsonValue(), "parts": {}, "adopted": []})

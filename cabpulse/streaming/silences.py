@@ -7,7 +7,7 @@ delivered late corrects or withdraws an alert by the same step that closes one,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,7 +36,7 @@ def start_silence_alerts(
 
     def update(batch: DataFrame, store: Store, commit: Commit) -> None:
         with cached(heard_spans(batch, "taxi", timeout_us)) as heard:
-            first_hour, latest = heard.select(hour_label(F.min("heard_from")), F.unix_micros(F.max("heard_until"))).first()
+            first_hour, latest = heard.agg(hour_label(F.min("heard_from")), F.unix_micros(F.max("heard_until"))).first()
             if latest is None:
                 return
             clock = commit.notes[_CLOCK] = max(latest, store.notes.get(_CLOCK, latest))
@@ -63,10 +63,14 @@ def cut_silences(silences: DataFrame, heard: DataFrame, timeout_us: int) -> Data
 
     A taxi that is new has no silence yet. The join gives it one with neither start nor end.
     """
-    spans = heard.groupBy("taxi").agg(F.sort_array(F.collect_list(F.struct("heard_from", "heard_until"))).alias("spans"))
+    in_order = F.sort_array(F.collect_list(F.struct("heard_from", "heard_until")))
+    spans = heard.groupBy("taxi").agg(in_order.alias("spans"))
     start, end = F.col("silent_from"), F.col("resumed_at")
 
-    inside = F.filter("spans", lambda span: ~((span["heard_until"] <= start) | (span["heard_from"] >= end)).eqNullSafe(True))
+    def overlaps(span: Column) -> Column:
+        return (start.isNull() | (span["heard_until"] > start)) & (end.isNull() | (span["heard_from"] < end))
+
+    inside = F.filter("spans", overlaps)
     interrupted = silences.join(spans, "taxi", "full").withColumn("inside", F.coalesce(inside, F.array()))
     starts = F.concat(F.array(start), "inside.heard_until").alias("silent_from")
     ends = F.concat("inside.heard_from", F.array(end)).alias("resumed_at")

@@ -49,7 +49,7 @@ def maintain_tables(
         store = Store(batch.sparkSession, root)
         last = store.notes.get(_LAST_BATCH, -1)
         if number < last:
-            raise RuntimeError(f"The tables at {root} are at batch {last}, but their stream's checkpoint is at {number}.")
+            raise RuntimeError(f"The tables at {root} are at batch {last}, but their stream is only at {number}.")
         if number == last:
             # The stream's own aggregation state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()

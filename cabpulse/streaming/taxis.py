@@ -21,7 +21,7 @@ FIRST_COPIES = "first-copies"
 STATUS_TIME = "status-time"
 CARRIED_PINGS = "carried-pings"
 
-_REPORT_COLUMNS = [*REPORT_KEY, "seq", "slot", "received_at", "status", "operator"]
+_REPORT_COLUMNS = ["taxi", "timestamp_utc", "seq", "slot", "received_at", "status", "operator"]
 _STRAY_CLOCKS = "stray"
 
 
@@ -50,9 +50,11 @@ def start_first_copies(pings: DataFrame, root: str, interval: str | None = None)
     part = F.when(plausible, hour_label("timestamp_utc")).otherwise(_STRAY_CLOCKS)
 
     def update(batch: DataFrame, store: Store, commit: Commit) -> None:
-        parts = [*hours_in(batch, "timestamp_utc"), _STRAY_CLOCKS]
+        stored_hours = [label for label in store.parts(FIRST_COPIES) if label != _STRAY_CLOCKS] or [""]
+        may_be_stored = hour_label("timestamp_utc").between(stored_hours[0], stored_hours[-1])
+        parts = [*hours_in(batch.where(plausible | may_be_stored), "timestamp_utc"), _STRAY_CLOCKS]
         first = first_per_group(batch, REPORT_KEY, ["slot", *ARRIVAL_ORDER])
-        new = first.join(store.read(FIRST_COPIES, parts, batch.schema), list(REPORT_KEY), "left_anti")
+        new = first.join(store.read(FIRST_COPIES, parts, batch.schema), ["taxi", "timestamp_utc"], "left_anti")
         commit.append_parts(FIRST_COPIES, new, part, parts)
 
     return maintain_tables(usable_pings(pings).select(_REPORT_COLUMNS), root, update, interval)

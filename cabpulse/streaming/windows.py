@@ -30,7 +30,9 @@ def start_minute_counts(pings: DataFrame, root: str, interval: str | None = None
     """Keep the number of pings and the latest arrival per minute, operator and status; resends count."""
     keys = ["minute_start", "operator", "status"]
     complete = pings.withColumn("minute_start", floor_time("received_at")).dropna(subset=["taxi", *keys])
-    counts = complete.groupBy(keys).agg(F.count("*").alias("ping_count"), F.max("received_at").alias("last_received_at"))
+    counts = complete.groupBy(keys).agg(
+        F.count("*").alias("ping_count"), F.max("received_at").alias("last_received_at")
+    )
     return _maintain_windows(counts, root, MINUTE_COUNTS, keys, interval)
 
 

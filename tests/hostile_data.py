@@ -15,13 +15,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cabpulse.schemas import TABLES
+from cabpulse.schemas import TABLES, column_types
 from cabpulse.sources.tables import table_path
 from tests.support import at, slot
 
 HOT_TAXI = "0000000"
-ODD_TAXIS = ["", " a", "a ", "A", "é", "é", "\U0001f695x", "～", 'q"u,o\\te', "two\nlines", "c\r\nr", "#007"]
-TAXIS = [*ODD_TAXIS, "a", *(f"taxi{number}" for number in range(12))]
+UNICODE_TAXIS = ["é", "é", "\U0001f695x", "～"]
+AWKWARD_TAXIS = ['q"u,o\\te', "two\nlines", "c\r\nr", "#007"]
+TAXIS = ["", " a", "a ", "A", *UNICODE_TAXIS, *AWKWARD_TAXIS, "a", *(f"taxi{number}" for number in range(12))]
 STATUSES = ["free", "free", "free", "occupied", "occupied", "occupied", "FREE", "free ", "", None]
 OPERATORS = ["north", "north", "south", "north ", "d'est, é", "", None]
 SLOT_NUMBERS = [1, 2, 3, 5, 6, 7, 13, 14]
@@ -42,7 +43,7 @@ _ARROW_TYPES = {
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write a data folder; the tables that are not given are empty."""
     for name, declared in TABLES.items():
-        schema = pa.schema([(column.split()[0], _ARROW_TYPES[column.split()[1]]) for column in declared.split(",")])
+        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in column_types(declared).items()])
         rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, schema), table_path(str(folder), name))
     return str(folder)
@@ -75,7 +76,7 @@ def _pings(rng: random.Random) -> list[tuple]:
         number = rng.choice(SLOT_NUMBERS)
         arrival = 600 * (number - 1) + 10 * rng.randrange(60) + rng.choice([0, 0, 0, 0, 0.000001, -900])
         device = 30 * (arrival // 30) + rng.choice([0, 0, 0, 0.5, -30, -60, -600, -1200, 60])
-        taxi = HOT_TAXI if rng.random() < 0.35 else rng.choice(TAXIS)
+        taxi = HOT_TAXI if rng.random() < 0.35 else rng.choice([*TAXIS, "TAXI3", " taxi4", f"{HOT_TAXI} "])
         if rng.random() < 0.08:
             taxi, device = HOT_TAXI, 150
         elif taxi in ("taxi0", "taxi1"):
@@ -130,10 +131,15 @@ def _position_dumps(rng: random.Random, pings: list[tuple]) -> list[tuple]:
 
 def _registers(rng: random.Random) -> dict[str, list[tuple]]:
     ids = [HOT_TAXI, *TAXIS, "silent1", "silent2", "silent3"]
-    taxis = [(rng.choice(ids), rng.choice([*range(40), None]), rng.choice([*range(25), *[1] * 10, None])) for _ in range(45)]
+    vehicle_ids, permit_ids = [*range(40), None], [*range(25), *[1] * 10, None]
+    taxis = [(rng.choice(ids), rng.choice(vehicle_ids), rng.choice(permit_ids)) for _ in range(45)]
     vehicles = [(rng.randrange(40), rng.choice([True, False, None])) for _ in range(60)]
     ads = [(rng.randrange(25), rng.choice(["V1", "V2", "V3", "v1", "", "pending", "pending", None])) for _ in range(35)]
-    return {"taxis": [*taxis, *taxis[:3], (HOT_TAXI, 1, 1)], "vehicles": [*vehicles, (1, True)], "ads": [*ads, (1, "V1")]}
+    return {
+        "taxis": [*taxis, *taxis[:3], (HOT_TAXI, 1, 1)],
+        "vehicles": [*vehicles, (1, True)],
+        "ads": [*ads, (1, "V1")],
+    }
 
 
 def _registry_dumps(rng: random.Random) -> list[tuple]:
@@ -157,7 +163,8 @@ def _snapshots(rng: random.Random) -> list[tuple]:
         return {str(label): _sometimes_null(rng, rng.choice(values)) for label in rng.sample(range(8), 7)}
 
     times = [_time_text(rng, at(30 * step)) for step in range(0, 300, 7)] + ["NaT"]
-    tables = [{"status": member(STATUSES), "taxi": member([*TAXIS, "gone"]), "timestampUTC": member(times)} for _ in range(9)]
+    columns = {"status": STATUSES, "taxi": [*TAXIS, "gone"], "timestampUTC": times}
+    tables = [{name: member(values) for name, values in columns.items()} for _ in range(9)]
     texts = [json.dumps(table) for table in tables]
     texts += [texts[0], texts[0][:-1], texts[0] + "}", None, "", "{}", "[]", '{"taxi": {"0": "a"}, "status": null}']
     return list(enumerate(texts))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cabpulse.schemas import TABLES
+from cabpulse.schemas import PINGS, TABLES
 from cabpulse.sources.tables import table_path
 
 START = datetime(2024, 2, 29, 22, tzinfo=timezone.utc)
@@ -27,6 +30,29 @@ def slot(number: int) -> datetime:
     return at(600 * number)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame that lives in the JVM, so that using it starts no Python workers."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+    return spark.createDataFrame(table, schema)
+
+
+def ping_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Pings from (arrival second, taxi, device second, status, operator, ...), numbered in order and slotted."""
+    pings = [
+        (seq, slot(int(arrival // 600) + 1), at(arrival), taxi, at(device), *rest)
+        for seq, (arrival, taxi, device, *rest) in enumerate(rows, start=1)
+    ]
+    return frame(spark, PINGS, pings)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -66,7 +92,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
         assert actual.schema.types == expected.schema.types
     actual, expected = rows_of(actual), rows_of(expected)
     for found, wanted in zip(actual, expected):
-        assert found == wanted or (len(found) == len(wanted) and all(map(_close, found, wanted))), f"{found} != {wanted}"
+        same = found == wanted or all(_close(*values) for values in zip(found, wanted, strict=True))
+        assert same, f"{found} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
