@@ -138,8 +138,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--slot", type=utc, help="the slot, labelled by its end")
 
     options = command(backfill, "dumps", "warehouse")
-    options.add_argument("--first", type=utc, required=True, help="first slot")
-    options.add_argument("--last", type=utc, required=True, help="last slot")
+    options.add_argument("--first", type=utc, help="first slot; by default that of the earliest dump")
+    options.add_argument("--last", type=utc, help="last slot; by default that of the newest dump")
     options.add_argument("--slots-per-commit", type=int, default=loads.SLOTS_PER_COMMIT, help="slots loaded together")
 
     options = command(stream, "feed", "warehouse")

@@ -96,10 +96,20 @@ def fault_scores(pings: DataFrame) -> DataFrame:
             "main_symptom": F.when(largest["excess"] > 0, largest["name"]),
         }
     )
-    # The whole fleet is one key, which the timeline ranks in pieces.
-    fleet = Timeline.of(scored.withColumns({"all": F.lit(0), "health": -F.col("score")}), ["all"], ["health", "taxi"])
-    ranked = fleet.annotate(place=row_position()).rows()
-    return ranked.select("place", "taxi", "score", "main_symptom", "report_count", *shares.values())
+    return _with_places(scored).select("place", "taxi", "score", "main_symptom", "report_count", *shares.values())
+
+
+def _with_places(scored: DataFrame) -> DataFrame:
+    """Number the taxis by falling score: within a few dozen bands of it, after all taxis of higher bands."""
+    banded = scored.withColumns({"band": F.floor(8 * F.log1p("score")).cast("int"), "health": -F.col("score")})
+    sizes = dict(banded.groupBy("band").count().collect())
+    above = [sum(size for other, size in sizes.items() if other > band) for band in range(max(sizes, default=0) + 1)]
+    ranked = Timeline.of(banded, ["band"], ["health", "taxi"]).annotate(place=row_position()).rows()
+    return ranked.withColumn("place", F.col("place") + F.get(F.lit(above), F.col("band")))
+
+
+def _squared_distance(centre: list[float]) -> Column:
+    return sum(F.pow(F.col(name) - value, 2) for name, value in zip(PROFILE, centre))
 
 
 def _excess(share: Column, median: float, high: float) -> Column:

@@ -87,14 +87,16 @@ SELECT slot, page_no, envelope_pos, item_pos,
             ELSE 'bad_arrival_time' END
 FROM reports ANTI JOIN valid_reports USING (seq)"""
 
-HARMFUL_REFETCHES = """
+REFETCHED_PAGE_AUDIT = """
 WITH fetches AS (
     SELECT *, coalesce(len(json_extract(CASE WHEN json_valid(body) THEN body END, '$.items[*].items[*]')), 0) AS reports
     FROM position_dumps
 )
-SELECT slot, page_no, max(fetch_id) AS current_fetch_id, last(reports ORDER BY fetch_id) AS current_reports,
-       last(fetch_id ORDER BY reports, fetch_id) AS best_fetch_id, max(reports) AS best_reports
-FROM fetches GROUP BY ALL HAVING best_reports > current_reports"""
+SELECT slot, page_no, count(*) AS fetch_count, max(fetch_id) AS current_fetch_id,
+       last(reports ORDER BY fetch_id) AS current_reports,
+       list_max(list(reports ORDER BY fetch_id)[:-2]) AS earlier_reports,
+       ['lost', 'same', 'gained'][2 + sign(current_reports - earlier_reports)] AS outcome
+FROM fetches GROUP BY slot, page_no HAVING fetch_count > 1"""
 
 REFRESH_DIMENSIONS = f"WITH {REGISTRY_RECORDS} SELECT * FROM records"
 

@@ -39,8 +39,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts, by slot, of a backfill over all raw dumps."""
     root = new_warehouse(spark, data_dir)
-    if slots := slots_in(read_table(spark, data_dir, "position_dumps")):
-        loads.backfill(spark, slots[0], slots[-1], table_path(data_dir, "position_dumps"), root)
+    loads.backfill(spark, None, None, table_path(data_dir, "position_dumps"), root)
     return Warehouse(spark, root).facts()
 
 
@@ -107,9 +106,9 @@ def validate_position_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.validate_dumps(dumps, new_store(spark, "validation")).drop("raw")
 
 
-def harmful_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position pages that lost reports by being fetched again."""
-    return landing.harmful_refetches(read_table(spark, data_dir, "position_dumps"))
+def refetched_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position pages that were fetched again, and whether they gained or lost reports by it."""
+    return landing.audit_refetches(read_table(spark, data_dir, "position_dumps"))
 
 
 def refresh_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

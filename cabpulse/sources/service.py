@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 import sys
 import time
 import urllib.error
@@ -10,11 +12,12 @@ import urllib.request
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import cached_property
 from http import HTTPStatus
 from http.client import HTTPException
-from pathlib import Path
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 API_KEY_HEADER = "X-API-KEY"
 
+_PAGE_NAME = re.compile(r"(-?\d+)\.json")
 _BATCH_BYTES = 16 * 1024 * 1024
 
 
@@ -35,10 +39,10 @@ _BATCH_BYTES = 16 * 1024 * 1024
 class DumpService:
     """Where dumps are served, and the credentials for it.
 
-    Over ``http(s)://`` an endpoint is one document. Under a ``file://`` base or a plain path, which every
-    executor must have mounted, it is a file ``<endpoint>.json`` or a folder ``<endpoint>/`` of pages named
-    ``<page number>.json``. Endpoint names contain colons, which Hadoop paths reject, so documents are
-    opened by Python inside the tasks.
+    Over ``http(s)://`` an endpoint is one document. In a mirror, which may be any location that Arrow's file
+    systems reach from every executor, it is a file ``<endpoint>.json`` or a folder ``<endpoint>/`` of pages
+    named ``<page number>.json``. Endpoint names contain colons, which Hadoop paths reject, so Spark's own
+    readers cannot open them.
     """
 
     base: str
@@ -49,19 +53,35 @@ class DumpService:
 
     def pages(self, endpoint: str) -> list[tuple[int, str]]:
         """The number and location of each page that an endpoint may have."""
-        base = self.base.rstrip("/")
-        if _is_remote(base):
-            return [(0, f"{base}/{urllib.parse.quote(endpoint, safe='/:')}")]
-        root = urllib.request.url2pathname(urllib.parse.urlparse(base).path) if base.startswith("file:") else base
-        folder = Path(root, endpoint)
-        if folder.is_dir():
-            return [(int(page.stem), str(page)) for page in folder.glob("*.json") if page.stem.lstrip("-").isdecimal()]
-        return [(0, f"{folder}.json")]
+        if self._is_remote:
+            return [(0, f"{self.base.rstrip('/')}/{urllib.parse.quote(endpoint, safe='/:')}")]
+        files, root = self.mirror
+        folder = f"{root}/{endpoint}"
+        entries = files.get_file_info(FileSelector(folder, allow_not_found=True))
+        numbered = [(_PAGE_NAME.fullmatch(entry.base_name), entry.path) for entry in entries]
+        return [(int(match[1]), path) for match, path in numbered if match] or [(0, f"{folder}.json")]
 
     def download(self, location: str) -> bytes | None:
-        """The bytes of a page, or None if there is no such page. Passing failures are retried."""
-        if not _is_remote(location):
-            return Path(location).read_bytes() if Path(location).is_file() else None
+        """The bytes of a page, or None if there is no such page."""
+        if self._is_remote:
+            return self._request(location)
+        try:
+            with self.mirror[0].open_input_stream(location) as document:
+                return document.read()
+        except FileNotFoundError:
+            return None
+
+    @cached_property
+    def mirror(self) -> tuple[FileSystem, str]:
+        """The file system of a mirror and the base path within it."""
+        return FileSystem.from_uri(self.base if urllib.parse.urlparse(self.base).scheme else os.path.abspath(self.base))
+
+    @property
+    def _is_remote(self) -> bool:
+        return self.base.startswith(("http://", "https://"))
+
+    def _request(self, location: str) -> bytes | None:
+        """Send a GET request, and repeat it after a failure that may pass."""
         request = urllib.request.Request(location)
         for name, value in self.headers.items():
             # Credentials must not follow a redirect to another host.
@@ -131,7 +151,3 @@ def fetch_pages(requests: DataFrame, service: DumpService) -> DataFrame:
     fetch_id = F.lit(time.time_ns() // 1000)
     stamps = {"body": F.col("body").cast("string"), "fetch_id": fetch_id, "fetched_at": F.timestamp_micros(fetch_id)}
     return checkpoint(fetched.withColumns(stamps).drop("location"))
-
-
-def _is_remote(location: str) -> bool:
-    return location.startswith(("http://", "https://"))
