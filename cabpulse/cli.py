@@ -19,7 +19,7 @@ from cabpulse.plans.warehouse import Warehouse
 from cabpulse.session import build_session
 from cabpulse.slots import slot_range, utc
 from cabpulse.sources import service
-from cabpulse.sources.feed import read_feed
+from cabpulse.sources.feed import deliver, read_feed
 from cabpulse.sources.registry import ENDPOINTS
 from cabpulse.sources.store import Store
 from cabpulse.streaming.loads import start_dump_loads
@@ -50,8 +50,11 @@ def fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch and land the position dumps of a slot range. The API key is taken from CABPULSE_API_KEY."""
     key = os.environ.get(API_KEY_VARIABLE)
     source = service.DumpService(args.service, {service.API_KEY_HEADER: key} if key else {})
+    pages = service.fetch_positions(spark, source, slot_range(args.first, args.last or args.first))
     zone = landing.Landing(spark, args.landing)
-    zone.land_positions(service.fetch_positions(spark, source, slot_range(args.first, args.last or args.first)))
+    zone.land_positions(pages)
+    if args.feed:
+        deliver(pages, args.feed)
     if args.registers:
         zone.land_registry(service.fetch_registry(spark, source, ENDPOINTS))
 
@@ -126,6 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--first", type=utc, required=True, help="first slot")
     options.add_argument("--last", type=utc, help="last slot; by default the first")
     options.add_argument("--registers", action="store_true", help="also fetch the three registers")
+    options.add_argument("--feed", help="also deliver the position pages to this feed, for the stream command")
 
     options = command(validate, "dumps", "store")
     options.add_argument("--strict", action="store_true", help="fail on any fault")

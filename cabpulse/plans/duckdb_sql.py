@@ -1,6 +1,6 @@
 """What the batch jobs return, stated in DuckDB SQL over the tables of a data folder.
 
-Each constant is named after the function in ``queries`` that the tests compare it with.
+The tests compare each function in ``queries`` with the constant of the same name.
 """
 
 from cabpulse.functions.duckdb_sql import duration_text, second_text
@@ -30,6 +30,8 @@ SELECT * FROM table_taxi UNION ALL {facts(credited(_FIRST_DUMP, "last_connexions
 
 BACKFILL_SLOTS = f"WITH RECURSIVE {POSITION_REPORTS}, {replay('valid_reports')} {facts('FROM replayed', by_slot=True)}"
 
+STATE_AFTER_BACKFILL = f"WITH RECURSIVE {POSITION_REPORTS}, {replay('valid_reports')} SELECT * FROM final_state"
+
 LATEST_SLOT_LOAD = f"WITH {POSITION_REPORTS} {facts(credited(_LAST_DUMP, 'last_connexions'), by_slot=True)}"
 
 REGISTRY_AND_POSITIONS_LOAD = f"""

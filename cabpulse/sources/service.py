@@ -35,6 +35,10 @@ _PAGE_NAME = re.compile(r"(-?\d+)\.json")
 _BATCH_BYTES = 16 * 1024 * 1024
 
 
+class MissingDumpError(LookupError):
+    """A dump that a job cannot do without has not arrived."""
+
+
 @dataclass(frozen=True)
 class DumpService:
     """Where dumps are served, and the credentials for it.
@@ -112,9 +116,12 @@ def fetch_positions(spark: SparkSession, service: DumpService, slots: Sequence[d
 
 
 def fetch_registry(spark: SparkSession, service: DumpService, endpoints: Sequence[str]) -> DataFrame:
-    """Fetch the dumps of some registers."""
-    requests = spark.range(1).select(F.explode(F.lit(list(endpoints))).alias("endpoint"))
-    return fetch_pages(requests, service).select(column_names(REGISTRY_DUMPS))
+    """Fetch the dumps of some registers. A missing one is an error, as a refresh would take it for empty."""
+    pages = fetch_pages(spark.range(1).select(F.explode(F.lit(list(endpoints))).alias("endpoint")), service)
+    served = {endpoint for (endpoint,) in pages.select("endpoint").distinct().collect()}
+    if missing := sorted(set(endpoints) - served):
+        raise MissingDumpError(f"The service has no dump for {', '.join(missing)}.")
+    return pages.select(column_names(REGISTRY_DUMPS))
 
 
 def fetch_pages(requests: DataFrame, service: DumpService) -> DataFrame:

@@ -46,7 +46,8 @@ def test_fetch_load_and_maintain(spark, run, tmp_path):
         (mirror / "taxi-positions" / f"2024-02-29T{label}:00.000Z.json").write_text(document)
 
     slots = "--first", "2024-02-29T22:10", "--last", "2024-02-29T22:30"
-    run("fetch", mirror, landing, *slots, "--registers")
+    run("fetch", mirror, landing, *slots, "--registers", "--feed", tmp_path / "feed")
+    assert spark.read.parquet(str(tmp_path / "feed" / "*")).count() == 2
     assert "missing_taxi" in run("validate", landing, tmp_path / "checked")
     assert run("load", landing, root, "--slot", "2024-02-29T22:10") == f"loaded: {slot(1).isoformat()}\n"
     assert f"missing: {slot(2).isoformat()}" in run("backfill", landing, root, *slots)

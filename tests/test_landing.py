@@ -12,7 +12,7 @@ import pytest
 from cabpulse import schemas
 from cabpulse.plans.landing import ACCEPTED, InvalidDumpError, Landing, available_slots, scan_slots, validate_dumps
 from cabpulse.sources.positions import flatten_positions
-from cabpulse.sources.service import API_KEY_HEADER, DumpService
+from cabpulse.sources.service import API_KEY_HEADER, DumpService, MissingDumpError, fetch_registry
 from cabpulse.sources.store import Store
 from tests.support import at, frame, rows_of, slot
 
@@ -85,6 +85,12 @@ def test_a_scan_fetches_only_its_slots_and_reports_the_missing_ones(spark, tmp_p
     assert rows_of(scanned) == [(slot(1), 1, 0, 1, 2, TIME), (slot(2), 0, 0, 0, 0, None), (slot(3), 3, 1, 1, 1, "soon")]
 
 
+def test_a_missing_register_is_not_mistaken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "taxis.json").write_text("[]")
+    with pytest.raises(MissingDumpError, match="for ads"):
+        fetch_registry(spark, DumpService(str(tmp_path)), ["taxis", "ads"])
+
+
 SERVICE = DumpService("https://dumps.example/api/", {API_KEY_HEADER: "made-up-key"}, backoff_seconds=0)
 
 

@@ -8,21 +8,17 @@ from unittest.mock import patch
 
 import pytest
 
-from cabpulse.operators.duckdb_sql import replay
 from cabpulse.operators.gaps import Carry
 from cabpulse.plans import duckdb_sql, loads
 from cabpulse.plans.landing import Landing
 from cabpulse.plans.registers import QUARANTINE, refresh_registers
 from cabpulse.plans.warehouse import STATE, Warehouse, new_warehouse
-from cabpulse.sources.duckdb_sql import POSITION_REPORTS
 from cabpulse.sources.registry import ENDPOINTS
 from cabpulse.sources.store import Commit, Store
 from cabpulse.sources.tables import read_table, read_tables, table_path
 from tests.hostile_data import SLOT_NUMBERS
 from tests.support import assert_same_rows, rows_of, run_duckdb, slot
 
-STATE_AFTER_ALL_DUMPS = f"WITH RECURSIVE {POSITION_REPORTS}, {replay('valid_reports')} FROM final_state"
-
 
 @contextmanager
 def stopped_before_writing(table: str, on_attempt: int = 1):
@@ -73,7 +69,7 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_slots(spark, hostile_dat
 
     warehouse = Warehouse(spark, root)
     assert_same_rows(warehouse.facts(), run_duckdb(duckdb_sql.BACKFILL_SLOTS, hostile_data))
-    assert_same_rows(warehouse.state(), run_duckdb(STATE_AFTER_ALL_DUMPS, hostile_data))
+    assert_same_rows(warehouse.state(), run_duckdb(duckdb_sql.STATE_AFTER_BACKFILL, hostile_data))
     assert_same_rows(warehouse.quarantine().drop("raw"), run_duckdb(duckdb_sql.VALIDATE_POSITION_DUMPS, hostile_data))
 
 

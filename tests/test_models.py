@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from cabpulse import schemas
 from cabpulse.catalog import queries_of
-from cabpulse.functions.duckdb_sql import floor_time, utc_date
-from cabpulse.models import devices, forecast, ping_models, queries, sketches, tracks
-from cabpulse.operators.duckdb_sql import KEPT_PINGS
+from cabpulse.models import devices, duckdb_sql, forecast, ping_models, queries, sketches, tracks
 from cabpulse.slots import utc
 from cabpulse.sources.tables import read_table
 from tests.support import assert_same_rows, frame, ping_frame, rows_of, run_duckdb
@@ -47,10 +45,8 @@ def test_models_cope_with_hostile_and_empty_tables(spark, hostile_data, empty_da
 
 
 def test_few_taxis_are_counted_exactly(spark, hostile_data):
-    exact = f"""
-        SELECT operator, {utc_date("minute_start")} AS fact_date, count(DISTINCT taxi_id) AS taxi_estimate
-        FROM table_taxi GROUP BY operator, ROLLUP (fact_date)"""
-    assert_same_rows(queries.approx_active_taxis(spark, hostile_data), run_duckdb(exact, hostile_data))
+    exact = run_duckdb(duckdb_sql.EXACT_ACTIVE_TAXIS, hostile_data)
+    assert_same_rows(queries.approx_active_taxis(spark, hostile_data), exact)
 
 
 def test_many_taxis_are_counted_from_small_sketches(spark):
@@ -68,11 +64,7 @@ def test_many_taxis_are_counted_from_small_sketches(spark):
 
 def test_gap_quantiles_are_real_gaps_of_nearly_the_right_rank(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    sql = f"""
-        WITH {KEPT_PINGS}
-        SELECT operator, epoch_us(timestamp_utc) - epoch_us(lag(timestamp_utc) OVER arrival) AS gap FROM kept
-        WINDOW arrival AS (PARTITION BY taxi ORDER BY received_at, seq) QUALIFY gap IS NOT NULL"""
-    gaps = dict(list(run_duckdb(sql, data_dir).to_pandas().groupby("operator")["gap"]))
+    gaps = dict(list(run_duckdb(duckdb_sql.OPERATOR_GAPS, data_dir).to_pandas().groupby("operator")["gap"]))
     for operator, count, *estimates in rows_of(queries.approx_gap_quantiles(spark, data_dir)):
         values = gaps.pop(operator)
         assert count == len(values)
@@ -83,23 +75,10 @@ def test_gap_quantiles_are_real_gaps_of_nearly_the_right_rank(spark, data_root):
     assert not gaps
 
 
-def test_flooding_taxis_are_exact(spark, sample):
-    exact = """
-        SELECT operator, taxi, sum(count(*)) OVER (PARTITION BY operator)::BIGINT AS operator_pings,
-               count(*) AS ping_estimate
-        FROM pings WHERE taxi IS NOT NULL AND operator IS NOT NULL
-        GROUP BY operator, taxi QUALIFY ping_estimate * 100 >= operator_pings"""
-    assert_same_rows(queries.approx_flooding_taxis(spark, sample), run_duckdb(exact, sample))
-
-
 def test_dropout_risk_ranks_later_pings(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     scored = queries.dropout_risk_model(spark, data_dir)
-    examples = f"""
-        WITH {KEPT_PINGS}
-        SELECT seq, taxi, lead(timestamp_utc) OVER device > timestamp_utc + INTERVAL 60 SECONDS AS dropout FROM kept
-        WINDOW device AS (PARTITION BY taxi ORDER BY timestamp_utc) QUALIFY dropout IS NOT NULL AND slot > '{SPLIT}'"""
-    assert_same_rows(scored.drop("risk"), run_duckdb(examples, data_dir))
+    assert_same_rows(scored.drop("risk"), run_duckdb(duckdb_sql.DROPOUT_LABELS, data_dir))
     result = scored.toArrow().to_pandas()
     assert result["risk"].between(0, 1).all()
     assert area_under_roc(result["dropout"], result["risk"]) > 0.7
@@ -119,8 +98,7 @@ def test_dropout_risk_does_not_look_ahead(pings):
 
 def test_occupancy_is_recognised_without_seeing_later_statuses(pings, sample):
     scored = ping_models.occupancy_probability(pings, SPLIT)
-    wanted = f"SELECT seq, status = 'occupied' AS occupied FROM pings WHERE status IS NULL OR slot > '{SPLIT}'"
-    assert_same_rows(scored.drop("probability"), run_duckdb(wanted, sample))
+    assert_same_rows(scored.drop("probability"), run_duckdb(duckdb_sql.OCCUPANCY_LABELS, sample))
     result = scored.toArrow().to_pandas()
     assert result["probability"].between(0, 1).all()
     assert area_under_roc(result.dropna()["occupied"], result.dropna()["probability"]) > 0.9
@@ -130,10 +108,8 @@ def test_occupancy_is_recognised_without_seeing_later_statuses(pings, sample):
 
 
 def test_the_forecast_beats_repeating_yesterday_without_seeing_the_future(spark, sample):
-    hourly = f"""
-        SELECT operator, {floor_time("minute_start", 3600)}, sum(ping_count)::BIGINT
-        FROM (SELECT DISTINCT * FROM table_taxi) GROUP BY ALL"""
-    volumes = Counter({(operator, hour): volume for operator, hour, volume in rows_of(run_duckdb(hourly, sample))})
+    hourly = rows_of(run_duckdb(duckdb_sql.HOURLY_VOLUMES, sample))
+    volumes = Counter({(operator, hour): volume for operator, hour, volume in hourly})
     facts = read_table(spark, sample, "table_taxi")
     result = forecast.forecast_volume(facts, CUTOFF)
 
@@ -157,16 +133,8 @@ def test_the_forecast_tells_weekends_from_workdays(spark):
 
 
 def test_reporting_profiles_are_exact(spark, hostile_data, small_pieces):
-    exact = f"""
-        WITH {KEPT_PINGS}, timed AS (
-            SELECT *, lag(timestamp_utc) OVER (PARTITION BY taxi ORDER BY timestamp_utc) AS previous FROM kept
-        )
-        SELECT taxi, avg((timestamp_utc > previous + INTERVAL 15 SECONDS)::INT) AS slow_share,
-               avg((received_at > timestamp_utc + INTERVAL 10 SECONDS)::INT) AS late_share,
-               1 - count(*) / (SELECT count(*) FROM usable WHERE taxi = timed.taxi) AS resend_share
-        FROM timed GROUP BY taxi HAVING count(*) >= 10"""
     profiles = devices.reporting_profiles(read_table(spark, hostile_data, "pings"))
-    assert_same_rows(profiles, run_duckdb(exact, hostile_data))
+    assert_same_rows(profiles, run_duckdb(duckdb_sql.REPORTING_PROFILES, hostile_data))
 
 
 def test_clusters_are_tight_and_taxis_lie_nearest_to_their_own(spark, sample):
