@@ -75,7 +75,7 @@ def split_tracks(pings: DataFrame) -> DataFrame:
     track = ["taxi", "track_id"]
     ordered = (
         Timeline.of(checkpoint(tracked), track, DEVICE_ORDER)
-        .transform(lambda rows: first_per_group(rows, [*track, "timestamp_utc"], ARRIVAL_ORDER))
+        .transform(lambda rows: first_per_group(rows, ["timestamp_utc", *track], ARRIVAL_ORDER))
         .annotate(previous=previous_row("timestamp_utc"))
         .rows()
     )

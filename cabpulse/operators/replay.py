@@ -31,9 +31,8 @@ from cabpulse.schemas import STATE_COLUMNS, STATE_KEY, STATE_VALUES
 from cabpulse.session import checkpoint
 from cabpulse.slots import SLOTS_PER_DAY, in_slots, slots_in
 
-# A tail starts this short. For the taxis whose tail proves too short it is multiplied until it suffices.
-FIRST_TAIL_LENGTH = 6
-TAIL_GROWTH = 8
+# This many pings settle a slot unless nearly all of them repeat a state row.
+SHORT_TAIL = 6
 
 _STATE_ROW = "struct<timestamp_utc: timestamp, operator: string, status: string>"
 _WRITE = "struct<slot: timestamp, timestamp_utc: timestamp, operator: string, status: string>"
@@ -85,49 +84,51 @@ def replay_slots(
     for start in range(0, len(slots), SLOTS_PER_DAY):
         day = slots[start : start + SLOTS_PER_DAY]
         state = checkpoint(state) if start else state
-        writes = _state_writes(pings.where(in_slots(day)), state, carry)
+        writes = _state_writes(pings.where(in_slots(day)), state, carry, len(day))
         openings.append(_opening_states(state, writes, day))
         state = update_state(state, writes)
     return Replay(pings, reduce(DataFrame.unionByName, openings), state)
 
 
-def _state_writes(pings: DataFrame, state: DataFrame, carry: Carry, tail_length: int = FIRST_TAIL_LENGTH) -> DataFrame:
+def _state_writes(pings: DataFrame, state: DataFrame, carry: Carry, slot_count: int) -> DataFrame:
     """The row that each taxi writes to the state at the end of each slot."""
-    folded = checkpoint(_fold_tails(_tails(pings, tail_length), state, carry, tail_length))
-    writes = folded.where("settled").select("taxi", F.inline("writes"))
-    unsettled = folded.where(~F.col("settled")).select("taxi")
-    if unsettled.isEmpty():
-        return writes
-    remaining = salted_join(pings, unsettled, ["taxi"], "left_semi")
-    return writes.unionByName(_state_writes(remaining, state, carry, tail_length * TAIL_GROWTH))
-
+    operators = F.sort_array(F.collect_set(F.struct("operator")))
+    holders = state.groupBy(*REPORT_KEY).agg(operators.alias("holders"))
+    last_first = [F.desc(name) for name in ARRIVAL_ORDER]
 
-def _tails(pings: DataFrame, length: int) -> DataFrame:
-    """The last ``length`` distinct reports of each taxi and slot; ``place`` 1 arrived last."""
+    def distinct_reports(rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, [*REPORT_KEY, "slot"], ARRIVAL_ORDER)
 
-    def last_reports(rows: DataFrame) -> DataFrame:
-        reports = first_per_group(rows, [*REPORT_KEY, "slot"], ARRIVAL_ORDER)
-        return top_per_group(reports, ["taxi", "slot"], [F.desc(name) for name in ARRIVAL_ORDER], length)
+    def short_tails(rows: DataFrame) -> DataFrame:
+        return top_per_group(distinct_reports(rows), ["taxi", "slot"], last_first, SHORT_TAIL)
 
-    return per_key(pings, ["taxi"], last_reports).select("taxi", "slot", "place", "timestamp_utc", "operator", "status")
+    tails = per_key(pings, ["taxi"], short_tails).join(holders, list(REPORT_KEY), "left")
+    folded = checkpoint(_fold_tails(tails, state, carry))
+    unsettled = folded.where(~F.col("settled")).select("taxi")
+    if not unsettled.isEmpty():
+        # The initial state drops all pings that have the same holders or none of them, and each earlier
+        # slot's write drops at most one more. So these tails always contain the two last kept pings.
+        reports = distinct_reports(salted_join(pings, unsettled, ["taxi"], "left_semi"))
+        held = reports.join(holders, list(REPORT_KEY), "left")
+        tails = top_per_group(held, ["taxi", "slot", "holders"], last_first, slot_count + 1)
+        folded = folded.where("settled").unionByName(checkpoint(_fold_tails(tails, state, carry)))
+    return folded.select("taxi", F.inline("writes"))
 
 
-def _fold_tails(tails: DataFrame, state: DataFrame, carry: Carry, tail_length: int) -> DataFrame:
-    """Fold each taxi's tails into its ``writes``, which are right if ``settled`` is true.
+def _fold_tails(tails: DataFrame, state: DataFrame, carry: Carry) -> DataFrame:
+    """Fold each taxi's tails into its ``writes``. ``settled`` is false if a short tail may have been too short.
 
     Of the initial state, which may hold any number of rows per taxi, the fold sees only one row per
-    operator: the newest. Which operators hold a tail ping's device time is looked up by a join.
+    operator: the newest. A tail ping's ``holders`` are the operators under which it has the ping's time.
     """
-    holders = state.groupBy("taxi", "timestamp_utc").agg(F.collect_set(F.struct("operator")).alias("holders"))
     newest = first_per_group(state, STATE_KEY, [F.desc("timestamp_utc"), "status"])
     initial = newest.groupBy("taxi").agg(F.collect_list(F.struct("timestamp_utc", "operator", "status")).alias("rows"))
 
-    ping = F.struct("place", "timestamp_utc", "operator", "status", "holders")
+    ping = F.struct(*ARRIVAL_ORDER, "timestamp_utc", "operator", "status", "holders")
     taxis = (
-        tails.join(holders, ["taxi", "timestamp_utc"], "left")
-        .repartition("taxi")
+        tails.repartition("taxi")
         .groupBy("taxi", "slot")
-        .agg(F.sort_array(F.collect_list(ping)).alias("tail"))
+        .agg(F.sort_array(F.collect_list(ping), asc=False).alias("tail"))
         .groupBy("taxi")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "tail"))).alias("loads"))
         .join(initial, "taxi", "left")
@@ -137,7 +138,7 @@ def _fold_tails(tails: DataFrame, state: DataFrame, carry: Carry, tail_length: i
         writes=F.array().cast(f"array<{_WRITE}>"),
         settled=F.lit(True),
     )
-    end = F.aggregate("loads", start, lambda progress, load: _close_slot(progress, load, carry, tail_length))
+    end = F.aggregate("loads", start, lambda progress, load: _close_slot(progress, load, carry))
     return taxis.select("taxi", end.alias("end")).select("taxi", "end.writes", "end.settled")
 
 
@@ -146,7 +147,7 @@ def _progress(rows: Column, writes: Column, settled: Column) -> Column:
     return F.struct(rows.alias("rows"), writes.alias("writes"), settled.alias("settled"))
 
 
-def _close_slot(progress: Column, load: Column, carry: Carry, tail_length: int) -> Column:
+def _close_slot(progress: Column, load: Column, carry: Carry) -> Column:
     """Advance one taxi by one slot. The two last pings that the state does not hold decide it."""
     rows, writes = progress["rows"], progress["writes"]
 
@@ -163,7 +164,7 @@ def _close_slot(progress: Column, load: Column, carry: Carry, tail_length: int)
             (credited if carry is Carry.CREDITED else last["status"]).alias("status"),
         ]
         others = F.filter(rows, lambda row: ~(row["operator"] == last["operator"]).eqNullSafe(True))
-        settled = progress["settled"] & (before.isNotNull() | (F.size(load["tail"]) < tail_length))
+        settled = progress["settled"] & (before.isNotNull() | (F.size(load["tail"]) < SHORT_TAIL))
         written = _progress(
             F.array_append(others, F.struct(*fields)),
             F.array_append(writes, F.struct(load["slot"].alias("slot"), *fields)),

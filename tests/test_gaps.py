@@ -10,7 +10,7 @@ import pytest
 from cabpulse import schemas
 from cabpulse.functions.durations import parse_duration
 from cabpulse.operators.gaps import Carry, credit_gaps, minute_rollup
-from cabpulse.operators.replay import FIRST_TAIL_LENGTH, TAIL_GROWTH, replay_slots
+from cabpulse.operators.replay import SHORT_TAIL, replay_slots
 from cabpulse.slots import SLOTS_PER_DAY
 from tests.support import assert_same_rows, at, frame, ping_frame, rows_of, slot
 
@@ -135,24 +135,34 @@ def assert_replay_equals_loop(spark, rows, state, carry=Carry.CREDITED):
 
 
 @pytest.mark.parametrize("carry", Carry)
-def test_replay_equals_a_loop_when_pings_keep_colliding_with_the_state(spark, carry):
+@pytest.mark.parametrize("taxi_count", [150, 35])
+def test_replay_equals_a_loop_when_pings_keep_colliding_with_the_state(spark, carry, taxi_count):
     rng = random.Random(3)
 
     def report():
         status, operator = rng.choice(["free", "off", "busy", None]), rng.choice(["x", "y", "z", None])
-        return f"taxi{rng.randrange(150)}", rng.randrange(10), status, operator
+        return f"taxi{rng.randrange(taxi_count)}", rng.randrange(10), status, operator
 
     state = [(taxi, at(second), *rest) for taxi, second, *rest in (report() for _ in range(500))]
     assert_replay_equals_loop(spark, [(60 * rng.randrange(80), *report()) for _ in range(4000)], state, carry)
 
 
 def test_replay_looks_past_any_number_of_pings_that_the_state_holds(spark):
-    held = range(-FIRST_TAIL_LENGTH * TAIL_GROWTH - 5, 0)
+    held = range(-10 * SHORT_TAIL, 0)
     state = [("A", at(second), "off", None) for second in held]
     rows = [(1, "A", 1, "free", "op"), (2, "A", 2, "busy", "op"), (700, "A", 700, "off", "op")]
     assert_replay_equals_loop(spark, rows + [(100, "A", second, "off", "op") for second in held], state)
 
 
+def test_replay_looks_past_resends_of_every_earlier_closing_ping(spark):
+    rows = []
+    for number in range(3 * SHORT_TAIL):
+        start = 600 * number
+        rows += [(start, "A", start, f"first{number}", None), (start + 1, "A", start + 1, f"last{number}", None)]
+        rows += [(start + 2, "A", 600 * earlier + 1, "resent", None) for earlier in range(number)]
+    assert_replay_equals_loop(spark, rows, [])
+
+
 def test_replay_hands_the_state_from_day_to_day(spark):
     rng = random.Random(4)
     rows = [
