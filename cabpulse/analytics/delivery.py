@@ -141,7 +141,7 @@ def load_accounting(pings: DataFrame, state: DataFrame) -> DataFrame:
     replay = replay_slots(pings, state)
     key = [*REPORT_KEY, "slot"]
     delivered = replay.pings.select(*key, F.lit(False).alias("in_state"))
-    sightings = delivered.unionByName(replay.openings.select(*key, F.lit(True).alias("in_state")))
+    sightings = delivered.unionByName(replay.openings().select(*key, F.lit(True).alias("in_state")))
 
     def classify(rows: DataFrame) -> DataFrame:
         copies, held = F.col("copies"), F.col("held")

@@ -103,7 +103,7 @@ def prune(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders under a root that no table uses any more."""
+    """List the folders and commit files under a root that are no longer in force."""
     for location in Store(spark, args.store).superseded():
         print(location)
 

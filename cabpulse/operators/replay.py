@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from cabpulse.operators.skew import per_key, salted_join
 from cabpulse.operators.upsert import upsert
 from cabpulse.schemas import STATE_COLUMNS, STATE_KEY, STATE_VALUES
 from cabpulse.session import checkpoint
-from cabpulse.slots import SLOTS_PER_DAY, in_slots, slots_in
+from cabpulse.slots import SLOTS_PER_DAY, each_slot, in_slots, slots_in
 
 # This many pings settle a slot unless nearly all of them repeat a state row.
 SHORT_TAIL = 6
@@ -38,28 +39,37 @@ _STATE_ROW = "struct<timestamp_utc: timestamp, operator: string, status: string>
 _WRITE = "struct<slot: timestamp, timestamp_utc: timestamp, operator: string, status: string>"
 
 
+class _Day(NamedTuple):
+    """At most a day of slots, the state before them and what they write to it."""
+
+    slots: Sequence[datetime]
+    state: DataFrame
+    writes: DataFrame
+
+
 @dataclass(frozen=True)
 class Replay:
-    """The outcome of replaying some slots.
-
-    Attributes:
-        pings: The usable pings of those slots.
-        openings: For each ``slot``, the state rows that its load found.
-        final_state: The state table after the last slot.
-    """
+    """The outcome of replaying some slots, whose usable pings are ``pings``."""
 
     pings: DataFrame
-    openings: DataFrame
-    final_state: DataFrame
+    _days: Sequence[_Day]
+
+    def openings(self) -> DataFrame:
+        """For each ``slot``, the state rows that its load finds."""
+        return reduce(DataFrame.unionByName, [_opening_states(*day) for day in self._days])
 
     def credited(self) -> DataFrame:
         """The kept pings of every slot, credited against that slot's opening state."""
-        return credit_gaps(self.pings, self.openings, batch_columns=["slot"])
+        return credit_gaps(self.pings, self.openings(), batch_columns=["slot"])
 
     def facts(self) -> DataFrame:
         """The facts of every slot."""
         return summarize_gaps(self.credited(), batch_columns=["slot"])
 
+    def final_state(self) -> DataFrame:
+        """The state table after the last slot."""
+        return update_state(self._days[-1].state, self._days[-1].writes)
+
 
 def update_state(state: DataFrame, writes: DataFrame) -> DataFrame:
     """Apply closing pings to the state in ``slot`` order.
@@ -77,17 +87,19 @@ def replay_slots(
 
     Longer ranges are folded a day of slots at a time, which bounds what one taxi contributes to a row.
     """
-    slots = slots_in(pings) if slots is None else sorted(slots)
-    pings = usable_pings(pings).where(in_slots(slots))
-    state = state.select(STATE_COLUMNS)
-    openings = [state.withColumn("slot", F.lit(None).cast("timestamp")).limit(0)]
-    for start in range(0, len(slots), SLOTS_PER_DAY):
+    if slots is None:
+        slots = slots_in(pings)
+    else:
+        slots, pings = sorted(slots), pings.where(in_slots(slots))
+    pings, state = usable_pings(pings), state.select(STATE_COLUMNS)
+
+    days: list[_Day] = []
+    for start in range(0, max(len(slots), 1), SLOTS_PER_DAY):
+        if days:
+            state = checkpoint(update_state(state, days[-1].writes))
         day = slots[start : start + SLOTS_PER_DAY]
-        state = checkpoint(state) if start else state
-        writes = _state_writes(pings.where(in_slots(day)), state, carry, len(day))
-        openings.append(_opening_states(state, writes, day))
-        state = update_state(state, writes)
-    return Replay(pings, reduce(DataFrame.unionByName, openings), state)
+        days.append(_Day(day, state, _state_writes(pings.where(in_slots(day)), state, carry, len(day))))
+    return Replay(pings, days)
 
 
 def _state_writes(pings: DataFrame, state: DataFrame, carry: Carry, slot_count: int) -> DataFrame:
@@ -195,7 +207,7 @@ def _newest_status(rows: Column) -> Column:
     return F.array_min(F.transform(rows, newest_first))["status"]
 
 
-def _opening_states(state: DataFrame, writes: DataFrame, slots: Sequence[datetime]) -> DataFrame:
+def _opening_states(slots: Sequence[datetime], state: DataFrame, writes: DataFrame) -> DataFrame:
     """List each state row under every slot that finds it: after it was written, until it is overwritten."""
     first_writes = writes.groupBy(*STATE_KEY).agg(F.min("slot").alias("overwritten_in"))
     initial = salted_join(state, first_writes, STATE_KEY, "left")
@@ -209,7 +221,7 @@ def _opening_states(state: DataFrame, writes: DataFrame, slots: Sequence[datetim
     absent = (F.col("slot") <= F.col("written_in")) | (F.col("slot") > F.col("overwritten_in"))
     return (
         initial.unionByName(written, allowMissingColumns=True)
-        .withColumn("slot", F.explode(F.lit(list(slots))))
+        .withColumn("slot", each_slot(slots))
         .where(~absent.eqNullSafe(True))
         .select(*STATE_COLUMNS, "slot")
     )

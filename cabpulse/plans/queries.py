@@ -67,7 +67,7 @@ def backfill_raw_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def carry_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state table, rebuilt by replaying the whole archive slot by slot."""
     replay = replay_slots(*read_tables(spark, data_dir, "pings", "last_connexions"))
-    return new_store(spark, "warehouse").replace(STATE, replay.final_state)
+    return new_store(spark, "warehouse").replace(STATE, replay.final_state())
 
 
 def database_slot_load(spark: SparkSession, data_dir: str) -> DataFrame:

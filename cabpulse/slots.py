@@ -69,3 +69,8 @@ def slots_in(rows: DataFrame) -> list[datetime]:
 def in_slots(slots: Sequence[datetime]) -> Column:
     """Filter for the rows of some slots, in a form that is pushed down to the scan."""
     return F.col("slot").isin(list(slots))
+
+
+def each_slot(slots: Sequence[datetime]) -> Column:
+    """Generator that repeats a row once for each of some slots."""
+    return F.explode(F.lit(list(slots)).cast("array<timestamp>"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabpulse import schemas
+from cabpulse.operators.upsert import upsert
 from cabpulse.session import checkpoint, is_local
 
 JDBC_SETTINGS = "spark.cabpulse.jdbc"
@@ -98,9 +99,10 @@ class Dialect:
         same_key = " AND ".join(self.same_text.format(f"kept.{_quoted(key)}", self.staged(table, key)) for key in keys)
         match = f"FROM {staging} staged WHERE {same_key}"
         changes = ", ".join(f"{_quoted(name)} = (SELECT {self.staged(table, name)} {match})" for name in listed)
+        update = [f"UPDATE {table.name} kept SET {changes} WHERE EXISTS (SELECT 1 {match})"] if listed else []
         return [
             f"CREATE INDEX {staging}_key ON {staging} ({_quoted(keys[0])})",
-            f"UPDATE {table.name} kept SET {changes} WHERE EXISTS (SELECT 1 {match})",
+            *update,
             f"{self.insert(table, staging)} WHERE NOT EXISTS (SELECT 1 FROM {table.name} kept WHERE {same_key})",
         ]
 
@@ -171,6 +173,14 @@ class FleetDatabase:
             with self._staged(table, rows) as staging:
                 self._execute(self._sql.insert(table, staging), finishing=load)
 
+    def upsert(
+        self, table: Table, updates: DataFrame, keys: Sequence[str], listed: Sequence[str], order: Sequence[str]
+    ) -> None:
+        """Apply ``updates`` to a table in one transaction, by the rules of ``operators.upsert``."""
+        one_per_key = upsert(updates.select(table.columns).limit(0), updates, keys, listed, order)
+        with self._staged(table, one_per_key) as staging:
+            self._execute(*self._sql.upsert(table, staging, keys, listed))
+
     def apply_load(self, load: str, facts: DataFrame, closing: DataFrame) -> None:
         """Append ``facts`` and upsert ``closing``, at most one row per taxi, into the state, atomically."""
         with self._staged(FACT_TABLE, facts) as new_facts, self._staged(STATE_TABLE, closing) as new_state:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,21 +15,30 @@ class Folder:
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path_class(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._fs = self._path_class(self.root).getFileSystem(self._settings)
 
     def location(self, name: str) -> str:
         """Full location of a name, for Spark's readers and writers."""
         return f"{self.root}/{name}"
 
+    def resolve(self, location: str) -> str:
+        """Spell out a location, which may lie anywhere but must exist, so that any later job finds it."""
+        path = self._path_class(str(location))
+        file_system = path.getFileSystem(self._settings)
+        if not file_system.exists(path):
+            raise FileNotFoundError(location)
+        return file_system.makeQualified(path).toString()
+
     def exists(self, name: str) -> bool:
         """Tell whether a file or folder is there."""
         return self._fs.exists(self._path(name))
 
-    def matching(self, pattern: str) -> list[str]:
-        """List the names that match a glob pattern."""
+    def matching(self, pattern: str) -> Iterator[str]:
+        """Go through the names that match a glob pattern, from the last in sort order to the first."""
         depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._path(pattern)) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        for entry in reversed(self._fs.globStatus(self._path(pattern)) or []):
+            yield "/".join(entry.getPath().toString().split("/")[-depth:])
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
@@ -52,5 +63,5 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"{self.location(name)} was written by another job in the meantime.")
 
-    def _path(self, name: str):
+    def _path(self, name: str) -> JavaObject:
         return self._path_class(self.location(name))

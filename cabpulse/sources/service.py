@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cabpulse.schemas import POSITION_DUMPS, REGISTRY_DUMPS, column_names
 from cabpulse.session import checkpoint
-from cabpulse.slots import slot_endpoint
+from cabpulse.slots import each_slot, slot_endpoint
 
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -106,8 +106,7 @@ class DumpService:
 
 def requested_slots(spark: SparkSession, slots: Sequence[datetime]) -> DataFrame:
     """The given slots with their endpoint names."""
-    listed = spark.range(1).select(F.explode(F.lit(list(slots)).cast("array<timestamp>")).alias("slot"))
-    return listed.withColumn("endpoint", slot_endpoint())
+    return spark.range(1).select(each_slot(slots).alias("slot")).withColumn("endpoint", slot_endpoint())
 
 
 def fetch_positions(spark: SparkSession, service: DumpService, slots: Sequence[datetime]) -> DataFrame:

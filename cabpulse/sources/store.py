@@ -14,7 +14,6 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -27,6 +26,8 @@ from cabpulse.sources.files import Folder
 
 WHOLE_TABLE = "all"
 
+_COMMITS = "_commits/*.json"
+
 
 class Store:
     """The tables under one root, as of the newest commit when the store was opened or last written."""
@@ -34,10 +35,14 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self.version = self._newest_version()
-        self._contents = {"tables": {}, "notes": {}}
-        if self.version:
-            self._contents = json.loads(self.folder.read_text(_commit_name(self.version)))
+        newest = next(self.folder.matching(_COMMITS), None)
+        empty = {"version": 0, "tables": {}, "notes": {}}
+        self._contents = json.loads(self.folder.read_text(newest)) if newest else empty
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._contents["version"]
 
     @property
     def notes(self) -> dict:
@@ -70,10 +75,10 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Collect changes, and publish them all at once if the block ends without an error."""
-        commit = Commit(self.folder, copy.deepcopy(self._contents))
+        commit = Commit(self.folder, copy.deepcopy(self._contents) | {"version": self.version + 1})
         yield commit
         self.folder.publish_text(_commit_name(self.version + 1), json.dumps(commit.contents))
-        self.version, self._contents = self.version + 1, commit.contents
+        self._contents = commit.contents
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table, possibly with rows computed from it, and return it as stored."""
@@ -82,17 +87,12 @@ class Store:
         return self.read(table)
 
     def superseded(self) -> list[str]:
-        """Locations of the folders that the newest commit does not use. Ask while no job is writing."""
-        tables = self._contents["tables"].values()
+        """Locations of the folders and commit files that are no longer in force. Ask while no job is writing."""
+        current = Store(self.spark, self.folder.root)
+        tables = current._contents["tables"].values()
         in_force = {name for entry in tables for names in entry["parts"].values() for name in names}
-        return [self.folder.location(name) for name in self.folder.matching("*/part=*/write=*") if name not in in_force]
-
-    def _newest_version(self) -> int:
-        """Commits are numbered from 1 without gaps, so a binary search avoids listing years of them."""
-        beyond = 1
-        while self.folder.exists(_commit_name(beyond)):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=lambda number: not self.folder.exists(_commit_name(number)))
+        written = {*self.folder.matching("*/part=*/write=*"), *self.folder.matching(_COMMITS)}
+        return sorted(map(self.folder.location, written - in_force - {_commit_name(current.version)}))
 
 
 class Commit:
@@ -110,7 +110,7 @@ class Commit:
     def adopt(self, table: str, location: str, schema: str) -> None:
         """Make existing Parquet files the start of a table. They are neither copied nor ever changed."""
         entry = self._entry(table, StructType.fromDDL(schema))
-        entry["adopted"] = sorted({*entry["adopted"], str(location)})
+        entry["adopted"] = sorted({*entry["adopted"], self._folder.resolve(location)})
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace everything in a table."""

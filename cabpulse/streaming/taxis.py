@@ -12,7 +12,6 @@ from cabpulse.operators.gaps import Carry
 from cabpulse.operators.pings import ARRIVAL_ORDER, REPORT_KEY, usable_pings
 from cabpulse.operators.ranking import first_per_group
 from cabpulse.operators.replay import replay_slots
-from cabpulse.slots import slots_in
 from cabpulse.sources.store import Commit, Store
 from cabpulse.streaming.sink import hour_label, hours_in, maintain_tables, replace_rows
 
@@ -69,7 +68,7 @@ def start_status_time(pings: DataFrame, root: str, interval: str | None = None)
 
     def update(batch: DataFrame, store: Store, commit: Commit) -> None:
         carried = store.read(CARRIED_PINGS, schema=schemas.STATE)
-        replay = replay_slots(batch, carried, Carry.REPORTED, slots_in(batch))
+        replay = replay_slots(batch, carried, Carry.REPORTED)
         credited = replay.credited().dropna(subset=["credited_status"]).select(
             "taxi",
             F.col("credited_status").alias("status"),
@@ -78,7 +77,7 @@ def start_status_time(pings: DataFrame, root: str, interval: str | None = None)
         )
         groups = credited.unionByName(store.read(STATUS_TIME, schema=credited.schema)).groupBy("taxi", "status")
         commit.replace(STATUS_TIME, groups.agg(*[F.sum(name).alias(name) for name in ("ping_count", "credited_us")]))
-        commit.replace(CARRIED_PINGS, replay.final_state)
+        commit.replace(CARRIED_PINGS, replay.final_state())
 
     # With one operator for all, the state's key is the taxi alone.
     reports = usable_pings(pings).withColumn("operator", F.lit("")).select(_REPORT_COLUMNS)

@@ -7,10 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from cabpulse.operators.skew import PIECE_ROWS_SETTING
 from cabpulse.session import build_session
 from tests.hostile_data import hostile_tables, write_tables
-from tests.support import settings
+from tests.support import SMALL_PIECES, settings
 
 
 @pytest.fixture(scope="session")
@@ -42,8 +41,7 @@ def small_data(data_root) -> str:
 
 @pytest.fixture
 def small_pieces(spark):
-    """Treat keys of a few rows as hot, and never broadcast on Spark's own initiative, as on a large input."""
-    with settings(spark, {PIECE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, SMALL_PIECES):
         yield
 
 

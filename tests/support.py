@@ -14,11 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cabpulse.operators.skew import PIECE_ROWS_SETTING
 from cabpulse.schemas import PINGS, TABLES
 from cabpulse.sources.tables import table_path
 
 START = datetime(2024, 2, 29, 22, tzinfo=timezone.utc)
 
+# Makes small inputs take the plans of large ones: keys of a few rows are hot, and no table is broadcast.
+SMALL_PIECES = {PIECE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+Result = DataFrame | pa.Table | Iterable[tuple]
+
 
 def at(seconds: float) -> datetime:
     """The instant some seconds after the sample feeds start."""
@@ -77,16 +83,16 @@ def run_duckdb(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
+def rows_of(result: Result) -> list[tuple]:
     """The rows of a result, sorted, with instants in UTC."""
     if isinstance(result, DataFrame | pa.Table):
         result = zip(*[column.to_pylist() for column in _in_utc(result).columns])
     return sorted(map(tuple, result), key=lambda row: [(value is not None, _sortable(value)) for value in row])
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(actual: Result, expected: Result) -> None:
     """Compare two results as multisets, and their column names and types if both have any."""
-    if isinstance(actual, DataFrame) and isinstance(expected, DataFrame | pa.Table):
+    if isinstance(actual, DataFrame | pa.Table) and isinstance(expected, DataFrame | pa.Table):
         actual, expected = _in_utc(actual), _in_utc(expected)
         assert actual.schema.names == expected.schema.names
         assert actual.schema.types == expected.schema.types

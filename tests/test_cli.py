@@ -60,7 +60,8 @@ def test_fetch_load_and_maintain(spark, run, tmp_path):
     assert rows_of(facts) == [("north", "P0DT0H0M5S"), ("south", "P0DT0H20M0S")]
     assert rows_of(warehouse.state()) == [("A", at(1500), "free", "south")]
     assert rows_of(Store(spark, str(root)).read("taxis")) == [("A", None, 1)]
-    assert ["/state/" in line for line in run("superseded", root).splitlines()] == [True, True]
+    unused = [line.removeprefix(f"{root}/").split("/")[0] for line in run("superseded", root).splitlines()]
+    assert unused == ["_commits"] * 3 + ["state"] * 2
 
 
 def test_adopt_and_stream(spark, run, small_data, tmp_path):
@@ -71,15 +72,21 @@ def test_adopt_and_stream(spark, run, small_data, tmp_path):
         run("adopt", tmp_path)
 
 
-def cluster_session(checkpoint_dir):
+def session_on(master, checkpoint_dir):
     spark = Mock()
-    spark.sparkContext.master = "yarn"
+    spark.sparkContext.master = master
     spark.sparkContext.getCheckpointDir.return_value = None
     spark.conf.get.return_value = checkpoint_dir
     return spark
 
 
 def test_a_cluster_uses_its_own_shared_folder_and_never_a_local_one():
-    assert session.run_folder(cluster_session("hdfs:///shared/"), "job").startswith("hdfs:///shared/cabpulse/job-")
+    assert session.run_folder(session_on("yarn", "hdfs:///shared/"), "job").startswith("hdfs:///shared/cabpulse/job-")
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_DIR_SETTING):
-        session.shared_folder(cluster_session(None))
+        session.shared_folder(session_on("yarn", None))
+
+
+def test_a_local_session_needs_no_shared_folder():
+    spark = session_on("local[2]", None)
+    folder = session.shared_folder(spark)
+    spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)

@@ -42,6 +42,13 @@ def test_a_load_takes_effect_entirely_and_once(spark, hostile_data, database):
     assert_same_rows(database.read(STATE_TABLE), run_duckdb(duckdb_sql.DATABASE_SLOT_LOAD, hostile_data))
 
 
+def test_a_general_upsert_changes_only_the_listed_columns(spark, hostile_data, database):
+    pings, state = read_tables(spark, hostile_data, "pings", "last_connexions")
+    database.append("opening", STATE_TABLE, state)
+    database.upsert(STATE_TABLE, pings.dropna(subset=["taxi", "timestamp_utc"]), schemas.STATE_KEY, ["status"], ["seq"])
+    assert_same_rows(database.read(STATE_TABLE), run_duckdb(duckdb_sql.UPSERT_LISTED_COLUMNS, hostile_data))
+
+
 def test_rows_that_a_repeated_task_staged_twice_arrive_once(spark, database):
     rows = frame(spark, schemas.STATE, [("A", at(1), None, None)] * 2)
     write, calls = DataFrameWriter.jdbc, count()

@@ -66,7 +66,7 @@ def test_slot_by_slot(pings, state):
     ]
     expected = [(slot(1), *fact) for fact in FIRST_SLOT_FACTS] + [(slot(2), *fact) for fact in second_slot]
     assert_same_rows(in_seconds(replay.facts()), expected)
-    assert rows_of(replay.final_state) == [
+    assert rows_of(replay.final_state()) == [
         ("A", at(3), "free", "east"),
         ("B", at(4), "free", "west"),
         ("B", at(603), "free", "port"),
@@ -131,7 +131,7 @@ def assert_replay_equals_loop(spark, rows, state, carry=Carry.CREDITED):
     credited, final_state = load_one_by_one(rows_of(pings), state, carry)
     replay = replay_slots(pings, frame(spark, schemas.STATE, state), carry)
     assert_same_rows(replay.credited().select("seq", "credited_status", "gap_us"), credited)
-    assert_same_rows(replay.final_state, final_state)
+    assert_same_rows(replay.final_state(), final_state)
 
 
 @pytest.mark.parametrize("carry", Carry)

@@ -1,39 +1,49 @@
-"""Every query whose result can be stated in SQL returns exactly what DuckDB computes from that SQL."""
+"""Every query whose result can be stated in SQL returns exactly what DuckDB computes from that SQL.
+
+That holds on the sample, on empty tables, and on hostile data with hot keys split.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
 from cabpulse.catalog import all_queries
-from tests.support import assert_same_rows, run_duckdb
+from tests.support import SMALL_PIECES, assert_same_rows, run_duckdb
 
 QUERIES = all_queries()
 
 
 def sql_of(name: str) -> str | None:
-    module = QUERIES[name].__module__.replace(".queries", ".duckdb_sql")
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+    return getattr(import_module(QUERIES[name].__module__.replace(".queries", ".duckdb_sql")), name.upper(), None)
 
 
-STATED_IN_SQL = [name for name in QUERIES if sql_of(name)]
+@pytest.fixture(scope="module")
+def folders(data_root, hostile_data, empty_data):
+    return {"sample": str(data_root / "sf0.01"), "hostile": hostile_data, "empty": empty_data}
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql_on_sample_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_same_rows(QUERIES[name](spark, data_dir), run_duckdb(sql_of(name), data_dir))
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Start all selected cases, several at a time, because each is too small to keep the cores busy."""
+    splitting = spark.newSession()
+    for setting in SMALL_PIECES.items():
+        splitting.conf.set(*setting)
 
+    def run(name, data):
+        return QUERIES[name](splitting if data == "hostile" else spark, folders[data]).toArrow()
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql_on_hostile_data_with_hot_keys_split(spark, hostile_data, small_pieces, name):
-    expected = run_duckdb(sql_of(name), hostile_data)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, hostile_data), expected)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql_on_empty_tables(spark, empty_data, name):
-    assert_same_rows(QUERIES[name](spark, empty_data), run_duckdb(sql_of(name), empty_data))
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+@pytest.mark.parametrize("data", ["sample", "hostile", "empty"])
+def test_matches_sql(results, folders, name, data):
+    expected = run_duckdb(sql_of(name), folders[data])
+    assert expected.num_rows > 0 or data == "empty"
+    assert_same_rows(results[name, data].result(), expected)

@@ -64,6 +64,20 @@ def test_the_newest_commit_is_found_however_many_there_are(store):
         assert reopened(store).notes == {"number": number}
 
 
+def test_a_stale_reader_does_not_call_newer_data_superseded(spark, store):
+    store.replace("numbers", spark.range(1))
+    stale = reopened(store)
+    newest_files = store.replace("numbers", spark.range(2)).inputFiles()
+    old_commit, old_folder = stale.superseded()
+    assert old_commit.endswith("0000000001.json")
+    assert not any(old_folder in file for file in newest_files)
+
+
+def test_only_existing_files_can_be_adopted(store, tmp_path):
+    with pytest.raises(FileNotFoundError), store.commit() as commit:
+        commit.adopt("numbers", str(tmp_path / "missing"), "id bigint")
+
+
 def test_rows_must_fit_the_table(spark, store):
     store.replace("numbers", spark.range(1))
     with pytest.raises(ValueError, match="has the columns"), store.commit() as commit:
