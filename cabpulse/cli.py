@@ -7,6 +7,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -50,9 +51,11 @@ def fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch and land the position dumps of a slot range. The API key is taken from CABPULSE_API_KEY."""
     key = os.environ.get(API_KEY_VARIABLE)
     source = service.DumpService(args.service, {service.API_KEY_HEADER: key} if key else {})
-    pages = service.fetch_positions(spark, source, slot_range(args.first, args.last or args.first))
+    requested = slot_range(args.first, args.last or args.first)
+    pages = service.fetch_positions(spark, source, requested)
     zone = landing.Landing(spark, args.landing)
-    zone.land_positions(pages)
+    landed = zone.land_positions(pages)
+    print_slots(landed=landed, missing=sorted(set(requested) - set(landed)))
     if args.feed:
         deliver(pages, args.feed)
     if args.registers:
@@ -82,8 +85,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a range of slots, skipping those that are finished."""
     report = loads.backfill(spark, args.first, args.last, args.dumps, args.warehouse, args.slots_per_commit)
-    for outcome, slots in vars(report).items():
-        print(f"{outcome}:", *[slot.isoformat() for slot in slots])
+    print_slots(**vars(report))
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,6 +110,19 @@ def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
         print(location)
 
 
+def slot(text: str) -> datetime:
+    """Read the label of a slot from the command line."""
+    if not slot_range(text, text):
+        raise argparse.ArgumentTypeError(f"{text} is not a whole multiple of ten minutes")
+    return utc(text)
+
+
+def print_slots(**outcomes: Sequence[datetime]) -> None:
+    """Print one line of slots for each outcome."""
+    for outcome, slots in outcomes.items():
+        print(f"{outcome}:", *map(datetime.isoformat, slots))
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Describe the commands and their arguments."""
     parser = argparse.ArgumentParser(prog="cabpulse", description="Taxi fleet telemetry on Apache Spark.")
@@ -126,8 +141,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--output", help="new folder for the result as Parquet; without it, a preview is shown")
 
     options = command(fetch, "service", "landing")
-    options.add_argument("--first", type=utc, required=True, help="first slot")
-    options.add_argument("--last", type=utc, help="last slot; by default the first")
+    options.add_argument("--first", type=slot, required=True, help="first slot")
+    options.add_argument("--last", type=slot, help="last slot; by default the first")
     options.add_argument("--registers", action="store_true", help="also fetch the three registers")
     options.add_argument("--feed", help="also deliver the position pages to this feed, for the stream command")
 
@@ -139,11 +154,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--facts", help="Parquet table with earlier facts")
 
     options = command(load, "dumps", "warehouse")
-    options.add_argument("--slot", type=utc, help="the slot, labelled by its end")
+    options.add_argument("--slot", type=slot, help="the slot, labelled by its end")
 
     options = command(backfill, "dumps", "warehouse")
-    options.add_argument("--first", type=utc, help="first slot; by default that of the earliest dump")
-    options.add_argument("--last", type=utc, help="last slot; by default that of the newest dump")
+    options.add_argument("--first", type=slot, help="first slot; by default that of the earliest dump")
+    options.add_argument("--last", type=slot, help="last slot; by default that of the newest dump")
     options.add_argument("--slots-per-commit", type=int, default=loads.SLOTS_PER_COMMIT, help="slots loaded together")
 
     options = command(stream, "feed", "warehouse")
@@ -163,4 +178,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    args.run(SparkSession.getActiveSession() or build_session(f"cabpulse {args.command}"), args)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(f"cabpulse {args.command}"), args)
+    except (ValueError, FileNotFoundError, service.MissingDumpError) as error:
+        raise SystemExit(f"cabpulse {args.command}: {error}") from error

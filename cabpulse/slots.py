@@ -38,10 +38,11 @@ def from_micros(micros: int) -> datetime:
 
 
 def slot_range(first: Instant, last: Instant) -> list[datetime]:
-    """Every slot from ``first`` to ``last``, both included."""
+    """Every slot from ``first`` to ``last``, both included. Slots end at whole multiples of ten minutes."""
     first, last = utc(first), utc(last)
     if last < first:
         raise ValueError(f"The last slot {last} is before the first slot {first}.")
+    first += (_EPOCH - first) % SLOT_LENGTH
     return [first + step * SLOT_LENGTH for step in range((last - first) // SLOT_LENGTH + 1)]
 
 

@@ -27,7 +27,7 @@ class Folder:
         path = self._path_class(str(location))
         file_system = path.getFileSystem(self._settings)
         if not file_system.exists(path):
-            raise FileNotFoundError(location)
+            raise FileNotFoundError(f"{location} does not exist.")
         return file_system.makeQualified(path).toString()
 
     def exists(self, name: str) -> bool:

@@ -68,10 +68,19 @@ def test_adopt_and_stream(spark, run, small_data, tmp_path):
     run("adopt", tmp_path, "--state", table_path(small_data, "last_connexions"))
     run("stream", table_path(small_data, "position_dumps"), tmp_path)
     assert len(Warehouse(spark, str(tmp_path)).finished_slots()) == 7
-    with pytest.raises(ValueError, match="already in use"):
+    with pytest.raises(SystemExit, match="already in use"):
         run("adopt", tmp_path)
 
 
+def test_impossible_arguments_are_refused(run, small_data, tmp_path, capsys):
+    dumps = table_path(small_data, "position_dumps")
+    with pytest.raises(SystemExit, match="at least one slot"):
+        run("backfill", dumps, tmp_path, "--slots-per-commit", -1)
+    with pytest.raises(SystemExit):
+        run("backfill", dumps, tmp_path, "--first", "2024-02-29T22:05")
+    assert "multiple of ten minutes" in capsys.readouterr().err
+
+
 def session_on(master, checkpoint_dir):
     spark = Mock()
     spark.sparkContext.master = master

@@ -87,6 +87,7 @@ def test_slot_names(spark):
 
 def test_slot_range_includes_both_ends():
     assert slot_range(slot(1), slot(3)) == [slot(1), slot(2), slot(3)]
+    assert slot_range(at(300), at(1500)) == [slot(1), slot(2)]
     with pytest.raises(ValueError, match="before the first"):
         slot_range(slot(2), slot(1))
 
