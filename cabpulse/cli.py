@@ -16,7 +16,7 @@ from cabpulse.catalog import all_queries
 from cabpulse.plans import landing, loads
 from cabpulse.plans.registers import refresh_registers
 from cabpulse.plans.state import prune_state
-from cabpulse.plans.warehouse import Warehouse
+from cabpulse.plans.warehouse import SLOTS_PER_COMMIT, Warehouse
 from cabpulse.session import build_session
 from cabpulse.slots import slot_range, utc
 from cabpulse.sources import service
@@ -159,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(backfill, "dumps", "warehouse")
     options.add_argument("--first", type=slot, help="first slot; by default that of the earliest dump")
     options.add_argument("--last", type=slot, help="last slot; by default that of the newest dump")
-    options.add_argument("--slots-per-commit", type=int, default=loads.SLOTS_PER_COMMIT, help="slots loaded together")
+    options.add_argument("--slots-per-commit", type=int, default=SLOTS_PER_COMMIT, help="slots loaded together")
 
     options = command(stream, "feed", "warehouse")
     options.add_argument("--interval", help="keep running and look this often, such as '10 minutes'")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,37 +28,54 @@ def forecast_volume(facts: DataFrame, cutoff: Instant) -> DataFrame:
     start = utc(cutoff)
     if start != start.replace(minute=0, second=0, microsecond=0):
         raise ValueError(f"The cut-off must be a whole hour, not {start}.")
-    hour, pings = F.col("hour_start"), F.col("ping_count")
-    known = facts.select(FACT_COLUMNS).where(F.col("minute_start") < start + timedelta(days=1)).distinct()
-    hourly = known.groupBy("operator", floor_time("minute_start", HOUR_US).alias("hour_start"))
-    volumes = hourly.agg(F.sum(pings).alias("volume"))
+    hour = F.col("hour_start")
+    fleet = Window.partitionBy(hour)
+    day_ahead = F.explode(time_grid(F.lit(start), F.lit(start + timedelta(hours=23)), HOUR_US))
+    grid = (
+        _operator_volumes(facts, start)
+        .withColumn("hour_start", day_ahead)
+        .withColumn("observed_from", F.min("first_hour").over(fleet))
+        .withColumn("past", F.transform(_comparable_hours(hour, F.col("observed_from")), _volume_at))
+    )
 
-    # From here on there is one row per operator, with at most 29 days of hours, and then 24.
-    history_start = F.lit(start - timedelta(days=HISTORY_DAYS))
+    days = F.size("past")
+    own_total = F.aggregate("past", F.lit(0).cast("long"), lambda total, volume: total + volume)
+    share = F.col("recent") / F.greatest(F.sum("recent").over(fleet), F.lit(1))
+    credibility = days / (days + HALF_CREDIBLE_DAYS)
+    blended_total = credibility * own_total + (1 - credibility) * share * F.sum(own_total).over(fleet)
+    forecast = blended_total / F.greatest(days, F.lit(1))
+    return grid.select("operator", hour, _volume_at(hour).alias("actual"), forecast.alias("forecast"))
+
+
+def _operator_volumes(facts: DataFrame, cutoff: datetime) -> DataFrame:
+    """Reduce the facts to one row per operator seen before ``cutoff``.
+
+    It has the operator's ``first_hour``, its ``recent`` volume, and the ``volumes`` of at most 29 days by hour.
+    """
+    hour = F.col("hour_start")
+    distinct = facts.select(FACT_COLUMNS).where(F.col("minute_start") < cutoff + timedelta(days=1)).distinct()
+    hourly = distinct.groupBy("operator", floor_time("minute_start", HOUR_US).alias("hour_start"))
+    volumes = hourly.agg(F.sum("ping_count").alias("volume"))
+
+    needed = hour >= cutoff - timedelta(days=HISTORY_DAYS)
     operators = volumes.groupBy("operator").agg(
         F.min(hour).alias("first_hour"),
-        F.sum(F.when((hour >= history_start) & (hour < start), F.col("volume")).otherwise(0)).alias("recent"),
-        F.map_from_entries(F.collect_list(F.when(hour >= history_start, F.struct(hour, "volume")))).alias("volumes"),
+        F.sum(F.when(needed & (hour < cutoff), F.col("volume")).otherwise(0)).alias("recent"),
+        F.map_from_entries(F.collect_list(F.when(needed, F.struct(hour, "volume")))).alias("volumes"),
     )
-    hours = F.explode(time_grid(F.lit(start), F.lit(start + timedelta(hours=23)), HOUR_US))
-    fleet = Window.partitionBy(hour)
-    grid = operators.where(F.col("first_hour") < start).withColumn("hour_start", hours)
-    grid = grid.withColumn("observed_from", F.min("first_hour").over(fleet))
+    return operators.where(F.col("first_hour") < cutoff)
+
+
+def _volume_at(hour: Column) -> Column:
+    return F.coalesce(F.try_element_at("volumes", hour), F.lit(0))
 
-    def volume_at(time: Column) -> Column:
-        return F.coalesce(F.try_element_at("volumes", time), F.lit(0))
 
+def _comparable_hours(hour: Column, observed_from: Column) -> Column:
+    """The same hour on earlier days of the same kind or, if none was observed, on all earlier days."""
     same_hours = time_grid(shift_time(hour, -HISTORY_DAYS * DAY_US), shift_time(hour, -DAY_US), DAY_US)
-    observed = F.filter(same_hours, lambda time: time >= F.col("observed_from"))
+    observed = F.filter(same_hours, lambda time: time >= observed_from)
     alike = F.filter(observed, lambda time: _is_weekend(time) == _is_weekend(hour))
-    grid = grid.withColumn("past", F.transform(F.when(F.size(alike) > 0, alike).otherwise(observed), volume_at))
-
-    days = F.size("past")
-    own = F.aggregate("past", F.lit(0).cast("long"), lambda total, volume: total + volume)
-    share = F.col("recent") / F.greatest(F.sum("recent").over(fleet), F.lit(1))
-    credibility = days / (days + HALF_CREDIBLE_DAYS)
-    forecast = (credibility * own + (1 - credibility) * share * F.sum(own).over(fleet)) / F.greatest(days, F.lit(1))
-    return grid.select("operator", hour, volume_at(hour).alias("actual"), forecast.alias("forecast"))
+    return F.when(F.size(alike) > 0, alike).otherwise(observed)
 
 
 def _is_weekend(time: Column) -> Column:

@@ -30,7 +30,7 @@ from cabpulse.operators.skew import per_key, salted_join
 from cabpulse.operators.upsert import upsert
 from cabpulse.schemas import STATE_COLUMNS, STATE_KEY, STATE_VALUES
 from cabpulse.session import checkpoint
-from cabpulse.slots import SLOTS_PER_DAY, each_slot, in_slots, slots_in
+from cabpulse.slots import SLOTS_PER_DAY, each_slot, in_slots, slot_groups, slots_in
 
 # This many pings settle a slot unless nearly all of them repeat a state row.
 SHORT_TAIL = 6
@@ -94,10 +94,9 @@ def replay_slots(
     pings, state = usable_pings(pings), state.select(STATE_COLUMNS)
 
     days: list[_Day] = []
-    for start in range(0, max(len(slots), 1), SLOTS_PER_DAY):
+    for day in slot_groups(slots, SLOTS_PER_DAY) or [[]]:
         if days:
             state = checkpoint(update_state(state, days[-1].writes))
-        day = slots[start : start + SLOTS_PER_DAY]
         days.append(_Day(day, state, _state_writes(pings.where(in_slots(day)), state, carry, len(day))))
     return Replay(pings, days)
 

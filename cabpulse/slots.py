@@ -46,6 +46,13 @@ def slot_range(first: Instant, last: Instant) -> list[datetime]:
     return [first + step * SLOT_LENGTH for step in range((last - first) // SLOT_LENGTH + 1)]
 
 
+def slot_groups(slots: Sequence[datetime], size: int) -> list[Sequence[datetime]]:
+    """Cut a list of slots into consecutive groups of at most ``size``."""
+    if size < 1:
+        raise ValueError(f"A group needs at least one slot, not {size}.")
+    return [slots[start : start + size] for start in range(0, len(slots), size)]
+
+
 def slot_label(slot: Instant) -> str:
     """Folder label of a slot; equal to ``functions.times.folder_label`` of the same instant."""
     return utc(slot).strftime(_LABEL_FORMAT)

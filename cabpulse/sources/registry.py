@@ -26,7 +26,7 @@ VALUE_COLUMNS = ("vehicle_id", "ads_id", "special_need_vehicle", "vdm_vignette")
 
 
 class Registers(NamedTuple):
-    """The three registers. None of them promises unique ids or references that lead anywhere."""
+    """The three registers. Ids may repeat, and a taxi may name a vehicle or permit that does not exist."""
 
     taxis: DataFrame
     vehicles: DataFrame

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cabpulse.plans.warehouse import Warehouse
-from cabpulse.slots import slots_in
+from cabpulse.plans.warehouse import SLOTS_PER_COMMIT, Warehouse
+from cabpulse.slots import slot_groups, slots_in
 from cabpulse.streaming.sink import start_stream
 
 
@@ -18,6 +18,8 @@ def start_dump_loads(dumps: DataFrame, warehouse_root: str, interval: str | None
     """
 
     def load(batch: DataFrame, number: int) -> None:
-        Warehouse(batch.sparkSession, warehouse_root).load_dumps(batch, slots_in(batch))
+        warehouse = Warehouse(batch.sparkSession, warehouse_root)
+        for slots in slot_groups(slots_in(batch), SLOTS_PER_COMMIT):
+            warehouse.load_dumps(batch, slots)
 
     return start_stream(dumps, warehouse_root, load, interval)
