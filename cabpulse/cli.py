@@ -47,10 +47,15 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def scan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what the service has for each slot of a range, without landing it."""
+    report = landing.scan_slots(spark, dump_service(args.service), args.first, args.last)
+    report.orderBy("slot").show(len(slot_range(args.first, args.last)), truncate=False)
+
+
 def fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fetch and land the position dumps of a slot range. The API key is taken from CABPULSE_API_KEY."""
-    key = os.environ.get(API_KEY_VARIABLE)
-    source = service.DumpService(args.service, {service.API_KEY_HEADER: key} if key else {})
+    source = dump_service(args.service)
     requested = slot_range(args.first, args.last or args.first)
     pages = service.fetch_positions(spark, source, requested)
     zone = landing.Landing(spark, args.landing)
@@ -110,6 +115,12 @@ def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
         print(location)
 
 
+def dump_service(base: str) -> service.DumpService:
+    """The service at a base location, with the API key from the environment if there is one."""
+    key = os.environ.get(API_KEY_VARIABLE)
+    return service.DumpService(base, {service.API_KEY_HEADER: key} if key else {})
+
+
 def slot(text: str) -> datetime:
     """Read the label of a slot from the command line."""
     if not slot_range(text, text):
@@ -140,6 +151,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=all_queries(), metavar="name", help="a name from the list command")
     options.add_argument("--output", help="new folder for the result as Parquet; without it, a preview is shown")
 
+    options = command(scan, "service")
+    options.add_argument("--first", type=slot, required=True, help="first slot")
+    options.add_argument("--last", type=slot, required=True, help="last slot")
+
     options = command(fetch, "service", "landing")
     options.add_argument("--first", type=slot, required=True, help="first slot")
     options.add_argument("--last", type=slot, help="last slot; by default the first")

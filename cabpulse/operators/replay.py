@@ -8,7 +8,7 @@ dependency is thin: what a slot writes is settled by its last few pings per taxi
 2. folds each taxi's tails, in slot order, into the rows that it writes to the state, and
 3. derives from these the state that each slot opens with, and credits all slots in parallel.
 
-The pings are shuffled twice, whatever the number of slots.
+An ordinary taxi's pings are shuffled twice, whatever the number of slots.
 """
 
 from __future__ import annotations

@@ -39,7 +39,7 @@ def presence_signal(pings: DataFrame, start: Instant, seconds: int) -> DataFrame
     taxis = usable_pings(pings).groupBy("taxi").agg(hits)
 
     # Left alone, Spark would merge these few rows into a few tasks, not knowing how much they are about to grow.
-    spread = taxis.repartition(shuffle_partitions(pings.sparkSession), "taxi")
+    spread = taxis.repartition(shuffle_partitions(pings.sparkSession))
     second = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(seconds - 1)))
     return spread.withColumn("second", second).select(
         "taxi",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -29,6 +31,11 @@ def test_list_describes_every_query(run):
     assert [line.split(": ")[0] for line in run("list").splitlines()] == sorted(all_queries())
 
 
+def test_the_documentation_lists_every_query():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "QUERIES.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(all_queries())
+
+
 def test_a_query_is_written_to_parquet(spark, run, small_data, tmp_path):
     run("query", small_data, "head_rollup", "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
@@ -46,6 +53,7 @@ def test_fetch_load_and_maintain(spark, run, tmp_path):
         (mirror / "taxi-positions" / f"2024-02-29T{label}:00.000Z.json").write_text(document)
 
     slots = "--first", "2024-02-29T22:10", "--last", "2024-02-29T22:30"
+    assert run("scan", mirror, *slots).count("taxi-positions/") == 3
     run("fetch", mirror, landing, *slots, "--registers", "--feed", tmp_path / "feed")
     assert spark.read.parquet(str(tmp_path / "feed" / "*")).count() == 2
     assert "missing_taxi" in run("validate", landing, tmp_path / "checked")
