@@ -22,7 +22,7 @@ from cabpulse.operators.components import connected_components
 from cabpulse.operators.pings import ARRIVAL_ORDER, DEVICE_ORDER, REPORT_KEY, usable_pings
 from cabpulse.operators.ranking import first_per_group
 from cabpulse.operators.skew import find_hot_keys, salted_join
-from cabpulse.operators.timeline import Timeline, previous_row
+from cabpulse.operators.timeline import Timeline, next_row, previous_row
 from cabpulse.session import checkpoint
 
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
@@ -56,8 +56,8 @@ def split_tracks(pings: DataFrame) -> DataFrame:
     """Give every report a ``track_id``, and the ``gap_us`` since the previous report of that track.
 
     An ordinary id is one track, named like the id. A shared id has a track per device, named by the id,
-    ``#`` and the track's least ``seq``; its reports without a position cannot be placed and get null. Two
-    devices may report in the same instant, so there a resend must repeat the position as well as the time.
+    ``#`` and the ``seq`` of one of its reports. Two devices may report in the same instant, so there a
+    resend must repeat the position as well as the time. A report that cannot be placed gets null.
     """
     usable = usable_pings(pings)
     hot_taxis = find_hot_keys(usable, ["taxi"])
@@ -66,9 +66,9 @@ def split_tracks(pings: DataFrame) -> DataFrame:
 
     interleaved = salted_join(usable.select(*columns, *_observation()), shared, hot_taxis)
     reports = checkpoint(first_per_group(interleaved, [*REPORT_KEY, "lat", "lon"], ARRIVAL_ORDER))
-    named = reports.join(_chains(reports.where(is_located())), "seq", "left").select(
-        *columns, F.lit(True).alias("is_shared"), F.concat("taxi", F.lit("#"), "first_seq").alias("track_id")
-    )
+    placed = _place_unlocated(reports.join(_chains(reports.where(is_located())), "seq", "left"))
+    track_id = F.concat("taxi", F.lit("#"), "first_seq")
+    named = placed.select(*columns, F.lit(True).alias("is_shared"), track_id.alias("track_id"))
     ordinary = salted_join(usable.select(columns), shared.select("taxi"), hot_taxis, "left_anti")
     tracked = named.unionByName(ordinary.withColumns({"is_shared": F.lit(False), "track_id": F.col("taxi")}))
 
@@ -128,6 +128,14 @@ def _chains(reports: DataFrame) -> DataFrame:
     return salted_join(members, names, ["component"]).select(F.col("node").alias("seq"), "first_seq")
 
 
+def _place_unlocated(reports: DataFrame) -> DataFrame:
+    """Put a report without a position into a chain if the alike reports just before and after it are both in it."""
+    alike = Timeline.of(checkpoint(reports), ["taxi", *MISMATCH_COSTS], ["timestamp_utc", "seq"])
+    neighbours = alike.annotate(previous=previous_row("first_seq"), following=next_row("first_seq")).rows()
+    before, after = F.col("previous.first_seq"), F.col("following.first_seq")
+    return neighbours.withColumn("first_seq", F.coalesce("first_seq", F.when(before == after, before)))
+
+
 def _blocks(reports: DataFrame) -> DataFrame:
     """Copy each report into its own block, where ``is_home`` holds, and into those in whose margin it lies."""
     width = CITY_DEGREES / F.ceil(F.sqrt(F.col("peak_pings") / BLOCK_PINGS))

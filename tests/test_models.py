@@ -166,11 +166,16 @@ def test_planted_faults_rank_first_with_their_symptom(spark):
 def test_taxis_that_are_given_one_id_are_told_apart_again(pings):
     known = pings.where(F.col("taxi") != "0000000")
     found = tracks.split_tracks(known.withColumn("taxi", F.lit("shared"))).dropna(subset=["track_id"])
-    matched = found.join(known.select("seq", F.col("taxi").alias("truth")), "seq").toArrow().to_pandas()
+    matched = found.join(known.select("seq", "lat", F.col("taxi").alias("truth")), "seq").toArrow().to_pandas()
     sizes = matched.groupby(["track_id", "truth"]).size()
     assert sizes.groupby("track_id").max().sum() / len(matched) > 0.93
     assert sizes.groupby("truth").max().sum() / len(matched) > 0.72
 
+    unlocated = matched[matched["lat"].isna()]
+    owners = matched.groupby("track_id")["truth"].agg(lambda taxis: taxis.mode()[0])
+    assert len(unlocated) > known.where("lat IS NULL").count() / 2
+    assert (unlocated["track_id"].map(owners) == unlocated["truth"]).mean() > 0.8
+
 
 @pytest.fixture
 def two_cars(spark):
