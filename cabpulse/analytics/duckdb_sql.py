@@ -62,7 +62,8 @@ WITH {KEPT_PINGS}, gaps AS (
 )
 SELECT taxi, session_no, min(timestamp_utc) AS started_at, max(timestamp_utc) AS ended_at, count(*) AS ping_count,
        max(gap) FILTER (gap <= 300000000) AS max_gap_us
-FROM (SELECT *, 1 + count(*) FILTER (gap > 300000000) OVER {_BY_DEVICE_TIME} AS session_no FROM gaps) GROUP BY ALL"""
+FROM (SELECT *, (1 + sum(if(gap > 300000000, 1, 0)) OVER {_BY_DEVICE_TIME})::BIGINT AS session_no FROM gaps)
+GROUP BY ALL"""
 
 OPERATOR_HISTORY = f"""
 WITH {KEPT_PINGS}, changes AS (
@@ -70,7 +71,7 @@ WITH {KEPT_PINGS}, changes AS (
 )
 SELECT taxi, period_no, operator, min(received_at) AS valid_from,
        lead(min(received_at)) OVER (PARTITION BY taxi ORDER BY period_no) AS valid_to, count(*) AS ping_count
-FROM (SELECT *, count(*) FILTER (changed) OVER {_BY_ARRIVAL} AS period_no FROM changes)
+FROM (SELECT *, (sum(changed::INT) OVER {_BY_ARRIVAL})::BIGINT AS period_no FROM changes)
 GROUP BY taxi, period_no, operator"""
 
 DISTINCT_PINGS = "SELECT taxi, timestamp_utc, status, count(*) AS copies FROM pings GROUP BY ALL"
@@ -222,7 +223,7 @@ WITH {KEPT_PINGS}, marked AS (
               OR timestamp_utc > lag(timestamp_utc) OVER w + INTERVAL 300 SECONDS AS starts
     FROM kept WINDOW w AS {_BY_DEVICE_TIME}
 ), on_trips AS (
-    SELECT *, count(*) FILTER (starts) OVER {_BY_DEVICE_TIME} AS trip, {IS_LOCATED} AS located
+    SELECT *, sum(starts::INT) OVER {_BY_DEVICE_TIME} AS trip, {IS_LOCATED} AS located
     FROM marked WHERE status = 'occupied'
 ), legs AS (
     SELECT *, CASE WHEN located THEN {distance_km("lag(lat) OVER w", "lag(lon) OVER w", "lat", "lon")} END AS leg
