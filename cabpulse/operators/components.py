@@ -92,11 +92,11 @@ def _merge_block(edges: pa.Table) -> pa.RecordBatch:
     nodes = ends.dictionary.take(by_rank)
     sources, targets = np.split(np.argsort(by_rank)[codes], 2)
     is_source = np.bincount(sources, minlength=len(nodes)) > 0
-    roots = _least_connected(sources, targets, len(nodes))
+    roots = least_connected(sources, targets, len(nodes))
     return pa.record_batch({"node": nodes, "root": nodes.take(roots), "is_source": is_source})
 
 
-def _least_connected(sources: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
+def least_connected(sources: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
     """For nodes 0 to ``count`` - 1, the least node connected to each, by hooking and pointer jumping."""
     roots = np.arange(count)
     while (apart := roots[sources] != roots[targets]).any():
