@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,16 +22,18 @@ def parse_document(text: ColumnOrName, data_type: str) -> Column:
     """Parse text that is exactly one well-formed JSON value of ``data_type``; otherwise give null.
 
     ``from_json`` alone returns the readable part of a damaged document and ignores whatever follows
-    the first value. Embedding the text in a frame makes the parser read to its very end.
+    the first value. Embedding the text in a frame makes the parser read to its very end. The frame must come
+    out with exactly its own two keys, which no text can guess, so a text can neither close nor extend it.
     """
-    framed = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"complete":true}'))
-    frame_type = f"values array<{data_type}>, complete boolean, fault string"
-    return let(
-        F.from_json(framed, frame_type, STRICT_OPTIONS),
-        lambda frame: F.when(
-            frame["complete"] & frame["fault"].isNull() & (F.size(frame["values"]) == 1), F.get(frame["values"], 0)
-        ),
-    )
+    opening, closing = uuid.uuid4().hex, uuid.uuid4().hex
+    framed = F.concat(F.lit(f'{{"frame":{{"{opening}":['), as_column(text), F.lit(f'],"{closing}":[]}}}}'))
+
+    def only_value(parsed: Column) -> Column:
+        values = F.try_element_at(parsed["frame"], F.lit(opening))
+        intact = parsed["fault"].isNull() & (F.map_keys(parsed["frame"]) == F.lit([opening, closing]))
+        return F.when(intact & (F.size(values) == 1), F.get(values, 0))
+
+    return let(F.from_json(framed, f"frame map<string, array<{data_type}>>, fault string", STRICT_OPTIONS), only_value)
 
 
 def parse_number(text: ColumnOrName) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cabpulse.functions.columns import let
 from cabpulse.functions.json_text import parse_document, parse_number
 from cabpulse.functions.times import parse_time_text
-from cabpulse.operators.ranking import first_per_group
+from cabpulse.session import measured
 
 # Field names of a report in the JSON. The loads need only the first group and parse no others.
 CORE_FIELDS = ("taxi", "timestampUTC", "status", "operator")
@@ -28,8 +28,16 @@ WHOLE_PAGE = -1
 
 
 def current_pages(dumps: DataFrame, document: str = "slot") -> DataFrame:
-    """Keep the latest fetch of each page. ``document`` is the column that says which dump it belongs to."""
-    return first_per_group(dumps, [document, "page_no"], [F.desc("fetch_id")])
+    """Keep the latest fetch of each page. ``document`` is the column that says which dump it belongs to.
+
+    The superseded fetches are found from the key columns alone. While their measured size allows, they are
+    broadcast and the bodies stay where they were read.
+    """
+    page = [document, "page_no"]
+    fetches = dumps.groupBy(page).agg(F.max("fetch_id").alias("latest"), F.count("*").alias("fetches"))
+    refetched = measured(fetches.where(F.col("fetches") > 1).select(F.struct(*page).alias("page"), "latest"))
+    superseded = [*[F.col(name) == F.col("page")[name] for name in page], F.col("fetch_id") < F.col("latest")]
+    return dumps.join(refetched, superseded, "left_anti")
 
 
 def parse_envelopes(body: Column, fields: Sequence[str] = CORE_FIELDS) -> Column:
@@ -66,6 +74,11 @@ def flatten_positions(dumps: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> D
 
 
 def check_dumps(dumps: DataFrame, fields: Sequence[str] = CORE_FIELDS) -> DataFrame:
+    """``check_pages`` for the current pages of raw dumps."""
+    return check_pages(current_pages(dumps), fields)
+
+
+def check_pages(pages: DataFrame, fields: Sequence[str] = CORE_FIELDS) -> DataFrame:
     """The rows of ``flatten_positions`` plus one per unreadable page, from a single parse.
 
     ``reason`` is null for a valid report, otherwise the first that applies of ``unreadable_page``,
@@ -73,7 +86,7 @@ def check_dumps(dumps: DataFrame, fields: Sequence[str] = CORE_FIELDS) -> DataFr
     the report's unparsed values. ``device_time_text`` is the device time as it was sent.
     """
     unreadable = F.col("envelopes").isNull()
-    pages = current_pages(dumps).withColumn("envelopes", parse_envelopes(F.col("body"), fields))
+    pages = pages.withColumn("envelopes", parse_envelopes(F.col("body"), fields))
     page_columns = ["slot", "page_no", "fault"]
 
     # Outer explodes carry unreadable pages along. They also keep Spark from parsing each page a second

@@ -96,6 +96,7 @@ def test_only_one_well_formed_value_is_a_document(spark):
     good = ["[1, 2]", " \n[1,\n2]\n"]
     bad = [None, "", "null", "{}", "[1, 2", "[1, 2,]", "['1']", "[NaN]"]
     bad += [f"[1, 2]{trailing}" for trailing in ("]", " x", ",[3]", "]}")]
+    bad += ['[1]],"x":[[2]', '[1]],"complete":true} junk', '[1]]},"frame":{"x":[[2]', '[1]]},"x":{"y":[']
     parsed = evaluate(spark, lambda text: F.to_json(parse_document(text, "array<string>")), "string", good + bad)
     assert parsed == ['["1","2"]'] * len(good) + [None] * len(bad)
 
