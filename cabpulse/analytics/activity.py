@@ -39,7 +39,7 @@ def latest_reports(pings: DataFrame) -> DataFrame:
 
 def status_changes(pings: DataFrame) -> DataFrame:
     """The kept pings whose status, null included, differs from that of the one that arrived before."""
-    ordered = kept_timeline(pings, ARRIVAL_ORDER).annotate(previous=previous_row("status")).rows()
+    ordered = kept_timeline(pings, ARRIVAL_ORDER, "status", "operator").annotate(previous=previous_row("status")).rows()
     before = F.col("previous.status")
     changes = ordered.where(F.col("previous").isNotNull() & ~before.eqNullSafe(F.col("status")))
     return changes.select(
@@ -49,7 +49,7 @@ def status_changes(pings: DataFrame) -> DataFrame:
 
 def status_transitions(pings: DataFrame) -> DataFrame:
     """Per operator, how often one status follows another in device time, and its share of the earlier one."""
-    ordered = kept_timeline(pings, DEVICE_ORDER).annotate(previous=previous_row("status")).rows()
+    ordered = kept_timeline(pings, DEVICE_ORDER, "status", "operator").annotate(previous=previous_row("status")).rows()
     steps = ordered.select("operator", "previous.status", "status").toDF("operator", "from_status", "to_status")
     counts = steps.dropna().groupBy(steps.columns).agg(F.count("*").alias("pair_count"))
     leaving = F.sum("pair_count").over(Window.partitionBy("operator", "from_status"))
@@ -76,7 +76,7 @@ def connection_sessions(pings: DataFrame, timeout_us: int = CONNECTION_TIMEOUT_U
 
 def status_spells(pings: DataFrame) -> DataFrame:
     """Each taxi's runs of one status in device time. A spell lasts until the next begins; the last is open."""
-    runs = _runs_of_equal(kept_timeline(pings, DEVICE_ORDER), "status", clock="timestamp_utc")
+    runs = _runs_of_equal(kept_timeline(pings, DEVICE_ORDER, "status"), "status", clock="timestamp_utc")
     ended_at = F.coalesce("next_start", "last_at")
     return runs.select(
         "taxi",
@@ -91,7 +91,7 @@ def status_spells(pings: DataFrame) -> DataFrame:
 
 def operator_periods(pings: DataFrame) -> DataFrame:
     """The periods, in arrival time, in which each taxi reported through one operator. The last has no end."""
-    dispatched = kept_timeline(pings, ARRIVAL_ORDER).where(F.col("operator").isNotNull())
+    dispatched = kept_timeline(pings, ARRIVAL_ORDER, "operator").where(F.col("operator").isNotNull())
     return _runs_of_equal(dispatched, "operator", clock="received_at").select(
         "taxi",
         F.col("run_no").alias("period_no"),

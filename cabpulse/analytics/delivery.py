@@ -10,6 +10,7 @@ from cabpulse.operators.gaps import counted_pings, credit_gaps
 from cabpulse.operators.percentiles import distribution, nearest_rank
 from cabpulse.operators.pings import (
     ARRIVAL_ORDER,
+    CLOCK_TOLERANCE_US,
     REPORT_KEY,
     delay_us,
     is_usable,
@@ -51,7 +52,7 @@ def resent_reports(pings: DataFrame) -> DataFrame:
 def order_ranks(pings: DataFrame) -> DataFrame:
     """Number all of a taxi's pings by arrival and by device time; resends count and null times come first."""
     return (
-        Timeline.of(pings.dropna(subset=["taxi"]), ["taxi"], ARRIVAL_ORDER)
+        Timeline.of(pings.dropna(subset=["taxi"]).select(*REPORT_KEY, *ARRIVAL_ORDER), ["taxi"], ARRIVAL_ORDER)
         .annotate(arrival_rank=row_position())
         .ordered_by(["timestamp_utc", "seq"])
         .annotate(device_rank=row_position())
@@ -88,16 +89,17 @@ def delay_percentiles(pings: DataFrame) -> DataFrame:
     )
 
 
-def wrong_clocks(pings: DataFrame, max_delay_us: int = SLOT_US) -> DataFrame:
+def wrong_clocks(pings: DataFrame, max_delay_us: int = SLOT_US, tolerance_us: int = CLOCK_TOLERANCE_US) -> DataFrame:
     """The taxis whose clock is set wrong, with the ``median_delay_us`` that would about correct it.
 
     A backlog delays some pings, but a wrong clock shifts them all, so the test is on the median: the clock
-    is ``ahead`` if that is negative and ``behind`` if it is above ``max_delay_us``.
+    is ``ahead`` if that is below ``-tolerance_us`` and ``behind`` if it is above ``max_delay_us``.
     """
     delays = distribution(kept_pings(pings), ["taxi"], delay_us())
     taxis = delays.groupBy("taxi").agg(F.sum("count").alias("ping_count"), nearest_rank(50).alias("median_delay_us"))
     median = F.col("median_delay_us")
-    return taxis.withColumn("clock", F.when(median < 0, "ahead").when(median > max_delay_us, "behind")).dropna()
+    clock = F.when(median < -tolerance_us, "ahead").when(median > max_delay_us, "behind")
+    return taxis.withColumn("clock", clock).dropna()
 
 
 def slot_fill(pings: DataFrame) -> DataFrame:

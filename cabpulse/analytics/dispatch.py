@@ -16,7 +16,7 @@ def longest_silences(pings: DataFrame, places: int = 10) -> DataFrame:
 
     A silence belongs to the operator of the ping that ends it. Each taxi competes with its longest.
     """
-    ordered = kept_timeline(pings, ARRIVAL_ORDER).annotate(previous=previous_row("received_at")).rows()
+    ordered = kept_timeline(pings, ARRIVAL_ORDER, "operator").annotate(previous=previous_row("received_at")).rows()
     silences = ordered.select(
         "operator",
         "taxi",

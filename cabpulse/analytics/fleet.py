@@ -18,7 +18,7 @@ def status_time_by_minute(pings: DataFrame, timeout_us: int = CONNECTION_TIMEOUT
     the minutes that it covers. Stretches longer than ``timeout_us`` or without a status are left out.
     """
     start, end = F.col("timestamp_utc"), F.col("following.timestamp_utc")
-    stretches = kept_timeline(pings, DEVICE_ORDER).annotate(following=next_row("timestamp_utc")).rows()
+    stretches = kept_timeline(pings, DEVICE_ORDER, "status").annotate(following=next_row("timestamp_utc")).rows()
     counted = stretches.where(F.col("status").isNotNull() & (micros_between(start, end) <= timeout_us))
     pieces = counted.withColumn("minute_start", F.explode(time_grid(floor_time(start), shift_time(end, -1))))
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cabpulse.functions.times import SECOND_US, bucket_number, micros_between
 from cabpulse.operators.components import connected_components
-from cabpulse.operators.enrich import enrich, taxi_stickers
+from cabpulse.operators.enrich import taxi_attributes, taxi_stickers
 from cabpulse.operators.pings import CONNECTION_TIMEOUT_US, heard_spans
-from cabpulse.operators.skew import find_hot_keys, salted_join
+from cabpulse.operators.skew import find_hot_keys, hot_keys_by_count, salted_join
 from cabpulse.operators.timeline import Timeline, previous_row
 from cabpulse.session import checkpoint, measured
 from cabpulse.sources.positions import CORE_FIELDS, as_pings, flatten_positions
@@ -30,18 +30,16 @@ def dwell_by_report(position_dumps: DataFrame, registry_dumps: DataFrame) -> Dat
     columns = ["taxi", "operator", "timestamp_utc", "status"]
     reports = as_pings(flatten_positions(position_dumps, CORE_FIELDS)).dropna(subset=["taxi", "timestamp_utc"])
     registers = Registers.from_records(checkpoint(check_registry(registry_dumps).drop("raw")))
-    enriched = enrich(checkpoint(reports.select("seq", *columns)), registers)
-
-    rows = _with_dwell(enriched, ["timestamp_utc", "seq", "special_need_vehicle"])
-    delta = F.when(F.col("vdm_vignette").isNotNull(), F.col("dwell_us") / SECOND_US)
-    return rows.select(*columns, "special_need_vehicle", "vdm_vignette", delta.alias("delta"))
+    order = ["timestamp_utc", "seq", "special_need_vehicle"]
+    rows = _with_dwell(measured(reports.select("seq", *columns)), taxi_attributes(registers), order)
+    return rows.select(*columns, "special_need_vehicle", "vdm_vignette", (F.col("dwell_us") / SECOND_US).alias("delta"))
 
 
 def dwell_totals(pings: DataFrame, registers: Registers) -> DataFrame:
     """Per sticker and status: the pings, the taxis that sent them and the time spent without a change."""
     timed = pings.dropna(subset=["taxi", "timestamp_utc"]).select("seq", "taxi", "timestamp_utc", "status")
-    stickers = measured(taxi_stickers(registers.taxis, registers.ads, registers.vehicles))
-    rows = _with_dwell(salted_join(timed, stickers, ["taxi"]), ["timestamp_utc", "seq"]).dropna(subset=["status"])
+    stickers = taxi_stickers(registers.taxis, registers.ads, registers.vehicles)
+    rows = _with_dwell(timed, stickers, ["timestamp_utc", "seq"]).dropna(subset=["status"])
     return rows.groupBy("vdm_vignette", "status").agg(
         F.count("*").alias("ping_count"),
         F.count_distinct("taxi").alias("taxi_count"),
@@ -112,9 +110,18 @@ def linked_groups(taxis: DataFrame, pings: DataFrame) -> DataFrame:
     return salted_join(members, groups, ["component"]).drop("component")
 
 
-def _with_dwell(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``dwell_us``: the time since the sticker's previous row if both have the same status, else null."""
-    stickers = Timeline.of(checkpoint(rows), ["vdm_vignette"], order)
-    ordered = stickers.annotate(previous=previous_row("timestamp_utc", "status")).rows()
-    unchanged = F.col("status") == F.col("previous.status")
-    return ordered.withColumn("dwell_us", F.when(unchanged, micros_between("previous.timestamp_utc", "timestamp_utc")))
+def _with_dwell(reports: DataFrame, stickers: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Join each taxi's ``stickers`` and add ``dwell_us``: the time since the sticker's previous report.
+
+    That is null if the two differ in status. The joined rows are neither sampled nor stored: the counts per
+    taxi tell which stickers are hot, and rows without a sticker go round the window.
+    """
+    stickers, counts = measured(stickers), checkpoint(reports.groupBy("taxi").count())
+    rows = salted_join(reports, stickers, hot_keys_by_count(counts, ["taxi"]))
+    has_sticker = F.col("vdm_vignette").isNotNull()
+    hot_stickers = hot_keys_by_count(counts.join(stickers.where(has_sticker), "taxi"), ["vdm_vignette"])
+
+    timeline = Timeline.of(rows.where(has_sticker), hot_stickers, order)
+    ordered = timeline.annotate(previous=previous_row("timestamp_utc", "status")).rows()
+    dwell = F.when(F.col("status") == F.col("previous.status"), micros_between("previous.timestamp_utc", "timestamp_utc"))
+    return ordered.withColumn("dwell_us", dwell).unionByName(rows.where(~has_sticker), allowMissingColumns=True)

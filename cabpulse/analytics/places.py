@@ -26,7 +26,7 @@ def occupied_trips(pings: DataFrame, timeout_us: int = CONNECTION_TIMEOUT_US) ->
     connected = micros_between("previous.timestamp_utc", time) <= timeout_us
     continues = connected & (F.col("previous.status") == "occupied")
     on_trips = (
-        kept_timeline(pings, DEVICE_ORDER)
+        kept_timeline(pings, DEVICE_ORDER, "status", "lat", "lon")
         .annotate(previous=previous_row("timestamp_utc", "status"))
         .where(F.col("status") == "occupied")
         .with_columns(starts=~continues.eqNullSafe(True))
@@ -46,7 +46,7 @@ def occupied_trips(pings: DataFrame, timeout_us: int = CONNECTION_TIMEOUT_US) ->
 
 def position_jumps(pings: DataFrame) -> DataFrame:
     """Consecutive located pings of a taxi that no car could connect: bad fixes, or devices sharing an id."""
-    located = kept_timeline(pings, DEVICE_ORDER).where(is_located())
+    located = kept_timeline(pings, DEVICE_ORDER, "lat", "lon").where(is_located())
     hops = located.annotate(previous=previous_row("seq", "timestamp_utc", "lat", "lon")).rows()
     return hops.where(is_jump("previous")).select(
         "seq",

@@ -35,7 +35,7 @@ def dropout_risk(pings: DataFrame, last_training_slot: Instant) -> DataFrame:
     """
     gap = micros_between("previous.timestamp_utc", "timestamp_utc")
     history = (
-        kept_timeline(pings, DEVICE_ORDER)
+        kept_timeline(pings, DEVICE_ORDER, "slot", "device", "app_version", "lat", "lon")
         .annotate(previous=previous_row("timestamp_utc"), following=next_row("timestamp_utc"))
         .annotate(sent=row_position(), dropouts=running_sum(F.when(gap > DROPOUT_US, 1).otherwise(0)))
         .rows()
@@ -64,7 +64,8 @@ def occupancy_probability(pings: DataFrame, last_training_slot: Instant) -> Data
     how it last drove and by whether free taxis wait there. ``occupied`` is the reported answer, if any.
     """
     motion = ["timestamp_utc", "speed", "lat", "lon"]
-    neighbours = Timeline.of(pings, ["taxi"], ["timestamp_utc", "seq"]).annotate(
+    rows = pings.select("taxi", "seq", "slot", "status", *motion)
+    neighbours = Timeline.of(rows, ["taxi"], ["timestamp_utc", "seq"]).annotate(
         last_moving=previous_row_where(F.col("speed") > 0, *motion), following=next_row(*motion)
     )
 

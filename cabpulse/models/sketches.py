@@ -35,7 +35,7 @@ def active_taxis(sketches: DataFrame) -> DataFrame:
 
 def gap_quantiles(pings: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Approximate quantiles of the device-time gaps between kept pings, by the operator of the later one."""
-    ordered = kept_timeline(pings, ARRIVAL_ORDER).annotate(previous=previous_row("timestamp_utc")).rows()
+    ordered = kept_timeline(pings, ARRIVAL_ORDER, "operator").annotate(previous=previous_row("timestamp_utc")).rows()
     gap = micros_between("previous.timestamp_utc", "timestamp_utc")
     gaps = ordered.select("operator", gap.alias("gap_us")).dropna()
     quantiles = F.percentile_approx("gap_us", [percent / 100 for percent in percents], QUANTILE_ACCURACY)

@@ -48,9 +48,11 @@ def credit_gaps(
     time since then, which is negative for a late ping. A ping without a predecessor keeps its own
     status and gets ``default_gap``.
 
-    Rows that differ in ``batch_columns``, which both inputs must have, do not see each other.
+    Rows that differ in ``batch_columns``, which both inputs must have, do not see each other. Of a ping,
+    the result keeps the slot, ``seq``, both clocks, the taxi, the status and the operator.
     """
-    rows = usable_pings(pings)
+    needed = {"slot", *ARRIVAL_ORDER, *STATE_COLUMNS, *batch_columns}
+    rows = usable_pings(pings).select([name for name in pings.columns if name in needed])
     if state is not None:
         rows = rows.unionByName(state.select(*batch_columns, *STATE_COLUMNS), allowMissingColumns=True)
 

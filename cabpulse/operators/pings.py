@@ -25,6 +25,9 @@ DEVICE_ORDER = ("timestamp_utc",)
 # A taxi that is silent for longer than this has lost its connection.
 CONNECTION_TIMEOUT_US = 300 * SECOND_US
 
+# A clock that is ahead by no more than this is as good as right.
+CLOCK_TOLERANCE_US = 2 * SECOND_US
+
 
 def is_usable() -> Column:
     """Whether a ping names its taxi and has both clocks."""
@@ -51,9 +54,13 @@ def kept_pings(pings: DataFrame) -> DataFrame:
     return per_key(usable_pings(pings), ["taxi"], first_arrivals)
 
 
-def kept_timeline(pings: DataFrame, order: Sequence[str]) -> Timeline:
-    """Each taxi's kept pings in ``order``. For ordinary taxis, cleaning and ordering share one shuffle."""
-    return Timeline.of(usable_pings(pings), ["taxi"], order).transform(first_arrivals)
+def kept_timeline(pings: DataFrame, order: Sequence[str], *columns: str) -> Timeline:
+    """Each taxi's kept pings in ``order``, with both clocks, ``seq`` and some further ``columns``.
+
+    For ordinary taxis, cleaning and ordering share one shuffle.
+    """
+    rows = usable_pings(pings).select(*REPORT_KEY, *ARRIVAL_ORDER, *columns)
+    return Timeline.of(rows, ["taxi"], order).transform(first_arrivals)
 
 
 def heard_spans(pings: DataFrame, key: str, max_gap_us: int) -> DataFrame:

@@ -72,15 +72,27 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_piece_rows: int | No
 
     A piece is a quarter of an average shuffle partition, but no less than ``min_piece_rows``.
     """
-    configured_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    configured_rows = _configured_piece_rows(rows)
     min_piece_rows = min(min_piece_rows or configured_rows, configured_rows)
-    budget = min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     rate = min(1.0, SAMPLES_PER_PIECE / min_piece_rows)
+    sampled = rows.select(*keys).sample(fraction=rate, seed=SAMPLE_SEED)
+    return _heaviest_keys(sampled, keys, F.count("*") / rate, min_piece_rows)
+
+
+def hot_keys_by_count(counts: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the hot keys of rows that are costly to compute, from a cheaper table that has their ``count``."""
+    return _heaviest_keys(counts, keys, F.sum("count"), _configured_piece_rows(counts))
+
 
+def _configured_piece_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+
+
+def _heaviest_keys(rows: DataFrame, keys: Sequence[str], size: Column, min_piece_rows: int) -> HotKeys:
     # The rollup's grand total has a null hash. Fewer than ``budget`` keys can be hot beside it.
-    sampled = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction=rate, seed=SAMPLE_SEED)
-    counts = sampled.rollup("key_hash").count().where(F.col("count") >= 2 * min_piece_rows * rate)
-    sizes = {key_hash: count / rate for key_hash, count in counts.orderBy(F.desc("count")).take(budget)}
+    budget = min(MAX_PIECES, PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    counts = rows.withColumn("key_hash", F.xxhash64(*keys)).rollup("key_hash").agg(size.alias("size"))
+    sizes = dict(counts.where(F.col("size") >= 2 * min_piece_rows).orderBy(F.desc("size")).take(budget))
 
     piece_rows = max(min_piece_rows, math.ceil(sizes.pop(None, 0) / budget))
     pieces = {key_hash: math.ceil(size / piece_rows) for key_hash, size in sizes.items() if size >= 2 * piece_rows}

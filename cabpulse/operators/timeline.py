@@ -4,8 +4,8 @@
 of the archive. A ``Timeline`` gives the same answers in two ways:
 
 * Ordinary keys are shuffled once, by key, and every later step reuses that partitioning.
-* Hot keys are cut, at sampled points of their order, into pieces of even size. The window runs inside
-  each piece. One summary row per piece then carries the missing context across the cuts.
+* The rows of hot keys are stored and cut, at sampled points of their order, into pieces of even size. The
+  window runs inside each piece. One summary row per piece then carries the missing context across the cuts.
 
 Without hot keys the plan is exactly that of a plain window.
 """
@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from cabpulse.functions.columns import ColumnOrName, as_column
 from cabpulse.operators.skew import SAMPLE_SEED, SAMPLES_PER_PIECE, HotKeys, find_hot_keys
+from cabpulse.session import checkpoint
 
 _PIECE, _POINT = "_piece", "_point"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -122,8 +122,8 @@ def key_total(value: ColumnOrName) -> Measure:
 class Timeline:
     """Rows grouped by ``keys`` and ordered by ``order`` (ascending, nulls first).
 
-    Build it from rows that are cheap to scan, because they are sampled, and do the costly steps
-    through ``transform``::
+    Build it from rows that are cheap to scan, because they are sampled, and from no more columns than are
+    needed, because hot rows are stored. Do the costly steps through ``transform``::
 
         Timeline.of(pings, ["taxi"], ["received_at", "seq"]).transform(first_arrivals).annotate(
             previous=previous_row("status")
@@ -134,14 +134,13 @@ class Timeline:
     order: tuple[str, ...]
     ordinary: DataFrame
     hot: DataFrame | None
-    number_pieces: Callable[[DataFrame, Sequence[str]], DataFrame]
+    hot_keys: HotKeys
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Sample ``rows`` for hot keys and divide them accordingly."""
-        hot_keys = find_hot_keys(rows, keys)
-        ordinary, hot = hot_keys.divide(rows)
-        return cls(tuple(keys), tuple(order), ordinary, hot, partial(_number_pieces, hot, hot_keys))
+    def of(cls, rows: DataFrame, keys: Sequence[str] | HotKeys, order: Sequence[str]) -> Timeline:
+        """Divide ``rows`` by their hot keys, which are sampled unless ``keys`` names them already."""
+        hot_keys = keys if isinstance(keys, HotKeys) else find_hot_keys(rows, keys)
+        return cls(hot_keys.keys, tuple(order), *hot_keys.divide(rows), hot_keys)
 
     def ordered_by(self, order: Sequence[str]) -> Timeline:
         """The same rows in another order. Ordinary keys are only sorted again, not shuffled."""
@@ -181,7 +180,9 @@ class Timeline:
         return rows.withColumns({name: measure.over_rows(window) for name, measure in measures.items()})
 
     def _over_pieces(self, measures: dict[str, Measure]) -> DataFrame:
-        rows = self.hot if _PIECE in self.hot.columns else self.number_pieces(self.hot, self.order)
+        # The cuts, the windows and the summaries all read these rows. Unstored, each measure would double the plan.
+        rows = checkpoint(self.hot)
+        rows = rows if _PIECE in rows.columns else _number_pieces(rows, self.hot_keys, self.order)
         piece_keys = [_PIECE, *self.keys]
         inside = self._over_rows(rows, piece_keys, measures)
 
@@ -200,15 +201,15 @@ class Timeline:
         return joined.withColumns(combined).select(inside.columns)
 
 
-def _number_pieces(source: DataFrame, hot: HotKeys, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _number_pieces(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     """Add to ``rows`` a number that never falls along a key's order and rises about once per piece.
 
-    The cuts are sampled from ``source`` over the whole order, tie-breakers included, so even rows that share
+    The cuts are sampled over the whole order, tie-breakers included, so even rows that share
     one instant are divided. They enter the plan as literals: a retried task sees the same cuts as its peers.
     """
     point = F.struct(hot.key_hash.alias("_key_hash"), *order).alias(_POINT)
     stride = min(SAMPLES_PER_PIECE, hot.piece_rows)
-    sample = source.select(point).sample(fraction=stride / hot.piece_rows, seed=SAMPLE_SEED)
+    sample = rows.select(point).sample(fraction=stride / hot.piece_rows, seed=SAMPLE_SEED)
 
     # The sample has about ``stride`` rows for each of a bounded number of pieces.
     chosen = F.filter(F.sort_array(F.collect_list(_POINT)), lambda cut, index: index % stride == stride - 1)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cabpulse.catalog import all_queries
+from cabpulse.operators.skew import PIECE_ROWS_SETTING
 from tests.support import physical_plan, settings
 
 QUERIES = all_queries()
@@ -36,6 +37,22 @@ def test_ordinary_taxis_are_shuffled_once_and_stay_in_the_jvm(plan_of, name):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "most_shuffles"),
+    [("minute_rollup", 5), ("connection_sessions", 5), ("status_spells", 5), ("ping_order_ranks", 4)],
+)
+def test_splitting_hot_taxis_adds_few_shuffles_and_reads_their_rows_from_storage(spark, plan_of, name, most_shuffles):
+    with settings(spark, {PIECE_ROWS_SETTING: "20"}):
+        plan = plan_of(name)
+    assert "_piece" in plan
+    assert plan.count("FileScan") - plan.count("last_connexions") == 1
+    assert plan.count("Exchange hashpartitioning") <= most_shuffles
+
+
+def test_raw_pages_are_parsed_where_they_are_read(plan_of):
+    assert not re.search(r"\bExchange", plan_of("flatten_positions"))
+
+
 def test_the_rollup_reads_only_its_columns(plan_of):
     assert not re.search(r"\b(lat|device|slot)\b", "".join(re.findall(r"ReadSchema: .*", plan_of("minute_rollup"))))
 
