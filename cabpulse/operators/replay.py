@@ -6,9 +6,9 @@ dependency is thin: what a slot writes is settled by its last few pings per taxi
 
 1. takes that short *tail* of every taxi and slot,
 2. folds each taxi's tails, in slot order, into the rows that it writes to the state, and
-3. derives from these the state that each slot opens with, and credits all slots in parallel.
+3. gives each slot the few state rows that bear on its pings, and credits all slots in parallel.
 
-An ordinary taxi's pings are shuffled twice, whatever the number of slots.
+The pings are scanned three times and an ordinary taxi's are shuffled twice, whatever the number of slots.
 """
 
 from __future__ import annotations
@@ -16,21 +16,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
-from typing import NamedTuple
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabpulse.functions.columns import let
+from cabpulse.functions.times import DAY_US, bucket_number, floor_quotient, micros_between
 from cabpulse.operators.gaps import Carry, credit_gaps, summarize_gaps
 from cabpulse.operators.pings import ARRIVAL_ORDER, REPORT_KEY, usable_pings
 from cabpulse.operators.ranking import first_per_group, top_per_group
-from cabpulse.operators.skew import per_key, salted_join
+from cabpulse.operators.skew import find_hot_keys, per_key, salted_join
 from cabpulse.operators.upsert import upsert
 from cabpulse.schemas import STATE_COLUMNS, STATE_KEY, STATE_VALUES
-from cabpulse.session import checkpoint
-from cabpulse.slots import SLOTS_PER_DAY, each_slot, in_slots, slot_groups, slots_in
+from cabpulse.session import checkpoint, run_folder
+from cabpulse.slots import SLOT_US, in_slots, slots_in
 
 # This many pings settle a slot unless nearly all of them repeat a state row.
 SHORT_TAIL = 6
@@ -39,24 +39,34 @@ _STATE_ROW = "struct<timestamp_utc: timestamp, operator: string, status: string>
 _WRITE = "struct<slot: timestamp, timestamp_utc: timestamp, operator: string, status: string>"
 
 
-class _Day(NamedTuple):
-    """At most a day of slots, the state before them and what they write to it."""
-
-    slots: Sequence[datetime]
-    state: DataFrame
-    writes: DataFrame
-
-
 @dataclass(frozen=True)
 class Replay:
-    """The outcome of replaying some slots, whose usable pings are ``pings``."""
+    """The outcome of replaying the usable ``pings`` of some slots from an initial ``state``."""
 
     pings: DataFrame
-    _days: Sequence[_Day]
+    state: DataFrame
+    _folded: DataFrame
+
+    def writes(self) -> DataFrame:
+        """The row that each taxi writes to the state at the end of each ``slot``."""
+        return self._folded.select("taxi", F.inline("writes")).select("slot", *STATE_COLUMNS)
 
     def openings(self) -> DataFrame:
-        """For each ``slot``, the state rows that its load finds."""
-        return reduce(DataFrame.unionByName, [_opening_states(*day) for day in self._days])
+        """For each taxi and ``slot`` with pings, those of the state rows found by its load that can matter.
+
+        One is the newest, which precedes the first ping. The others lie among the device times of the slot,
+        and may therefore hold a ping. However many rows a taxi has left behind, a slot gets only these.
+        """
+        newest = self._folded.select("taxi", F.inline("predecessors"))
+        bucket = bucket_number("timestamp_utc", SLOT_US).alias("bucket")
+        heard = self.pings.groupBy("taxi", bucket, "slot").agg(
+            F.min("timestamp_utc").alias("earliest"), F.max("timestamp_utc").alias("latest")
+        )
+        hot = find_hot_keys(self.state.select("taxi", bucket), ["taxi", "bucket"])
+        met = salted_join(_versions(self.state, self.writes()).select("*", bucket), heard, hot)
+        absent = (F.col("slot") <= F.col("written_in")) | (F.col("slot") > F.col("overwritten_in"))
+        among = met.where(F.col("timestamp_utc").between(F.col("earliest"), F.col("latest")) & ~absent.eqNullSafe(True))
+        return among.select(*STATE_COLUMNS, "slot").unionByName(newest)
 
     def credited(self) -> DataFrame:
         """The kept pings of every slot, credited against that slot's opening state."""
@@ -68,7 +78,7 @@ class Replay:
 
     def final_state(self) -> DataFrame:
         """The state table after the last slot."""
-        return update_state(self._days[-1].state, self._days[-1].writes)
+        return update_state(self.state, self.writes())
 
 
 def update_state(state: DataFrame, writes: DataFrame) -> DataFrame:
@@ -85,52 +95,69 @@ def replay_slots(
 ) -> Replay:
     """Replay the given ``slots`` of ``pings``, by default all of them, starting from ``state``.
 
-    Longer ranges are folded a day of slots at a time, which bounds what one taxi contributes to a row.
+    The tails of a longer range are stored and then folded a day at a time, which bounds what one taxi
+    contributes to a row.
     """
     if slots is None:
         slots = slots_in(pings)
     else:
         slots, pings = sorted(slots), pings.where(in_slots(slots))
     pings, state = usable_pings(pings), state.select(STATE_COLUMNS)
+    days = {day: list(group) for day, group in groupby(slots, lambda slot: (slot - slots[0]).days)} or {0: []}
+    spark, folder = pings.sparkSession, run_folder(pings.sparkSession, "replay")
 
-    days: list[_Day] = []
-    for day in slot_groups(slots, SLOTS_PER_DAY) or [[]]:
-        if days:
-            state = checkpoint(update_state(state, days[-1].writes))
-        days.append(_Day(day, state, _state_writes(pings.where(in_slots(day)), state, carry, len(day))))
-    return Replay(pings, days)
+    tails = per_key(pings, ["taxi"], _short_tails).select("slot", *ARRIVAL_ORDER, *STATE_COLUMNS)
+    if len(days) == 1:
+        tails = tails.withColumn("day", F.lit(0))
+    else:
+        tails = tails.withColumn("day", floor_quotient(micros_between(F.lit(slots[0]), "slot"), DAY_US))
+        tails.write.partitionBy("day").parquet(f"{folder}/tails")
+        tails = spark.read.schema(tails.schema).parquet(f"{folder}/tails")
+
+    opening = state
+    for day, own in days.items():
+        today = tails.where(F.col("day") == day), pings.where(in_slots(own))
+        folded = _fold_day(*today, opening, carry, len(own), f"{folder}/folded/{day}")
+        if day < max(days):
+            opening = checkpoint(Replay(pings, opening, folded).final_state())
+    every_day = spark.read.schema(folded.schema).parquet(f"{folder}/folded", recursiveFileLookup=True)
+    return Replay(pings, state, every_day.where("settled"))
+
+
+def _distinct_reports(pings: DataFrame) -> DataFrame:
+    return first_per_group(pings, [*REPORT_KEY, "slot"], ARRIVAL_ORDER)
 
 
-def _state_writes(pings: DataFrame, state: DataFrame, carry: Carry, slot_count: int) -> DataFrame:
-    """The row that each taxi writes to the state at the end of each slot."""
-    operators = F.sort_array(F.collect_set(F.struct("operator")))
-    holders = state.groupBy(*REPORT_KEY).agg(operators.alias("holders"))
-    last_first = [F.desc(name) for name in ARRIVAL_ORDER]
+def _short_tails(pings: DataFrame) -> DataFrame:
+    return top_per_group(_distinct_reports(pings), ["taxi", "slot"], list(map(F.desc, ARRIVAL_ORDER)), SHORT_TAIL)
 
-    def distinct_reports(rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, [*REPORT_KEY, "slot"], ARRIVAL_ORDER)
 
-    def short_tails(rows: DataFrame) -> DataFrame:
-        return top_per_group(distinct_reports(rows), ["taxi", "slot"], last_first, SHORT_TAIL)
+def _fold_day(
+    tails: DataFrame, pings: DataFrame, state: DataFrame, carry: Carry, slot_count: int, folder: str
+) -> DataFrame:
+    """Store and return one settled row per taxi. ``pings`` are read only if some short tail is too short."""
+    holders = state.groupBy(*REPORT_KEY).agg(F.sort_array(F.collect_set(F.struct("operator"))).alias("holders"))
+    folded = _fold_tails(tails.join(holders, list(REPORT_KEY), "left"), state, carry)
+    folded.write.parquet(folder)
+    stored = tails.sparkSession.read.schema(folded.schema)
 
-    tails = per_key(pings, ["taxi"], short_tails).join(holders, list(REPORT_KEY), "left")
-    folded = checkpoint(_fold_tails(tails, state, carry))
-    unsettled = folded.where(~F.col("settled")).select("taxi")
+    unsettled = stored.parquet(folder).where(~F.col("settled")).select("taxi")
     if not unsettled.isEmpty():
         # The initial state drops all pings that have the same holders or none of them, and each earlier
         # slot's write drops at most one more. So these tails always contain the two last kept pings.
-        reports = distinct_reports(salted_join(pings, unsettled, ["taxi"], "left_semi"))
+        reports = _distinct_reports(salted_join(pings, unsettled, ["taxi"], "left_semi"))
         held = reports.join(holders, list(REPORT_KEY), "left")
-        tails = top_per_group(held, ["taxi", "slot", "holders"], last_first, slot_count + 1)
-        folded = folded.where("settled").unionByName(checkpoint(_fold_tails(tails, state, carry)))
-    return folded.select("taxi", F.inline("writes"))
+        tails = top_per_group(held, ["taxi", "slot", "holders"], list(map(F.desc, ARRIVAL_ORDER)), slot_count + 1)
+        _fold_tails(tails, state, carry).withColumn("settled", F.lit(True)).write.mode("append").parquet(folder)
+    return stored.parquet(folder).where("settled")
 
 
 def _fold_tails(tails: DataFrame, state: DataFrame, carry: Carry) -> DataFrame:
-    """Fold each taxi's tails into its ``writes``. ``settled`` is false if a short tail may have been too short.
+    """Fold each taxi's tails into its ``writes``, and the newest state row before each slot, its ``predecessors``.
 
-    Of the initial state, which may hold any number of rows per taxi, the fold sees only one row per
-    operator: the newest. A tail ping's ``holders`` are the operators under which it has the ping's time.
+    ``settled`` is false if a short tail may have been too short. Of the initial state, which may hold any
+    number of rows per taxi, the fold sees only one row per operator: the newest. A tail ping's ``holders`` are
+    the operators under which that state has the ping's time.
     """
     newest = first_per_group(state, STATE_KEY, [F.desc("timestamp_utc"), "status"])
     initial = newest.groupBy("taxi").agg(F.collect_list(F.struct("timestamp_utc", "operator", "status")).alias("rows"))
@@ -147,26 +174,28 @@ def _fold_tails(tails: DataFrame, state: DataFrame, carry: Carry) -> DataFrame:
     start = _progress(
         rows=F.coalesce("rows", F.array().cast(f"array<{_STATE_ROW}>")),
         writes=F.array().cast(f"array<{_WRITE}>"),
+        predecessors=F.array().cast(f"array<{_WRITE}>"),
         settled=F.lit(True),
     )
     end = F.aggregate("loads", start, lambda progress, load: _close_slot(progress, load, carry))
-    return taxis.select("taxi", end.alias("end")).select("taxi", "end.writes", "end.settled")
+    return taxis.select("taxi", end.alias("end")).select("taxi", "end.writes", "end.predecessors", "end.settled")
 
 
-def _progress(rows: Column, writes: Column, settled: Column) -> Column:
-    """The fold's accumulator: the taxi's current state rows and what it has written so far."""
-    return F.struct(rows.alias("rows"), writes.alias("writes"), settled.alias("settled"))
+def _progress(rows: Column, writes: Column, predecessors: Column, settled: Column) -> Column:
+    """The fold's accumulator: the taxi's current state rows, and what it has written and found so far."""
+    fields = {"rows": rows, "writes": writes, "predecessors": predecessors, "settled": settled}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
 def _close_slot(progress: Column, load: Column, carry: Carry) -> Column:
     """Advance one taxi by one slot. The two last pings that the state does not hold decide it."""
     rows, writes = progress["rows"], progress["writes"]
 
-    def advance(kept: Column) -> Column:
+    def advance(kept: Column, newest: Column) -> Column:
         last, before = F.get(kept, 0), F.get(kept, 1)
         credited = (
             F.when(before.isNotNull(), before["status"])
-            .when(F.size(rows) > 0, _newest_status(rows))
+            .when(newest.isNotNull(), newest["status"])
             .otherwise(last["status"])
         )
         fields = [
@@ -176,14 +205,16 @@ def _close_slot(progress: Column, load: Column, carry: Carry) -> Column:
         ]
         others = F.filter(rows, lambda row: ~(row["operator"] == last["operator"]).eqNullSafe(True))
         settled = progress["settled"] & (before.isNotNull() | (F.size(load["tail"]) < SHORT_TAIL))
-        written = _progress(
-            F.array_append(others, F.struct(*fields)),
-            F.array_append(writes, F.struct(load["slot"].alias("slot"), *fields)),
-            settled,
-        )
-        return F.when(last.isNotNull(), written).otherwise(_progress(rows, writes, settled))
+        slot = load["slot"].alias("slot")
+        found = F.struct(slot, *[newest[name].alias(name) for name in ("timestamp_utc", "operator", "status")])
+        earlier = progress["predecessors"]
+        predecessors = F.when(newest.isNotNull(), F.array_append(earlier, found)).otherwise(earlier)
+        written = F.array_append(others, F.struct(*fields)), F.array_append(writes, F.struct(slot, *fields))
+        unchanged = _progress(rows, writes, predecessors, settled)
+        return F.when(last.isNotNull(), _progress(*written, predecessors, settled)).otherwise(unchanged)
 
-    return let(F.filter(load["tail"], lambda ping: ~_is_held(ping, rows, writes)), advance)
+    unheld = F.filter(load["tail"], lambda ping: ~_is_held(ping, rows, writes))
+    return let(unheld, lambda kept: let(_newest_row(rows), lambda newest: advance(kept, newest)))
 
 
 def _is_held(ping: Column, rows: Column, writes: Column) -> Column:
@@ -196,31 +227,22 @@ def _is_held(ping: Column, rows: Column, writes: Column) -> Column:
     return held.eqNullSafe(True)
 
 
-def _newest_status(rows: Column) -> Column:
-    """Status of the state row that precedes a slot's first ping: the newest, and of those the least."""
+def _newest_row(rows: Column) -> Column:
+    """The state row that precedes a slot's first ping: the newest, and of those the least."""
 
     def newest_first(row: Column) -> Column:
-        age = -F.unix_micros(row["timestamp_utc"])
-        return F.struct(age.alias("age"), row["operator"].alias("operator"), row["status"].alias("status"))
+        return F.struct((-F.unix_micros(row["timestamp_utc"])).alias("age"), row.alias("row"))
 
-    return F.array_min(F.transform(rows, newest_first))["status"]
+    return F.array_min(F.transform(rows, newest_first))["row"]
 
 
-def _opening_states(slots: Sequence[datetime], state: DataFrame, writes: DataFrame) -> DataFrame:
-    """List each state row under every slot that finds it: after it was written, until it is overwritten."""
+def _versions(state: DataFrame, writes: DataFrame) -> DataFrame:
+    """Every row that the state ever has, with the slots that it was ``written_in`` and ``overwritten_in``, if any."""
     first_writes = writes.groupBy(*STATE_KEY).agg(F.min("slot").alias("overwritten_in"))
-    initial = salted_join(state, first_writes, STATE_KEY, "left")
-
     next_write = F.lead("slot").over(Window.partitionBy(*STATE_KEY).orderBy("slot"))
     written = writes.select(
         *STATE_COLUMNS,
         F.col("slot").alias("written_in"),
         F.when(F.col("operator").isNotNull(), next_write).alias("overwritten_in"),
     )
-    absent = (F.col("slot") <= F.col("written_in")) | (F.col("slot") > F.col("overwritten_in"))
-    return (
-        initial.unionByName(written, allowMissingColumns=True)
-        .withColumn("slot", each_slot(slots))
-        .where(~absent.eqNullSafe(True))
-        .select(*STATE_COLUMNS, "slot")
-    )
+    return salted_join(state, first_writes, STATE_KEY, "left").unionByName(written, allowMissingColumns=True)

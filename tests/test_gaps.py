@@ -171,3 +171,27 @@ def test_replay_hands_the_state_from_day_to_day(spark):
         for step in range(rng.randrange(1, 4))
     ]
     assert_replay_equals_loop(spark, rows, [])
+
+
+def test_a_slot_opens_only_with_the_state_rows_that_bear_on_its_pings(spark):
+    state = frame(spark, schemas.STATE, [(taxi, at(-age), "off", None) for taxi in "AB" for age in range(1, 20)])
+    rows = [(600 * number, "A", 600 * number, "free", None) for number in range(30)] + [(6_001, "A", -7, "off", "op")]
+    openings = replay_slots(ping_frame(spark, rows), state).openings().select("slot", "taxi", "timestamp_utc")
+    newest = [(slot(number + 1), "A", at(600 * (number - 1) if number else -1)) for number in range(30)]
+    assert_same_rows(openings, [*newest, (slot(11), "A", at(-7))])
+
+
+def test_a_week_of_slots_takes_no_more_scans_of_the_pings_than_a_day(spark):
+    def scans(seconds_apart):
+        pings = ping_frame(spark, [(seconds_apart * number, "A", number, "free", "op") for number in range(7)])
+        rows_read = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                rows_read.add(batch.num_rows)
+                yield batch
+
+        assert len(rows_of(replay_slots(pings.mapInArrow(counted, pings.schema), pings.limit(0)).facts())) == 7
+        return rows_read.value / 7
+
+    assert scans(86_400) == scans(600)
