@@ -109,7 +109,7 @@ WRONG_DEVICE_CLOCKS = f"""
 WITH {KEPT_PINGS}
 SELECT taxi, count(*) AS ping_count,
        list_sort(list(epoch_us(received_at) - epoch_us(timestamp_utc)))[(count(*) + 1) // 2] AS median_delay_us,
-       CASE WHEN median_delay_us < 0 THEN 'ahead' WHEN median_delay_us > 600000000 THEN 'behind' END AS clock
+       CASE WHEN median_delay_us < -2000000 THEN 'ahead' WHEN median_delay_us > 600000000 THEN 'behind' END AS clock
 FROM kept GROUP BY taxi HAVING clock IS NOT NULL"""
 
 SLOT_MINUTE_GRID = f"""
@@ -367,3 +367,19 @@ SELECT taxi_id, fact_date, count(DISTINCT minute_start) AS active_minutes,
        coalesce(sum(sum_us) FILTER (steady AND status = 'occupied'), 0)::BIGINT AS occupied_us,
        occupied_us / nullif(connected_us, 0) AS occupied_share
 FROM (SELECT *, min_us >= 0 AND max_us <= 300000000 AS steady FROM numeric_facts) GROUP BY taxi_id, fact_date"""
+
+NEAREST_ACCESSIBLE_TAXI = f"""
+WITH {KEPT_PINGS}, pickups AS (
+    SELECT * FROM kept
+    QUALIFY status = 'occupied' AND {IS_LOCATED} AND lag(status) OVER {_BY_DEVICE_TIME} IN ('free', 'booked')
+), offers AS (
+    SELECT *, lead(received_at) OVER {_BY_ARRIVAL} AS replaced_at FROM kept
+    WHERE taxi IN (SELECT taxis.id FROM taxis JOIN vehicles ON vehicle_id = vehicles.id WHERE special_need_vehicle)
+    QUALIFY status = 'free' AND {IS_LOCATED}
+)
+SELECT pickups.seq, pickups.taxi, pickups.received_at, offers.taxi AS nearest_taxi,
+       {distance_km("pickups.lat", "pickups.lon", "offers.lat", "offers.lon")} AS distance_km
+FROM pickups LEFT JOIN offers
+    ON offers.taxi <> pickups.taxi AND epoch_us(pickups.received_at) BETWEEN epoch_us(offers.received_at)
+        AND least(epoch_us(offers.received_at) + 60000000, epoch_us(replaced_at) - 1)
+QUALIFY row_number() OVER (PARTITION BY pickups.seq ORDER BY round(distance_km, 9), nearest_taxi) = 1"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabpulse.analytics import activity, coverage, delivery, dispatch, facts, fleet, permits, places
+from cabpulse.analytics import activity, coverage, delivery, dispatch, facts, fleet, nearest, permits, places
 from cabpulse.operators.enrich import enrich
 from cabpulse.slots import Instant
 from cabpulse.sources.registry import Registers
@@ -198,6 +198,11 @@ def silent_registered_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.silent_taxis(*read_tables(spark, data_dir, "taxis", "pings", "position_dumps", "last_connexions"))
 
 
+def nearest_accessible_taxi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every pickup, the nearest other accessible taxi that was free, and how far away it was."""
+    return nearest.nearest_accessible(*read_tables(spark, data_dir, "pings", "taxis", "vehicles"))
+
+
 def shared_permit_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taxis that were online at the same time under one permit."""
     return permits.permit_overlaps(*read_tables(spark, data_dir, "pings", "taxis"))

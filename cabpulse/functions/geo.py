@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,3 +51,19 @@ def is_jump(fix: str) -> Column:
 def grid_cell(degrees: ColumnOrName, cells_per_degree: int) -> Column:
     """Index of the grid cell that holds a latitude or longitude."""
     return F.floor(as_column(degrees) * cells_per_degree).cast("int")
+
+
+def point_in_space(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> list[Column]:
+    """A position in kilometres from the Earth's centre. A grid over these has no pole and no date line."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return [EARTH_RADIUS_KM * part for part in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+
+
+def cube_of(point: Sequence[Column], side_km: float) -> list[Column]:
+    """The indexes of the cube of a grid in space that holds a point."""
+    return [F.floor(part / side_km) for part in point]
+
+
+def cubes_near(point: Sequence[Column], reach_km: Column | float, side_km: float) -> list[Column]:
+    """For each axis, the array of the cube indexes within reach. No straight line is longer than its great circle."""
+    return [F.sequence(F.floor((part - reach_km) / side_km), F.floor((part + reach_km) / side_km)) for part in point]
