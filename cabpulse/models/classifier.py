@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from cabpulse.session import checkpoint
 
 HASHED_FEATURES = 1 << 14
-MAX_ITERATIONS = 25
+
+# The fit runs until the loss improves by less than this share. Spark wants a limit as well, and gets its largest.
+TOLERANCE = 1e-6
+NO_ITERATION_LIMIT = 2**31 - 1
 
 # Inverse variance of the prior on each coefficient: a category needs some examples to move away from 0.
 PRIOR_PRECISION = 10.0
@@ -53,10 +56,16 @@ class Classifier:
             probabilityCol="_probabilities",
             regParam=PRIOR_PRECISION / total,
             standardization=False,
-            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
+            maxIter=NO_ITERATION_LIMIT,
         )
         return cls(Pipeline(stages=[hasher, regression]).fit(weighted), base_rate)
 
+    @property
+    def losses(self) -> list[float]:
+        """The training loss after each iteration of the fit."""
+        return [] if self.pipeline is None else self.pipeline.stages[-1].summary.objectiveHistory
+
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of a true label, never null, as column ``name``."""
         if self.pipeline is None:

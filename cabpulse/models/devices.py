@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,20 +11,21 @@ from pyspark.sql import functions as F
 
 from cabpulse.functions.geo import is_jump, is_located
 from cabpulse.functions.times import MINUTE_US, SECOND_US, micros_between
-from cabpulse.operators.pings import ARRIVAL_ORDER, DEVICE_ORDER, REPORT_KEY, delay_us, usable_pings
+from cabpulse.models.classifier import NO_ITERATION_LIMIT
+from cabpulse.operators.pings import ARRIVAL_ORDER, CLOCK_TOLERANCE_US, DEVICE_ORDER, REPORT_KEY, delay_us, usable_pings
 from cabpulse.operators.timeline import Timeline, previous_row, previous_row_where, row_position
 from cabpulse.session import checkpoint
 
 PROFILE = ("slow_share", "late_share", "resend_share")
 SLOW_GAP_US = 15 * SECOND_US
 LATE_DELAY_US = 10 * SECOND_US
-
-# k-means is fitted on the profiles merged into cells of this width, which bounds its input.
-PROFILE_CELL = 0.005
 KMEANS_SEED = 1
 
-# A clock is wrong if a ping arrives before it was sent, or later than any backlog explains.
-CLOCK_TOLERANCE_US = (-2 * SECOND_US, 30 * MINUTE_US)
+# k-means stops when no centre moves by more than this share of the spread of the profiles.
+KMEANS_TOLERANCE = 1e-6
+
+# No backlog explains a longer delay than this, so the clock is wrong.
+MAX_BACKLOG_US = 30 * MINUTE_US
 
 # A device's shares start out as if it had sent this many pings at the fleet's usual rates.
 PRIOR_PINGS = 20
@@ -48,18 +51,24 @@ def reporting_profiles(pings: DataFrame, min_pings: int = 10) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Add a ``cluster_id`` by k-means on the unscaled shares. The cluster nearest to all zeros is number 0."""
-    profiles = checkpoint(profiles)
-    cells = profiles.groupBy(*[F.floor(F.col(name) / PROFILE_CELL) for name in PROFILE]).agg(
-        array_to_vector(F.array([F.avg(name) for name in PROFILE])).alias("features"), F.count("*").alias("weight")
-    )
-    cells = checkpoint(cells.select("features", "weight"))
-    if cells.isEmpty():
-        return profiles.withColumn("cluster_id", F.lit(0))
+    """Add a ``cluster_id`` by k-means on the unscaled shares. The cluster nearest to all zeros is number 0.
 
-    model = KMeans(k=clusters, seed=KMEANS_SEED, weightCol="weight", maxIter=100).fit(cells)
-    centres = sorted(model.clusterCenters(), key=lambda centre: centre @ centre)
-    distances = F.array([_squared_distance(centre.tolist()) for centre in centres])
+    The fit sees every distinct profile, weighted by its taxis. If there are no more of them than clusters,
+    each is a cluster of its own.
+    """
+    profiles = checkpoint(profiles)
+    distinct = checkpoint(profiles.groupBy(*PROFILE).count().sortWithinPartitions(*PROFILE))
+    centres = [list(profile) for profile in distinct.select(*PROFILE).take(clusters + 1)]
+    if len(centres) > clusters:
+        (spread,) = distinct.agg(F.sqrt(sum(F.var_pop(name) for name in PROFILE))).first()
+        # Each step of the initialisation reaches one order of magnitude further in from the outliers.
+        kmeans = KMeans(k=clusters, seed=KMEANS_SEED, weightCol="count", initSteps=clusters + 1)
+        kmeans.setParams(tol=KMEANS_TOLERANCE * spread, maxIter=NO_ITERATION_LIMIT)
+        model = kmeans.fit(distinct.withColumn("features", array_to_vector(F.array(*PROFILE))))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+
+    centres = sorted(centres or [[0.0] * len(PROFILE)], key=lambda centre: (math.hypot(*centre), centre))
+    distances = F.array([_squared_distance(centre) for centre in centres])
     return profiles.withColumn("cluster_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
@@ -75,7 +84,7 @@ def fault_scores(pings: DataFrame) -> DataFrame:
     gap = micros_between("previous.timestamp_utc", "timestamp_utc")
     symptoms = {
         "dropout": gap > MINUTE_US,
-        "wrong_clock": ~delay_us().between(*CLOCK_TOLERANCE_US),
+        "wrong_clock": ~delay_us().between(-CLOCK_TOLERANCE_US, MAX_BACKLOG_US),
         "resend": F.col("copies") > 1,
         "unlocated": ~is_located(),
         "jump": is_located() & is_jump("fix"),

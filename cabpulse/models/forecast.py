@@ -7,75 +7,91 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabpulse.functions.times import DAY_US, HOUR_US, floor_time, shift_time, time_grid, utc_date
+from cabpulse.functions.times import DAY_US, HOUR_US, floor_time, micros_between, shift_time, time_grid, utc_date
 from cabpulse.schemas import FACT_COLUMNS
 from cabpulse.slots import Instant, utc
 
-HISTORY_DAYS = 28
+# All history counts, but a day weighs half as much with each such period of age.
+HALF_LIFE = timedelta(days=28)
 
 # With this many comparable days, an operator's own hourly pattern weighs as much as the fleet's.
 HALF_CREDIBLE_DAYS = 20
 
 
-def forecast_volume(facts: DataFrame, cutoff: Instant) -> DataFrame:
+def forecast_volume(facts: DataFrame, cutoff: Instant, half_life: timedelta = HALF_LIFE) -> DataFrame:
     """Forecast the 24 hours from ``cutoff``, a whole hour, for every operator seen before it.
 
     Volume follows the hour of the day and differs between workdays and weekends, so an hour is predicted
-    from the same hour of the comparable days in the last four weeks. An operator's own mean of those is
-    noisy, so it is blended with its share of the fleet's mean. ``actual`` is what the facts show; nothing
+    from the same hour of all comparable days, the older ones weighing less. An operator's own mean of those
+    is noisy, so it is blended with its share of the fleet's mean. ``actual`` is what the facts show; nothing
     from ``cutoff`` on enters ``forecast``.
     """
     start = utc(cutoff)
     if start != start.replace(minute=0, second=0, microsecond=0):
         raise ValueError(f"The cut-off must be a whole hour, not {start}.")
+
+    def weight(time: Column) -> Column:
+        return F.pow(0.5, micros_between(time, F.lit(start)) / (half_life / timedelta(microseconds=1)))
+
     hour = F.col("hour_start")
     fleet = Window.partitionBy(hour)
     day_ahead = F.explode(time_grid(F.lit(start), F.lit(start + timedelta(hours=23)), HOUR_US))
     grid = (
-        _operator_volumes(facts, start)
+        _operator_volumes(facts, start, weight(hour))
         .withColumn("hour_start", day_ahead)
         .withColumn("observed_from", F.min("first_hour").over(fleet))
-        .withColumn("past", F.transform(_comparable_hours(hour, F.col("observed_from")), _volume_at))
+        .withColumn("earlier", _same_hour_on_earlier_days(hour, F.col("observed_from")))
+        .withColumn("has_alike", F.exists("earlier", lambda time: _is_weekend(time) == _is_weekend(hour)))
     )
 
-    days = F.size("past")
-    own_total = F.aggregate("past", F.lit(0).cast("long"), lambda total, volume: total + volume)
-    share = F.col("recent") / F.greatest(F.sum("recent").over(fleet), F.lit(1))
-    credibility = days / (days + HALF_CREDIBLE_DAYS)
+    def comparable(weekend: Column) -> Column:
+        """Days of the same kind or, if none was observed, all days."""
+        return ~F.col("has_alike") | (weekend == _is_weekend(hour))
+
+    days = F.filter("earlier", lambda time: comparable(_is_weekend(time)))
+    same_hour = F.filter("cells", lambda cell: cell["time_of_day"] == _time_of_day(hour))
+    own_total = _total(F.filter(same_hour, lambda cell: comparable(cell["weekend"]))["weighted"])
+    share = F.try_divide("overall", F.sum("overall").over(fleet))
+    evidence = _total(F.transform(days, weight))
+    credibility = evidence / (evidence + HALF_CREDIBLE_DAYS)
     blended_total = credibility * own_total + (1 - credibility) * share * F.sum(own_total).over(fleet)
-    forecast = blended_total / F.greatest(days, F.lit(1))
-    return grid.select("operator", hour, _volume_at(hour).alias("actual"), forecast.alias("forecast"))
+    forecast = F.greatest(F.try_divide(blended_total, evidence), F.lit(0.0))
+    return grid.select("operator", hour, _total(same_hour["ahead"], "long").alias("actual"), forecast.alias("forecast"))
 
 
-def _operator_volumes(facts: DataFrame, cutoff: datetime) -> DataFrame:
+def _operator_volumes(facts: DataFrame, cutoff: datetime, weight: Column) -> DataFrame:
     """Reduce the facts to one row per operator seen before ``cutoff``.
 
-    It has the operator's ``first_hour``, its ``recent`` volume, and the ``volumes`` of at most 29 days by hour.
+    It has the operator's ``first_hour``, its ``overall`` weighted volume, and at most 48 ``cells``: for a time
+    of day and a kind of day, the ``weighted`` volume before the cut-off and the volume of the day ``ahead``.
     """
     hour = F.col("hour_start")
     distinct = facts.select(FACT_COLUMNS).where(F.col("minute_start") < cutoff + timedelta(days=1)).distinct()
-    hourly = distinct.groupBy("operator", floor_time("minute_start", HOUR_US).alias("hour_start"))
-    volumes = hourly.agg(F.sum("ping_count").alias("volume"))
-
-    needed = hour >= cutoff - timedelta(days=HISTORY_DAYS)
-    operators = volumes.groupBy("operator").agg(
+    cells = distinct.withColumn("hour_start", floor_time("minute_start", HOUR_US))
+    cells = cells.groupBy("operator", _time_of_day(hour).alias("time_of_day"), _is_weekend(hour).alias("weekend")).agg(
         F.min(hour).alias("first_hour"),
-        F.sum(F.when(needed & (hour < cutoff), F.col("volume")).otherwise(0)).alias("recent"),
-        F.map_from_entries(F.collect_list(F.when(needed, F.struct(hour, "volume")))).alias("volumes"),
+        F.sum(F.when(hour < cutoff, weight * F.col("ping_count")).otherwise(0.0)).alias("weighted"),
+        F.sum(F.when(hour >= cutoff, F.col("ping_count")).otherwise(0)).alias("ahead"),
+    )
+    operators = cells.groupBy("operator").agg(
+        F.min("first_hour").alias("first_hour"),
+        F.sum("weighted").alias("overall"),
+        F.collect_list(F.struct("time_of_day", "weekend", "weighted", "ahead")).alias("cells"),
     )
     return operators.where(F.col("first_hour") < cutoff)
 
 
-def _volume_at(hour: Column) -> Column:
-    return F.coalesce(F.try_element_at("volumes", hour), F.lit(0))
+def _same_hour_on_earlier_days(hour: Column, observed_from: Column) -> Column:
+    yesterday = shift_time(hour, -DAY_US)
+    return F.when(yesterday >= observed_from, time_grid(yesterday, observed_from, -DAY_US)).otherwise(F.array())
+
+
+def _total(values: Column, data_type: str = "double") -> Column:
+    return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + value)
 
 
-def _comparable_hours(hour: Column, observed_from: Column) -> Column:
-    """The same hour on earlier days of the same kind or, if none was observed, on all earlier days."""
-    same_hours = time_grid(shift_time(hour, -HISTORY_DAYS * DAY_US), shift_time(hour, -DAY_US), DAY_US)
-    observed = F.filter(same_hours, lambda time: time >= observed_from)
-    alike = F.filter(observed, lambda time: _is_weekend(time) == _is_weekend(hour))
-    return F.when(F.size(alike) > 0, alike).otherwise(observed)
+def _time_of_day(time: Column) -> Column:
+    return F.pmod(F.unix_micros(time), DAY_US)
 
 
 def _is_weekend(time: Column) -> Column:

@@ -1,23 +1,20 @@
 """Telling apart the devices that report under one taxi id.
 
-An id is shared if its position keeps jumping. Its pings are cut into blocks of one hour and one map
-tile, the tiles being smaller the busier the id is, and each block also sees a margin of its neighbours.
-Within a block, every ping is linked to the earlier ping that it most plausibly continues. The chains of
-links, which cross blocks freely, are the tracks.
+An id is shared if its position keeps jumping. Its reports are then linked into tracks, across short silences
+first and across longer ones afterwards. In each step, the open ends of tracks are joined to the open starts
+within a car's reach, by time bucket and cube of space, and the pairs are scored by a motion model. An end
+and a start are linked if each is the other's best. The model alone decides; the cubes only divide the work.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Iterable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabpulse.functions.geo import EARTH_RADIUS_KM, hop_hours, is_jump, is_located
-from cabpulse.functions.times import HOUR_US, SECOND_US, bucket_number, micros_between, shift_time
+from cabpulse.functions.geo import cube_of, cubes_near, hop_hours, is_jump, is_located, point_in_space
+from cabpulse.functions.times import HOUR_US, SECOND_US, bucket_number, floor_quotient, micros_between
 from cabpulse.operators.components import connected_components
 from cabpulse.operators.pings import ARRIVAL_ORDER, DEVICE_ORDER, REPORT_KEY, usable_pings
 from cabpulse.operators.ranking import first_per_group
@@ -25,34 +22,44 @@ from cabpulse.operators.skew import find_hot_keys, salted_join
 from cabpulse.operators.timeline import Timeline, next_row, previous_row
 from cabpulse.session import checkpoint
 
-# Tasks receive this module's code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # An id is shared if, in some hour, this many of its hops and this share of them are jumps.
 MIN_JUMPS = 10
 MIN_JUMP_SHARE = 0.2
 
-# A tile starts out as wide as a city and is divided until a block has about this many pings.
-CITY_DEGREES = 0.25
-BLOCK_PINGS = 20_000
-MARGIN_DEGREES = 0.01
+# For each step, the longest silence that it bridges, in seconds, and the highest cost that it accepts.
+LINK_STEPS = ((35, 24.0), (35, 26.0), (150, 28.0), (900, 30.0), (3_600, 31.0))
+
+# A car's reach. It may go somewhat faster than it reported, but after a while it turns and wanders.
+REACH_SLACK_M = 50.0
+SPEED_SLACK_M_PER_S = 10.0
+STRAIGHT_SECONDS = 120.0
 
-# A block that is still larger than this, as at a crowded stand, is sliced by time. Tracks end at such a cut.
-MAX_BLOCK_PINGS = 100_000
+# Where it is expected. Speed and heading predict for a while; the error grows with time and with their change.
+PREDICTED_SECONDS = 60.0
+FIX_ERROR_M = 6.0
+DRIFT_M_PER_S = 1.0
+TURN_ERROR = 0.35
+DEGREES_OF_FREEDOM = 3
 
-# A device may be silent for this long and still continue its track.
-MAX_SILENCE_SECONDS = 900
+# Costs are negative log-likelihoods. A device mostly reports at its usual pace and keeps its traits.
+USUAL_SECONDS = 5.0
+PACE_COST = 5.0
+CADENCE_TOLERANCE = 0.2
+CADENCE_COST = 4.0
+LONE_REPORT_COST = 3.0
+WHOLE_SECONDS_COST = 3.0
+MISMATCH_COSTS = {"operator": 4.0, "device": 8.0, "app_version": 8.0}
 
-# The motion model: the error of a fix, and how fast a position predicted from speed and heading drifts.
-FIX_ERROR_M = 10.0
-DRIFT_M_PER_S = 4.0
+# A cube is this many times as wide as a standing car's reach. At a crowded stand every start meets every
+# end, so far fewer rows than usual make a task's fill.
+CUBE_REACHES = 4.0
+STARTS_PER_TASK = 1_000
 
-# Costs are negative log-likelihoods. A ping starts a new track if no link is cheaper than that.
-NEW_TRACK_COST = 19.0
-MISMATCH_COSTS = {"operator": 4.0, "device": 12.0, "app_version": 12.0}
+_AXES = ("x", "y", "z")
+_CELL = ["taxi", "bucket", *[f"cube_{axis}" for axis in _AXES]]
 
 
-def split_tracks(pings: DataFrame) -> DataFrame:
+def split_tracks(pings: DataFrame, cube_reaches: float = CUBE_REACHES) -> DataFrame:
     """Give every report a ``track_id``, and the ``gap_us`` since the previous report of that track.
 
     An ordinary id is one track, named like the id. A shared id has a track per device, named by the id,
@@ -64,12 +71,13 @@ def split_tracks(pings: DataFrame) -> DataFrame:
     shared = checkpoint(shared_ids(pings))
     columns = ["seq", "taxi", "timestamp_utc", "received_at"]
 
-    interleaved = salted_join(usable.select(*columns, *_observation()), shared, hot_taxis)
+    traits = [F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in MISMATCH_COSTS]
+    interleaved = salted_join(usable.select(*columns, "lat", "lon", "speed", "azimuth", *traits), shared, hot_taxis)
     reports = checkpoint(first_per_group(interleaved, [*REPORT_KEY, "lat", "lon"], ARRIVAL_ORDER))
-    placed = _place_unlocated(reports.join(_chains(reports.where(is_located())), "seq", "left"))
+    placed = _place_unlocated(reports.join(_chains(reports.where(is_located()), cube_reaches), "seq", "left"))
     track_id = F.concat("taxi", F.lit("#"), "first_seq")
     named = placed.select(*columns, F.lit(True).alias("is_shared"), track_id.alias("track_id"))
-    ordinary = salted_join(usable.select(columns), shared.select("taxi"), hot_taxis, "left_anti")
+    ordinary = salted_join(usable.select(columns), shared, hot_taxis, "left_anti")
     tracked = named.unionByName(ordinary.withColumns({"is_shared": F.lit(False), "track_id": F.col("taxi")}))
 
     track = ["taxi", "track_id"]
@@ -84,8 +92,9 @@ def split_tracks(pings: DataFrame) -> DataFrame:
 
 
 def shared_ids(pings: DataFrame) -> DataFrame:
-    """The ids behind which there are several devices, with the ``peak_pings`` of their busiest such hour."""
-    located = Timeline.of(usable_pings(pings).where(is_located()), ["taxi"], ["timestamp_utc", "seq"])
+    """The ids behind which there are several devices."""
+    fixes = usable_pings(pings).where(is_located()).select("taxi", "timestamp_utc", "seq", "lat", "lon")
+    located = Timeline.of(fixes, ["taxi"], ["timestamp_utc", "seq"])
     hops = located.annotate(previous=previous_row("timestamp_utc", "lat", "lon")).rows()
 
     # A second report of the same instant is a resend only if it comes from the same place.
@@ -94,35 +103,19 @@ def shared_ids(pings: DataFrame) -> DataFrame:
         F.count("*").alias("pings"), F.count_if(is_jump("previous")).alias("jumps")
     )
     erratic = (F.col("jumps") >= MIN_JUMPS) & (F.col("jumps") >= MIN_JUMP_SHARE * F.col("pings"))
-    return hours.where(erratic).groupBy("taxi").agg(F.max("pings").alias("peak_pings"))
-
-
-def _observation() -> list[Column]:
-    """What linking needs of a ping: its position, its velocity in m/s and hashes of its texts, 0 if null."""
-    speed, heading = F.greatest(F.col("speed") / 3.6, F.lit(0.0)), F.radians("azimuth")
-    velocity = {"north": speed * F.cos(heading), "east": speed * F.sin(heading)}
-    return [
-        F.col("lat"),
-        F.col("lon"),
-        *[F.when(F.abs(value) < 100, value).otherwise(0.0).alias(name) for name, value in velocity.items()],
-        *[F.when(F.col(name).isNull(), 0).otherwise(F.xxhash64(name)).alias(name) for name in MISMATCH_COSTS],
-    ]
+    return hours.where(erratic).select("taxi").distinct()
 
 
-def _chains(reports: DataFrame) -> DataFrame:
+def _chains(reports: DataFrame, cube_reaches: float) -> DataFrame:
     """Link the located reports and return each ``seq`` with the ``first_seq`` of its chain."""
-    block = ["taxi", "hour", "tile_lat", "tile_lon"]
-    copies = _blocks(reports)
-    extents = copies.groupBy(block).agg(F.count("*").alias("size"), (F.max("time") - F.min("time")).alias("span"))
-    crowded = extents.where(F.col("size") > MAX_BLOCK_PINGS)
-    time_slice = F.floor(F.try_divide("time", F.col("span") * MAX_BLOCK_PINGS / F.col("size")))
-    sliced = salted_join(copies, crowded, block, "left").withColumn("slice", time_slice)
-    links = sliced.groupBy(*block, "slice").applyInPandas(_link_block, "source bigint, target bigint, cost double")
-
-    # Two blocks can both claim a ping in their common margin. The better link wins, and a ping without
-    # a link points at itself.
-    wins = F.row_number().over(Window.partitionBy("target").orderBy("cost", "source")) == 1
-    edges = links.select("source", F.when(wins, F.col("target")).otherwise(F.col("source")).alias("target"))
+    ends = _loose_ends(reports)
+    edges = reports.select(F.col("seq").alias("source"), F.col("seq").alias("target"))
+    for seconds, max_cost in LINK_STEPS:
+        ends = checkpoint(ends)
+        links = checkpoint(_mutual_best(_candidates(ends, seconds, cube_reaches).where(F.col("cost") < max_cost)))
+        edges = edges.union(links.select("source", "target"))
+        ends = _close_ends(ends, links)
+
     members = connected_components(edges)
     names = members.groupBy("component").agg(F.min("node").alias("first_seq"))
     return salted_join(members, names, ["component"]).select(F.col("node").alias("seq"), "first_seq")
@@ -136,51 +129,106 @@ def _place_unlocated(reports: DataFrame) -> DataFrame:
     return neighbours.withColumn("first_seq", F.coalesce("first_seq", F.when(before == after, before)))
 
 
-def _blocks(reports: DataFrame) -> DataFrame:
-    """Copy each report into its own block, where ``is_home`` holds, and into those in whose margin it lies."""
-    width = CITY_DEGREES / F.ceil(F.sqrt(F.col("peak_pings") / BLOCK_PINGS))
-    margin = F.least(width / 4, F.lit(MARGIN_DEGREES))
-    needed_until = shift_time("timestamp_utc", MAX_SILENCE_SECONDS * SECOND_US)
-    homes = {"hour": bucket_number("timestamp_utc", HOUR_US)}
-    reach = {"hour": (homes["hour"], bucket_number(needed_until, HOUR_US))}
-    for name in ("lat", "lon"):
-        homes[f"tile_{name}"] = F.floor(F.col(name) / width)
-        reach[f"tile_{name}"] = (F.floor((F.col(name) - margin) / width), F.floor((F.col(name) + margin) / width))
-
-    copies = reports.withColumns({"is_home": F.lit(True), "time": F.unix_micros("timestamp_utc") / SECOND_US})
-    for name, home in homes.items():
-        copies = copies.withColumn(name, F.explode(F.sequence(*reach[name])))
-        copies = copies.withColumn("is_home", F.col("is_home") & (F.col(name) == home))
-    return copies.drop("timestamp_utc", "received_at", "peak_pings")
-
-
-def _link_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Go through a block in time order and link each ping to the cheapest open end of a track."""
-    block = block.sort_values(["time", "seq"])
-    time = block["time"].to_numpy()
-    lat, lon = np.radians(block["lat"].to_numpy()), np.radians(block["lon"].to_numpy())
-    position = 1000 * EARTH_RADIUS_KM * (lon * np.cos(lat[0]) + 1j * lat)
-    velocity = block["east"].to_numpy() + 1j * block["north"].to_numpy()
-    texts = block[list(MISMATCH_COSTS)].to_numpy(copy=True)
-    penalties = np.array(list(MISMATCH_COSTS.values()))
-
-    predecessor = np.arange(len(block))
-    cost = np.full(len(block), NEW_TRACK_COST)
-    ends = np.empty(0, int)
-    for ping in range(len(block)):
-        ends = ends[time[ends] >= time[ping] - MAX_SILENCE_SECONDS]
-        elapsed = time[ping] - time[ends]
-        miss = np.abs(position[ping] - position[ends] - (velocity[ping] + velocity[ends]) * (elapsed / 2))
-        spread = FIX_ERROR_M + DRIFT_M_PER_S * elapsed
-        known = texts[ends]
-        differs = (known != texts[ping]) & (known != 0) & (texts[ping] != 0)
-        costs = (miss / spread) ** 2 / 2 + 2 * np.log(spread) + differs @ penalties
-        if len(ends) and costs[best := costs.argmin()] < NEW_TRACK_COST:
-            predecessor[ping], cost[ping] = ends[best], costs[best]
-            texts[ping] = np.where(texts[ping] == 0, known[best], texts[ping])
-            ends[best] = ping
-        else:
-            ends = np.append(ends, ping)
-
-    seq = block["seq"].to_numpy()
-    return pd.DataFrame({"source": seq, "target": seq[predecessor], "cost": cost})[block["is_home"].to_numpy()]
+def _loose_ends(reports: DataFrame) -> DataFrame:
+    """Each report as the start and end of a track of its own, with its place in m and its velocity in m/s."""
+    lat, lon, heading = F.radians("lat"), F.radians("lon"), F.radians("azimuth")
+    north = (-F.sin(lat) * F.cos(lon), -F.sin(lat) * F.sin(lon), F.cos(lat))
+    east = (-F.sin(lon), F.cos(lon), F.lit(0.0))
+    speed = F.when(F.col("speed").between(0, 360), F.col("speed") / 3.6).otherwise(0.0)
+    velocity = [speed * (F.cos(heading) * up + F.sin(heading) * right) for up, right in zip(north, east)]
+    return reports.select(
+        "taxi",
+        "seq",
+        F.unix_micros("timestamp_utc").alias("time_us"),
+        speed.alias("speed"),
+        *[(1000 * km).alias(axis) for axis, km in zip(_AXES, point_in_space())],
+        *[F.coalesce(F.nanvl(part, F.lit(0.0)), F.lit(0.0)).alias(f"v{axis}") for axis, part in zip(_AXES, velocity)],
+        *MISMATCH_COSTS,
+        F.lit(None).cast("double").alias("cadence"),
+        F.lit(True).alias("is_start"),
+        F.lit(True).alias("is_end"),
+    )
+
+
+def _candidates(ends: DataFrame, seconds: int, cube_reaches: float) -> DataFrame:
+    """Every pair of an end and a start that follows within ``seconds`` and within reach, with its ``cost``."""
+    bucket = floor_quotient(F.col("time_us"), seconds * SECOND_US)
+    place_km = [F.col(axis) / 1000 for axis in _AXES]
+    side_km = cube_reaches * _reach_m(0.0, seconds) / 1000
+    report = F.struct(*ends.drop("taxi", "is_start", "is_end").columns)
+
+    starts = ends.where("is_start").select("taxi", bucket, *cube_of(place_km, side_km), report).toDF(*_CELL, "start")
+    around = cubes_near(place_km, _reach_m(F.col("speed"), seconds) / 1000, side_km)
+    probes = ends.where("is_end").select("taxi", F.array(bucket, bucket + 1), *around, report).toDF(*_CELL, "end")
+    for name in _CELL[1:]:
+        probes = probes.withColumn(name, F.explode(name))
+
+    start, end = F.col("start"), F.col("end")
+    elapsed = (start["time_us"] - end["time_us"]) / SECOND_US
+    in_reach = _squared(start[axis] - end[axis] for axis in _AXES) <= _squared([_reach_m(end["speed"], elapsed)])
+    pairs = salted_join(starts, probes, find_hot_keys(starts, _CELL, STARTS_PER_TASK))
+    return pairs.where((elapsed > 0) & (elapsed <= seconds) & in_reach).select(
+        end["seq"].alias("source"),
+        start["seq"].alias("target"),
+        elapsed.alias("elapsed"),
+        (_motion_cost(end, start, elapsed) + _habit_cost(end, start, elapsed)).alias("cost"),
+    )
+
+
+def _reach_m(speed: Column | float, seconds: Column | float) -> Column | float:
+    return REACH_SLACK_M + (speed + SPEED_SLACK_M_PER_S) * seconds / (1 + seconds / STRAIGHT_SECONDS) ** 0.5
+
+
+def _motion_cost(end: Column, start: Column, elapsed: Column) -> Column:
+    """How far a start is from where the two velocities put it, under a heavy-tailed Student distribution."""
+    predicted = F.least(elapsed, F.lit(PREDICTED_SECONDS))
+    velocities = [(end[f"v{axis}"], start[f"v{axis}"]) for axis in _AXES]
+    miss = _squared(start[axis] - end[axis] - sum(both) * predicted / 2 for axis, both in zip(_AXES, velocities))
+    turning = [TURN_ERROR * predicted * (after - before) for before, after in velocities]
+    variance = _squared([F.lit(FIX_ERROR_M), DRIFT_M_PER_S * elapsed, *turning])
+    return F.log(variance) + (DEGREES_OF_FREEDOM / 2 + 1) * F.log1p(miss / variance / DEGREES_OF_FREEDOM)
+
+
+def _habit_cost(end: Column, start: Column, elapsed: Column) -> Column:
+    """How unlike one device the two reports are. A lone report is often a bad fix, and a poor bridge."""
+    cadence_change = F.abs(F.log(start["cadence"] / end["cadence"]))
+    breaches = [
+        (cadence_change > CADENCE_TOLERANCE, CADENCE_COST),
+        (cadence_change.isNull() & (elapsed > PREDICTED_SECONDS), LONE_REPORT_COST),
+        ((start["time_us"] % SECOND_US == 0) != (end["time_us"] % SECOND_US == 0), WHOLE_SECONDS_COST),
+        *[(start[name] != end[name], cost) for name, cost in MISMATCH_COSTS.items()],
+    ]
+    pace = PACE_COST * F.abs(F.log(F.least(elapsed, F.lit(PREDICTED_SECONDS)) / USUAL_SECONDS))
+    return pace + sum(F.when(breach, cost).otherwise(0.0) for breach, cost in breaches)
+
+
+def _squared(vector: Iterable[Column]) -> Column:
+    return sum(part * part for part in vector)
+
+
+def _mutual_best(candidates: DataFrame) -> DataFrame:
+    """The pairs that both of their reports choose. Each task keeps one pair per report, and none are stored.
+
+    A hash of the pair breaks ties, so that the devices of a crowded stand do not all choose the same partner.
+    """
+    pair = F.struct("source", "target", "elapsed").alias("pair")
+    preference = (F.rint(F.col("cost") * 1e6) + F.pmod(F.xxhash64("source", "target"), 1 << 24) / (1 << 24)).alias("rank")
+    choices = candidates.select(pair, preference).select("*", F.posexplode(F.array("pair.source", "pair.target")))
+    chosen = choices.groupBy("pos", "col").agg(F.min(F.struct("rank", "pair"))["pair"].alias("pair"))
+    return chosen.groupBy("pair").count().where(F.col("count") == 2).select("pair.*")
+
+
+def _close_ends(ends: DataFrame, links: DataFrame) -> DataFrame:
+    """The reports that still start or end a track. ``cadence`` is the shortest gap to a linked neighbour."""
+    sides = links.select("elapsed", F.posexplode(F.array("source", "target")).alias("side", "seq"))
+    used = sides.groupBy("seq").agg(
+        F.min("elapsed").alias("gap"),
+        F.bool_or(F.col("side") == 0).alias("goes_on"),
+        F.bool_or(F.col("side") == 1).alias("continues"),
+    )
+    changes = {
+        "cadence": F.least("cadence", "gap"),
+        "is_start": F.col("is_start") & ~F.col("continues").eqNullSafe(True),
+        "is_end": F.col("is_end") & ~F.col("goes_on").eqNullSafe(True),
+    }
+    return ends.join(used, "seq", "left").withColumns(changes).where("is_start OR is_end").select(ends.columns)

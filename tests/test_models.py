@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from cabpulse import schemas
 from cabpulse.catalog import queries_of
 from cabpulse.models import devices, duckdb_sql, forecast, ping_models, queries, sketches, tracks
+from cabpulse.models.classifier import Classifier
 from cabpulse.slots import utc
 from cabpulse.sources.tables import read_table
-from tests.support import assert_same_rows, frame, ping_frame, rows_of, run_duckdb
+from tests.support import SMALL_PIECES, assert_same_rows, frame, ping_frame, rows_of, run_duckdb, settings
 
 SPLIT = utc(queries.LAST_TRAINING_SLOT)
 CUTOFF = utc(queries.FORECAST_CUTOFF)
@@ -107,6 +108,14 @@ def test_occupancy_is_recognised_without_seeing_later_statuses(pings, sample):
     assert_same_rows(ping_models.occupancy_probability(scrambled, SPLIT).drop("occupied"), scored.drop("occupied"))
 
 
+@pytest.mark.parametrize("model", [ping_models.dropout_risk, ping_models.occupancy_probability])
+def test_fits_run_until_the_loss_has_stopped_falling(pings, model):
+    with patch.object(Classifier, "score", autospec=True, side_effect=Classifier.score) as score:
+        model(pings, SPLIT)
+    first, *_, before_last, last = score.call_args.args[0].losses
+    assert last < first and before_last - last < 1e-6 * first
+
+
 def test_the_forecast_beats_repeating_yesterday_without_seeing_the_future(spark, sample):
     hourly = rows_of(run_duckdb(duckdb_sql.HOURLY_VOLUMES, sample))
     volumes = Counter({(operator, hour): volume for operator, hour, volume in hourly})
@@ -132,6 +141,24 @@ def test_the_forecast_tells_weekends_from_workdays(spark):
     assert predicted == pytest.approx([10] + [0] * 23)
 
 
+def test_old_history_still_counts_in_the_forecast_but_less(spark):
+    def predicted(*days_ago):
+        rows = [("A", CUTOFF - timedelta(days=days), "free", "north", 100) for days in (700, *days_ago)]
+        return rows_of(forecast.forecast_volume(frame(spark, schemas.FACTS, rows), CUTOFF))[0][-1]
+
+    assert 0 < predicted() < predicted(70) < predicted(35) < predicted(7)
+
+
+@pytest.mark.parametrize("distinct", [1, 2, 3, 4, 5, 200])
+def test_few_or_very_close_profiles_use_as_many_clusters_as_they_can(spark, distinct):
+    rows = [(f"taxi{number}", 1e-6 * (number % distinct), 0.0, 0.0) for number in range(400)]
+    profiles = frame(spark, "taxi string, slow_share double, late_share double, resend_share double", rows)
+    clustered = rows_of(devices.cluster_profiles(profiles).select("slow_share", "cluster_id"))
+    numbers = [number for _, number in clustered]
+    assert len(numbers) == 400 and numbers == sorted(numbers)
+    assert set(numbers) == set(range(min(distinct, 4)))
+
+
 def test_reporting_profiles_are_exact(spark, hostile_data, small_pieces):
     profiles = devices.reporting_profiles(read_table(spark, hostile_data, "pings"))
     assert_same_rows(profiles, run_duckdb(duckdb_sql.REPORTING_PROFILES, hostile_data))
@@ -163,23 +190,26 @@ def test_planted_faults_rank_first_with_their_symptom(spark):
     assert {(symptom, score) for _, _, symptom, score in ranked[6:]} == {(None, 0.0)}
 
 
-def test_taxis_that_are_given_one_id_are_told_apart_again(pings):
-    known = pings.where(F.col("taxi") != "0000000")
+@pytest.mark.parametrize(
+    ("size", "purity", "completeness", "placed"), [("sf0.01", 0.93, 0.72, 0.5), ("sf0.1", 0.85, 0.76, 0.4)]
+)
+def test_taxis_that_are_given_one_id_are_told_apart_again(spark, data_root, size, purity, completeness, placed):
+    known = read_table(spark, str(data_root / size), "pings").where(F.col("taxi") != "0000000")
     found = tracks.split_tracks(known.withColumn("taxi", F.lit("shared"))).dropna(subset=["track_id"])
     matched = found.join(known.select("seq", "lat", F.col("taxi").alias("truth")), "seq").toArrow().to_pandas()
     sizes = matched.groupby(["track_id", "truth"]).size()
-    assert sizes.groupby("track_id").max().sum() / len(matched) > 0.93
-    assert sizes.groupby("truth").max().sum() / len(matched) > 0.72
+    assert sizes.groupby("track_id").max().sum() / len(matched) > purity
+    assert sizes.groupby("truth").max().sum() / len(matched) > completeness
 
     unlocated = matched[matched["lat"].isna()]
     owners = matched.groupby("track_id")["truth"].agg(lambda taxis: taxis.mode()[0])
-    assert len(unlocated) > known.where("lat IS NULL").count() / 2
+    assert len(unlocated) > placed * known.where("lat IS NULL").count()
     assert (unlocated["track_id"].map(owners) == unlocated["truth"]).mean() > 0.8
 
 
 @pytest.fixture
 def two_cars(spark):
-    """Two identical devices under one id that report in the same instants and cross a tile and an hour border."""
+    """Two identical devices under one id that report in the same instants and cross many cubes and buckets."""
     rng = random.Random(6)
     rows = [(3301, "alone", second, "free", "op") for second in (3300, 3300, 3307)]
     for step in range(120):
@@ -190,7 +220,7 @@ def two_cars(spark):
     return ping_frame(spark, [*rows, rows[-1], (3400, "both", 3399, "free", "op")])
 
 
-def test_tracks_cross_block_borders(two_cars):
+def test_tracks_cross_the_borders_of_cubes(two_cars):
     result = tracks.split_tracks(two_cars).groupBy("track_id", "is_shared").agg(F.count("*"), F.max("gap_us"))
     assert rows_of(result) == [
         (None, True, 1, None),
@@ -200,9 +230,15 @@ def test_tracks_cross_block_borders(two_cars):
     ]
 
 
-def test_slicing_a_crowded_block_shortens_tracks_but_loses_no_report(two_cars):
-    with patch.object(tracks, "MAX_BLOCK_PINGS", 50):
-        result = tracks.split_tracks(two_cars).where("is_shared AND track_id IS NOT NULL")
-    reports, track_count, longest_gap = result.agg(F.count("*"), F.count_distinct("track_id"), F.max("gap_us")).first()
-    assert (reports, longest_gap) == (240, 5_000_000)
-    assert track_count > 2
+def test_tracks_do_not_depend_on_how_a_crowded_stand_is_divided(spark, two_cars):
+    rng = random.Random(7)
+    waiting = [
+        (3400, "both", 3300 + 5 * step + car / 64, "free", "op", 45.3 + rng.gauss(0, 0.00003), 7.0, 0.0, 0.0)
+        for car in range(60)
+        for step in range(10)
+    ]
+    crowd = two_cars.union(ping_frame(spark, waiting).withColumn("seq", F.col("seq") + 1_000))
+    whole = rows_of(tracks.split_tracks(crowd))
+    with settings(spark, SMALL_PIECES):
+        assert rows_of(tracks.split_tracks(crowd.repartition(3), cube_reaches=1.0)) == whole
+    assert sum(seq > 1_000 and track is not None for seq, _, _, _, track, _ in whole) == len(waiting)
