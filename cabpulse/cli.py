@@ -12,20 +12,22 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from cabpulse import schemas
-from cabpulse.catalog import all_queries
-from cabpulse.plans import landing, loads
+from cabpulse.catalog import Query, all_queries
+from cabpulse.plans import corrections, landing, loads, startup
 from cabpulse.plans.registers import refresh_registers
 from cabpulse.plans.state import prune_state
 from cabpulse.plans.warehouse import SLOTS_PER_COMMIT, Warehouse
 from cabpulse.session import build_session
 from cabpulse.slots import slot_range, utc
 from cabpulse.sources import service
+from cabpulse.sources.database import FleetDatabase
 from cabpulse.sources.feed import deliver, read_feed
 from cabpulse.sources.registry import ENDPOINTS
 from cabpulse.sources.store import Store
 from cabpulse.streaming.loads import start_dump_loads
 
 API_KEY_VARIABLE = "CABPULSE_API_KEY"
+PASSWORD_VARIABLE = "CABPULSE_DB_PASSWORD"
 
 _LOCATIONS = {
     "data_dir": "folder with the input tables, each named <table>.parquet",
@@ -34,13 +36,15 @@ _LOCATIONS = {
     "landing": "root of the landing zone",
     "service": "base URL of the dump service, or path of a mirror of it",
     "store": "root of the tables",
+    "url": "JDBC URL of a PostgreSQL or Derby database",
     "warehouse": "root of the warehouse",
 }
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a data folder."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    chosen = all_queries()[args.name]
+    result = chosen(spark, args.data_dir, **query_arguments(chosen, args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -93,6 +97,35 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     print_slots(**vars(report))
 
 
+def start(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a warehouse without state: seed it from the earliest dump and load all later ones."""
+    print_slots(**vars(startup.start_warehouse(spark, args.dumps, args.warehouse, args.prefix_length)))
+
+
+def extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch and land the registers and one slot's positions, then roll that slot up without state."""
+    source = dump_service(args.service)
+    positions = service.fetch_positions(spark, source, [args.slot])
+    if positions.isEmpty():
+        raise service.MissingDumpError(f"The service has no dump for slot {args.slot}.")
+    registers = service.fetch_registry(spark, source, ENDPOINTS)
+    loads.extract_and_load(registers, positions, args.landing, args.warehouse).orderBy("target").show()
+
+
+def load_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load raw dumps into a database, skipping finished slots. The password is taken from CABPULSE_DB_PASSWORD."""
+    credentials = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    database = FleetDatabase(spark, args.url, {name: value for name, value in credentials.items() if value})
+    report = loads.load_dumps_into_database(args.dumps, database, args.first, args.last, args.slots_per_commit)
+    print_slots(**vars(report))
+
+
+def restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct the warehouse after pages of finished slots were fetched again."""
+    dumps = landing.read_position_dumps(spark, args.dumps)
+    print_slots(restated=corrections.restate(Warehouse(spark, args.warehouse), dumps))
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load position dumps into the warehouse as they arrive in a feed."""
     dumps = read_feed(spark, args.feed, schemas.POSITION_DUMPS)
@@ -121,6 +154,20 @@ def dump_service(base: str) -> service.DumpService:
     return service.DumpService(base, {service.API_KEY_HEADER: key} if key else {})
 
 
+def query_options(chosen: Query) -> dict[str, object]:
+    """The parameters that a query has beyond the session and the data folder, with their defaults."""
+    return {name: option.default for name, option in list(inspect.signature(chosen).parameters.items())[2:]}
+
+
+def query_arguments(chosen: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """Read ``name=value`` assignments, each value in the type of the parameter's default."""
+    defaults = query_options(chosen)
+    given = {name: value for name, _, value in (assignment.partition("=") for assignment in assignments)}
+    if unknown := sorted(given.keys() - defaults.keys()):
+        raise ValueError(f"{chosen.__name__} has the parameters {sorted(defaults)}, but not {unknown}.")
+    return {name: type(defaults[name])(value) for name, value in given.items()}
+
+
 def slot(text: str) -> datetime:
     """Read the label of a slot from the command line."""
     if not slot_range(text, text):
@@ -141,7 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the ready-made queries.")
 
     def command(run: Callable[[SparkSession, argparse.Namespace], None], *locations: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        options = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for name in locations:
             options.add_argument(name, help=_LOCATIONS[name])
@@ -149,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(query, "data_dir")
     options.add_argument("name", choices=all_queries(), metavar="name", help="a name from the list command")
+    options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     options.add_argument("--output", help="new folder for the result as Parquet; without it, a preview is shown")
 
     options = command(scan, "service")
@@ -171,10 +219,20 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(load, "dumps", "warehouse")
     options.add_argument("--slot", type=slot, help="the slot, labelled by its end")
 
-    options = command(backfill, "dumps", "warehouse")
-    options.add_argument("--first", type=slot, help="first slot; by default that of the earliest dump")
-    options.add_argument("--last", type=slot, help="last slot; by default that of the newest dump")
-    options.add_argument("--slots-per-commit", type=int, default=SLOTS_PER_COMMIT, help="slots loaded together")
+    to_database = command(load_database, "dumps", "url")
+    to_database.add_argument("--user", help="database user")
+    for options in (command(backfill, "dumps", "warehouse"), to_database):
+        options.add_argument("--first", type=slot, help="first slot; by default that of the earliest dump")
+        options.add_argument("--last", type=slot, help="last slot; by default that of the newest dump")
+        options.add_argument("--slots-per-commit", type=int, default=SLOTS_PER_COMMIT, help="slots loaded together")
+
+    options = command(start, "dumps", "warehouse")
+    options.add_argument("--prefix-length", type=int, default=1, help="characters of an id that choose its snapshot")
+
+    options = command(extract, "service", "landing", "warehouse")
+    options.add_argument("--slot", type=slot, required=True, help="the slot, labelled by its end")
+
+    command(restate, "dumps", "warehouse")
 
     options = command(stream, "feed", "warehouse")
     options.add_argument("--interval", help="keep running and look this often, such as '10 minutes'")
@@ -190,7 +248,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     if args.command == "list":
         for name, function in sorted(all_queries().items()):
-            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+            options = [f"[{option}={default}]" for option, default in query_options(function).items()]
+            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}", *options)
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:

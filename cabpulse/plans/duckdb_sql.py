@@ -3,7 +3,7 @@
 The tests compare each function in ``queries`` with the constant of the same name.
 """
 
-from cabpulse.functions.duckdb_sql import duration_text, second_text
+from cabpulse.functions.duckdb_sql import duration_text, parse_duration, second_text
 from cabpulse.operators.duckdb_sql import KEPT_PINGS, credited, facts, next_state, replay
 from cabpulse.sources.duckdb_sql import POSITION_REPORTS, REGISTRY_RECORDS, SNAPSHOT_ROWS
 
@@ -54,6 +54,30 @@ DATABASE_SLOT_LOAD = f"""
 WITH {KEPT_PINGS}, first_slot AS (SELECT * FROM usable WHERE slot = (SELECT min(slot) FROM pings))
 SELECT * FROM ({next_state("first_slot", "last_connexions")})"""
 
+LOAD_DUMPS_INTO_DATABASE = f"""
+WITH RECURSIVE {POSITION_REPORTS}, {replay("valid_reports")}
+SELECT 'state' AS target, taxi, status, operator, timestamp_utc FROM final_state
+UNION ALL BY NAME
+SELECT 'facts' AS target, taxi_id AS taxi, * EXCLUDE (slot, taxi_id) FROM ({facts("FROM replayed", by_slot=True)})"""
+
+START_WAREHOUSE_FROM_DUMPS = f"""
+WITH RECURSIVE {POSITION_REPORTS}, seeds AS (
+    SELECT taxi, timestamp_utc, status, first(operator ORDER BY seq) AS operator FROM reports
+    WHERE slot = {_FIRST_SLOT} AND taxi IS NOT NULL AND timestamp_utc IS NOT NULL
+    GROUP BY taxi, timestamp_utc, status
+    QUALIFY row_number() OVER (PARTITION BY taxi ORDER BY timestamp_utc DESC, min(seq) DESC) = 1
+), later AS (
+    SELECT * FROM valid_reports WHERE slot > {_FIRST_SLOT}
+), {replay("later", "seeds")}, totals AS (
+    SELECT taxi_id AS taxi, count(*) AS facts, sum(ping_count) AS pings, sum({parse_duration("delta_sum")}) AS micros
+    FROM ({facts("FROM replayed", by_slot=True)}) GROUP BY taxi_id
+)
+SELECT taxi, timestamp_utc AS seed_time, status AS seed_status, operator AS seed_operator, state_rows, last_seen,
+       coalesce(facts, 0) AS fact_count, coalesce(pings, 0)::BIGINT AS ping_count,
+       {duration_text("coalesce(micros, 0)")} AS delta_sum
+FROM (SELECT taxi, count(*) AS state_rows, max(timestamp_utc) AS last_seen FROM final_state GROUP BY taxi)
+LEFT JOIN seeds USING (taxi) LEFT JOIN totals USING (taxi)"""
+
 UPSERT_LISTED_COLUMNS = """
 WITH updates AS (
     SELECT * FROM pings WHERE taxi IS NOT NULL AND timestamp_utc IS NOT NULL

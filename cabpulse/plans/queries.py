@@ -7,17 +7,18 @@ what it wrote there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabpulse.operators import gaps
 from cabpulse.operators.replay import replay_slots
 from cabpulse.operators.upsert import upsert
-from cabpulse.plans import exports, landing, loads, registers, state
+from cabpulse.plans import exports, landing, loads, registers, startup, state
 from cabpulse.plans.warehouse import STATE, Warehouse, new_warehouse
 from cabpulse.schemas import STATE_KEY
 from cabpulse.session import run_folder
 from cabpulse.slots import Instant, slots_in
 from cabpulse.sources import positions
-from cabpulse.sources.database import STATE_TABLE, configured_database
+from cabpulse.sources.database import FACT_TABLE, STATE_TABLE, FleetDatabase, configured_database
 from cabpulse.sources.registry import Registers
 from cabpulse.sources.store import new_store
 from cabpulse.sources.tables import read_table, read_tables, table_path
@@ -70,17 +71,30 @@ def carry_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_store(spark, "warehouse").replace(STATE, replay.final_state())
 
 
+def start_warehouse_from_dumps(spark: SparkSession, data_dir: str, prefix_length: int = 1) -> DataFrame:
+    """An account of every taxi after seeding a warehouse from the earliest dump and loading all later ones."""
+    root = run_folder(spark, "warehouse")
+    startup.start_warehouse(spark, table_path(data_dir, "position_dumps"), root, prefix_length)
+    return startup.taxi_account(Warehouse(spark, root))
+
+
 def database_slot_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state table of the configured database, which must be empty, after loading the earliest slot into it."""
-    pings, opening_state = read_tables(spark, data_dir, "pings", "last_connexions")
-    database = configured_database(spark)
-    database.create_tables()
-    database.append("opening-state", STATE_TABLE, opening_state)
+    """The state table of the configured database after loading the earliest slot of the archive into it."""
+    pings, database = read_table(spark, data_dir, "pings"), _database_with_state(spark, data_dir)
     for slot in slots_in(pings)[:1]:
         loads.load_slot_into_database(pings, slot, database)
     return database.read(STATE_TABLE)
 
 
+def load_dumps_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state and the facts of the configured database, by ``target``, after loading all raw dumps into it."""
+    database = _database_with_state(spark, data_dir)
+    loads.load_dumps_into_database(table_path(data_dir, "position_dumps"), database)
+    rows = database.read(STATE_TABLE).select(F.lit("state").alias("target"), "taxi", "status", "operator", "timestamp_utc")
+    facts = database.read(FACT_TABLE).withColumnRenamed("taxi_id", "taxi").withColumn("target", F.lit("facts"))
+    return rows.unionByName(facts, allowMissingColumns=True)
+
+
 def upsert_listed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored state after upserting every ping in archive order, changing only the status on a conflict."""
     warehouse = Warehouse(spark, new_warehouse(spark, data_dir))
@@ -122,14 +136,16 @@ def registry_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return registers.pending_changes(read_table(spark, data_dir, "registry_dumps"), Registers.read(spark, data_dir))
 
 
-def bootstrap_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_state(spark: SparkSession, data_dir: str, prefix_length: int = 1) -> DataFrame:
     """A first state from the earliest dump, as decoded from the snapshot in which it was saved."""
-    return state.bootstrap(read_table(spark, data_dir, "position_dumps"), new_store(spark, "snapshots"))
+    dumps = read_table(spark, data_dir, "position_dumps")
+    return state.bootstrap(dumps, new_store(spark, "snapshots"), prefix_length=prefix_length)
 
 
-def bootstrap_then_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_then_rollup(spark: SparkSession, data_dir: str, prefix_length: int = 1) -> DataFrame:
     """The facts of the second dump against a state derived from the first."""
-    return state.bootstrap_and_roll_up(read_table(spark, data_dir, "position_dumps"), new_store(spark, "snapshots"))
+    dumps = read_table(spark, data_dir, "position_dumps")
+    return state.bootstrap_and_roll_up(dumps, new_store(spark, "snapshots"), prefix_length)
 
 
 def prune_stale_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,10 +153,10 @@ def prune_stale_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.prune_state(Warehouse(spark, new_warehouse(spark, data_dir)))
 
 
-def write_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_state_snapshots(spark: SparkSession, data_dir: str, prefix_length: int = 1) -> DataFrame:
     """The JSON documents in which each taxi's newest state row was saved."""
     newest = state.newest_rows(read_table(spark, data_dir, "last_connexions"))
-    return state.save_snapshot(newest, new_store(spark, "snapshots"))
+    return state.save_snapshot(newest, new_store(spark, "snapshots"), prefix_length)
 
 
 def read_state_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,3 +185,11 @@ def presence_signal_export(
 ) -> DataFrame:
     """Every taxi's second-by-second presence series, as read back from its CSV export."""
     return exports.export_presence(read_table(spark, data_dir, "pings"), run_folder(spark, "presence"), start, seconds)
+
+
+def _database_with_state(spark: SparkSession, data_dir: str) -> FleetDatabase:
+    """The configured database, given the data folder's state unless an earlier run has done so."""
+    database = configured_database(spark)
+    database.create_tables()
+    database.append("opening-state", STATE_TABLE, read_table(spark, data_dir, "last_connexions"))
+    return database

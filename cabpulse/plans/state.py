@@ -41,42 +41,48 @@ def prune_state(warehouse: Warehouse) -> DataFrame:
 
 
 def latest_by_device_time(reports: DataFrame) -> DataFrame:
-    """Each taxi's report with the greatest device time: ``taxi``, ``timestamp_utc`` and ``status``.
+    """Each taxi's report with the greatest device time, as a state row.
 
     Among several statuses at that instant, the one that was new last in ``seq`` order wins; repeating an
-    earlier status is a resend and does not bring it back.
+    earlier status is a resend and neither brings it back nor changes its operator.
     """
     timed = reports.dropna(subset=["taxi", "timestamp_utc"])
-    distinct = timed.groupBy("taxi", "timestamp_utc", "status").agg(F.min("seq").alias("seq"))
-    latest = distinct.groupBy("taxi").agg(F.max(F.struct("timestamp_utc", "seq", "status")).alias("latest"))
-    return latest.select("taxi", "latest.timestamp_utc", "latest.status")
+    distinct = timed.groupBy("taxi", "timestamp_utc", "status").agg(F.min(F.struct("seq", "operator")).alias("first"))
+    latest = distinct.groupBy("taxi").agg(F.max(F.struct("timestamp_utc", "first", "status")).alias("latest"))
+    return latest.select("taxi", "latest.timestamp_utc", "latest.status", "latest.first.operator")
 
 
-def save_snapshot(state: DataFrame, store: Store) -> DataFrame:
+def save_snapshot(state: DataFrame, store: Store, prefix_length: int = 1) -> DataFrame:
     """Append a state with one row per taxi to the table ``snapshots``, and return its documents as stored.
 
-    Earlier snapshots stay. In the table, each document has a ``snapshot_id``, and those of one call share
-    a ``generation``, which rises.
+    Earlier snapshots stay. ``prefix_length`` characters of a taxi's id choose its document.
     """
     generation = store.version + 1
+    with store.commit() as commit:
+        write_snapshot(commit, state, generation, prefix_length)
+    return store.read(SNAPSHOTS, [str(generation)]).drop("generation", "snapshot_id")
+
+
+def write_snapshot(commit: Commit, state: DataFrame, generation: int, prefix_length: int = 1) -> None:
+    """Add a snapshot to a commit. Each document gets a ``snapshot_id``, and all share the rising ``generation``."""
     labels = {"generation": F.lit(generation), "snapshot_id": F.xxhash64(F.lit(generation), "donnees")}
-    with cached(state), store.commit() as commit:
-        commit.append(SNAPSHOTS, encode_snapshots(state).withColumns(labels), str(generation))
-    return store.read(SNAPSHOTS, [str(generation)]).drop(*labels)
+    commit.append(SNAPSHOTS, encode_snapshots(state, prefix_length).withColumns(labels), str(generation))
 
 
-def bootstrap(dumps: DataFrame, store: Store, slots: Sequence[datetime] | None = None) -> DataFrame:
+def bootstrap(
+    dumps: DataFrame, store: Store, slots: Sequence[datetime] | None = None, prefix_length: int = 1
+) -> DataFrame:
     """Derive a first state from raw dumps, by default the earliest, save it and return it as decoded again."""
     slots = slots_in(dumps)[:1] if slots is None else slots
     reports = as_pings(flatten_positions(dumps.where(in_slots(slots)), CORE_FIELDS))
-    documents = save_snapshot(latest_by_device_time(reports), store)
+    documents = save_snapshot(latest_by_device_time(reports), store, prefix_length)
     return decode_snapshots(documents).select("taxi", "timestamp_utc", "status")
 
 
-def bootstrap_and_roll_up(dumps: DataFrame, store: Store) -> DataFrame:
+def bootstrap_and_roll_up(dumps: DataFrame, store: Store, prefix_length: int = 1) -> DataFrame:
     """Start from nothing: take the state from the earliest dump and return the facts of the next one."""
     slots = slots_in(dumps)
-    state = bootstrap(dumps, store, slots[:1]).withColumn("operator", F.lit(None).cast("string"))
+    state = bootstrap(dumps, store, slots[:1], prefix_length).withColumn("operator", F.lit(None).cast("string"))
     reports = as_pings(flatten_positions(dumps.where(in_slots(slots[1:2])), CORE_FIELDS))
     return minute_rollup(checkpoint(reports.select(LOADED_COLUMNS)), state)
 

@@ -16,6 +16,7 @@ FACTS = (
     "taxi_id string, minute_start timestamp, status string, operator string, ping_count bigint, "
     "delta_min string, delta_max string, delta_sum string, last_connexion string"
 )
+QUARANTINE = "slot timestamp, page_no bigint, envelope_pos int, item_pos int, reason string, raw string"
 
 TABLES = {
     "pings": PINGS,

@@ -1,4 +1,4 @@
-"""The state, fact and snapshot tables in a relational database, reached through JDBC.
+"""The state, fact, quarantine and snapshot tables in a relational database, reached through JDBC.
 
 Spark writes a load's rows to staging tables in parallel. One transaction of set-based statements then
 moves them into place and records the load, so it takes effect entirely and once, or not at all.
@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from cabpulse.session import checkpoint, is_local
 JDBC_SETTINGS = "spark.cabpulse.jdbc"
 LEDGER = "finished_loads"
 STAGING_ATTEMPTS = 3
+PREFIX_LENGTH = 2
 
 # The columns that existing databases know under another name.
 DATABASE_NAMES = {"timestamp_utc": "timestampUTC", "minute_start": "time", "ping_count": "count"}
@@ -33,14 +35,14 @@ class Table:
 
     Attributes:
         schema: Its columns, as Spark sees them.
-        spread_by: The text column by whose hash parallel readers divide the rows.
+        spread_by: The text column by whose ranges parallel readers divide the rows, if it has one.
         nullable: The text columns that may be null.
         documents: The text columns that may be of any length.
     """
 
     name: str
     schema: str
-    spread_by: str
+    spread_by: str | None
     nullable: tuple[str, ...] = ()
     documents: tuple[str, ...] = ()
 
@@ -52,7 +54,8 @@ class Table:
 
 STATE_TABLE = Table("last_connexions", schemas.STATE, "taxi", nullable=("status", "operator"))
 FACT_TABLE = Table("table_taxi", schemas.FACTS, "taxi_id")
-SNAPSHOT_TABLE = Table("last_test", "donnees string", "donnees", documents=("donnees",))
+SNAPSHOT_TABLE = Table("last_test", "donnees string", None, documents=("donnees",))
+QUARANTINE_TABLE = Table("quarantine", schemas.QUARANTINE, None, documents=("raw",))
 
 
 @dataclass(frozen=True)
@@ -64,18 +67,20 @@ class Dialect:
         long_text: The column type for any text, including null, that Spark writes.
         timestamp: The column type for instants.
         same_text: Condition that two texts, ``{0}`` and ``{1}``, are exactly equal.
-        text_hash: A whole number, not negative, derived from the text ``{0}``.
+        longest_text: The most UTF-16 code units that ``text`` holds, if it has a limit.
+        holds_nul: Whether text may contain the character U+0000.
     """
 
     text: str
     long_text: str
     timestamp: str
     same_text: str
-    text_hash: str
+    longest_text: int | None = None
+    holds_nul: bool = True
 
     def create(self, name: str, table: Table, staging: bool = False) -> str:
         """The statement that creates a table, or a staging table for it."""
-        types = {"string": self.text, "timestamp": self.timestamp, "bigint": "BIGINT"}
+        types = {"string": self.text, "timestamp": self.timestamp, "bigint": "BIGINT", "int": "INTEGER"}
         long = table.documents + (table.nullable if staging else ())
         columns = [
             f"{_quoted(column)} {self.long_text if column in long else types[kind]}"
@@ -108,9 +113,9 @@ class Dialect:
 
 
 DIALECTS = {
-    "postgresql": Dialect("TEXT", "TEXT", "TIMESTAMP WITH TIME ZONE", "{0} = {1}", "ABS(HASHTEXT({0})::BIGINT)"),
-    # Derby ignores trailing blanks when it compares text, and has no hash function.
-    "derby": Dialect("VARCHAR(32672)", "CLOB", "TIMESTAMP", "{0} = {1} AND LENGTH({0}) = LENGTH({1})", "LENGTH({0})"),
+    "postgresql": Dialect("TEXT", "TEXT", "TIMESTAMP WITH TIME ZONE", "{0} = {1}", holds_nul=False),
+    # Derby ignores trailing blanks when it compares text.
+    "derby": Dialect("VARCHAR(32672)", "CLOB", "TIMESTAMP", "{0} = {1} AND LENGTH({0}) = LENGTH({1})", 32_672),
 }
 
 
@@ -143,14 +148,16 @@ class FleetDatabase:
         self._options = self._properties | {"batchsize": str(batch_size), "fetchsize": str(batch_size)}
 
     def create_tables(self) -> None:
-        """Set up an empty database. One that has the three tables already needs only ``create_ledger``."""
-        tables = [self._sql.create(table.name, table) for table in (STATE_TABLE, FACT_TABLE, SNAPSHOT_TABLE)]
-        self._execute(*tables, f'CREATE INDEX {STATE_TABLE.name}_key ON {STATE_TABLE.name} ("taxi", "operator")')
-        self.create_ledger()
-
-    def create_ledger(self) -> None:
-        """Create the table that records which loads have been applied."""
-        self._execute(f'CREATE TABLE {LEDGER} ("name" VARCHAR(200) PRIMARY KEY)')
+        """Create those of the tables, and the ledger of finished loads, that the database does not have yet."""
+        tables = STATE_TABLE, FACT_TABLE, SNAPSHOT_TABLE, QUARANTINE_TABLE
+        statements = {table.name: [self._sql.create(table.name, table)] for table in tables}
+        statements[STATE_TABLE.name] += [f'CREATE INDEX {STATE_TABLE.name}_key ON {STATE_TABLE.name} ("taxi", "operator")']
+        statements[LEDGER] = [f'CREATE TABLE {LEDGER} ("name" VARCHAR(200) PRIMARY KEY)']
+        with self._connection() as connection:
+            listed = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+            while listed.next():
+                statements.pop(listed.getString("TABLE_NAME").lower(), None)
+        self._execute(*chain(*statements.values()))
 
     def has_finished(self, load: str) -> bool:
         """Tell whether the load of this name has been applied."""
@@ -160,9 +167,8 @@ class FleetDatabase:
             return lookup.executeQuery().next()
 
     def read(self, table: Table) -> DataFrame:
-        """Read a table over several connections."""
-        share = f"COALESCE(MOD({self._sql.text_hash.format(_quoted(table.spread_by))}, {self._connections}), 0)"
-        predicates = [f"{share} = {number}" for number in range(self._connections)]
+        """Read a table, over several connections if it has a column to divide it by."""
+        predicates = table.spread_by and key_ranges(table.spread_by, self._cuts(table))
         rows = self.spark.read.jdbc(self._url, table.name, predicates=predicates, properties=self._options)
         # Empty metadata drops the length limit that Spark remembers for a VARCHAR column.
         return rows.select([F.col(DATABASE_NAMES.get(name, name)).alias(name, metadata={}) for name in table.columns])
@@ -171,21 +177,54 @@ class FleetDatabase:
         """Append rows to a table, unless the load of this name has done so already."""
         if not self.has_finished(load):
             with self._staged(table, rows) as staging:
-                self._execute(self._sql.insert(table, staging), finishing=load)
+                self._execute(self._sql.insert(table, staging), finishing=[load])
 
     def upsert(
         self, table: Table, updates: DataFrame, keys: Sequence[str], listed: Sequence[str], order: Sequence[str]
     ) -> None:
         """Apply ``updates`` to a table in one transaction, by the rules of ``operators.upsert``."""
-        one_per_key = upsert(updates.select(table.columns).limit(0), updates, keys, listed, order)
-        with self._staged(table, one_per_key) as staging:
+        with self._staged(table, _net_changes(table, updates, keys, listed, order)) as staging:
             self._execute(*self._sql.upsert(table, staging, keys, listed))
 
-    def apply_load(self, load: str, facts: DataFrame, closing: DataFrame) -> None:
-        """Append ``facts`` and upsert ``closing``, at most one row per taxi, into the state, atomically."""
-        with self._staged(FACT_TABLE, facts) as new_facts, self._staged(STATE_TABLE, closing) as new_state:
-            upsert = self._sql.upsert(STATE_TABLE, new_state, schemas.STATE_KEY, schemas.STATE_VALUES)
-            self._execute(self._sql.insert(FACT_TABLE, new_facts), *upsert, finishing=load)
+    def apply_loads(
+        self, loads: Sequence[str], facts: DataFrame, writes: DataFrame, faults: DataFrame | None = None
+    ) -> None:
+        """Append ``facts`` and ``faults`` and upsert ``writes`` into the state in ``slot`` order, atomically."""
+        columns = schemas.STATE_KEY, schemas.STATE_VALUES
+        with ExitStack() as staged:
+            new_facts = staged.enter_context(self._staged(FACT_TABLE, facts))
+            changes = _net_changes(STATE_TABLE, writes, *columns, ["slot"])
+            new_state = staged.enter_context(self._staged(STATE_TABLE, changes))
+            statements = [self._sql.insert(FACT_TABLE, new_facts), *self._sql.upsert(STATE_TABLE, new_state, *columns)]
+            if faults is not None:
+                storable = faults.withColumn("raw", F.replace("raw", F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}")))
+                new_faults = staged.enter_context(self._staged(QUARANTINE_TABLE, storable))
+                statements.append(self._sql.insert(QUARANTINE_TABLE, new_faults))
+            self._execute(*statements, finishing=loads)
+
+    def _cuts(self, table: Table) -> list[str]:
+        """Key prefixes, in the database's own order, that divide a table into ranges of about equal size."""
+        key = _quoted(table.spread_by)
+        prefixes = f"SELECT SUBSTR({key}, 1, {PREFIX_LENGTH}) AS prefix FROM {table.name} "
+        prefixes += f"WHERE LENGTH({key}) >= {PREFIX_LENGTH}"
+        counts = f"SELECT prefix, COUNT(*) AS weight FROM ({prefixes}) keyed GROUP BY prefix ORDER BY prefix"
+        # Without the offset, a database may ignore the order of a subquery.
+        sizes = self.spark.read.jdbc(self._url, f"({counts} OFFSET 0 ROWS) sizes", properties=self._options).collect()
+        total, below, cuts = sum(size for _, size in sizes), 0, []
+        for prefix, size in sizes:
+            if below * self._connections >= total * (len(cuts) + 1) and prefix.isascii() and prefix.isalnum():
+                cuts.append(prefix)
+            below += size
+        return cuts
+
+    def _refuse_unstorable(self, table: Table, rows: DataFrame) -> None:
+        """Fail on text that the database would cut short or cannot hold."""
+        texts = [name for name, kind in schemas.column_types(table.schema).items() if kind == "string"]
+        faults = [] if self._sql.holds_nul else [F.col(name).contains("\0") for name in texts]
+        if limit := self._sql.longest_text:
+            faults += [F.length(F.encode(name, "UTF-16BE")) > 2 * limit for name in texts if name not in table.documents]
+        if not rows.where(F.array_contains(F.array(F.lit(False), *faults), True)).isEmpty():
+            raise ValueError(f"A text for {table.name} is too long for this database, or has a character it lacks.")
 
     @contextmanager
     def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
@@ -195,6 +234,7 @@ class FleetDatabase:
         shows that, and the write starts over.
         """
         rows = checkpoint(rows.select(table.columns).withColumnsRenamed(DATABASE_NAMES))
+        self._refuse_unstorable(table, rows)
         expected = rows.count()
         staging = f"staging_{uuid.uuid4().hex}"
         self._execute(self._sql.create(staging, table, staging=True))
@@ -216,12 +256,12 @@ class FleetDatabase:
             result.next()
             return result.getLong(1)
 
-    def _execute(self, *statements: str, finishing: str | None = None) -> None:
-        """Run statements in one transaction. The ledger's key makes it fail if ``finishing`` is already there."""
+    def _execute(self, *statements: str, finishing: Sequence[str] = ()) -> None:
+        """Run statements in one transaction. The ledger's key makes it fail if it has one of ``finishing``."""
         with self._connection() as connection:
-            if finishing is not None:
+            for load in finishing:
                 entry = connection.prepareStatement(f'INSERT INTO {LEDGER} ("name") VALUES (?)')
-                entry.setString(1, finishing)
+                entry.setString(1, load)
                 entry.executeUpdate()
             for statement in statements:
                 connection.createStatement().executeUpdate(statement)
@@ -259,5 +299,21 @@ def configured_database(spark: SparkSession) -> FleetDatabase:
     return FleetDatabase(spark, url, {name: value for name, value in credentials.items() if value})
 
 
+def key_ranges(column: str, cuts: Sequence[str]) -> list[str]:
+    """Conditions of which each row meets exactly one. The ``cuts`` are ascending, and letters and digits only."""
+    key = _quoted(column)
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise(cuts)]
+    return [f"{key} IS NULL OR {key} < '{cuts[0]}'", *between, f"{key} >= '{cuts[-1]}'"]
+
+
+def _net_changes(
+    table: Table, updates: DataFrame, keys: Sequence[str], listed: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Reduce updates to one row per key, by applying them to an empty table."""
+    return upsert(updates.select(table.columns).limit(0), updates, keys, listed, order)
+
+
 def _quoted(column: str) -> str:
     return f'"{DATABASE_NAMES.get(column, column)}"'

@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from cabpulse.functions.json_text import parse_document
 from cabpulse.functions.times import parse_time_text, time_text
-from cabpulse.operators.skew import salted_join
-
-# Keeps a document, which one task builds in memory, near 50 MB.
-MAX_TAXIS_PER_DOCUMENT = 500_000
 
 MEMBERS = ("taxi", "timestampUTC", "status")
 
@@ -22,18 +18,17 @@ MEMBERS = ("taxi", "timestampUTC", "status")
 _DOCUMENT = "struct<" + ", ".join(f"{name}: string" for name in MEMBERS) + ">"
 
 
-def encode_snapshots(state: DataFrame, max_taxis: int = MAX_TAXIS_PER_DOCUMENT) -> DataFrame:
-    """Write a state with one row per taxi as documents: ``bucket``, ``taxi_count`` and ``donnees``.
+def encode_snapshots(state: DataFrame, prefix_length: int = 1) -> DataFrame:
+    """Write a state with one row per taxi as one document per ``bucket``, with ``taxi_count`` and ``donnees``.
 
-    A bucket holds the taxis whose ids begin with the same character, and the ids serve as labels.
-    A bucket of more than ``max_taxis`` is spread over as many documents as it takes to stay near that.
+    A bucket holds the taxis whose ids share their first ``prefix_length`` characters, and the ids serve as
+    labels. One task builds a document in memory, at about 100 bytes per taxi, so a large fleet needs a longer prefix.
     """
-    rows = state.select(F.substring("taxi", 1, 1).alias("bucket"), "taxi", "timestamp_utc", "status")
-    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / max_taxis).alias("documents"))
-    placed = salted_join(rows, sizes, ["bucket"]).withColumn("document", F.pmod(F.xxhash64("taxi"), "documents"))
-
+    if prefix_length < 1:
+        raise ValueError(f"A bucket needs a prefix of at least one character, not {prefix_length}.")
     row = F.struct("taxi", time_text("timestamp_utc").alias("timestampUTC"), "status")
-    documents = placed.groupBy("bucket", "document").agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    buckets = state.groupBy(F.substring("taxi", 1, prefix_length).alias("bucket"))
+    documents = buckets.agg(F.sort_array(F.collect_list(row)).alias("rows"))
     members = [F.map_from_arrays("rows.taxi", f"rows.{name}").alias(name) for name in MEMBERS]
     taxi_count = F.size("rows").cast("long")
     return documents.select("bucket", taxi_count.alias("taxi_count"), F.to_json(F.struct(members)).alias("donnees"))

@@ -6,7 +6,8 @@ publishes one small file, ``<root>/_commits/<number>.json``, that lists the fold
 that stops before that has changed nothing, and can simply be run again.
 
 Nothing is deleted, so running readers are never disturbed. ``Store.superseded`` lists what a retention
-policy may remove. One job writes to a store at a time; a second one fails at its commit.
+policy may remove. One job writes to a store at a time. A second one fails at its commit where a rename
+refuses to overwrite, as on HDFS; on an object store, the scheduler must keep them apart.
 """
 
 from __future__ import annotations
@@ -59,23 +60,16 @@ class Store:
 
     def read(self, table: str, parts: Iterable[str] | None = None, schema: StructType | str | None = None) -> DataFrame:
         """Read a table, or only some of its parts. Given a ``schema``, a table not yet written is empty."""
-        if not self.has(table):
-            if schema is None:
-                raise KeyError(f"{self.folder.root} has no table {table!r}.")
-            return empty_frame(self.spark, schema)
-        entry = self._contents["tables"][table]
-        labels = entry["parts"] if parts is None else set(parts)
-        locations = [self.folder.location(name) for label in labels for name in entry["parts"].get(label, [])]
-        locations += entry["adopted"] if parts is None else []
-        stored_schema = StructType.fromJson(entry["schema"])
-        if not locations:
-            return empty_frame(self.spark, stored_schema)
-        return self.spark.read.schema(stored_schema).parquet(*locations, recursiveFileLookup=True)
+        if self.has(table):
+            return _read(self.spark, self.folder, self._contents["tables"][table], parts)
+        if schema is None:
+            raise KeyError(f"{self.folder.root} has no table {table!r}.")
+        return empty_frame(self.spark, schema)
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Collect changes, and publish them all at once if the block ends without an error."""
-        commit = Commit(self.folder, copy.deepcopy(self._contents) | {"version": self.version + 1})
+        commit = Commit(self.spark, self.folder, copy.deepcopy(self._contents) | {"version": self.version + 1})
         yield commit
         self.folder.publish_text(_commit_name(self.version + 1), json.dumps(commit.contents))
         self._contents = commit.contents
@@ -102,11 +96,16 @@ class Commit:
     every label that occurs. Labels consist of letters, digits and hyphens.
     """
 
-    def __init__(self, folder: Folder, contents: dict):
+    def __init__(self, spark: SparkSession, folder: Folder, contents: dict):
+        self._spark = spark
         self._folder = folder
         self.contents = contents
         self.notes = contents["notes"]
 
+    def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """Read a table, or some of its parts, as it will be once this commit is published."""
+        return _read(self._spark, self._folder, self.contents["tables"][table], parts)
+
     def adopt(self, table: str, location: str, schema: str) -> None:
         """Make existing Parquet files the start of a table. They are neither copied nor ever changed."""
         entry = self._entry(table, StructType.fromDDL(schema))
@@ -160,5 +159,15 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
 
 
+def _read(spark: SparkSession, folder: Folder, entry: dict, parts: Iterable[str] | None) -> DataFrame:
+    labels = entry["parts"] if parts is None else set(parts)
+    locations = [folder.location(name) for label in labels for name in entry["parts"].get(label, [])]
+    locations += entry["adopted"] if parts is None else []
+    stored_schema = StructType.fromJson(entry["schema"])
+    if not locations:
+        return empty_frame(spark, stored_schema)
+    return spark.read.schema(stored_schema).parquet(*locations, recursiveFileLookup=True)
+
+
 def _commit_name(version: int) -> str:
     return f"_commits/{version:010d}.json"

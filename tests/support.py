@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -52,6 +53,18 @@ def ping_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, PINGS, pings)
 
 
+def page(fetch_id: int, slot_number: int, reports: Iterable[tuple], page_no: int = 0) -> tuple:
+    """A fetched page of reports from (taxi, device second, status, operator), which arrived as their slot ended."""
+
+    def text(seconds: float) -> str:
+        return at(seconds).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+
+    names = ("taxi", "timestampUTC", "status", "operator")
+    items = [dict(zip(names, (taxi, text(second), *rest))) for taxi, second, *rest in reports]
+    body = json.dumps({"items": [{"receivedAt": text(600 * slot_number - 1), "items": items}]})
+    return fetch_id, slot(slot_number), page_no, slot(slot_number), body
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan as ``explain`` prints it."""
     with redirect_stdout(io.StringIO()) as text:

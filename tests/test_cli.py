@@ -9,13 +9,13 @@ from unittest.mock import Mock
 
 import pytest
 
-from cabpulse import session
+from cabpulse import schemas, session
 from cabpulse.catalog import all_queries
 from cabpulse.cli import main
 from cabpulse.plans.warehouse import Warehouse
 from cabpulse.sources.store import Store
 from cabpulse.sources.tables import table_path
-from tests.support import at, rows_of, slot
+from tests.support import at, frame, page, rows_of, slot
 
 
 @pytest.fixture
@@ -41,6 +41,29 @@ def test_a_query_is_written_to_parquet(spark, run, small_data, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
 
 
+def test_a_query_takes_parameters(spark, run, hostile_data, tmp_path):
+    run("query", hostile_data, "taxi_history", "--set", "taxi=taxi5", "--output", tmp_path / "history")
+    assert rows_of(spark.read.parquet(str(tmp_path / "history")).select("taxi").distinct()) == [("taxi5",)]
+    run("query", hostile_data, "head_rollup", "--set", "count=3", "--output", tmp_path / "head")
+    assert spark.read.parquet(str(tmp_path / "head")).count() == 3
+    with pytest.raises(SystemExit, match="'end', 'start', 'taxi'"):
+        run("query", hostile_data, "taxi_time_range", "--set", "begin=2024-02-29")
+
+
+def test_start_restate_and_load_into_a_database(spark, run, tmp_path):
+    dumps, root = str(tmp_path / "dumps"), tmp_path / "warehouse"
+    frame(spark, schemas.POSITION_DUMPS, [page(n, n, [("A", n, "free", "op")]) for n in (1, 2)]).write.parquet(dumps)
+    assert f"loaded: {slot(2).isoformat()}\n" in run("start", dumps, root)
+
+    frame(spark, schemas.POSITION_DUMPS, [page(3, 2, [("A", 9, "free", "op")])]).write.mode("append").parquet(dumps)
+    assert run("restate", dumps, root) == f"restated: {slot(2).isoformat()}\n"
+    assert rows_of(Warehouse(spark, str(root)).facts().select("delta_sum")) == [("P0DT0H0M8S",)]
+
+    url = "jdbc:derby:memory:commands;create=true"
+    assert f"loaded: {slot(1).isoformat()}\n" in run("load-database", dumps, url, "--last", "2024-02-29T22:10")
+    assert f"already_finished: {slot(1).isoformat()}\n" in run("load-database", dumps, url)
+
+
 def test_fetch_load_and_maintain(spark, run, tmp_path):
     mirror, landing, root = tmp_path / "mirror", tmp_path / "landing", tmp_path / "warehouse"
     (mirror / "taxi-positions").mkdir(parents=True)
@@ -56,6 +79,8 @@ def test_fetch_load_and_maintain(spark, run, tmp_path):
     assert run("scan", mirror, *slots).count("taxi-positions/") == 3
     run("fetch", mirror, landing, *slots, "--registers", "--feed", tmp_path / "feed")
     assert spark.read.parquet(str(tmp_path / "feed" / "*")).count() == 2
+    account = run("extract", mirror, tmp_path / "extracts", tmp_path / "stateless", "--slot", "2024-02-29T22:30")
+    assert re.search(r"facts\| +1\| +1\|\n\|positions\| +1\| +2\|", account)
     assert "missing_taxi" in run("validate", landing, tmp_path / "checked")
     assert run("load", landing, root, "--slot", "2024-02-29T22:10") == f"loaded: {slot(1).isoformat()}\n"
     assert f"missing: {slot(2).isoformat()}" in run("backfill", landing, root, *slots)

@@ -8,16 +8,27 @@ from unittest.mock import patch
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from cabpulse import schemas
 from cabpulse.operators.gaps import minute_rollup
-from cabpulse.plans import duckdb_sql
-from cabpulse.plans.loads import load_slot_into_database
+from cabpulse.plans import duckdb_sql, queries
+from cabpulse.plans.loads import load_dumps_into_database, load_slot_into_database
 from cabpulse.slots import in_slots
-from cabpulse.sources.database import FACT_TABLE, SNAPSHOT_TABLE, STATE_TABLE, Dialect, configured_database
+from cabpulse.sources.database import (
+    DIALECTS,
+    FACT_TABLE,
+    JDBC_SETTINGS,
+    QUARANTINE_TABLE,
+    SNAPSHOT_TABLE,
+    STATE_TABLE,
+    Dialect,
+    FleetDatabase,
+    configured_database,
+)
 from cabpulse.sources.snapshots import decode_snapshots, encode_snapshots
-from cabpulse.sources.tables import read_tables
-from tests.support import assert_same_rows, at, frame, run_duckdb, slot
+from cabpulse.sources.tables import read_tables, table_path
+from tests.support import assert_same_rows, at, frame, rows_of, run_duckdb, settings, slot
 
 
 @pytest.fixture
@@ -67,3 +78,65 @@ def test_snapshots_of_any_length_can_be_kept_in_the_database(spark, database):
     rows = frame(spark, schemas.STATE, [(f"x'{number}", at(number), "free") for number in range(2000)]).drop("operator")
     database.append("snapshot", SNAPSHOT_TABLE, encode_snapshots(rows))
     assert_same_rows(decode_snapshots(database.read(SNAPSHOT_TABLE)).select(rows.columns), rows)
+
+
+def test_the_query_can_be_stopped_and_repeated_on_the_callers_database(spark, hostile_data):
+    expected = run_duckdb(duckdb_sql.DATABASE_SLOT_LOAD, hostile_data)
+    with settings(spark, {f"{JDBC_SETTINGS}.url": "jdbc:derby:memory:repeated;create=true"}):
+        with patch.object(FleetDatabase, "apply_loads", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+            queries.database_slot_load(spark, hostile_data)
+        assert_same_rows(queries.database_slot_load(spark, hostile_data), expected)
+        facts = rows_of(configured_database(spark).read(FACT_TABLE))
+        assert_same_rows(queries.database_slot_load(spark, hostile_data), expected)
+        assert facts and rows_of(configured_database(spark).read(FACT_TABLE)) == facts
+
+
+def test_raw_dumps_are_loaded_across_a_stop_with_their_quarantine(spark, hostile_data, database):
+    dumps = table_path(hostile_data, "position_dumps")
+    database.append("opening", STATE_TABLE, *read_tables(spark, hostile_data, "last_connexions"))
+    assert load_dumps_into_database(dumps, database, last=slot(5)).missing == [slot(4)]
+    with patch.object(Dialect, "upsert", return_value=["DELETE FROM no_such_table"]), pytest.raises(Py4JJavaError):
+        load_dumps_into_database(dumps, database)
+    assert load_dumps_into_database(dumps, database).loaded == [slot(6), slot(7), slot(13), slot(14)]
+    assert load_dumps_into_database(dumps, database).loaded == []
+
+    assert_same_rows(database.read(FACT_TABLE), run_duckdb(duckdb_sql.BACKFILL_SLOTS, hostile_data).drop(["slot"]))
+    assert_same_rows(database.read(STATE_TABLE), run_duckdb(duckdb_sql.STATE_AFTER_BACKFILL, hostile_data))
+    faults = run_duckdb(duckdb_sql.VALIDATE_POSITION_DUMPS, hostile_data)
+    assert_same_rows(database.read(QUARANTINE_TABLE).drop("raw"), faults)
+
+
+def test_ids_of_one_length_are_read_evenly_over_all_connections(spark, database):
+    ids = [f"{number:07}"[::-1] for number in range(2_000)] + ["", " ", "x", "'; --", "é😀"]
+    rows = frame(spark, schemas.STATE, [(taxi, at(0)) for taxi in ids])
+    database.append("opening", STATE_TABLE, rows)
+    assert_same_rows(database.read(STATE_TABLE), rows)
+    sizes = [size for _, size in rows_of(database.read(STATE_TABLE).groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 8 and max(sizes) < 300
+
+
+def test_text_that_derby_would_cut_short_is_refused(spark, database):
+    with pytest.raises(ValueError, match="too long"):
+        database.append("opening", STATE_TABLE, frame(spark, schemas.STATE, [("A", at(0), "😀" * 20_000)]))
+    assert database.read(STATE_TABLE).isEmpty()
+
+
+def test_the_statements_for_postgresql():
+    postgresql = DIALECTS["postgresql"]
+    columns = '"taxi" TEXT, "timestampUTC" TIMESTAMP WITH TIME ZONE, "status" TEXT, "operator" TEXT'
+    assert postgresql.create("new", STATE_TABLE, staging=True) == f"CREATE TABLE new ({columns})"
+    assert '"time" TIMESTAMP WITH TIME ZONE' in postgresql.create("table_taxi", FACT_TABLE)
+    assert postgresql.insert(SNAPSHOT_TABLE, "new") == (
+        'INSERT INTO last_test ("donnees") SELECT staged."donnees" FROM new staged'
+    )
+
+    status, operator = 'CAST(staged."status" AS TEXT)', 'CAST(staged."operator" AS TEXT)'
+    same_key = f'kept."taxi" = staged."taxi" AND kept."operator" = {operator}'
+    assert postgresql.upsert(STATE_TABLE, "new", schemas.STATE_KEY, ["status"]) == [
+        'CREATE INDEX new_key ON new ("taxi")',
+        f'UPDATE last_connexions kept SET "status" = (SELECT {status} FROM new staged WHERE {same_key})'
+        f" WHERE EXISTS (SELECT 1 FROM new staged WHERE {same_key})",
+        'INSERT INTO last_connexions ("taxi", "timestampUTC", "status", "operator")'
+        f' SELECT staged."taxi", staged."timestampUTC", {status}, {operator} FROM new staged'
+        f" WHERE NOT EXISTS (SELECT 1 FROM last_connexions kept WHERE {same_key})",
+    ]

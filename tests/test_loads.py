@@ -8,16 +8,21 @@ from unittest.mock import patch
 
 import pytest
 
-from cabpulse.operators.gaps import Carry
-from cabpulse.plans import duckdb_sql, loads
+from cabpulse import schemas
+from cabpulse.operators.gaps import Carry, minute_rollup
+from cabpulse.plans import corrections, duckdb_sql, loads, startup
 from cabpulse.plans.landing import Landing
 from cabpulse.plans.registers import QUARANTINE, refresh_registers
+from cabpulse.plans.state import SNAPSHOTS, prune_state
 from cabpulse.plans.warehouse import STATE, Warehouse, new_warehouse
+from cabpulse.slots import in_slots
+from cabpulse.sources.positions import as_pings, check_dumps, flatten_positions
 from cabpulse.sources.registry import ENDPOINTS
+from cabpulse.sources.snapshots import decode_snapshots
 from cabpulse.sources.store import Commit, Store
 from cabpulse.sources.tables import read_table, read_tables, table_path
 from tests.hostile_data import SLOT_NUMBERS
-from tests.support import assert_same_rows, rows_of, run_duckdb, slot
+from tests.support import assert_same_rows, frame, page, rows_of, run_duckdb, slot
 
 
 @contextmanager
@@ -114,3 +119,79 @@ def test_the_registers_are_replaced_together_or_not_at_all(spark, hostile_data,
     refreshed = refresh_registers(registry_dumps, store)
     assert_same_rows(refreshed.stacked(), run_duckdb(duckdb_sql.REFRESH_DIMENSIONS, hostile_data))
     assert rows_of(store.read(QUARANTINE).select("reason").distinct()) == [("missing_id",), ("unreadable_page",)]
+
+
+def test_successive_extracts_are_each_rolled_up_without_state(spark, hostile_data, tmp_path):
+    registry_dumps, position_dumps = read_tables(spark, hostile_data, "registry_dumps", "position_dumps")
+    for number in (1, 2):
+        dump = position_dumps.where(in_slots([slot(number)]))
+        loads.extract_and_load(registry_dumps, dump, str(tmp_path / "landing"), str(tmp_path / "warehouse"))
+        warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+        assert_same_rows(warehouse.facts([slot(number)]).drop("slot"), minute_rollup(as_pings(flatten_positions(dump))))
+    assert not warehouse.store.has(STATE)
+
+
+def test_a_page_cannot_pass_for_well_formed_by_closing_brackets_that_it_never_opened(spark):
+    # Made-up damaged pages.
+    bodies = ['{"items":[]}],"x":[1', '{"items":[]}],"complete":true} junk', '{"items":[]}],"x":[{"items":[]}']
+    pages = frame(spark, schemas.POSITION_DUMPS, [(n, slot(1), n, None, body) for n, body in enumerate(bodies)])
+    assert rows_of(check_dumps(pages).select("reason")) == [("unreadable_page",)] * 3
+
+
+def test_a_stopped_start_goes_on_without_seeding_again(spark, hostile_data, dumps, tmp_path):
+    with stopped_before_writing(STATE, on_attempt=2):
+        startup.start_warehouse(spark, dumps, str(tmp_path))
+    assert startup.start_warehouse(spark, dumps, str(tmp_path)).already_finished == [slot(1)]
+    assert startup.start_warehouse(spark, dumps, str(tmp_path)).loaded == []
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert warehouse.store.version == 2
+    assert_same_rows(startup.taxi_account(warehouse), run_duckdb(duckdb_sql.START_WAREHOUSE_FROM_DUMPS, hostile_data))
+    saved = decode_snapshots(warehouse.store.read(SNAPSHOTS)).select("taxi", "timestamp_utc", "status")
+    assert_same_rows(saved, run_duckdb(duckdb_sql.BOOTSTRAP_STATE, hostile_data))
+
+
+def test_a_warehouse_with_a_state_is_never_seeded(spark, hostile_data, dumps):
+    root = new_warehouse(spark, hostile_data)
+    startup.start_warehouse(spark, dumps, root)
+    assert_same_rows(Warehouse(spark, root).facts(), run_duckdb(duckdb_sql.BACKFILL_SLOTS, hostile_data))
+
+
+def test_a_correction_travels_on_from_the_first_changed_slot(spark, tmp_path):
+    first = [page(n, n, [("A", 600 * n - 50, "free", "op"), ("B", 600 * n - 40, "off", "op")]) for n in range(1, 6)]
+    unchanged, broken = (10, *first[0][1:]), (12, *first[4][1:4], "{")
+    altered = page(11, 3, [("A", 1_700, "free", "op"), ("B", 1_760, "off", "op"), ("C", 1_700, "free", "op")])
+    before, after = (frame(spark, schemas.POSITION_DUMPS, first + more) for more in ([], [unchanged, altered, broken]))
+
+    warehouse, fresh = Warehouse(spark, str(tmp_path / "corrected")), Warehouse(spark, str(tmp_path / "fresh"))
+    warehouse.load_dumps(before, [slot(1)])
+    warehouse.load_dumps(before, [slot(2), slot(3), slot(4), slot(5)])
+    untouched_files = set(warehouse.facts([slot(1), slot(2)]).inputFiles())
+    with pytest.raises(loads.MissingDumpError):
+        corrections.restate(warehouse, after.where(~in_slots([slot(4)])))
+    with stopped_before_writing(STATE):
+        corrections.restate(warehouse, after)
+    assert corrections.restate(warehouse, after) == [slot(3), slot(4), slot(5)]
+    assert corrections.restate(warehouse, after) == []
+
+    fresh.load_dumps(after, warehouse.finished_slots())
+    for table in (Warehouse.facts, Warehouse.state, Warehouse.quarantine):
+        assert_same_rows(table(warehouse), table(fresh))
+    assert set(warehouse.facts([slot(1), slot(2)]).inputFiles()) == untouched_files
+    assert rows_of(corrections.fact_changes(warehouse).select("slot", "taxi_id", "change_type", "new_delta_sum")) == [
+        (slot(3), "A", "changed", "P0DT0H9M10S"),
+        (slot(3), "C", "added", "P0DT0H0M5S"),
+        (slot(4), "A", "changed", "P0DT0H10M50S"),
+        (slot(5), "A", "removed", None),
+        (slot(5), "B", "removed", None),
+    ]
+
+
+def test_the_state_before_a_slot_reflects_an_earlier_pruning(spark, tmp_path):
+    pages = frame(spark, schemas.POSITION_DUMPS, [page(n, n, [("A", n, "free", f"op{n}")]) for n in range(1, 5)])
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load_dumps(pages, [slot(1), slot(2)])
+    prune_state(warehouse)
+    warehouse.load_dumps(pages, [slot(3), slot(4)])
+    operators = [rows_of(warehouse.state_before(slot(n)).select("operator")) for n in (1, 2, 4)]
+    assert operators == [[], [("op1",)], [("op2",), ("op3",)]]

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from cabpulse import schemas
 from cabpulse.plans import duckdb_sql, queries, state
 from cabpulse.plans.warehouse import Warehouse, new_warehouse
@@ -26,11 +29,19 @@ def test_snapshot_documents_are_plain_json_by_column(spark, hostile_data):
     assert_same_rows(decoded, run_duckdb(duckdb_sql.PRUNE_STALE_STATE, hostile_data).select([0, 1, 2]))
 
 
-def test_a_large_bucket_is_spread_over_several_documents(spark):
-    rows = frame(spark, schemas.STATE, [(f"x{number}", at(number), None) for number in range(500)]).drop("operator")
-    documents = encode_snapshots(rows, max_taxis=100)
-    assert [count < 150 for (count,) in rows_of(documents.select("taxi_count"))] == [True] * 5
+def test_a_bucket_is_one_document_however_large(spark):
+    values = {"taxi": F.concat(F.lit("a"), F.hex("id")), "timestamp_utc": F.lit(at(0)), "status": F.lit("free")}
+    documents = encode_snapshots(spark.range(500_001).withColumns(values))
+    assert rows_of(documents.select("bucket", "taxi_count")) == [("a", 500_001)]
+
+
+def test_a_longer_prefix_gives_more_buckets(spark):
+    rows = frame(spark, schemas.STATE, [(taxi, at(0), None) for taxi in ("", "x", "x1", "x10", "x2")]).drop("operator")
+    documents = encode_snapshots(rows, prefix_length=2)
+    assert rows_of(documents.select("bucket", "taxi_count")) == [("", 1), ("x", 1), ("x1", 2), ("x2", 1)]
     assert_same_rows(decode_snapshots(documents).select(rows.columns), rows)
+    with pytest.raises(ValueError, match="at least one character"):
+        encode_snapshots(rows, prefix_length=0)
 
 
 def test_saving_keeps_earlier_snapshots(spark, tmp_path):
@@ -52,8 +63,9 @@ def test_unreadable_snapshots_are_reported(spark, tmp_path, caplog):
 
 
 def test_repeating_a_status_at_the_last_instant_does_not_bring_it_back(spark):
-    reports = ping_frame(spark, [(0, "A", 9, "a"), (0, "A", 9, "b"), (0, "A", 9, "a"), (0, "A", 8, "c")])
-    assert rows_of(state.latest_by_device_time(reports)) == [("A", at(9), "b")]
+    sent = [(9, "a", "north"), (9, "b", "south"), (9, "a", "north"), (9, "b", "east"), (8, "c", "west")]
+    reports = ping_frame(spark, [(0, "A", *report) for report in sent])
+    assert rows_of(state.latest_by_device_time(reports)) == [("A", at(9), "b", "south")]
 
 
 def test_pruning_replaces_the_stored_state(spark, hostile_data):
