@@ -21,8 +21,13 @@ def deliver(rows: DataFrame, feed: str) -> None:
     folder.publish(f"_{name}", name)
 
 
-def read_feed(spark: SparkSession, feed: str, schema: str) -> DataFrame:
-    """Read a feed, or a single Parquet file, as a stream. A micro-batch takes all files that are new."""
+def read_feed(spark: SparkSession, feed: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
+    """Read a feed, or a single Parquet file, as a stream.
+
+    A micro-batch takes all files that are new, and so has whole slots. Streams that do not need those can
+    work through a backlog in batches of about ``batch_bytes``.
+    """
     # The file source insists on a folder unless its path is a pattern, so the name is written as one.
     parent, slash, name = str(feed).rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{parent}{slash}{{{name}}}")
+    options = {"recursiveFileLookup": "true"} | ({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {})
+    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")

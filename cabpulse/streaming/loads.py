@@ -14,12 +14,14 @@ def start_dump_loads(dumps: DataFrame, warehouse_root: str, interval: str | None
     """Load raw position dumps into a warehouse as they land. Slots must come whole and in order.
 
     The warehouse knows its finished slots, so a batch that Spark repeats after a stop changes nothing,
-    and the stream can take over from the scheduled load or a backfill. No report is too late.
+    and the stream can take over from the scheduled load or a backfill. No report is too late. Pages that
+    come for a finished slot are quarantined, and ``plans.corrections`` can work them in.
     """
 
     def load(batch: DataFrame, number: int) -> None:
         warehouse = Warehouse(batch.sparkSession, warehouse_root)
         for slots in slot_groups(slots_in(batch), SLOTS_PER_COMMIT):
+            warehouse.set_aside_late_pages(batch, slots)
             warehouse.load_dumps(batch, slots)
 
     return start_stream(dumps, warehouse_root, load, interval)

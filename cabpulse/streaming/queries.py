@@ -19,6 +19,9 @@ from cabpulse.sources.store import Store
 from cabpulse.sources.tables import read_tables, table_path
 from cabpulse.streaming import loads, silences, taxis, windows
 
+# Streams whose result does not depend on the order of delivery take a backlog in batches of this size.
+BACKLOG_BYTES = 256 << 30
+
 
 def stream_position_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts, by slot, from loading the raw dumps as a stream."""
@@ -52,12 +55,12 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of every report in the stream."""
-    return _catch_up(spark, data_dir, taxis.start_first_copies).read(taxis.FIRST_COPIES)
+    return _catch_up(spark, data_dir, taxis.start_first_copies, batch_bytes=None).read(taxis.FIRST_COPIES)
 
 
 def stream_status_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each taxi's live totals of time per status."""
-    return _catch_up(spark, data_dir, taxis.start_status_time).read(taxis.STATUS_TIME)
+    return _catch_up(spark, data_dir, taxis.start_status_time, batch_bytes=None).read(taxis.STATUS_TIME)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,12 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return silences.read_alerts(_catch_up(spark, data_dir, silences.start_silence_alerts))
 
 
-def _catch_up(spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str], StreamingQuery]) -> Store:
+def _catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    start: Callable[[DataFrame, str], StreamingQuery],
+    batch_bytes: int | None = BACKLOG_BYTES,
+) -> Store:
     root = run_folder(spark, "stream")
-    start(read_feed(spark, table_path(data_dir, "pings"), schemas.PINGS), root).awaitTermination()
+    start(read_feed(spark, table_path(data_dir, "pings"), schemas.PINGS, batch_bytes), root).awaitTermination()
     return Store(spark, root)

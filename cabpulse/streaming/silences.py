@@ -7,7 +7,7 @@ delivered late corrects or withdraws an alert by the same step that closes one,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,18 +61,23 @@ def read_alerts(store: Store) -> DataFrame:
 def cut_silences(silences: DataFrame, heard: DataFrame, timeout_us: int) -> DataFrame:
     """Take the ``heard`` spans out of ``silences`` and keep what is still endless or longer than ``timeout_us``.
 
-    A taxi that is new has no silence yet. The join gives it one with neither start nor end.
+    The time before each silence, back to the one before it, was not silent. Those stretches and the new spans
+    are walked through together in time order, and the silences are what none of them covers. The calendar, not
+    the traffic, bounds how many a taxi has.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("heard_from", "heard_until")))
-    spans = heard.groupBy("taxi").agg(in_order.alias("spans"))
-    start, end = F.col("silent_from"), F.col("resumed_at")
-
-    def overlaps(span: Column) -> Column:
-        return (start.isNull() | (span["heard_until"] > start)) & (end.isNull() | (span["heard_from"] < end))
-
-    inside = F.filter("spans", overlaps)
-    interrupted = silences.join(spans, "taxi", "full").withColumn("inside", F.coalesce(inside, F.array()))
-    starts = F.concat(F.array(start), "inside.heard_until").alias("silent_from")
-    ends = F.concat("inside.heard_from", F.array(end)).alias("resumed_at")
-    pieces = interrupted.select("taxi", F.inline(F.arrays_zip(starts, ends)))
-    return pieces.where(start.isNull() | end.isNull() | (micros_between(start, end) > timeout_us))
+    earlier_end = F.lag("resumed_at").over(Window.partitionBy("taxi").orderBy("silent_from"))
+    known = silences.select("taxi", earlier_end.alias("heard_from"), F.col("silent_from").alias("heard_until"))
+    spans = known.dropna(subset=["heard_until"]).unionByName(heard)
+
+    in_order = Window.partitionBy("taxi").orderBy("heard_from", "heard_until")
+    walked = spans.withColumns(
+        {
+            "covered_until": F.max("heard_until").over(in_order),
+            "next_from": F.lead("heard_from").over(in_order),
+            "is_first_ping": (F.row_number().over(in_order) == 1) & F.col("heard_from").isNotNull(),
+        }
+    )
+    after = F.struct(F.col("covered_until").alias("silent_from"), F.col("next_from").alias("resumed_at"))
+    before = F.struct(F.lit(None).alias("silent_from"), F.col("heard_from").alias("resumed_at"))
+    pieces = walked.select("taxi", F.inline(F.array_compact(F.array(after, F.when(F.col("is_first_ping"), before)))))
+    return pieces.where(F.coalesce(micros_between("silent_from", "resumed_at") > timeout_us, F.lit(True)))

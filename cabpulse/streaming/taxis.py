@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabpulse import schemas
-from cabpulse.functions.times import DAY_US, micros_between
+from cabpulse.functions.times import DAY_US, HOUR_US, floor_time, micros_between
 from cabpulse.operators.gaps import Carry
 from cabpulse.operators.pings import ARRIVAL_ORDER, REPORT_KEY, usable_pings
 from cabpulse.operators.ranking import first_per_group
 from cabpulse.operators.replay import replay_slots
+from cabpulse.session import cached
 from cabpulse.sources.store import Commit, Store
 from cabpulse.streaming.sink import hour_label, hours_in, maintain_tables, replace_rows
 
 LATEST_REPORTS = "latest-reports"
 FIRST_COPIES = "first-copies"
+STRAY_HOURS = "stray-hours"
 STATUS_TIME = "status-time"
 CARRIED_PINGS = "carried-pings"
 
 _REPORT_COLUMNS = ["taxi", "timestamp_utc", "seq", "slot", "received_at", "status", "operator"]
-_STRAY_CLOCKS = "stray"
+_STRAY = "stray-"
 
 
 def start_latest_reports(pings: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
@@ -43,18 +45,26 @@ def start_first_copies(pings: DataFrame, root: str, interval: str | None = None)
 
     No watermark could promise that, so the table itself is the memory. It is stored by hour of device
     time, and a batch is checked only against the hours that it mentions. Reports dated more than a day
-    from their slot share one part, so that wrong clocks do not scatter files over decades.
+    from their slot are stored by the hour of that slot instead, so that wrong clocks do not scatter files over
+    decades. A small index of the device hours in those parts tells which of them a batch needs.
     """
     plausible = F.abs(micros_between("timestamp_utc", "slot")) <= DAY_US
-    part = F.when(plausible, hour_label("timestamp_utc")).otherwise(_STRAY_CLOCKS)
+    part = F.when(plausible, hour_label("timestamp_utc")).otherwise(F.concat(F.lit(_STRAY), hour_label("slot")))
+    hour = floor_time("timestamp_utc", HOUR_US).alias("hour")
 
     def update(batch: DataFrame, store: Store, commit: Commit) -> None:
-        stored_hours = [label for label in store.parts(FIRST_COPIES) if label != _STRAY_CLOCKS] or [""]
-        may_be_stored = hour_label("timestamp_utc").between(stored_hours[0], stored_hours[-1])
-        parts = [*hours_in(batch.where(plausible | may_be_stored), "timestamp_utc"), _STRAY_CLOCKS]
-        first = first_per_group(batch, REPORT_KEY, ["slot", *ARRIVAL_ORDER])
-        new = first.join(store.read(FIRST_COPIES, parts, batch.schema), ["taxi", "timestamp_utc"], "left_anti")
-        commit.append_parts(FIRST_COPIES, new, part, parts)
+        strays = store.read(STRAY_HOURS, schema="hour timestamp, label string")
+        stored_hours = [label for label in store.parts(FIRST_COPIES) if not label.startswith(_STRAY)] or [""]
+        with cached(batch.select(hour, part.alias("label")).distinct()) as mentioned:
+            same_hour = mentioned.select(hour_label("hour").alias("label"))
+            same_hour = same_hour.where(F.col("label").between(stored_hours[0], stored_hours[-1]))
+            holding = same_hour.union(strays.join(mentioned, "hour", "left_semi").select("label"))
+            stored = store.read(FIRST_COPIES, _labels(holding), batch.schema)
+
+            first = first_per_group(batch, REPORT_KEY, ["slot", *ARRIVAL_ORDER])
+            new = first.join(stored, ["taxi", "timestamp_utc"], "left_anti")
+            commit.append_parts(FIRST_COPIES, new, part, _labels(mentioned))
+            commit.replace(STRAY_HOURS, strays.union(mentioned.where(F.col("label").startswith(_STRAY))).distinct())
 
     return maintain_tables(usable_pings(pings).select(_REPORT_COLUMNS), root, update, interval)
 
@@ -82,3 +92,8 @@ def start_status_time(pings: DataFrame, root: str, interval: str | None = None)
     # With one operator for all, the state's key is the taxi alone.
     reports = usable_pings(pings).withColumn("operator", F.lit("")).select(_REPORT_COLUMNS)
     return maintain_tables(reports, root, update, interval)
+
+
+def _labels(rows: DataFrame) -> list[str]:
+    """The distinct labels of hourly parts in ``rows``: at most 48 a day, whatever the traffic."""
+    return [label for (label,) in rows.select("label").distinct().collect()]

@@ -1,14 +1,15 @@
 """Live aggregates of the ping stream.
 
 None of them sets a watermark: a ping that is delivered hours late still counts in its own window.
-Tables of windows are stored by hour, and a batch rewrites only the hours that it touches.
+Spark's own state could then never let go of a window, so it holds none. Each batch is aggregated and
+merged into a table that is stored by hour, and only the hours that it touches are rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +19,7 @@ from cabpulse.operators.pings import delay_us
 from cabpulse.session import cached
 from cabpulse.slots import SLOT_US
 from cabpulse.sources.store import Commit, Store
-from cabpulse.streaming.sink import hour_label, hours_in, maintain_tables, replace_rows
+from cabpulse.streaming.sink import hour_label, hours_in, maintain_tables
 
 MINUTE_COUNTS = "minute-counts"
 OPERATOR_LATENESS = "operator-lateness"
@@ -29,27 +30,35 @@ TAXI_ACTIVITY = "taxi-activity"
 def start_minute_counts(pings: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Keep the number of pings and the latest arrival per minute, operator and status; resends count."""
     keys = ["minute_start", "operator", "status"]
-    complete = pings.withColumn("minute_start", floor_time("received_at")).dropna(subset=["taxi", *keys])
-    counts = complete.groupBy(keys).agg(
-        F.count("*").alias("ping_count"), F.max("received_at").alias("last_received_at")
-    )
-    return _maintain_windows(counts, root, MINUTE_COUNTS, keys, interval)
+
+    def aggregate(batch: DataFrame) -> DataFrame:
+        complete = batch.withColumn("minute_start", floor_time("received_at")).dropna(subset=["taxi", *keys])
+        return complete.groupBy(keys).agg(F.count("*").alias("ping_count"), F.max("received_at").alias("last_received_at"))
+
+    merged = [F.sum("ping_count"), F.max("last_received_at")]
+    columns = pings.select("taxi", "received_at", "operator", "status")
+    return _maintain_windows(columns, root, MINUTE_COUNTS, keys, aggregate, merged, interval)
 
 
 def start_operator_lateness(
     pings: DataFrame, root: str, interval: str | None = None, late_after_us: int = MINUTE_US
 ) -> StreamingQuery:
     """Keep each operator's share of delayed pings over ten-minute windows that begin every five minutes."""
-    timed = pings.dropna(subset=["operator", "received_at", "timestamp_utc"])
-    late = F.count_if(delay_us() > late_after_us)
-    windows = timed.withColumn("window", F.window("received_at", "10 minutes", "5 minutes"))
-    lateness = windows.groupBy(F.col("window.start").alias("window_start"), "operator").agg(
-        F.count("*").alias("ping_count"),
-        late.alias("late_count"),
-        (late / F.count("*")).alias("late_share"),
-        F.max(delay_us()).alias("max_delay_us"),
-    )
-    return _maintain_windows(lateness, root, OPERATOR_LATENESS, ["window_start", "operator"], interval)
+    keys = ["window_start", "operator"]
+
+    def aggregate(batch: DataFrame) -> DataFrame:
+        late = F.count_if(delay_us() > late_after_us)
+        windows = batch.withColumn("window_start", F.window("received_at", "10 minutes", "5 minutes")["start"])
+        return windows.groupBy(keys).agg(
+            F.count("*").alias("ping_count"),
+            late.alias("late_count"),
+            (late / F.count("*")).alias("late_share"),
+            F.max(delay_us()).alias("max_delay_us"),
+        )
+
+    merged = [F.sum("ping_count"), F.sum("late_count"), F.sum("late_count") / F.sum("ping_count"), F.max("max_delay_us")]
+    timed = pings.select("operator", "received_at", "timestamp_utc").dropna()
+    return _maintain_windows(timed, root, OPERATOR_LATENESS, keys, aggregate, merged, interval)
 
 
 def start_permit_activity(
@@ -58,8 +67,7 @@ def start_permit_activity(
     """Keep the pings, occupied pings and exact number of taxis per permit sticker and ten minutes.
 
     Distinct counts cannot be added up from batch to batch, so a second table keeps the counts per taxi
-    and window. Only those, not the pings, are joined to the registers, and they live in Parquet because
-    without a watermark Spark's own state would never let go of them.
+    and window. Only those, not the pings, are joined to the registers.
     """
     stickers = taxi_stickers(taxis, ads)
     sums = [F.sum(name).alias(name) for name in ("ping_count", "occupied_count")]
@@ -83,14 +91,20 @@ def start_permit_activity(
 
 
 def _maintain_windows(
-    windows: DataFrame, root: str, table: str, keys: Sequence[str], interval: str | None
+    pings: DataFrame,
+    root: str,
+    table: str,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    merged: Sequence[Column],
+    interval: str | None,
 ) -> StreamingQuery:
-    """Store a streaming aggregate whose first key is the start of its window."""
+    """Keep a table whose first key is the start of a window. ``merged`` joins up the values of several batches."""
 
     def update(batch: DataFrame, store: Store, commit: Commit) -> None:
-        with cached(batch) as changed:
-            hours = hours_in(changed, keys[0])
-            current = replace_rows(store.read(table, hours, changed.schema), changed, keys)
-            commit.replace_parts(table, current.hint("rebalance"), hour_label(keys[0]), hours)
+        with cached(aggregate(batch)) as arrived:
+            hours = hours_in(arrived, keys[0])
+            current = arrived.unionByName(store.read(table, hours, arrived.schema)).groupBy(*keys).agg(*merged)
+            commit.replace_parts(table, current.toDF(*arrived.columns), hour_label(keys[0]), hours)
 
-    return maintain_tables(windows, root, update, interval, "update")
+    return maintain_tables(pings, root, update, interval)

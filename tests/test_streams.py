@@ -16,7 +16,7 @@ from cabpulse.sources.files import Folder
 from cabpulse.sources.store import Store
 from cabpulse.sources.tables import read_table, read_tables
 from cabpulse.streaming import duckdb_sql, loads, silences, taxis, windows
-from tests.support import assert_same_rows, at, ping_frame, rows_of, run_duckdb, slot
+from tests.support import assert_same_rows, at, frame, page, ping_frame, rows_of, run_duckdb, slot
 
 PUBLISH = Folder.publish_text
 
@@ -114,3 +114,33 @@ def test_a_resend_is_dropped_days_later_and_with_a_clock_from_decades_ago(spark,
         deliver(ping_frame(spark, [(arrival, "A", device, status) for device in (0, week, -decades)]), feed)
         taxis.start_first_copies(read_feed(spark, feed, schemas.PINGS), root).awaitTermination()
     assert rows_of(Store(spark, root).read(taxis.FIRST_COPIES).select("status")) == [("first",)] * 3
+
+
+@pytest.mark.parametrize("table", [windows.MINUTE_COUNTS, windows.OPERATOR_LATENESS])
+def test_window_streams_take_a_backlog_in_pieces_and_keep_no_state_in_spark(spark, hostile_data, tmp_path, table):
+    feed, root, (start, sql) = str(tmp_path / "feed"), str(tmp_path / "tables"), STREAMS[table]
+    deliver(read_table(spark, hostile_data, "pings").repartition(3), feed)
+    stream = start(read_feed(spark, feed, schemas.PINGS, batch_bytes=1), root)
+    stream.awaitTermination()
+    assert [progress.stateOperators for progress in stream.recentProgress] == [[]] * 3
+    assert_same_rows(Store(spark, root).read(table), run_duckdb(sql, hostile_data))
+
+
+def test_a_batch_reads_only_the_stray_reports_of_the_hours_that_it_mentions(spark, tmp_path):
+    feed, root, decades = str(tmp_path / "feed"), str(tmp_path / "tables"), 1_700_000_000
+    for arrival, device in ((0, 0), (7_200, 7_200), (14_400, 7_200)):
+        deliver(ping_frame(spark, [(arrival, "A", device - decades)]), feed)
+        with patch.object(Store, "read", autospec=True, side_effect=Store.read) as read:
+            taxis.start_first_copies(read_feed(spark, feed, schemas.PINGS), root).awaitTermination()
+    parts_read = [call.args[2] for call in read.call_args_list if call.args[1] == taxis.FIRST_COPIES]
+    assert parts_read == [["stray-20240301T000000Z"]]
+    assert Store(spark, root).read(taxis.FIRST_COPIES).count() == 2
+
+
+def test_a_page_that_comes_after_its_slot_is_quarantined_once(spark, tmp_path):
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "warehouse")
+    on_time, late = page(1, 1, [("A", 5, "free", "op")]), page(2, 1, [("B", 6, "free", "op")], page_no=1)
+    for pages in ([on_time], [on_time, late], [late]):
+        deliver(frame(spark, schemas.POSITION_DUMPS, pages), feed)
+        loads.start_dump_loads(read_feed(spark, feed, schemas.POSITION_DUMPS), root).awaitTermination()
+    assert rows_of(Warehouse(spark, root).quarantine()) == [(slot(1), 1, -1, -1, "late_page", late[-1])]
