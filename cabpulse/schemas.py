@@ -1,4 +1,4 @@
-"""Declared schemas of the stored tables. Nothing in this package infers a schema from data."""
+"""Declared schemas of the fleet's tables. No job infers one of them from data."""
 
 PINGS = (
     "seq bigint, slot timestamp, received_at timestamp, taxi string, timestamp_utc timestamp, "
