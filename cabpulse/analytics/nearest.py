@@ -87,4 +87,5 @@ def _nearest_within(pickups: DataFrame, offers: DataFrame, radius_km: float) ->
     is_open = F.col("received_at").between(F.col("offer.received_at"), F.col("offer.until"))
     candidates = met.where(is_open & (F.col("taxi") != F.col("offer.taxi")) & (distance <= radius_km))
     nearest = F.struct(F.col("offer.taxi").alias("nearest_taxi"), distance.alias("distance_km"))
-    return candidates.groupBy("seq").agg(F.min_by(nearest, F.struct(F.rint(distance * 1e9), "offer.taxi")).alias("nearest"))
+    micrometres = F.rint(distance * 1e9)
+    return candidates.groupBy("seq").agg(F.min_by(nearest, F.struct(micrometres, "offer.taxi")).alias("nearest"))

@@ -123,5 +123,6 @@ def _with_dwell(reports: DataFrame, stickers: DataFrame, order: Sequence[str]) -
 
     timeline = Timeline.of(rows.where(has_sticker), hot_stickers, order)
     ordered = timeline.annotate(previous=previous_row("timestamp_utc", "status")).rows()
-    dwell = F.when(F.col("status") == F.col("previous.status"), micros_between("previous.timestamp_utc", "timestamp_utc"))
+    unchanged = F.col("status") == F.col("previous.status")
+    dwell = F.when(unchanged, micros_between("previous.timestamp_utc", "timestamp_utc"))
     return ordered.withColumn("dwell_us", dwell).unionByName(rows.where(~has_sticker), allowMissingColumns=True)

@@ -212,7 +212,8 @@ def _mutual_best(candidates: DataFrame) -> DataFrame:
     A hash of the pair breaks ties, so that the devices of a crowded stand do not all choose the same partner.
     """
     pair = F.struct("source", "target", "elapsed").alias("pair")
-    preference = (F.rint(F.col("cost") * 1e6) + F.pmod(F.xxhash64("source", "target"), 1 << 24) / (1 << 24)).alias("rank")
+    lot = F.pmod(F.xxhash64("source", "target"), 1 << 24) / (1 << 24)
+    preference = (F.rint(F.col("cost") * 1e6) + lot).alias("rank")
     choices = candidates.select(pair, preference).select("*", F.posexplode(F.array("pair.source", "pair.target")))
     chosen = choices.groupBy("pos", "col").agg(F.min(F.struct("rank", "pair"))["pair"].alias("pair"))
     return chosen.groupBy("pair").count().where(F.col("count") == 2).select("pair.*")

@@ -90,7 +90,8 @@ def load_dumps_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state and the facts of the configured database, by ``target``, after loading all raw dumps into it."""
     database = _database_with_state(spark, data_dir)
     loads.load_dumps_into_database(table_path(data_dir, "position_dumps"), database)
-    rows = database.read(STATE_TABLE).select(F.lit("state").alias("target"), "taxi", "status", "operator", "timestamp_utc")
+    columns = "taxi", "status", "operator", "timestamp_utc"
+    rows = database.read(STATE_TABLE).select(F.lit("state").alias("target"), *columns)
     facts = database.read(FACT_TABLE).withColumnRenamed("taxi_id", "taxi").withColumn("target", F.lit("facts"))
     return rows.unionByName(facts, allowMissingColumns=True)
 

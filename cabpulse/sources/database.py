@@ -23,7 +23,6 @@ from cabpulse.session import checkpoint, is_local
 JDBC_SETTINGS = "spark.cabpulse.jdbc"
 LEDGER = "finished_loads"
 STAGING_ATTEMPTS = 3
-PREFIX_LENGTH = 2
 
 # The columns that existing databases know under another name.
 DATABASE_NAMES = {"timestamp_utc": "timestampUTC", "minute_start": "time", "ping_count": "count"}
@@ -151,7 +150,8 @@ class FleetDatabase:
         """Create those of the tables, and the ledger of finished loads, that the database does not have yet."""
         tables = STATE_TABLE, FACT_TABLE, SNAPSHOT_TABLE, QUARANTINE_TABLE
         statements = {table.name: [self._sql.create(table.name, table)] for table in tables}
-        statements[STATE_TABLE.name] += [f'CREATE INDEX {STATE_TABLE.name}_key ON {STATE_TABLE.name} ("taxi", "operator")']
+        state = STATE_TABLE.name
+        statements[state].append(f'CREATE INDEX {state}_key ON {state} ("taxi", "operator")')
         statements[LEDGER] = [f'CREATE TABLE {LEDGER} ("name" VARCHAR(200) PRIMARY KEY)']
         with self._connection() as connection:
             listed = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
@@ -168,7 +168,7 @@ class FleetDatabase:
 
     def read(self, table: Table) -> DataFrame:
         """Read a table, over several connections if it has a column to divide it by."""
-        predicates = table.spread_by and key_ranges(table.spread_by, self._cuts(table))
+        predicates = table.spread_by and _key_ranges(table.spread_by, self._cuts(table))
         rows = self.spark.read.jdbc(self._url, table.name, predicates=predicates, properties=self._options)
         # Empty metadata drops the length limit that Spark remembers for a VARCHAR column.
         return rows.select([F.col(DATABASE_NAMES.get(name, name)).alias(name, metadata={}) for name in table.columns])
@@ -203,16 +203,19 @@ class FleetDatabase:
             self._execute(*statements, finishing=loads)
 
     def _cuts(self, table: Table) -> list[str]:
-        """Key prefixes, in the database's own order, that divide a table into ranges of about equal size."""
+        """Key prefixes, in the database's own order, that divide a table into ranges of about equal size.
+
+        Only prefixes of two letters or digits are considered, so there are at most 3,844 and none needs escaping.
+        """
         key = _quoted(table.spread_by)
-        prefixes = f"SELECT SUBSTR({key}, 1, {PREFIX_LENGTH}) AS prefix FROM {table.name} "
-        prefixes += f"WHERE LENGTH({key}) >= {PREFIX_LENGTH}"
-        counts = f"SELECT prefix, COUNT(*) AS weight FROM ({prefixes}) keyed GROUP BY prefix ORDER BY prefix"
+        prefixes = f"SELECT SUBSTR({key}, 1, 2) AS prefix FROM {table.name} WHERE LENGTH({key}) >= 2"
         # Without the offset, a database may ignore the order of a subquery.
-        sizes = self.spark.read.jdbc(self._url, f"({counts} OFFSET 0 ROWS) sizes", properties=self._options).collect()
+        counts = f"SELECT prefix, COUNT(*) AS n FROM ({prefixes}) keyed GROUP BY prefix ORDER BY prefix OFFSET 0 ROWS"
+        ordered = self.spark.read.jdbc(self._url, f"({counts}) sizes", properties=self._options)
+        sizes = ordered.where(F.col("prefix").rlike("^[A-Za-z0-9]{2}")).collect()
         total, below, cuts = sum(size for _, size in sizes), 0, []
         for prefix, size in sizes:
-            if below * self._connections >= total * (len(cuts) + 1) and prefix.isascii() and prefix.isalnum():
+            if below * self._connections >= total * (len(cuts) + 1):
                 cuts.append(prefix)
             below += size
         return cuts
@@ -222,7 +225,8 @@ class FleetDatabase:
         texts = [name for name, kind in schemas.column_types(table.schema).items() if kind == "string"]
         faults = [] if self._sql.holds_nul else [F.col(name).contains("\0") for name in texts]
         if limit := self._sql.longest_text:
-            faults += [F.length(F.encode(name, "UTF-16BE")) > 2 * limit for name in texts if name not in table.documents]
+            limited = [name for name in texts if name not in table.documents]
+            faults += [F.length(F.encode(name, "UTF-16BE")) > 2 * limit for name in limited]
         if not rows.where(F.array_contains(F.array(F.lit(False), *faults), True)).isEmpty():
             raise ValueError(f"A text for {table.name} is too long for this database, or has a character it lacks.")
 
@@ -299,7 +303,7 @@ def configured_database(spark: SparkSession) -> FleetDatabase:
     return FleetDatabase(spark, url, {name: value for name, value in credentials.items() if value})
 
 
-def key_ranges(column: str, cuts: Sequence[str]) -> list[str]:
+def _key_ranges(column: str, cuts: Sequence[str]) -> list[str]:
     """Conditions of which each row meets exactly one. The ``cuts`` are ascending, and letters and digits only."""
     key = _quoted(column)
     if not cuts:

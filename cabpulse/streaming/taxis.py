@@ -14,7 +14,7 @@ from cabpulse.operators.ranking import first_per_group
 from cabpulse.operators.replay import replay_slots
 from cabpulse.session import cached
 from cabpulse.sources.store import Commit, Store
-from cabpulse.streaming.sink import hour_label, hours_in, maintain_tables, replace_rows
+from cabpulse.streaming.sink import hour_label, maintain_tables, replace_rows
 
 LATEST_REPORTS = "latest-reports"
 FIRST_COPIES = "first-copies"

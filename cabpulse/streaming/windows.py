@@ -33,7 +33,8 @@ def start_minute_counts(pings: DataFrame, root: str, interval: str | None = None
 
     def aggregate(batch: DataFrame) -> DataFrame:
         complete = batch.withColumn("minute_start", floor_time("received_at")).dropna(subset=["taxi", *keys])
-        return complete.groupBy(keys).agg(F.count("*").alias("ping_count"), F.max("received_at").alias("last_received_at"))
+        latest = F.max("received_at").alias("last_received_at")
+        return complete.groupBy(keys).agg(F.count("*").alias("ping_count"), latest)
 
     merged = [F.sum("ping_count"), F.max("last_received_at")]
     columns = pings.select("taxi", "received_at", "operator", "status")
@@ -56,7 +57,8 @@ def start_operator_lateness(
             F.max(delay_us()).alias("max_delay_us"),
         )
 
-    merged = [F.sum("ping_count"), F.sum("late_count"), F.sum("late_count") / F.sum("ping_count"), F.max("max_delay_us")]
+    all_pings, late_pings = F.sum("ping_count"), F.sum("late_count")
+    merged = [all_pings, late_pings, late_pings / all_pings, F.max("max_delay_us")]
     timed = pings.select("operator", "received_at", "timestamp_utc").dropna()
     return _maintain_windows(timed, root, OPERATOR_LATENESS, keys, aggregate, merged, interval)
 

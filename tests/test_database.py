@@ -83,7 +83,8 @@ def test_snapshots_of_any_length_can_be_kept_in_the_database(spark, database):
 def test_the_query_can_be_stopped_and_repeated_on_the_callers_database(spark, hostile_data):
     expected = run_duckdb(duckdb_sql.DATABASE_SLOT_LOAD, hostile_data)
     with settings(spark, {f"{JDBC_SETTINGS}.url": "jdbc:derby:memory:repeated;create=true"}):
-        with patch.object(FleetDatabase, "apply_loads", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+        stopped = patch.object(FleetDatabase, "apply_loads", side_effect=KeyboardInterrupt)
+        with stopped, pytest.raises(KeyboardInterrupt):
             queries.database_slot_load(spark, hostile_data)
         assert_same_rows(queries.database_slot_load(spark, hostile_data), expected)
         facts = rows_of(configured_database(spark).read(FACT_TABLE))
