@@ -12,7 +12,15 @@ from itertools import product
 from typing import NamedTuple
 
 # From the most restrictive to the least.
-CATEGORIES = ("proprietary", "noncommercial", "no_derivatives", "copyleft", "weak_copyleft", "permissive", "public_domain")
+CATEGORIES = (
+    "proprietary",
+    "noncommercial",
+    "no_derivatives",
+    "copyleft",
+    "weak_copyleft",
+    "permissive",
+    "public_domain",
+)
 
 
 class Rule(NamedTuple):

@@ -120,7 +120,8 @@ def redact_personal_data(docs: DataFrame, trust: Trust = Trust()) -> DataFrame:
     """
     rows = look_up(docs.select(document_key().alias("key"), F.struct("*").alias("row")), _spans(docs, trust), "key")
     redacted = F.when(F.col("spans").isNotNull(), _redacted(F.make_valid_utf8("row.text"), F.col("spans")))
-    return rows.select(F.col("row").withField("text", redacted.otherwise(F.col("row.text"))).alias("row")).select("row.*")
+    row = F.col("row").withField("text", redacted.otherwise(F.col("row.text")))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def _spans(docs: DataFrame, trust: Trust) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import frame, physical_plan
@@ -14,7 +15,7 @@ from tests.support import frame, physical_plan
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "x", "12 34 !?", "\x00\x1c\x85\xa0 ", "İstanbul ΟΔΟΣ 漢字 😀 é﻿"]
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING_NAMES = ("key", "row", "words", "spans", "score", "node", "rank", "n", "verdict", "leaks", "filter_word", "a.b")
+CLASHING_NAMES = "key row words spans score node rank n verdict leaks filter_word a.b".split()
 
 
 def prose(seed: int, words: int) -> list[str]:
@@ -41,9 +42,11 @@ def by_id(result: DataFrame) -> dict[int, Row]:
     return {row[0]: row for row in rows}
 
 
-def runs_python(result: DataFrame) -> bool:
-    """Whether the plan sends rows to Python workers."""
-    return bool(re.search("Python|Pandas|InArrow", physical_plan(result)))
+def runs_python(build: Callable[[], DataFrame]) -> bool:
+    """Whether a result, or any table that is stored on the way to it, sends rows to Python workers."""
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        frames = [build(), *(call.args[0]._df for call in write.call_args_list)]
+    return any(re.search("Python|Pandas|InArrow", physical_plan(rows)) for rows in frames)
 
 
 def classes_of(neighbours: dict[int, set[int]]) -> dict[int, tuple[int, int]]:

@@ -12,7 +12,7 @@ import regex
 
 from cabpulse.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, flag_contaminated
 from cabpulse.llm.queries import benchmark_contamination
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, runs_python, with_clashes
 from tests.support import frame
 
 
@@ -50,8 +50,8 @@ def test_three_substitutions_anywhere_are_found_and_four_are_not(spark):
 
 
 def test_repetitive_texts_with_hot_seeds_match_every_alignment(spark, small_pieces):
-    chance = random.Random(3)
-    items = {i: " ".join(chance.choices("abcd", k=length)) for i, length in enumerate((6, 7, 9, 10, 11, 12, 13, 30, 70))}
+    chance, lengths = random.Random(3), (6, 7, 9, 10, 11, 12, 13, 30, 70)
+    items = {i: " ".join(chance.choices("abcd", k=length)) for i, length in enumerate(lengths)}
     texts = [" ".join(chance.choices("abcd", k=chance.randint(1, 120))) for _ in range(80)] + list(items.values())
     expected = overlapping_items(texts, items)
     assert 20 < sum(map(bool, expected)) < 80
@@ -82,6 +82,10 @@ def test_dropping_keeps_every_other_row_as_it_is(spark):
     assert sorted(kept.collect(), key=str) == sorted(clean.collect(), key=str)
 
 
+def test_no_row_leaves_the_jvm(spark, small_data):
+    assert not runs_python(lambda: benchmark_contamination(spark, small_data))
+
+
 def test_empty_tables(spark):
     text = " ".join(prose(1, 15))
     assert flag_contaminated(documents(spark, [text]), benchmark_of(spark, [])).collect() == [(0, False, [], 0, 0.0)]

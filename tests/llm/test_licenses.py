@@ -18,14 +18,18 @@ BSD_GRANT = """ * Copyright (c) 2020 Example Ltd. All rights reserved.
 """
 BSD_SOURCE = " * 1. Redistributions of source code must retain the above copyright\n *    notice and this list.\n"
 BSD_BINARY = " * 2. Redistributions in binary form must reproduce the above copyright\n *    notice and this list.\n"
-BSD_NAMES = " * 3. The name of the author may not be used to endorse or promote products derived from this\n * software."
-MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software to use it.\n\n"
-MIT_CONDITION = "The above copyright notice and this permission notice shall be included in all\ncopies of the Software."
+BSD_NAMES = """ * 3. The name of the author may not be used to endorse or promote products derived from this
+ * software."""
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software to use it.\n\n"""
+MIT_CONDITION = """The above copyright notice and this permission notice shall be included in all
+copies of the Software."""
 GPL_HEADER = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU {}General Public License as published by
 # the Free Software Foundation, either version {} of the License, or
 # (at your option) any later version."""
-ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is granted"
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is granted"""
 
 NOTICES = {
     BSD_GRANT + BSD_SOURCE + BSD_BINARY: ["BSD-2-Clause"],
@@ -42,7 +46,7 @@ NOTICES = {
     ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
     "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
     'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file': ["Apache-2.0"],
-    "Copyright 2020 Example Ltd. All Rights Reserved.\n\nLicensed under the Apache License, Version 2.0": ["Apache-2.0"],
+    "Copyright 2020 Example. All Rights Reserved.\n\nLicensed under the Apache License, Version 2.0": ["Apache-2.0"],
     "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
     "// SPDX-License-Identifier: MIT\npragma once": ["MIT"],
     "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
@@ -91,7 +95,7 @@ def test_the_sample_corpus(spark, corpus_dir, corpus):
         "Released under the MIT License.": "MIT",
     }
     result = document_licenses(spark, corpus_dir)
-    assert not runs_python(result) and "Exchange" not in physical_plan(result)
+    assert not runs_python(lambda: result) and "Exchange" not in physical_plan(result)
     expected = {doc["doc_id"]: [name for line, name in lines.items() if line in doc["text"]] for doc in corpus}
     assert any(expected.values())
     assert {doc_id: row.licenses for doc_id, row in by_id(result).items()} == expected

@@ -8,7 +8,7 @@ from hashlib import sha256
 
 from cabpulse.llm.personal_data import KINDS, find_personal_data, redact_personal_data
 from cabpulse.llm.queries import personal_data_spans
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, runs_python
 
 
 def is_card(value: str) -> bool:
@@ -112,5 +112,9 @@ def test_repeated_rows_null_ids_and_other_columns(spark):
     assert sorted(redacted.collect(), key=str) == sorted(expected.collect(), key=str)
 
 
+def test_no_row_leaves_the_jvm(spark, small_data):
+    assert not runs_python(lambda: personal_data_spans(spark, small_data))
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
