@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabpulse.plans.warehouse import FACTS, Warehouse
+from cabpulse.plans.warehouse import BASE_STATES, FACTS, Warehouse
 from cabpulse.schemas import FACT_COLUMNS, FACT_KEY
 from cabpulse.session import checkpoint
 from cabpulse.slots import slot_label, slots_in
@@ -32,7 +32,9 @@ def restate(warehouse: Warehouse, dumps: DataFrame) -> list[datetime]:
     if missing := sorted(set(slots) - present):
         raise MissingDumpError(f"Slot {missing[0]} follows the changed slot {changed[0]}, but has no dump.")
 
+    outdated = [label for label in warehouse.store.parts(BASE_STATES)[1:] if label > slot_label(slots[0])]
     with warehouse.store.commit() as commit:
+        commit.drop_parts(BASE_STATES, outdated)
         warehouse.write_dumps(commit, dumps, checkpoint(warehouse.state_before(slots[0])), slots)
         changes = _differences(warehouse.facts(slots), commit.read(FACTS, map(slot_label, slots)))
         commit.append(FACT_CHANGES, changes.withColumn("correction", F.lit(warehouse.store.version + 1)))

@@ -126,6 +126,11 @@ class Commit:
         self._entry(table, rows.schema)["parts"].update({label: [] for label in labels})
         self.append_parts(table, rows, part, labels)
 
+    def drop_parts(self, table: str, labels: Iterable[str]) -> None:
+        """Take parts out of a table. Their folders stay, and count as superseded."""
+        for label in labels:
+            del self.contents["tables"][table]["parts"][label]
+
     def append_parts(self, table: str, rows: DataFrame, part: Column, labels: Iterable[str]) -> None:
         """Add rows to several parts of a table in one write."""
         parts = self._entry(table, rows.schema)["parts"]

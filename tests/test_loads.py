@@ -187,7 +187,7 @@ def test_a_correction_travels_on_from_the_first_changed_slot(spark, tmp_path):
     ]
 
 
-def test_the_state_before_a_slot_reflects_an_earlier_pruning(spark, tmp_path):
+def test_the_state_before_a_slot_reflects_prunings_and_corrections(spark, tmp_path):
     pages = frame(spark, schemas.POSITION_DUMPS, [page(n, n, [("A", n, "free", f"op{n}")]) for n in range(1, 5)])
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.load_dumps(pages, [slot(1), slot(2)])
@@ -195,3 +195,7 @@ def test_the_state_before_a_slot_reflects_an_earlier_pruning(spark, tmp_path):
     warehouse.load_dumps(pages, [slot(3), slot(4)])
     operators = [rows_of(warehouse.state_before(slot(n)).select("operator")) for n in (1, 2, 4)]
     assert operators == [[], [("op1",)], [("op2",), ("op3",)]]
+
+    refetched = frame(spark, schemas.POSITION_DUMPS, [page(9, 2, [("A", 2, "free", "op1")])])
+    corrections.restate(warehouse, pages.union(refetched))
+    assert rows_of(warehouse.state_before(slot(4)).select("operator")) == [("op1",), ("op3",)]
