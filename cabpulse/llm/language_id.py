@@ -25,6 +25,7 @@ PROFILE_SIZE = 400
 MAX_LANGUAGES = 1_000
 MIN_SCORE = 0.1
 BLOCK_BYTES = 1 << 20
+STRETCH_CHARACTERS = 2 << 20
 
 # An n-gram is its code points side by side in one integer, left-aligned so that integers sort alphabetically.
 CODE_POINT_BITS = 21
@@ -115,12 +116,22 @@ def _count_batches(batches: Iterator[pa.RecordBatch], alphabet: np.ndarray) -> I
 
 def _count_grams(text: str, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted n-grams of the words of ``text``, each word padded with one blank, and how often they occur."""
-    codes = alphabet.take(np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32), mode="clip").astype(np.int64)
-    in_word = codes != BLANK
-    singles = codes << 2 * CODE_POINT_BITS
-    pairs = singles[:-1] | codes[1:] << CODE_POINT_BITS
-    triples = pairs[:-1] | codes[2:]
-    grams = [singles[in_word], pairs[in_word[:-1] | in_word[1:]], triples[in_word[1:-1]]]
+    padded, starts = f" {text}  ", range(0, len(text) + 1, STRETCH_CHARACTERS)
+    stretches = [_count_stretch(padded[start : start + STRETCH_CHARACTERS + 2], alphabet) for start in starts]
+    if len(stretches) == 1:
+        return stretches[0]
+    grams, counts = map(np.concatenate, zip(*stretches))
+    grams, places = np.unique(grams, return_inverse=True)
+    return grams, np.bincount(places, counts).astype(np.int64)
+
+
+def _count_stretch(text: str, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that begin anywhere but at the last two characters, where the next stretch begins."""
+    codes = alphabet.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip").astype(np.int64)
+    first_in_word, second_in_word = codes[:-2] != BLANK, codes[1:-1] != BLANK
+    singles = codes[:-2] << 2 * CODE_POINT_BITS
+    pairs = singles | codes[1:-1] << CODE_POINT_BITS
+    grams = [singles[first_in_word], pairs[first_in_word | second_in_word], (pairs | codes[2:])[second_in_word]]
     return np.unique(np.concatenate(grams), return_counts=True)
 
 

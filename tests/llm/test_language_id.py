@@ -24,7 +24,9 @@ def profile_of(text: str, size: int) -> dict[str, int]:
     return {gram: rank for rank, gram in enumerate(sorted(counts, key=lambda gram: (-counts[gram], gram))[:size])}
 
 
-def test_distances_equal_a_plain_version(spark, corpus):
+@pytest.mark.parametrize("stretch", [97, language_id.STRETCH_CHARACTERS])
+def test_distances_equal_a_plain_version(spark, corpus, monkeypatch, stretch):
+    monkeypatch.setattr(language_id, "STRETCH_CHARACTERS", stretch)
     size, training, texts = 150, corpus[:60], [doc["text"] for doc in corpus[60:120]]
     profiles = {
         lang: profile_of(" ".join(doc["text"] for doc in training if doc["lang"] == lang), size)
