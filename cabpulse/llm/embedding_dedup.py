@@ -3,7 +3,8 @@
 On unit vectors, a cosine threshold is a Euclidean radius. Each table projects the vectors on a few Gaussian
 directions and quantises the results, so that close vectors tend to share a bucket. Vectors of one bucket are
 then compared by their exact cosine. A pair is counted only in the first table that brings it together, so no
-list of pairs has to be made distinct, and a crowded bucket is cut into tiles.
+list of pairs has to be made distinct. A crowded bucket is cut into tiles, and the vectors of a tight crowd are
+checked once each, against its centre.
 """
 
 from __future__ import annotations
@@ -17,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabpulse.llm.linking import compare_in_tiles, distinct_items, link_classes
+from cabpulse.llm.linking import (
+    ROUNDING,
+    block_group,
+    compare_in_tiles,
+    core_links,
+    distinct_items,
+    find_cores,
+    link_classes,
+)
 from cabpulse.llm.texts import list_array
 from cabpulse.operators.skew import salted_join
 from cabpulse.session import measured
@@ -94,23 +103,54 @@ def link_embeddings(
     vectors = items.select("node", "copies", "embedding")
     schema = f"{vectors.schema.toDDL()}, buckets array<bigint>"
     hashed = measured(vectors.mapInArrow(partial(_hash_batches, tables=tables), schema))
-    entries = hashed.select(*vectors.columns, F.posexplode("buckets").alias("table", "bucket"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_vectors).alias("pieces"))
-    entries = salted_join(entries, measured(sizes.where(F.col("pieces") > 1)), ["bucket"], "left")
-
-    pieces = F.coalesce("pieces", F.lit(1))
-    routed = entries.select(
-        *vectors.columns,
-        "table",
-        F.xxhash64("bucket", F.pmod(F.xxhash64("node"), pieces)).alias("block"),
-        F.transform(F.sequence(F.lit(0), pieces - 1), lambda piece: F.xxhash64("bucket", piece)).alias("partners"),
-    )
+    placed = hashed.select("node", F.explode("buckets").alias("bucket"))
+    crowded = measured(placed.groupBy("bucket").count().where(F.col("count") > block_vectors))
+    in_crowds = measured(salted_join(placed, crowded, ["bucket"]))
+
+    anchors = in_crowds.groupBy("node").agg(F.max(F.struct("count", "bucket"))["bucket"].alias("anchor"))
+    anchored = measured(vectors.join(anchors, "node").withColumn("room", F.lit(1 / block_vectors)))
+    cores = find_cores(anchored, _median_direction, partial(_is_close, threshold=threshold))
+
+    routed = _routes(hashed, in_crowds, cores.drop("copies"), block_vectors)
     links = compare_in_tiles(routed, partial(_close_pairs, tables=tables, threshold=threshold))
+    classes = link_classes(members, items, links.unionByName(core_links(cores)))
     kept = F.col("key") == F.col("leader")
-    classes = link_classes(members, items, links)
     return classes.select("key.vec_id", "n_links", F.col("leader.vec_id").alias("component_id"), kept.alias("kept"))
 
 
+def _routes(hashed: DataFrame, in_crowds: DataFrame, cores: DataFrame, block_vectors: int) -> DataFrame:
+    """One row per vector and ``table``, with its ``group`` and ``partners``.
+
+    A crowded bucket has a group for each core and one for the rest. Any other bucket is one group.
+    """
+    entries = hashed.join(cores, "node", "left").select("*", F.posexplode("buckets").alias("table", "bucket"))
+    entries, core = entries.drop("buckets"), F.col("core")
+    parts = in_crowds.join(cores, "node", "left").groupBy("bucket", "core").count()
+    described = block_group("bucket", core, F.ceil(F.col("count") / block_vectors))
+    present = measured(parts.groupBy("bucket").agg(F.collect_list(described).alias("groups")))
+
+    whole = block_group("bucket", F.lit(None), F.lit(1))
+    own = F.filter("groups", lambda group: group["id"] == block_group("bucket", core, F.lit(1))["id"])[0]
+    routes = {"group": F.coalesce(own, whole), "partners": F.coalesce("groups", F.array(whole))}
+    return salted_join(entries, present, ["bucket"], "left").withColumns(routes).drop("bucket", "groups")
+
+
+def _median_direction(sample: pa.RecordBatch) -> bytes:
+    vectors = _matrix(sample)
+    return np.median(vectors / _norms(vectors)[:, None], axis=0).tobytes()
+
+
+def _is_close(batch: pa.RecordBatch, threshold: float) -> np.ndarray:
+    """Whether each vector's angle to its ``centre`` is under half of what a link allows."""
+    close, anchors = np.zeros(batch.num_rows, bool), batch["anchor"].to_numpy()
+    least_cosine = math.cos(math.acos(threshold) / 2) + ROUNDING
+    for anchor in np.unique(anchors):
+        crowd = batch.filter(anchors == anchor)
+        vectors, centre = _matrix(crowd), np.frombuffer(crowd["centre"][0].as_py())
+        close[anchors == anchor] = vectors @ centre > least_cosine * _norms(vectors) * np.linalg.norm(centre)
+    return close
+
+
 def _hash_batches(batches: Iterator[pa.RecordBatch], tables: PStableTables) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, BLOCK_VECTORS):

@@ -4,8 +4,9 @@
 2. Grouping the paths by their shortest searched prefix finds the subtries that hold more than one item.
    Only integers are shuffled for this, and all other items are done.
 3. Items that share subtries are put into the same block where they fit. A text travels once for each block
-   in which it has a candidate, usually once in all, and not once per tree or per candidate.
-4. Each tile searches the tries of its two blocks and verifies the matches on the full sets of shingles.
+   in which it may have a candidate, usually once in all, and not once per tree or per candidate.
+4. Each tile searches the tries of its two blocks and verifies the matches on the full sets of shingles. In a
+   crowd of near copies, each text is instead verified once, against the shingles that most of them have.
 """
 
 from __future__ import annotations
@@ -20,7 +21,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabpulse.llm.linking import compare_in_tiles, distinct_items, link_classes
+from cabpulse.llm.linking import (
+    ROUNDING,
+    block_group,
+    compare_in_tiles,
+    core_links,
+    distinct_items,
+    find_cores,
+    link_classes,
+)
 from cabpulse.llm.lsh_forest import DEPTH, DIGIT_BITS, Forest, shingle_sets
 from cabpulse.llm.sieve import sift
 from cabpulse.llm.texts import document_key, list_array, runs, text_blocks, whole_text
@@ -46,7 +55,7 @@ class JoinSettings:
     recall: float = 0.99999
     trees: int = 32
     seed: int = 0
-    block_items: int = 1_024
+    block_items: int = 512
     block_shingles: int = 1_000_000
 
 
@@ -59,8 +68,8 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
 
     Texts that are null or have no word link with nothing. Repeated rows are copies of each other and get the
     same result, different texts under one id are different documents, and null ids sort last. Other columns
-    are left out. Exact copies cost nothing extra, but counting the links among distinct near copies takes work
-    that is quadratic in their number, evenly spread over tiles.
+    are left out. Exact copies and close copies of one text cost linear work however many there are. Only a
+    crowd of candidates near the threshold takes quadratic work, evenly spread over tiles.
     """
     kept = F.col("key") == F.col("leader")
     classes = _classes(docs, settings)
@@ -83,12 +92,20 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     members = measured(texts.mapInArrow(partial(_sign_batches, forest=forest, settings=settings), schema))
     items = distinct_items(members)
 
-    routes = _routes(_shared_subtries(items, forest), settings)
-    routes = measured(routes.join(items.select("node", "key", "copies", "paths"), "node"))
-    needed, _ = sift(texts, routes, "key")
-    candidates = routes.join(needed.dropDuplicates(["key"]), "key").drop("key")
-    compare = partial(_similar_pairs, forest=forest, settings=settings)
-    return link_classes(members, items, compare_in_tiles(candidates, compare))
+    leaves = _shared_subtries(items, forest)
+    # Any division into blocks finds the same links. Going by the least node in reach keeps near copies together.
+    anchored = leaves.groupBy("node").agg(F.min("least").alias("anchor")).join(items, "node")
+    room = F.greatest(F.col("size") / settings.block_shingles, F.lit(1 / settings.block_items))
+    anchored = measured(anchored.select("node", "anchor", room.alias("room"), "key", "copies", "paths"))
+    needed, _ = sift(texts, anchored, "key")
+    candidates = measured(anchored.join(needed.dropDuplicates(["key"]), "key").drop("key"))
+
+    consensus, is_close = partial(_consensus, settings=settings), partial(_is_close, settings=settings)
+    cores = find_cores(candidates.drop("paths"), consensus, is_close)
+    routes = _routes(leaves, candidates.select("node", "anchor", "room").join(cores.drop("copies"), "node", "left"))
+    routed = candidates.drop("anchor", "room").join(routes, "node")
+    links = compare_in_tiles(routed, partial(_similar_pairs, forest=forest, settings=settings))
+    return link_classes(members, items, links.unionByName(core_links(cores)))
 
 
 def _shared_subtries(items: DataFrame, forest: Forest) -> DataFrame:
@@ -97,29 +114,42 @@ def _shared_subtries(items: DataFrame, forest: Forest) -> DataFrame:
         F.xxhash64(F.lit(tree), F.shiftright(F.col("paths")[tree], (DEPTH - depth) * DIGIT_BITS))
         for tree, depth in enumerate(forest.depths)
     ]
-    leaves = items.select("node", "size", F.explode(F.array(*prefixes)).alias("subtrie"))
+    leaves = items.select("node", F.explode(F.array(*prefixes)).alias("subtrie"))
     subtries = leaves.groupBy("subtrie").agg(F.min("node").alias("least"), F.count("*").alias("leaves"))
     shared = measured(subtries.where(F.col("leaves") > 1).drop("leaves"))
     possible, _ = sift(leaves, shared, "subtrie")
     return measured(salted_join(possible, shared, find_hot_keys(leaves, ["subtrie"])))
 
 
-def _routes(leaves: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Give each ``node`` a ``block``, and list as ``partners`` the blocks with which it shares a subtrie.
+def _routes(leaves: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give each ``node`` its ``group``, and list as ``partners`` the groups with which it shares a subtrie."""
+    nodes = measured(nodes.withColumn("name", F.xxhash64("anchor", "core")))
+    large = nodes.groupBy("name").agg(F.ceil(F.sum("room")).alias("pieces")).where(F.col("pieces") > 1)
+    group = block_group("anchor", F.col("core"), F.coalesce("pieces", F.lit(1))).alias("group")
+    grouped = salted_join(nodes, measured(large), ["name"], "left").select("node", "core", group)
 
-    Any division into blocks finds the same links. Going by the least node in reach keeps near copies together.
-    """
-    room = F.greatest(F.max("size") / settings.block_shingles, F.lit(1 / settings.block_items))
-    nodes = measured(leaves.groupBy("node").agg(F.min("least").alias("anchor"), room.alias("room")))
-    crowds = nodes.groupBy("anchor").agg(F.ceil(F.sum("room")).alias("pieces")).where(F.col("pieces") > 1)
-    piece = F.pmod(F.xxhash64("node"), F.coalesce("pieces", F.lit(1)))
-    blocks = salted_join(nodes, measured(crowds), ["anchor"], "left")
-    blocks = blocks.select("node", F.xxhash64("anchor", piece).alias("block"))
-
-    placed = measured(leaves.select("node", "subtrie").join(blocks, "node"))
-    present = measured(placed.groupBy("subtrie").agg(F.collect_set("block").alias("blocks")))
-    reached = salted_join(placed, present, ["subtrie"]).groupBy("node", "block")
-    return reached.agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("partners"))
+    placed = measured(leaves.drop("least").join(grouped, "node"))
+    present = measured(placed.groupBy("subtrie").agg(F.sort_array(F.collect_set("group")).alias("groups")))
+    reached = salted_join(placed, present, ["subtrie"]).groupBy("node", "core", "group")
+    return reached.agg(F.array_distinct(F.flatten(F.collect_set("groups"))).alias("partners"))
+
+
+def _consensus(sample: pa.RecordBatch, settings: JoinSettings) -> bytes:
+    """The shingles that most texts of a sample have."""
+    sets = shingle_sets(sample["text"], settings.words_per_shingle)
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * counts > len(sets)].tobytes()
+
+
+def _is_close(batch: pa.RecordBatch, settings: JoinSettings) -> np.ndarray:
+    """Whether each text's Jaccard distance from its ``centre`` is under half of what a link allows."""
+    similarities = []
+    for block in text_blocks([batch]):
+        for shingles, stored in zip(shingle_sets(block["text"], settings.words_per_shingle), block["centre"]):
+            centre = np.frombuffer(stored.as_py(), np.uint64)
+            shared = _shared_by_search(centre, shingles)
+            similarities.append(shared / (len(centre) + len(shingles) - shared))
+    return np.array(similarities) > (1 + settings.threshold) / 2 + ROUNDING
 
 
 def _sign_batches(

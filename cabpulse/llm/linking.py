@@ -1,7 +1,9 @@
 """The frame of a similarity join that never lists its pairs.
 
-Exact copies become one *item*. Items are compared in *tiles*, each a pair of blocks of bounded size, so a
-large group spreads over many tasks. A tile reports per item only its number of links and one item that it is
+Exact copies become one *item*. In a large crowd of near copies, the items within half the allowed distance of
+its centre form a *core*: by the triangle inequality they are all linked, so they need no comparing with each
+other. All other candidates are compared in *tiles*, each a pair of blocks of bounded size, so that a large
+group spreads over many tasks. Cores and tiles report per item only its number of links and one item that it is
 connected to. Connected components of those edges are the classes.
 """
 
@@ -13,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.operators.components import connected_components, least_connected
@@ -25,6 +27,12 @@ Comparison = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], tupl
 
 OUTPUT_TILES = 1_000
 
+# A centre is estimated from this share of a block. Any point would give the same links, only more slowly.
+CENTRE_SHARE = 1 / 8
+
+# A core keeps this far inside its bound, so that rounding never makes a link.
+ROUNDING = 1e-9
+
 
 def distinct_items(members: DataFrame) -> DataFrame:
     """Store one row per ``fingerprint``: its least ``key``, its number of ``copies`` and a unique ``node``.
@@ -37,14 +45,59 @@ def distinct_items(members: DataFrame) -> DataFrame:
     return measured(items.withColumn("node", F.monotonically_increasing_id()))
 
 
+def find_cores(
+    items: DataFrame, centre_of: Callable[[pa.RecordBatch], bytes], is_close: Callable[[pa.RecordBatch], np.ndarray]
+) -> DataFrame:
+    """Store ``node``, ``copies`` and ``core`` of the items that are close to the centre of a crowd.
+
+    A crowd is the items with one ``anchor``, if their ``room`` adds up to more than one block. ``is_close`` gets
+    items with their ``centre`` and must be exact: two items that are close to one centre count as linked.
+    """
+    crowds = measured(items.groupBy("anchor").agg(F.sum("room").alias("blocks")).where(F.col("blocks") > 1))
+    columns = "node", "copies", F.col("anchor").alias("core")
+    if crowds.isEmpty():
+        return items.select(*columns).limit(0)
+
+    def locate(sample: pa.Table) -> pa.Table:
+        return pa.table({"anchor": sample["anchor"][:1], "centre": [centre_of(pa.concat_batches(sample.to_batches()))]})
+
+    def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["node", "copies", "anchor"]).filter(is_close(batch))
+
+    crowded = salted_join(items, crowds, ["anchor"])
+    drawn = crowded.where(F.pmod(F.xxhash64("node", "anchor"), F.ceil(F.col("blocks") / CENTRE_SHARE)) == 0)
+    centres = measured(drawn.groupBy("anchor").applyInArrow(locate, "anchor bigint, centre binary"))
+    close = salted_join(items, centres, ["anchor"]).mapInArrow(keep_close, "node bigint, copies bigint, anchor bigint")
+    return measured(close.select(*columns))
+
+
+def core_links(cores: DataFrame) -> DataFrame:
+    """The ``n_links`` and ``root`` of each ``node`` within its core."""
+    totals = measured(cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("root")))
+    others = (F.col("total") - F.col("copies")).alias("n_links")
+    return salted_join(cores, totals, ["core"]).select("node", others, "root")
+
+
+def block_group(name: Column | str, core: Column, pieces: Column) -> Column:
+    """Describe the items with one ``name`` and one ``core``, or none, which are divided into ``pieces`` blocks."""
+    fields = {"id": F.xxhash64(name, core), "is_core": core.isNotNull(), "pieces": pieces.cast("bigint")}
+    return F.struct(*[value.alias(field) for field, value in fields.items()])
+
+
 def compare_in_tiles(items: DataFrame, compare: Comparison) -> DataFrame:
-    """Send each item to the tile of its ``block`` with each of its ``partners``, and return what links there.
+    """Compare each item, of a block ``group``, with those of all its ``partners``, an array of such groups.
 
-    Blocks are numbered by 64-bit integers. The result has ``node``, ``n_links`` and ``root``, once per tile.
+    Pairs with the same ``core`` are left out. The result has ``node``, ``n_links`` and ``root``, once per tile.
     """
-    sent = items.withColumn("partner", F.explode("partners"))
-    sent = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    arranged = sent.drop("partner", "partners").repartition("low", "high").sortWithinPartitions("low", "high", "node")
+    sent = items.withColumn("partner", F.explode("partners")).drop("partners")
+    sent = sent.where(~F.col("group.is_core") | (F.col("group.id") != F.col("partner.id")))
+    sent = sent.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("partner.pieces") - 1)))
+    own = F.xxhash64("group.id", F.pmod(F.xxhash64("node"), "group.pieces"))
+    other = F.xxhash64("partner.id", "piece")
+    sent = sent.withColumns({"block": own, "low": F.least(own, other), "high": F.greatest(own, other)})
+    arranged = sent.drop("group", "partner", "piece").repartition("low", "high")
+    arranged = arranged.sortWithinPartitions("low", "high", "node")
     return arranged.mapInArrow(partial(_link_tiles, compare=compare), "node bigint, n_links bigint, root bigint")
 
 
@@ -90,6 +143,10 @@ def _link_tile(tile: pa.RecordBatch, compare: Comparison) -> pa.RecordBatch | No
     blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     wanted = left[:, None] < right if low == high else np.ones((len(left), len(right)), bool)
+    if tile["core"].null_count < tile.num_rows:
+        # A missing core becomes NaN, which differs even from itself.
+        cores = tile["core"].dictionary_encode().indices.to_numpy(zero_copy_only=False)
+        wanted &= cores[left, None] != cores[right]
     ones, others = compare(tile, left, right, wanted)
     if not len(ones):
         return None

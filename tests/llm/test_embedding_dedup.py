@@ -37,7 +37,7 @@ def classes(result) -> dict[int, tuple[int, int]]:
 def test_a_crowd_a_chain_and_copies_in_blocks_of_any_size(spark, small_pieces, block_vectors):
     chance = np.random.default_rng(1)
     strangers, (across, along) = chance.normal(size=(500, 24)), np.eye(24)[:2]
-    crowd = strangers[0] + 0.3 * chance.normal(size=(200, 24))
+    crowd = strangers[0] + chance.uniform(0.01, 0.5, (400, 1)) * chance.normal(size=(400, 24))
     chain = [math.cos(angle) * across + math.sin(angle) * along for angle in np.arange(0, 5, 0.4)]
     vectors = np.vstack([strangers, crowd, chain, [strangers[0]] * 80, 1e20 * strangers[:9]])
     vectors = chance.permutation(vectors).astype(np.float32)
@@ -60,12 +60,14 @@ def test_recall_at_the_threshold_is_the_same_for_every_table_size(vectors):
 
 def test_the_sample_table(spark, corpus_dir):
     table = pq.read_table(f"{corpus_dir}/embeddings.parquet").to_pydict()
-    assert classes(near_duplicate_embeddings(spark, corpus_dir)) == all_pairs(table["vec_id"], np.array(table["embedding"]))
+    expected = all_pairs(table["vec_id"], np.array(table["embedding"]))
+    assert classes(near_duplicate_embeddings(spark, corpus_dir)) == expected
 
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
-    rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])]
+    rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300])]
+    rows += [(22, [1.0, 1.0, 0.0]), (23, [-1.0, -1.0])]
     repeated = [(30, [5.0]), (30, [5.0]), (None, [2.0])]
     found = link_embeddings(embeddings_of(spark, rows + repeated, "double")).collect()
     expected = [(vec_id, 0, vec_id, True) for vec_id in [*range(len(unusable)), 22, 23]]

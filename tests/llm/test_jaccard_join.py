@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from cabpulse.llm import jaccard_join as module
 from cabpulse.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
 from cabpulse.llm.lsh_forest import DEPTH, DIGIT_BITS, Forest
 from cabpulse.llm.queries import near_duplicate_documents
@@ -58,6 +60,14 @@ def test_crowded_groups_in_blocks_of_any_size(spark, crowded, small_pieces, sett
     assert classes(jaccard_join(documents(spark, crowded), settings)) == expected
 
 
+def test_a_large_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark):
+    words, tiles = prose(1, 150), spark.sparkContext.accumulator(0)
+    texts = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(5_000)]
+    with patch.object(module, "_similar_pairs", lambda *_, **__: tiles.add(1) or ([], [])):
+        found = classes(jaccard_join(documents(spark, texts + texts[:10])))
+    assert set(found.values()) == {(0, 5_009)} and tiles.value == 0
+
+
 def test_the_threshold_itself_short_texts_and_long_ones(spark):
     words, long = prose(1, 14), prose(2, 60_000)
     texts = [words, words[:12], words[:11], ["Two", "words"], ["two\n", "WORDS"], ["two"], long, long[:50_000]]
