@@ -13,6 +13,7 @@ from cabpulse.functions.durations import duration_text
 from cabpulse.functions.times import DAY_US, floor_time, micros_between, quotient
 from cabpulse.operators.pings import ARRIVAL_ORDER, REPORT_KEY, usable_pings
 from cabpulse.operators.ranking import first_per_group
+from cabpulse.operators.skew import HotKeys
 from cabpulse.operators.timeline import Timeline, previous_row, row_position
 from cabpulse.schemas import FACT_KEY, STATE_COLUMNS
 
@@ -39,6 +40,7 @@ def credit_gaps(
     state: DataFrame | None = None,
     default_gap: timedelta = DEFAULT_GAP,
     batch_columns: Sequence[str] = (),
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Return the kept pings with ``credited_status``, ``gap_us`` and their ``position`` in the taxi's order.
 
@@ -49,7 +51,8 @@ def credit_gaps(
     status and gets ``default_gap``.
 
     Rows that differ in ``batch_columns``, which both inputs must have, do not see each other. Of a ping,
-    the result keeps the slot, ``seq``, both clocks, the taxi, the status and the operator.
+    the result keeps the slot, ``seq``, both clocks, the taxi, the status and the operator. Where ``state`` is
+    costly to sample, pass the ``hot_keys`` of the taxi and those columns.
     """
     needed = {"slot", *ARRIVAL_ORDER, *STATE_COLUMNS, *batch_columns}
     rows = usable_pings(pings).select([name for name in pings.columns if name in needed])
@@ -58,8 +61,9 @@ def credit_gaps(
 
     # State rows have no arrival time, and nulls sort first.
     report, precedence = [*REPORT_KEY, *batch_columns], [*ARRIVAL_ORDER, "operator", "status"]
+    keys = ["taxi", *batch_columns] if hot_keys is None else hot_keys
     ordered = (
-        Timeline.of(rows, ["taxi", *batch_columns], [*ARRIVAL_ORDER, "timestamp_utc"])
+        Timeline.of(rows, keys, [*ARRIVAL_ORDER, "timestamp_utc"])
         .transform(lambda part: first_per_group(part, report, precedence))
         .annotate(previous=previous_row("timestamp_utc", "status"), position=row_position())
         .rows()

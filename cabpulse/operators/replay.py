@@ -8,7 +8,8 @@ dependency is thin: what a slot writes is settled by its last few pings per taxi
 2. folds each taxi's tails, in slot order, into the rows that it writes to the state, and
 3. gives each slot the few state rows that bear on its pings, and credits all slots in parallel.
 
-The pings are scanned three times and an ordinary taxi's are shuffled twice, whatever the number of slots.
+Whatever the number of slots, the pings are scanned three times besides sampling, and an ordinary taxi's are
+shuffled twice. Only a day on which some tail proves too short reads its own slots again.
 """
 
 from __future__ import annotations
@@ -70,7 +71,8 @@ class Replay:
 
     def credited(self) -> DataFrame:
         """The kept pings of every slot, credited against that slot's opening state."""
-        return credit_gaps(self.pings, self.openings(), batch_columns=["slot"])
+        hot_keys = find_hot_keys(self.pings, ["taxi", "slot"])
+        return credit_gaps(self.pings, self.openings(), batch_columns=["slot"], hot_keys=hot_keys)
 
     def facts(self) -> DataFrame:
         """The facts of every slot."""

@@ -40,6 +40,15 @@ def current_pages(dumps: DataFrame, document: str = "slot") -> DataFrame:
     return dumps.join(refetched, superseded, "left_anti")
 
 
+def pages_to_parse(dumps: DataFrame) -> DataFrame:
+    """The current pages, dealt out to all cores if the input is so small that it has fewer splits than those.
+
+    That is at most a few megabytes per core. Any larger input is parsed in the tasks that read it.
+    """
+    pages, cores = current_pages(dumps), dumps.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(cores) if dumps.rdd.getNumPartitions() < cores else pages
+
+
 def parse_envelopes(body: Column, fields: Sequence[str] = CORE_FIELDS) -> Column:
     """Parse a page into its array of envelopes, with the report ``fields`` as text; null if unreadable.
 
@@ -75,7 +84,7 @@ def flatten_positions(dumps: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> D
 
 def check_dumps(dumps: DataFrame, fields: Sequence[str] = CORE_FIELDS) -> DataFrame:
     """``check_pages`` for the current pages of raw dumps."""
-    return check_pages(current_pages(dumps), fields)
+    return check_pages(pages_to_parse(dumps), fields)
 
 
 def check_pages(pages: DataFrame, fields: Sequence[str] = CORE_FIELDS) -> DataFrame:

@@ -49,8 +49,10 @@ def test_splitting_hot_taxis_adds_few_shuffles_and_reads_their_rows_from_storage
     assert plan.count("Exchange hashpartitioning") <= most_shuffles
 
 
-def test_raw_pages_are_parsed_where_they_are_read(plan_of):
-    assert not re.search(r"\bExchange", plan_of("flatten_positions"))
+def test_raw_pages_are_parsed_where_they_are_read_once_every_core_has_a_split(spark, plan_of):
+    assert "Exchange hashpartitioning" not in plan_of("flatten_positions")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert not re.search(r"\bExchange", plan_of("flatten_positions"))
 
 
 def test_the_rollup_reads_only_its_columns(plan_of):
