@@ -8,7 +8,10 @@ across a cluster.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +21,13 @@ from cabpulse.llm.texts import offsets_of, runs
 
 Weights = dict[str, np.ndarray]
 
+# A single-precision float's bits, read as an integer, grow by this much when the float grows by a factor of e.
+BITS_PER_LOGIT = (1 << 23) / math.log(2)
+BITS_OF_ONE = 127 << 23
+
 # Exponentials of logits within this bound neither overflow nor vanish in single precision.
 LOGIT_BOUND = 30.0
 
-# The layout of a single-precision float: the place value of its exponent field, and that field's bias.
-EXPONENT_UNIT = 1 << 23
-EXPONENT_BIAS = 127
-
 
 @dataclass(frozen=True)
 class Architecture:
@@ -49,6 +52,12 @@ class Architecture:
         """The tokens that a window shares with the one before it."""
         return self.window - self.stride
 
+    @cached_property
+    def distances(self) -> np.ndarray:
+        """How far back each predicting position finds each token of its window, and ``window`` for later tokens."""
+        back = np.arange(self.overlap, self.window)[:, None] - np.arange(self.window)
+        return np.where(back >= 0, back, self.window)
+
 
 class Windows(NamedTuple):
     """The windows of some texts. ``targets`` is -1 after the end of a text."""
@@ -65,7 +74,8 @@ def cut_windows(ids: np.ndarray, offsets: np.ndarray, boundary_id: int, shape: A
     lead = shape.overlap + 1
     starts = offsets_of(lead + counts * shape.stride)
     padded = np.full(starts[-1], boundary_id, np.int32)
-    padded[np.arange(len(ids)) + np.repeat(starts[:-1] + lead - offsets[:-1], lengths)] = ids
+    for start, (first, end) in zip(starts + lead, pairwise(offsets)):
+        padded[start : start + end - first] = ids[first:end]
 
     texts, numbers = runs(counts)
     spans = sliding_window_view(padded, shape.window + 1)[starts[texts] + numbers * shape.stride]
@@ -87,30 +97,30 @@ def initial_weights(shape: Architecture, vocabulary: int, class_shares: np.ndarr
 
 
 class ForwardPass:
-    """The network applied to a batch of windows, with the activations that its gradients need."""
+    """The network applied to a batch of windows, with the activations that its gradients need.
+
+    Constant factors and biases are folded into the small weight matrices, which saves whole passes over the batch.
+    """
 
     def __init__(self, weights: Weights, shape: Architecture, inputs: np.ndarray) -> None:
-        self.weights, self.shape = weights, shape
-        self.distances = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
+        self.weights, self.shape, width = weights, shape, shape.width
         self.context = weights["embedding"].take(inputs, axis=0)
-        self.own = self.context[:, shape.overlap :].reshape(-1, shape.width)
-        self.queries = (self.own @ weights["query"]).reshape(-1, shape.stride, shape.width)
+        self.own = self.context[:, shape.overlap :].reshape(-1, width)
+        self.queries = (self.own @ (weights["query"] * BITS_PER_LOGIT)).reshape(-1, shape.stride, width)
 
         # The mask multiplies after the exponential: zero for later tokens, the distance's factor for the others.
-        mask = np.where(self.distances >= 0, np.exp(weights["distance_bias"][self.distances]), np.float32(0))
         self.keys = np.ascontiguousarray(self.context.transpose(0, 2, 1))
         self.attention = quick_exp(self.queries @ self.keys)
-        self.attention *= mask
-        self.scale = 1 / (np.ones(shape.window, np.float32) @ self.attention.reshape(-1, shape.window).T)
+        self.attention *= np.append(np.exp(weights["distance_bias"]), np.float32(0))[shape.distances]
+        self.scale = 1 / np.einsum("wqk->wq", self.attention).ravel()
 
         # From here on positions are columns, so that sums over features and classes run along long rows.
-        self.features = np.empty((2 * shape.width, len(self.own)), self.own.dtype)
-        self.features[: shape.width] = self.own.T
-        self.features[shape.width :] = (self.attention @ self.context).reshape(-1, shape.width).T
-        self.features[shape.width :] *= self.scale
-        logits = weights["output"] @ self.features
-        logits += weights["output_bias"][:, None]
-        self.odds = quick_exp(logits)
+        self.features = np.empty((2 * width + 1, len(self.own)), self.own.dtype)
+        self.features[:width], self.features[-1] = self.own.T, 1
+        self.attended = self.features[width:-1]
+        np.multiply((self.attention @ self.context).reshape(-1, width).T, self.scale, out=self.attended)
+        output = np.column_stack([weights["output"], weights["output_bias"]])
+        self.odds = quick_exp(output * BITS_PER_LOGIT @ self.features)
         self.total_odds = self.odds.sum(axis=0)
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
@@ -119,31 +129,37 @@ class ForwardPass:
         return np.log(chosen / self.total_odds).reshape(classes.shape)
 
     def gradients(self, classes: np.ndarray, counted: np.ndarray) -> Weights:
-        """Gradients of the mean loss at the ``counted`` positions. That of the embedding is per input token."""
-        weights, shape = self.weights, self.shape
-        share = counted.ravel() / np.float32(counted.sum())
-        logits = self.odds * (share / self.total_odds)
-        logits.ravel()[self._cells(classes)] -= share
-        own, attended = np.split(weights["output"].T @ logits, 2)
-
-        attended *= self.scale
-        expected = (attended * self.features[shape.width :]).sum(axis=0).reshape(-1, shape.stride, 1)
+        """Gradients of the mean loss at the ``counted`` positions; that of the embedding is per input token.
+
+        This uses up the activations, so it can be called only once.
+        """
+        weights, shape, width = self.weights, self.shape, self.shape.width
+        # The gradient of the logits is ``errors * share``. The factor is applied to the narrower arrays instead.
+        errors, share = self.odds, counted.ravel() / (self.total_odds * int(np.count_nonzero(counted)))
+        np.subtract.at(errors.ravel(), self._cells(classes), self.total_odds)
+        output = errors @ (self.features * share).T
+        features = weights["output"].T @ errors
+        own, attended = features[:width], features[width:]
+        own *= share
+        attended *= share * self.scale
+
+        expected = np.einsum("fp,fp->p", attended, self.attended).reshape(-1, shape.stride, 1)
         attended = np.ascontiguousarray(attended.T).reshape(self.queries.shape)
         scores = attended @ self.keys
         scores -= expected
         scores *= self.attention
-        queries = (scores @ self.context).reshape(-1, shape.width)
+        queries = (scores @ self.context).reshape(-1, width)
 
-        context = self.attention.transpose(0, 2, 1) @ attended
-        context += scores.transpose(0, 2, 1) @ self.queries
+        context = scores.transpose(0, 2, 1) @ (self.queries * (1 / BITS_PER_LOGIT))
+        context += self.attention.transpose(0, 2, 1) @ attended
         context[:, shape.overlap :] += (queries @ weights["query"].T + own.T).reshape(self.queries.shape)
-        by_distance = np.bincount(self.distances.clip(0).ravel(), scores.sum(axis=0).ravel(), shape.window)
+        by_distance = np.bincount(shape.distances.ravel(), scores.sum(axis=0).ravel())[: shape.window]
         return {
             "embedding": context,
-            "query": self.own.T @ queries,
+            "query": self.features[:width] @ queries,
             "distance_bias": by_distance.astype(np.float32),
-            "output": logits @ self.features.T,
-            "output_bias": logits.sum(axis=1),
+            "output": output[:, :-1],
+            "output_bias": output[:, -1],
         }
 
     def _cells(self, classes: np.ndarray) -> np.ndarray:
@@ -180,17 +196,18 @@ class Trainer:
         self.slots[distinct] = places[: len(distinct)]
         cells = np.arange(len(distinct) * width).reshape(-1, width).take(self.slots[tokens], axis=0)
         sums = np.zeros(len(distinct) * width, np.float32)
-        np.add.at(sums, cells.ravel(), gradient.ravel())
+        # Unpickled weights hand down their own copy of the float type, with which ``at`` is 30 times slower.
+        np.add.at(sums, cells.ravel(), gradient.ravel().view(np.float32))
         return distinct, sums.reshape(-1, width)
 
 
-def quick_exp(logits: np.ndarray) -> np.ndarray:
-    """The exponential, drawn straight between powers of two by writing a float's bits (Schraudolph, 1999).
+def quick_exp(scaled: np.ndarray) -> np.ndarray:
+    """The exponential of logits times ``BITS_PER_LOGIT``, by writing a float's bits (Schraudolph, 1999).
 
-    It is up to 6% too high and several times faster. Both softmaxes divide by the sum of these same values,
-    so the probabilities still add up to one. ``logits`` is overwritten.
+    It runs straight between powers of two, up to 6% too high, and is several times faster. Both softmaxes
+    divide by the sum of these same values, so the probabilities still add up to one. ``scaled`` is overwritten.
     """
-    logits.clip(-LOGIT_BOUND, LOGIT_BOUND, out=logits)
-    logits *= np.float32(EXPONENT_UNIT / np.log(2))
-    logits += np.float32(EXPONENT_UNIT * EXPONENT_BIAS)
-    return logits.astype(np.int32).view(np.float32)
+    bound = LOGIT_BOUND * BITS_PER_LOGIT
+    bits = scaled.clip(-bound, bound, out=scaled).astype(np.int32)
+    bits += BITS_OF_ONE
+    return bits.view(np.float32)

@@ -124,33 +124,34 @@ class BytePairCodec:
         parts, ranks = np.empty((0, widest), np.int32), np.empty((0, widest - 1), np.uint32)
         for width in range(widest, 0, -1):
             joining = np.flatnonzero(lengths == width)
-            fresh = byte_parts[offsets[joining, None] + np.arange(width)]
+            fresh = byte_parts.take(offsets[joining, None] + np.arange(width))
             words, parts = np.concatenate([words, joining]), np.concatenate([parts, fresh])
             if width == 1:
                 break
             ranks = np.concatenate([ranks, self._ranks(fresh[:, :-1], fresh[:, 1:])])
 
             boundary = ranks.argmin(axis=1)
-            merges = ranks[np.arange(len(words)), boundary] != NO_MERGE
-            yield words[~merges], parts[~merges]
-            words = words[merges]
-            parts, ranks = self._delete_boundary(parts[merges], ranks[merges], boundary[merges])
+            best = ranks.take(np.arange(len(words)) * (width - 1) + boundary)
+            done, going = np.flatnonzero(best == NO_MERGE), np.flatnonzero(best != NO_MERGE)
+            yield words.take(done), parts.take(done, axis=0)
+            words, *state = (values.take(going, axis=0) for values in (words, parts, ranks, boundary, best))
+            parts, ranks = self._delete_boundary(*state)
         yield words, parts
 
     def _delete_boundary(
-        self, parts: np.ndarray, ranks: np.ndarray, boundary: np.ndarray
+        self, parts: np.ndarray, ranks: np.ndarray, boundary: np.ndarray, rank: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Join the two parts at one boundary of each row, close the gap and rank the new neighbours."""
-        height, width = parts.shape
-        rows = np.arange(height)
-        parts[rows, boundary + 1] = self.id_of_rank[ranks[rows, boundary]]
-        stays = np.arange(width) != boundary[:, None]
-        parts, ranks = parts[stays].reshape(height, width - 1), ranks[stays[:, :-1]].reshape(height, width - 2)
-        for neighbour in (boundary - 1, boundary):
-            row = rows[(neighbour >= 0) & (neighbour < width - 2)]
-            column = neighbour[row]
-            ranks[row, column] = self._ranks(parts[row, column], parts[row, column + 1])
-        return parts, ranks
+        rows, width = np.arange(len(parts)), parts.shape[1] - 1
+        parts = np.delete(parts, rows * (width + 1) + boundary)
+        part_at, rank_at = rows * width + boundary, rows * (width - 1) + boundary
+        ranks = np.delete(ranks, part_at)
+        parts[part_at] = self.id_of_rank.take(rank)
+        for step, has_neighbour in ((-1, boundary > 0), (0, boundary < width - 1)):
+            changed = np.flatnonzero(has_neighbour)
+            left = part_at.take(changed) + step
+            ranks[rank_at.take(changed) + step] = self._ranks(parts.take(left), parts.take(left + 1))
+        return parts.reshape(len(rows), width), ranks.reshape(len(rows), width - 1)
 
     def _merge_long_word(self, byte_parts: np.ndarray) -> list[int]:
         """The same merges in the same order, with the parts in a linked list and their ranks in a heap."""

@@ -66,6 +66,8 @@ class Lexicon:
         rare_words = words.take(rare)
         entries[rare] = len(self.words) + np.arange(len(rare))
         ids = pa.concat_arrays([self.subwords, _spell(rare_words, self.codec)]).take(entries)
+        # Arrow's pool would keep the memory of its hash table, which numpy cannot reuse.
+        pa.default_memory_pool().release_unused()
         return Reading(
             entries=entries,
             word_offsets=word_offsets,
@@ -250,12 +252,7 @@ def _train_partition(
 ) -> Iterator[pa.RecordBatch]:
     trainer, random, read = Trainer(network.weights, network.shape, LEARNING_RATE), np.random.default_rng(seed), 0
     for block in text_blocks(batches, BLOCK_BYTES):
-        windows = network.windows(lexicon.read(block["text"]).subwords)
-        order = random.permutation(len(windows.texts))
-        for batch in np.array_split(order, math.ceil(len(order) / BATCH_WINDOWS)):
-            targets = windows.targets[batch]
-            trainer.step(windows.inputs[batch], network.classes.take(targets), targets >= 0)
-        read += len(order)
+        read += _train_block(trainer, network.windows(lexicon.read(block["text"]).subwords), network.classes, random)
 
     cells = _flattened(trainer.weights)
     changed = np.flatnonzero(cells != _flattened(network.weights))
@@ -263,25 +260,36 @@ def _train_partition(
     yield pa.record_batch({"cell": changed, "value": values, "windows": np.full(len(changed), read)})
 
 
+def _train_block(trainer: Trainer, windows: Windows, classes: np.ndarray, random: np.random.Generator) -> int:
+    """Learn from each window once, in random order, and return their number."""
+    order = random.permutation(len(windows.texts))
+    for batch in np.array_split(order, math.ceil(len(order) / BATCH_WINDOWS)):
+        targets = windows.targets.take(batch, axis=0)
+        trainer.step(windows.inputs[batch], classes.take(targets), targets >= 0)
+    return len(order)
+
+
 def _score_batches(
     batches: Iterator[pa.RecordBatch], lexicon: Lexicon, network: SubwordModel
 ) -> Iterator[pa.RecordBatch]:
-    log_counts = np.append(np.log10(lexicon.counts + 1), 0)
-    for block in text_blocks(batches, BLOCK_BYTES):
-        reading = lexicon.read(block["text"])
-        words = np.diff(reading.word_offsets)
-        owners = np.repeat(np.arange(len(words)), words)
-        sums = np.bincount(owners, log_counts.take(reading.entries, mode="clip"), len(words))
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "n_tokens": words + 1,
-                "n_subwords": reading.subwords.value_lengths().to_numpy().astype(np.int64) + 1,
-                "score": network.log10_probabilities(reading.subwords),
-                "log_counts": sums.astype(np.float64),
-                "rare_words": reading.rare_words,
-            }
-        )
+    return (_score_block(block, lexicon, network) for block in text_blocks(batches, BLOCK_BYTES))
+
+
+def _score_block(block: pa.RecordBatch, lexicon: Lexicon, network: SubwordModel) -> pa.RecordBatch:
+    reading = lexicon.read(block["text"])
+    words = np.diff(reading.word_offsets)
+    log_counts = np.append(np.log10(lexicon.counts + 1), 0).take(reading.entries, mode="clip")
+    log_counts = np.bincount(np.repeat(np.arange(len(words)), words), log_counts, len(words))
+    return pa.record_batch(
+        {
+            "doc_id": block["doc_id"],
+            "n_tokens": words + 1,
+            "n_subwords": reading.subwords.value_lengths().to_numpy().astype(np.int64) + 1,
+            "score": network.log10_probabilities(reading.subwords),
+            "log_counts": log_counts.astype(np.float64),
+            "rare_words": reading.rare_words,
+        }
+    )
 
 
 def _flattened(weights: Weights) -> np.ndarray:

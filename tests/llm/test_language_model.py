@@ -33,6 +33,10 @@ def baseline(text: str | None, counts: Counter, smoothed_total: int) -> tuple:
     return len(tokens), sum(token in counts for token in tokens), pytest.approx(score, rel=1e-9, abs=1e-9)
 
 
+def exact_exp(scaled: np.ndarray) -> np.ndarray:
+    return np.exp(scaled / attention.BITS_PER_LOGIT)
+
+
 @pytest.fixture
 def weights():
     chance = np.random.default_rng(1)
@@ -67,12 +71,12 @@ def test_predictions_sum_to_one_and_ignore_later_tokens(weights):
 
 def test_the_quick_exponential_is_close():
     logits = np.linspace(-30, 30, 1001, dtype=np.float32)
-    ratios = quick_exp(logits.copy()) / np.exp(logits)
+    ratios = quick_exp(logits * attention.BITS_PER_LOGIT) / np.exp(logits)
     assert 0.999 < ratios.min() and ratios.max() < 1.062
 
 
 def test_gradients_equal_finite_differences(weights, monkeypatch):
-    monkeypatch.setattr(attention, "quick_exp", np.exp)
+    monkeypatch.setattr(attention, "quick_exp", exact_exp)
     chance = np.random.default_rng(2)
     inputs, classes = chance.integers(9, size=(3, 6)), chance.integers(5, size=(3, 4))
     counted = chance.random((3, 4)) < 0.8
@@ -85,11 +89,12 @@ def test_gradients_equal_finite_differences(weights, monkeypatch):
     gradients["embedding"] = np.array([gradients["embedding"][inputs == token].sum(axis=0) for token in range(9)])
     for name, values in weights.items():
         change = 1e-6 * chance.normal(size=values.shape)
-        assert (loss(name, change) - loss(name, -change)) / 2 == pytest.approx((gradients[name] * change).sum(), rel=1e-4)
+        difference = (loss(name, change) - loss(name, -change)) / 2
+        assert difference == pytest.approx((gradients[name] * change).sum(), rel=1e-4)
 
 
 def test_batched_scores_equal_a_loop_over_tokens(model, monkeypatch):
-    monkeypatch.setattr(attention, "quick_exp", np.exp)
+    monkeypatch.setattr(attention, "quick_exp", exact_exp)
     network, weights, shape = model.network, model.network.weights, model.network.shape
     subwords, end = model.lexicon.read(pa.array(["", "The", " ".join(prose(1, 30))])).subwords, len(network.classes) - 1
     for ids, found in zip(subwords.to_pylist(), network.log10_probabilities(subwords)):
