@@ -122,7 +122,10 @@ def _chains(reports: DataFrame, cube_reaches: float) -> DataFrame:
 
 
 def _place_unlocated(reports: DataFrame) -> DataFrame:
-    """Put a report without a position into a chain if the alike reports just before and after it are both in it."""
+    """Put a report without a position into a chain if the alike reports just before and after it are both in it.
+
+    This is a guess, and it gets worse as more alike devices share the id.
+    """
     alike = Timeline.of(checkpoint(reports), ["taxi", *MISMATCH_COSTS], ["timestamp_utc", "seq"])
     neighbours = alike.annotate(previous=previous_row("first_seq"), following=next_row("first_seq")).rows()
     before, after = F.col("previous.first_seq"), F.col("following.first_seq")

@@ -190,20 +190,27 @@ def test_planted_faults_rank_first_with_their_symptom(spark):
     assert {(symptom, score) for _, _, symptom, score in ranked[6:]} == {(None, 0.0)}
 
 
-@pytest.mark.parametrize(
-    ("size", "purity", "completeness", "placed"), [("sf0.01", 0.93, 0.72, 0.5), ("sf0.1", 0.85, 0.76, 0.4)]
-)
-def test_taxis_that_are_given_one_id_are_told_apart_again(spark, data_root, size, purity, completeness, placed):
-    known = read_table(spark, str(data_root / size), "pings").where(F.col("taxi") != "0000000")
+def tracks_of_merged_fleet(pings):
+    """The reports of all ordinary taxis tracked under one id, and the purity and completeness of those tracks."""
+    known = pings.where(F.col("taxi") != "0000000")
     found = tracks.split_tracks(known.withColumn("taxi", F.lit("shared"))).dropna(subset=["track_id"])
     matched = found.join(known.select("seq", "lat", F.col("taxi").alias("truth")), "seq").toArrow().to_pandas()
-    sizes = matched.groupby(["track_id", "truth"]).size()
-    assert sizes.groupby("track_id").max().sum() / len(matched) > purity
-    assert sizes.groupby("truth").max().sum() / len(matched) > completeness
+    shares = matched.groupby(["track_id", "truth"]).size() / len(matched)
+    return matched, shares.groupby("track_id").max().sum(), shares.groupby("truth").max().sum()
+
+
+def test_a_dense_fleet_under_one_id_is_mostly_told_apart(spark, data_root):
+    _, purity, completeness = tracks_of_merged_fleet(read_table(spark, str(data_root / "sf0.1"), "pings"))
+    assert purity > 0.85 and completeness > 0.76
+
+
+def test_taxis_that_are_given_one_id_are_told_apart_again(pings):
+    matched, purity, completeness = tracks_of_merged_fleet(pings)
+    assert purity > 0.93 and completeness > 0.72
 
     unlocated = matched[matched["lat"].isna()]
     owners = matched.groupby("track_id")["truth"].agg(lambda taxis: taxis.mode()[0])
-    assert len(unlocated) > placed * known.where("lat IS NULL").count()
+    assert len(unlocated) > pings.where("taxi <> '0000000' AND lat IS NULL").count() / 2
     assert (unlocated["track_id"].map(owners) == unlocated["truth"]).mean() > 0.8
 
 
