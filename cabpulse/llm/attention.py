@@ -28,6 +28,9 @@ BITS_OF_ONE = 127 << 23
 # Exponentials of logits within this bound neither overflow nor vanish in single precision.
 LOGIT_BOUND = 30.0
 
+# The query matrix learns this much more slowly than the rest, or attention saturates on one token and stays there.
+QUERY_PACE = 0.1
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -46,6 +49,8 @@ class Architecture:
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window:
             raise ValueError("The stride must be between 1 and the length of the window.")
+        if self.classes < 3:
+            raise ValueError("It takes three classes to end a text, open a word and continue one.")
 
     @property
     def overlap(self) -> int:
@@ -128,6 +133,10 @@ class ForwardPass:
         chosen = self.odds.take(self._cells(classes))
         return np.log(chosen / self.total_odds).reshape(classes.shape)
 
+    def log_probabilities_below(self, classes: int) -> np.ndarray:
+        """The natural logarithm of the joint probability of the first ``classes`` at each predicted position."""
+        return np.log(self.odds[:classes].sum(axis=0) / self.total_odds).reshape(-1, self.shape.stride)
+
     def gradients(self, classes: np.ndarray, counted: np.ndarray) -> Weights:
         """Gradients of the mean loss at the ``counted`` positions; that of the embedding is per input token.
 
@@ -186,7 +195,8 @@ class Trainer:
         embedding[tokens] = embedding.take(tokens, axis=0) - gradient
         for name, gradient in gradients.items():
             self.squares[name] += gradient * gradient
-            self.weights[name] -= self.learning_rate * gradient / np.sqrt(self.squares[name])
+            rate = self.learning_rate * (QUERY_PACE if name == "query" else 1)
+            self.weights[name] -= rate * gradient / np.sqrt(self.squares[name])
 
     def _sum_by_token(self, tokens: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct tokens, found without sorting, and the sum of the gradient rows of each."""

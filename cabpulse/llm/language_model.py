@@ -1,14 +1,16 @@
 """Scoring texts with a causal self-attention language model that is trained on the corpus itself.
 
 Texts are read as words between ASCII white space, with A to Z in lower case, and each word is spelled in
-subwords. The probability of a subword is that of its class, from the attention network, times its share of
-that class in the training texts (Goodman, 2001). A class is a range of the alphabetically sorted subwords.
+subwords. The attention network predicts the class of every subword (``subword_model``). A network that is
+small enough for CPUs cannot memorise a vocabulary, so once it has predicted the class that a word opens with,
+its probability for the rest is blended with the word's count in training, by absolute discounting (Ney, Essen
+and Kneser, 1994). The probabilities of all possible texts still add up to no more than one.
 
 Training makes one pass over every token. In each of a few phases, all partitions start from the same
 weights and learn from their own texts, and Spark averages the results. No text is shuffled for this.
 
-A word-frequency model is scored alongside, as a baseline. Its vocabulary grows with the corpus and stays a
-table: tasks get a bounded list of the frequent words, and only the rare ones are joined.
+The word counts, which alone give a baseline score, grow with the corpus and stay a table: tasks get a bounded
+list of the frequent words, and only the rare ones are joined.
 """
 
 from __future__ import annotations
@@ -25,10 +27,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabpulse.llm.attention import Architecture, ForwardPass, Trainer, Weights, Windows, cut_windows, initial_weights
+from cabpulse.llm.attention import Architecture, Trainer, Weights, Windows
 from cabpulse.llm.bpe import BytePairCodec
+from cabpulse.llm.subword_model import BATCH_WINDOWS, DISCOUNT, SubwordCounts, SubwordModel, untrained_model
 from cabpulse.llm.texts import list_array, split_words, text_blocks, texts_of
-from cabpulse.operators.skew import salted_join
+from cabpulse.operators.skew import find_hot_keys, salted_join
 from cabpulse.session import measured
 
 # Every text ends in this token. No real word is empty.
@@ -37,15 +40,14 @@ END = ""
 FREQUENT_WORDS = 500_000
 FREQUENT_WORD_BYTES = 32
 BLOCK_BYTES = 8 << 20
-BATCH_WINDOWS = 256
 LEARNING_RATE = 0.3
-SUBWORD_PSEUDO_COUNT = 0.1
 
 # The shares of the texts in each phase. The first are short, so that the copies agree before they drift apart.
 PHASE_SHARES = (1, 3, 12)
 
 PARTLY_SCORED = """
-    doc_id bigint, n_tokens bigint, n_subwords bigint, score double, log_counts double, rare_words array<string>
+    doc_id bigint, n_tokens bigint, n_subwords bigint, n_rare bigint, score double, log_counts double,
+    rare_words array<string>, rare_guesses array<float>
 """
 
 
@@ -71,50 +73,26 @@ class Lexicon:
         return Reading(
             entries=entries,
             word_offsets=word_offsets,
+            rare=rare,
             rare_words=list_array(rare.searchsorted(word_offsets), rare_words),
-            subwords=list_array(ids.offsets.to_numpy()[word_offsets], ids.values),
+            spellings=list_array(word_offsets, ids),
         )
 
 
 @dataclass(frozen=True)
 class Reading:
-    """Some texts as words. ``entries`` is each word's place in the lexicon, or beyond it for a rare word."""
+    """Some texts as words. ``entries`` is each word's place in the lexicon, or beyond it for a ``rare`` one."""
 
     entries: np.ndarray
     word_offsets: np.ndarray
+    rare: np.ndarray
     rare_words: pa.ListArray
-    subwords: pa.ListArray
-
-
-@dataclass(frozen=True)
-class SubwordModel:
-    """The network, and by subword id its class and its log share of that class. The last id ends a text."""
-
-    shape: Architecture
-    weights: Weights
-    classes: np.ndarray
-    log_shares: np.ndarray
-
-    def windows(self, subwords: pa.ListArray) -> Windows:
-        """The overlapping windows in which each subword, and each text's end, is a target exactly once."""
-        return cut_windows(subwords.values.to_numpy(), subwords.offsets.to_numpy(), len(self.classes) - 1, self.shape)
-
-    def log10_probabilities(self, subwords: pa.ListArray) -> np.ndarray:
-        """The log10 probability of each list of subwords, its end included."""
-        windows = self.windows(subwords)
-        sums = np.empty(len(windows.texts))
-        for start in range(0, len(sums), BATCH_WINDOWS):
-            batch = slice(start, start + BATCH_WINDOWS)
-            targets = windows.targets[batch].astype(np.int64)
-            network = ForwardPass(self.weights, self.shape, windows.inputs[batch])
-            logs = network.log_probabilities(self.classes[targets]) + self.log_shares[targets]
-            sums[batch] = np.einsum("wt,wt->w", logs, targets >= 0)
-        return np.bincount(windows.texts, sums, len(subwords)) / math.log(10)
+    spellings: pa.ListArray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The subword model, and the baseline's ``word_counts`` with the totals of all and of distinct tokens."""
+    """The subword model, and the ``word_counts`` with the totals of all and of distinct tokens."""
 
     lexicon: Lexicon
     network: SubwordModel
@@ -154,10 +132,11 @@ def train_language_model(
     lexicon = Lexicon(codec, words, entries["n"].to_numpy(), _spell(words, codec))
 
     documents = sum(band.ends or 0 for band in bands)
-    subword_counts = np.append(_count_subwords(word_counts.where(~is_end), codec), documents)
-    network = _untrained(subword_counts, codec, shape, seed)
+    network = untrained_model(_count_subwords(word_counts.where(~is_end), codec, documents), codec, shape, seed)
     lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(sum(PHASE_SHARES)))
     for first, last in pairwise(accumulate(PHASE_SHARES, initial=0)):
+        if first:
+            network = network.regrouped()
         network = _train_phase(texts.where(lot.between(first, last - 1)).select("text"), lexicon, network, seed)
     tokens, distinct_tokens = sum(band.tokens for band in bands), sum(band.words for band in bands)
     return LanguageModel(lexicon, network, word_counts, documents, tokens, distinct_tokens)
@@ -177,21 +156,28 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = texts_of(docs).mapInArrow(scorer, PARTLY_SCORED)
     scored = measured(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = salted_join(scored.select("row", F.explode("rare_words").alias("word")), model.word_counts, ["word"])
-    known = rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(rare.n + 1)).alias("rare_logs"))
-    whole = scored.withColumn("rare_words", F.size("rare_words")).join(known, "row", "left")
-    whole = whole.fillna(0, ["rare_known", "rare_logs"])
+    # So far every rare word is scored as if it were new. Those that occur in training now add their counts.
+    uses = F.inline(F.arrays_zip("rare_words", "rare_guesses")).alias("word", "guess")
+    hot_words = find_hot_keys(scored.select(F.explode("rare_words").alias("word")), ["word"])
+    rare = salted_join(scored.select("row", uses), model.word_counts, hot_words)
+    known = rare.groupBy("row").agg(
+        F.count("*").alias("rare_known"),
+        F.sum(F.log10(rare.n + 1)).alias("rare_logs"),
+        F.sum(F.log(rare.n - DISCOUNT + F.exp("guess")) - rare.guess).alias("rare_gain"),
+    )
+    whole = scored.join(known, "row", "left").fillna(0, ["rare_known", "rare_logs", "rare_gain"])
 
-    unknown = F.col("rare_words") - F.col("rare_known") + int(model.documents == 0)
+    score = F.col("score") + F.col("rare_gain") / math.log(10)
+    unknown = F.col("n_rare") - F.col("rare_known") + int(model.documents == 0)
     log_counts = F.col("log_counts") + F.col("rare_logs") + math.log10(model.documents + 1)
     return whole.select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - unknown).alias("n_known"),
         (log_counts - F.col("n_tokens") * math.log10(model.tokens + model.distinct_tokens + 1)).alias("base_score"),
-        "score",
+        score.alias("score"),
         "n_subwords",
-        F.pow(10.0, -F.col("score") / F.col("n_subwords")).alias("perplexity"),
+        F.pow(10.0, -score / F.col("n_subwords")).alias("perplexity"),
     )
 
 
@@ -207,31 +193,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [END], "n": [block.num_rows]})
 
 
-def _count_subwords(word_counts: DataFrame, codec: BytePairCodec) -> np.ndarray:
-    """How often each subword occurs in the corpus, spelling each distinct word once."""
+def _count_subwords(word_counts: DataFrame, codec: BytePairCodec, documents: int) -> SubwordCounts:
+    """Count every subword by spelling each distinct word once. The end of a text occurs once per document."""
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(codec.size)
+        in_texts, in_words = np.zeros((2, codec.size))
         for batch in batches:
             ids = _spell(batch["word"], codec)
             repeats = np.repeat(batch["n"].to_numpy(), ids.value_lengths().to_numpy())
-            totals += np.bincount(ids.values.to_numpy(), repeats, codec.size)
-        yield pa.record_batch({"id": np.flatnonzero(totals), "n": totals[totals > 0]})
-
-    found = word_counts.mapInArrow(count_partition, "id bigint, n double").groupBy("id").agg(F.sum("n")).toArrow()
-    return np.bincount(found[0].to_numpy(), found[1].to_numpy(), codec.size)
-
+            in_texts += np.bincount(ids.values.to_numpy(), repeats, codec.size)
+            in_words += np.bincount(ids.values.to_numpy(), minlength=codec.size)
+        seen = np.flatnonzero(in_words)
+        yield pa.record_batch({"id": seen, "in_texts": in_texts[seen], "in_words": in_words[seen]})
 
-def _untrained(counts: np.ndarray, codec: BytePairCodec, shape: Architecture, seed: int) -> SubwordModel:
-    """Cut the sorted subwords into classes of about equal frequency, and start the network at those frequencies."""
-    shares = (counts + SUBWORD_PSEUDO_COUNT) / (counts + SUBWORD_PSEUDO_COUNT).sum()
-    order = np.append(pc.sort_indices(codec.token_bytes).to_numpy().astype(np.int64), codec.size)
-    middles = np.cumsum(shares[order]) - shares[order] / 2
-    classes = np.empty(len(counts), np.int64)
-    classes[order] = np.unique(np.floor(middles * shape.classes), return_inverse=True)[1]
-    class_shares = np.bincount(classes, shares)
-    weights = initial_weights(shape, len(counts), class_shares, seed)
-    return SubwordModel(shape, weights, classes, np.log(shares / class_shares[classes]))
+    counted = word_counts.mapInArrow(count_partition, "id bigint, in_texts double, in_words double")
+    ids, *totals = (column.to_numpy() for column in counted.groupBy("id").sum("in_texts", "in_words").toArrow())
+    return SubwordCounts(*(np.append(np.bincount(ids, total, codec.size), documents) for total in totals))
 
 
 def _train_phase(texts: DataFrame, lexicon: Lexicon, network: SubwordModel, seed: int) -> SubwordModel:
@@ -252,7 +229,7 @@ def _train_partition(
 ) -> Iterator[pa.RecordBatch]:
     trainer, random, read = Trainer(network.weights, network.shape, LEARNING_RATE), np.random.default_rng(seed), 0
     for block in text_blocks(batches, BLOCK_BYTES):
-        read += _train_block(trainer, network.windows(lexicon.read(block["text"]).subwords), network.classes, random)
+        read += _train_block(trainer, network.windows(lexicon.read(block["text"]).spellings), network.classes, random)
 
     cells = _flattened(trainer.weights)
     changed = np.flatnonzero(cells != _flattened(network.weights))
@@ -278,16 +255,19 @@ def _score_batches(
 def _score_block(block: pa.RecordBatch, lexicon: Lexicon, network: SubwordModel) -> pa.RecordBatch:
     reading = lexicon.read(block["text"])
     words = np.diff(reading.word_offsets)
-    log_counts = np.append(np.log10(lexicon.counts + 1), 0).take(reading.entries, mode="clip")
-    log_counts = np.bincount(np.repeat(np.arange(len(words)), words), log_counts, len(words))
+    owners = np.repeat(np.arange(len(words)), words)
+    counts = np.append(lexicon.counts, 0).take(reading.entries, mode="clip")
+    scores = network.score(reading.spellings, counts)
     return pa.record_batch(
         {
             "doc_id": block["doc_id"],
             "n_tokens": words + 1,
-            "n_subwords": reading.subwords.value_lengths().to_numpy().astype(np.int64) + 1,
-            "score": network.log10_probabilities(reading.subwords),
-            "log_counts": log_counts.astype(np.float64),
+            "n_subwords": scores.n_subwords,
+            "n_rare": reading.rare_words.value_lengths().cast(pa.int64()),
+            "score": (np.bincount(owners, scores.words, len(words)) + scores.ends) / math.log(10),
+            "log_counts": np.bincount(owners, np.log10(counts + 1), len(words)).astype(np.float64),
             "rare_words": reading.rare_words,
+            "rare_guesses": list_array(reading.rare_words.offsets.to_numpy(), scores.guesses[reading.rare]),
         }
     )
 

@@ -17,6 +17,7 @@ from cabpulse.llm import attention
 from cabpulse.llm.attention import Architecture, ForwardPass, cut_windows, initial_weights, quick_exp
 from cabpulse.llm.language_model import score_documents, train_language_model
 from cabpulse.llm.queries import language_model_scores
+from cabpulse.llm.subword_model import DISCOUNT, SUBWORD_PSEUDO_COUNT
 from cabpulse.llm.texts import offsets_of
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
@@ -33,6 +34,13 @@ def baseline(text: str | None, counts: Counter, smoothed_total: int) -> tuple:
     return len(tokens), sum(token in counts for token in tokens), pytest.approx(score, rel=1e-9, abs=1e-9)
 
 
+def local_scores(model, texts: list[str]) -> np.ndarray:
+    reading = model.lexicon.read(pa.array(texts))
+    counts = np.append(model.lexicon.counts, 0).take(reading.entries, mode="clip")
+    scores = model.network.score(reading.spellings, counts)
+    return (np.diff(np.append(0, scores.words.cumsum())[reading.word_offsets]) + scores.ends) / math.log(10)
+
+
 def exact_exp(scaled: np.ndarray) -> np.ndarray:
     return np.exp(scaled / attention.BITS_PER_LOGIT)
 
@@ -93,19 +101,64 @@ def test_gradients_equal_finite_differences(weights, monkeypatch):
         assert difference == pytest.approx((gradients[name] * change).sum(), rel=1e-4)
 
 
+def class_probabilities(network, ids: list[int]) -> list[np.ndarray]:
+    """What the network predicts before each subword of a text, and after its last."""
+    weights, shape, predicted = network.weights, network.shape, []
+    padded = [len(network.classes) - 1] * (shape.overlap + 1) + ids
+    for place in range(len(ids) + 1):
+        context = weights["embedding"][padded[place - place % shape.stride : place + shape.overlap + 1]][::-1]
+        odds = np.exp(context @ (context[0] @ weights["query"]) + weights["distance_bias"][: len(context)])
+        logits = weights["output"] @ np.append(context[0], odds @ context / odds.sum()) + weights["output_bias"]
+        predicted.append(np.exp(logits.astype(np.float64)) / np.exp(logits).sum())
+    return predicted
+
+
 def test_batched_scores_equal_a_loop_over_tokens(model, monkeypatch):
     monkeypatch.setattr(attention, "quick_exp", exact_exp)
-    network, weights, shape = model.network, model.network.weights, model.network.shape
-    subwords, end = model.lexicon.read(pa.array(["", "The", " ".join(prose(1, 30))])).subwords, len(network.classes) - 1
-    for ids, found in zip(subwords.to_pylist(), network.log10_probabilities(subwords)):
-        expected, padded = 0.0, [end] * (shape.overlap + 1) + ids
-        for place, target in enumerate([*ids, end]):
-            context = weights["embedding"][padded[place - place % shape.stride : place + shape.overlap + 1]][::-1]
-            odds = np.exp(context @ (context[0] @ weights["query"]) + weights["distance_bias"][: len(context)])
-            logits = weights["output"] @ np.append(context[0], odds @ context / odds.sum()) + weights["output_bias"]
-            expected += logits[network.classes[target]] - np.log(np.exp(logits).sum()) + network.log_shares[target]
-        assert found == pytest.approx(expected / math.log(10), rel=1e-4)
-    assert np.bincount(network.classes, np.exp(network.log_shares)) == pytest.approx(1)
+    texts = ["", "The", "the " * 12, " of the ".join(prose(1, 30))]
+    network, counts = model.network, dict(model.word_counts.collect())
+    classes, shares = network.classes, np.exp(network.log_shares)
+    assert np.bincount(classes, shares) == pytest.approx(1)
+
+    spellings = model.lexicon.read(pa.array(texts)).spellings.to_pylist()
+    for text, words, found in zip(texts, spellings, local_scores(model, texts)):
+        predicted = class_probabilities(network, sum(words, []))
+        stops, place, expected = [row[: network.opening_classes].sum() for row in predicted], 0, 0.0
+        for word, ids in zip(text.lower().split(), words):
+            opened = predicted[place][classes[ids[0]]]
+            spelled = math.prod(row[classes[i]] * shares[i] for row, i in zip(predicted[place:], ids)) / opened
+            tokens, distinct = (uses[classes == classes[ids[0]]].sum() for uses in network.counts)
+            guess = (1 + DISCOUNT * distinct) * spelled * stops[place + len(ids)]
+            blended = (max(counts.get(word, 0) - DISCOUNT, 0) + guess) / (1 + tokens)
+            expected, place = expected + math.log10(opened / stops[place] * blended), place + len(ids)
+        assert found == pytest.approx(expected + math.log10(predicted[-1][0] / stops[-1]), rel=1e-4)
+
+
+def test_probabilities_of_the_first_word_add_up_to_no_more_than_one(model):
+    reading = model.lexicon.read(pa.array(sorted({*model.lexicon.words.to_pylist(), *prose(1, 20_000)} - {""})))
+    counts = np.append(model.lexicon.counts, 0).take(reading.entries, mode="clip")
+    assert 0.8 < np.exp(model.network.score(reading.spellings, counts).words).sum() < 1
+
+
+def test_regrouping_keeps_ends_openings_and_continuations_apart(model, codec):
+    network = model.network.regrouped()
+    opens = [token.startswith(b" ") for token in codec.token_bytes.to_pylist()]
+    assert (network.classes[:-1] < network.opening_classes).tolist() == opens
+    assert np.flatnonzero(network.classes == 0).tolist() == [codec.size]
+
+
+def test_known_words_of_unseen_texts_are_predicted_better_than_by_frequency(spark, model, corpus):
+    known = set(model.lexicon.words.to_pylist())
+    texts = [" ".join(word for word in doc["text"].lower().split() if word in known) for doc in corpus[800:]]
+    rows = score_documents(documents(spark, texts), model).collect()
+    assert sum(row.score - row.base_score for row in rows) > 0.1 * sum(row.n_tokens for row in rows)
+
+
+def test_scores_do_not_depend_on_which_words_are_joined(spark, model, corpus):
+    docs, lexicon = documents(spark, [doc["text"] for doc in corpus[650:750]]), model.lexicon
+    short = replace(lexicon, words=lexicon.words[:50], counts=lexicon.counts[:50], subwords=lexicon.subwords[:50])
+    listed, joined = (by_id(score_documents(docs, replace(model, lexicon=each))) for each in (lexicon, short))
+    assert [joined[i].score for i in listed] == pytest.approx([row.score for row in listed.values()], rel=1e-9)
 
 
 def test_training_helps_on_unseen_texts_and_not_on_scrambled_ones(spark, model, corpus):
@@ -116,13 +169,17 @@ def test_training_helps_on_unseen_texts_and_not_on_scrambled_ones(spark, model,
 
     def total(**changed):
         network = replace(model.network, weights=model.network.weights | changed)
-        return network.log10_probabilities(model.lexicon.read(pa.array(texts)).subwords).sum()
+        return local_scores(replace(model, network=network), texts).sum()
 
     output = model.network.weights["output"]
     without_attention = output * (np.arange(output.shape[1]) < model.network.shape.width)
     assert total() == pytest.approx(sum(found[i].score for i in range(len(texts))), rel=1e-5)
     assert total() > total(output=without_attention)
-    assert total() > 0.9 * total(output=0 * output)
+    assert total() > 0.95 * total(output=0 * output)
+
+    uses = model.network.counts.in_texts + SUBWORD_PSEUDO_COUNT
+    subwords = model.lexicon.read(pa.array(texts)).spellings.values.values.to_numpy()
+    assert total() > 0.9 * np.log10(uses / uses.sum())[subwords].sum()
 
 
 def test_the_baseline_of_the_sample_corpus(spark, corpus_dir, corpus):
