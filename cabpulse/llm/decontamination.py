@@ -17,12 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabpulse.llm.sieve import look_up, sift
-from cabpulse.llm.texts import computed_once, document_key, whole_text
+from cabpulse.llm.texts import computed_once, document_key, hashed_words, whole_text
 from cabpulse.operators.skew import salted_join
 from cabpulse.session import measured
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
-
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "#"]
@@ -100,19 +98,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= rule.min_item_words)
+    items = benchmark.select("item_id", hashed_words().alias("words")).where(F.size("words") >= rule.min_item_words)
     items = items.groupBy("words").agg(F.min("item_id").alias("item_id"))
     items = measured(items.withColumn("item", F.monotonically_increasing_id()))
     item_seeds = measured(_seeds(items, "item", rule).withColumnRenamed("position", "item_position"))
 
     texts = docs.select(document_key().alias("key"), whole_text())
-    seeds, _ = sift(_seeds(texts.select("key", _words().alias("words")), "key", rule), item_seeds, "seed")
+    seeds, _ = sift(_seeds(texts.select("key", hashed_words().alias("words")), "key", rule), item_seeds, "seed")
     hits = salted_join(measured(seeds), item_seeds, ["seed"])
     alignments = hits.groupBy("key", "item", (F.col("position") - F.col("item_position")).alias("shift"))
     alignments = measured(alignments.agg(F.min("item_position").alias("low"), F.max("item_position").alias("high")))
 
     suspects, _ = sift(texts, alignments, "key")
-    suspects = suspects.dropDuplicates(["key"]).select("key", _words().alias("words"))
+    suspects = suspects.dropDuplicates(["key"]).select("key", hashed_words().alias("words"))
     return _verified(alignments.join(suspects, "key"), items, rule)
 
 
@@ -158,11 +156,6 @@ def _verified(alignments: DataFrame, items: DataFrame, rule: OverlapRule) -> Dat
     )
 
 
-def _words() -> Column:
-    """The words of ``text``, each as a 64-bit hash."""
-    return F.transform(F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0), lambda word: F.xxhash64(word))
-
-
 def _seeds(rows: DataFrame, owner: str, rule: OverlapRule) -> DataFrame:
     """The ``seed`` of every mask at every ``position`` of ``words`` where it fits."""
     masks = rows.select(owner, "words", F.posexplode(F.lit([len(mask) for mask in rule.masks])).alias("mask", "span"))

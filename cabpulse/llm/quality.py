@@ -5,7 +5,10 @@ document's neighbours: the share of good documents under its path, shrunk toward
 shrunk towards that of the corpus. How hard each level shrinks is estimated from how much its groups really
 differ, so a site with few documents says little and one with many says a lot.
 
-Texts are read once and never shuffled. Sites are summed before each shuffle, and hot ones are joined salted.
+A well-made text can still be abusive. Where the labels say so, the same hierarchy judges that too, from the
+evidence of ``marker_words``.
+
+No text is shuffled but the labelled ones. Sites are summed before each shuffle, and hot ones are salted.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabpulse.llm.texts import bytes_of, list_array, split_words, text_blocks, whole_text
+from cabpulse.llm.marker_words import with_marker_features
+from cabpulse.llm.texts import bytes_of, document_key, list_array, split_words, text_blocks, whole_text
 from cabpulse.operators.skew import salted_join
 from cabpulse.session import measured
 
@@ -48,14 +52,14 @@ CHARACTER_KINDS = (
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A logistic model of the text features, and the log odds of a good label among its training rows."""
+    """A logistic model of the text features, and the log odds of a positive label among its training rows."""
 
     weights: tuple[float, ...] = ()
     intercept: float = 0.0
     base_log_odds: float = 0.0
 
     def log_odds(self, features: Column) -> Column:
-        """The log odds that a text with these features is good."""
+        """The log odds that a text with these features has the label."""
         return sum((weight * features[place] for place, weight in enumerate(self.weights)), F.lit(self.intercept))
 
 
@@ -72,51 +76,56 @@ def classify_quality(
     path: Column,
     threshold: float = 0.5,
     max_training_rows: int = MAX_TRAINING_ROWS,
+    max_toxicity: float = 0.5,
 ) -> DataFrame:
-    """Return for every row ``doc_id``, ``host``, ``path``, four probabilities of being good, and ``keep``.
+    """Return for every row ``doc_id``, ``host``, ``path``, five probabilities, and ``keep``.
 
-    - ``text_score``: by the text alone.
+    - ``text_score``: of being good, by the text alone.
     - ``host_prior`` and ``path_prior``: by the other documents of its host and path, whose labels count where
       they have one and whose text scores count otherwise. A document is never evidence for its own prior.
-    - ``score``: the path's prior updated by the text. ``keep`` is whether it reaches ``threshold``.
-
-    ``labels`` has ``doc_id`` and ``quality``, 0 or 1. Null labels are ignored and repeated ones averaged. The
-    classifier is fitted on at most ``max_training_rows`` labelled rows, chosen by hash; all priors cover every
-    document. Without labels every probability is one half. A null text is empty, a null host or path is a group
-    of its own, and repeated rows each count. Other columns are left out.
+    - ``score``: the path's prior updated by the text.
+    - ``toxicity``: of being toxic, found like ``score``. It is 0 if no document is labelled toxic.
+    - ``keep``: whether ``score`` reaches ``threshold`` and ``toxicity`` does not exceed ``max_toxicity``.
+
+    ``labels`` has ``doc_id``, ``quality`` and optionally ``toxic``, both 0 or 1. Null labels are ignored and
+    repeated ones averaged. Each classifier is fitted on at most ``max_training_rows`` labelled rows, chosen by
+    hash; all priors cover every document. Without labels a document is as likely good as not. A null text is
+    empty, a null host or path is a group of its own, and repeated rows each count. Other columns are left out.
     """
     site = [column.cast("string").alias(name) for name, column in (("host", host), ("path", path))]
-    texts = docs.select(F.col("doc_id").cast("bigint"), *site, whole_text())
-    described = texts.mapInArrow(_describe_batches, "doc_id bigint, host string, path string, features array<double>")
-    known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
-    rows = measured(described.join(measured(known), "doc_id", "left"))
-
-    classifier = _fit_classifier(rows.where(F.col("label").isNotNull()), max_training_rows)
-    log_odds = classifier.log_odds(F.col("features"))
-    judged = rows.select(
-        "doc_id",
-        F.struct("host", "path").alias("site"),
-        log_odds.alias("log_odds"),
-        F.coalesce("label", _probability(log_odds)).alias("good"),
+    texts = docs.select(document_key().alias("key"), *site, whole_text())
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, host string, path string, features array<double>"
+    described = texts.mapInArrow(_describe_batches, schema).withColumn("doc_id", F.col("key.doc_id"))
+    known = labels.groupBy("doc_id").agg(
+        F.avg(F.col("quality").cast("double")).alias("quality"),
+        F.avg((F.col("toxic") if "toxic" in labels.columns else F.lit(None)).cast("double")).alias("toxic"),
     )
+    rows = measured(described.join(measured(known), "doc_id", "left").withColumn("site", F.struct("host", "path")))
 
-    placed = _with_priors(judged)
-    prior = F.col("path_prior")
-    score = _probability(F.col("log_odds") - classifier.base_log_odds + F.log(prior / (1 - prior)))
-    return placed.select(
-        "doc_id",
-        "site.*",
-        _probability(F.col("log_odds")).alias("text_score"),
-        "host_prior",
-        "path_prior",
-        score.alias("score"),
-        (score >= threshold).alias("keep"),
-    )
+    rated = _judge(rows.withColumnRenamed("quality", "label"), max_training_rows)
+    probabilities = F.struct("text_score", "host_prior", "path_prior", "score").alias("rating")
+    rated = rated.select("key", "doc_id", "site", probabilities, F.col("toxic").alias("label"))
+    if rows.where(F.col("toxic") > 0).isEmpty():
+        screened = rated.withColumn("score", F.lit(0.0))
+    else:
+        screened = _judge(measured(with_marker_features(measured(rated), texts)), max_training_rows)
+    keep = (F.col("rating.score") >= threshold) & (F.col("score") <= max_toxicity)
+    return screened.select("doc_id", "site.*", "rating.*", F.col("score").alias("toxicity"), keep.alias("keep"))
+
+
+def _judge(rows: DataFrame, max_training_rows: int) -> DataFrame:
+    """Add how likely each row's ``label`` is 1: by its ``features``, by its ``site``, and as ``score`` by both."""
+    classifier = _fit_classifier(rows.where(F.col("label").isNotNull()), max_training_rows)
+    judged = rows.withColumn("log_odds", classifier.log_odds(F.col("features"))).drop("features")
+    judged = judged.withColumn("text_score", _probability(F.col("log_odds")))
+    placed = _with_priors(judged.withColumn("belief", F.coalesce("label", "text_score")))
+    evidence, prior = F.col("log_odds") - classifier.base_log_odds, F.col("path_prior")
+    return placed.withColumn("score", _probability(evidence + F.log(prior / (1 - prior))))
 
 
 def _with_priors(judged: DataFrame) -> DataFrame:
     """Add each row's beta-binomial posterior means: of its host without its path, and of its path without itself."""
-    paths = measured(judged.groupBy("site").agg(F.count("*").alias("n"), F.sum("good").alias("total")))
+    paths = measured(judged.groupBy("site").agg(F.count("*").alias("n"), F.sum("belief").alias("total")))
     paths = paths.withColumn("host", F.struct("site.host"))
     hosts = measured(paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("total").alias("host_total")))
     n, total = hosts.agg(F.sum("host_n"), F.sum("host_total")).first()
@@ -128,7 +137,7 @@ def _with_priors(judged: DataFrame) -> DataFrame:
     paths = measured(paths.select("site", "n", "total", "host_prior"))
 
     path_strength = _prior_strength(paths, F.col("n"), F.col("total"), F.col("host_prior"))
-    path_prior = _shrunk(F.col("n") - 1, F.col("total") - F.col("good"), F.col("host_prior"), path_strength)
+    path_prior = _shrunk(F.col("n") - 1, F.col("total") - F.col("belief"), F.col("host_prior"), path_strength)
     return salted_join(judged, paths, ["site"]).withColumn("path_prior", path_prior)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
+WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def whole_text() -> Column:
@@ -19,6 +20,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
+def hashed_words() -> Column:
+    """The lower-case runs of letters and digits in ``text``, each as a 64-bit hash."""
+    return F.transform(F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0), lambda word: F.xxhash64(word))
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column of ``docs`` can clash with a working name."""
     return docs.select(F.col("doc_id").cast("bigint"), whole_text())

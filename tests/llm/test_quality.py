@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabpulse.llm.quality import classify_quality, site_of
 from cabpulse.llm.queries import document_quality
 from cabpulse.llm.tables import read_corpus_table
-from tests.llm.support import ODD_TEXTS, by_id, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import frame
 
 
@@ -21,7 +21,7 @@ def classify(spark, docs, labels):
 @pytest.mark.parametrize("max_training_rows", [150, 100_000])
 def test_held_out_accuracy(spark, corpus_dir, max_training_rows):
     docs, labels = (read_corpus_table(spark, corpus_dir, name) for name in ("documents", "labels"))
-    known = labels.where("doc_id % 2 = 0")
+    known = labels.where("doc_id % 2 = 0").drop("toxic")
     found = by_id(classify_quality(docs, known, F.col("source"), F.col("lang"), max_training_rows=max_training_rows))
     unseen = labels.where("doc_id % 2 = 1").collect()
     for quality, least in ((1, 0.98), (0, 0.85)):
@@ -29,6 +29,28 @@ def test_held_out_accuracy(spark, corpus_dir, max_training_rows):
         assert sum(right) >= least * len(right)
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, data_root):
+    docs, labels = (read_corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    found = by_id(classify_quality(docs, labels.where("doc_id % 2 = 0"), F.col("source"), F.col("lang")))
+    unseen = labels.where("doc_id % 2 = 1 and quality = 1").collect()
+    for toxic, least in ((0, 0.99), (1, 0.9)):
+        right = [found[label.doc_id].keep != toxic for label in unseen if label.toxic == toxic]
+        assert sum(right) >= least * len(right)
+
+
+def test_markers_are_learned_from_different_texts_and_not_from_copies(spark, small_pieces):
+    """The insult is made up. The last texts have no label, and one shares half the words of a much copied text."""
+    clean, rude = (" ".join(prose(i, 40)) for i in range(60)), [" ".join(prose(i, 40)) for i in range(60, 80)]
+    labelled = [*((text, 0) for text in clean), *((f"{text} Snerp!", 1) for text in rude + rude[:1] * 30)]
+    texts = [*(text for text, _ in labelled), "what a snerp", rude[0][:120], *ODD_TEXTS]
+    docs = documents(spark, [*texts, None], [*range(len(texts)), None])
+    labels = [*((i, 1, toxic) for i, (_, toxic) in enumerate(labelled)), (0, 1, None), (None, None, 1)]
+    labels = with_clashes(frame(spark, "doc_id bigint, quality int, toxic int", labels))
+    found = by_id(classify_quality(docs, labels, F.lit(None), F.lit(None)))
+    assert {i for i, row in found.items() if row.toxicity > 0.5} == set(range(60, len(labelled) + 1))
+    assert found[0].keep and not found[len(labelled)].keep
+
+
 def test_the_query_rates_every_document(spark, corpus_dir, corpus):
     found = by_id(document_quality(spark, corpus_dir))
     assert len(found) == len(corpus) and all(0 <= row.score <= 1 for row in found.values())
@@ -68,8 +90,8 @@ def test_odd_rows_and_labels(spark, labels):
     docs = [(i, [None, "not a url", "http://a.test"][i % 3], text) for i, text in enumerate(texts)]
     rows = classify(spark, [*docs, docs[3], (None, None, None)], labels).collect()
     assert len(rows) == len(docs) + 2
-    assert all(0 <= value <= 1 for row in rows for value in row[3:7])
-    assert labels or {row[3:] for row in rows} == {(0.5, 0.5, 0.5, 0.5, True)}
+    assert all(0 <= value <= 1 for row in rows for value in row[3:8])
+    assert labels or {row[3:] for row in rows} == {(0.5, 0.5, 0.5, 0.5, 0.0, True)}
 
 
 def test_an_empty_table(spark):
