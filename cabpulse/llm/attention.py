@@ -31,6 +31,8 @@ LOGIT_BOUND = 30.0
 # The query matrix learns this much more slowly than the rest, or attention saturates on one token and stays there.
 QUERY_PACE = 0.1
 
+STRIP_COLUMNS = 512
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -85,7 +87,7 @@ def cut_windows(ids: np.ndarray, offsets: np.ndarray, boundary_id: int, shape: A
     texts, numbers = runs(counts)
     spans = sliding_window_view(padded, shape.window + 1)[starts[texts] + numbers * shape.stride]
     is_target = np.arange(shape.stride) <= (lengths[texts] - numbers * shape.stride)[:, None]
-    return Windows(texts, spans[:, :-1], np.where(is_target, spans[:, lead:], -1))
+    return Windows(texts, spans[:, :-1].copy(), np.where(is_target, spans[:, lead:], -1))
 
 
 def initial_weights(shape: Architecture, vocabulary: int, class_shares: np.ndarray, seed: int) -> Weights:
@@ -117,7 +119,7 @@ class ForwardPass:
         self.keys = np.ascontiguousarray(self.context.transpose(0, 2, 1))
         self.attention = quick_exp(self.queries @ self.keys)
         self.attention *= np.append(np.exp(weights["distance_bias"]), np.float32(0))[shape.distances]
-        self.scale = 1 / np.einsum("wqk->wq", self.attention).ravel()
+        self.scale = 1 / (self.attention.reshape(-1, shape.window) @ np.ones(shape.window, np.float32))
 
         # From here on positions are columns, so that sums over features and classes run along long rows.
         self.features = np.empty((2 * width + 1, len(self.own)), self.own.dtype)
@@ -125,7 +127,7 @@ class ForwardPass:
         self.attended = self.features[width:-1]
         np.multiply((self.attention @ self.context).reshape(-1, width).T, self.scale, out=self.attended)
         output = np.column_stack([weights["output"], weights["output_bias"]])
-        self.odds = quick_exp(output * BITS_PER_LOGIT @ self.features)
+        self.odds = quick_exp(_product(output * BITS_PER_LOGIT, self.features))
         self.total_odds = self.odds.sum(axis=0)
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
@@ -147,7 +149,7 @@ class ForwardPass:
         errors, share = self.odds, counted.ravel() / (self.total_odds * int(np.count_nonzero(counted)))
         np.subtract.at(errors.ravel(), self._cells(classes), self.total_odds)
         output = errors @ (self.features * share).T
-        features = weights["output"].T @ errors
+        features = _product(weights["output"].T.copy(), errors)
         own, attended = features[:width], features[width:]
         own *= share
         attended *= share * self.scale
@@ -189,10 +191,12 @@ class Trainer:
         """Learn from one batch of windows."""
         gradients = ForwardPass(self.weights, self.shape, inputs).gradients(classes, counted)
         tokens, gradient = self._sum_by_token(inputs.ravel(), gradients.pop("embedding"))
-        squares, embedding = self.squares["embedding"], self.weights["embedding"]
-        squares[tokens] += np.einsum("tw,tw->t", gradient, gradient) / self.shape.width
-        gradient *= (self.learning_rate / np.sqrt(squares[tokens]))[:, None]
-        embedding[tokens] = embedding.take(tokens, axis=0) - gradient
+        squares, embedding, width = self.squares["embedding"], self.weights["embedding"], self.shape.width
+        squares[tokens] = sums = squares[tokens] + (gradient * gradient) @ np.full(width, 1 / width, np.float32)
+        gradient *= (self.learning_rate / np.sqrt(sums))[:, None]
+        # Rows are stored several times faster as single items.
+        row = np.dtype((np.void, embedding.strides[0]))
+        embedding.view(row).put(tokens, (embedding.take(tokens, axis=0) - gradient).view(row))
         for name, gradient in gradients.items():
             self.squares[name] += gradient * gradient
             rate = self.learning_rate * (QUERY_PACE if name == "query" else 1)
@@ -200,24 +204,37 @@ class Trainer:
 
     def _sum_by_token(self, tokens: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct tokens, found without sorting, and the sum of the gradient rows of each."""
-        tokens, places, width = tokens.astype(np.int64), np.arange(len(tokens)), self.shape.width
+        tokens, places = tokens.astype(np.int64), np.arange(len(tokens))
         self.slots[tokens] = places
-        distinct = tokens[self.slots[tokens] == places]
+        distinct = tokens.compress(self.slots[tokens] == places)
         self.slots[distinct] = places[: len(distinct)]
-        cells = np.arange(len(distinct) * width).reshape(-1, width).take(self.slots[tokens], axis=0)
-        sums = np.zeros(len(distinct) * width, np.float32)
-        # Unpickled weights hand down their own copy of the float type, with which ``at`` is 30 times slower.
-        np.add.at(sums, cells.ravel(), gradient.ravel().view(np.float32))
-        return distinct, sums.reshape(-1, width)
+        # Complex numbers add two floats at a time. The view also sheds the copy of the float type that unpickled
+        # weights hand down, with which ``at`` is 30 times slower.
+        items = gradient.view(np.float32 if self.shape.width % 2 else np.complex64)
+        sums = np.zeros(len(distinct) * items.shape[-1], items.dtype)
+        cells = np.arange(len(sums)).reshape(len(distinct), -1).take(self.slots[tokens], axis=0)
+        np.add.at(sums, cells.ravel(), items.ravel())
+        return distinct, sums.view(np.float32).reshape(len(distinct), -1)
 
 
 def quick_exp(scaled: np.ndarray) -> np.ndarray:
     """The exponential of logits times ``BITS_PER_LOGIT``, by writing a float's bits (Schraudolph, 1999).
 
     It runs straight between powers of two, up to 6% too high, and is several times faster. Both softmaxes
-    divide by the sum of these same values, so the probabilities still add up to one. ``scaled`` is overwritten.
+    divide by the sum of these same values, so the probabilities still add up to one. ``scaled`` may be clipped.
     """
     bound = LOGIT_BOUND * BITS_PER_LOGIT
-    bits = scaled.clip(-bound, bound, out=scaled).astype(np.int32)
+    if scaled.max() > bound or scaled.min() < -bound:
+        scaled.clip(-bound, bound, out=scaled)
+    bits = scaled.astype(np.int32)
     bits += BITS_OF_ONE
     return bits.view(np.float32)
+
+
+def _product(small: np.ndarray, wide: np.ndarray) -> np.ndarray:
+    """A matrix product in strips, which are small enough for BLAS to multiply without repacking them first."""
+    result = np.empty((len(small), wide.shape[1]), wide.dtype)
+    for start in range(0, wide.shape[1], STRIP_COLUMNS):
+        strip = slice(start, start + STRIP_COLUMNS)
+        np.matmul(small, wide[:, strip], out=result[:, strip])
+    return result

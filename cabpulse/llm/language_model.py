@@ -242,7 +242,7 @@ def _train_block(trainer: Trainer, windows: Windows, classes: np.ndarray, random
     order = random.permutation(len(windows.texts))
     for batch in np.array_split(order, math.ceil(len(order) / BATCH_WINDOWS)):
         targets = windows.targets.take(batch, axis=0)
-        trainer.step(windows.inputs[batch], classes.take(targets), targets >= 0)
+        trainer.step(windows.inputs.take(batch, axis=0), classes.take(targets, mode="wrap"), targets >= 0)
     return len(order)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,9 @@ from cabpulse.llm.texts import offsets_of
 BATCH_WINDOWS = 256
 SUBWORD_PSEUDO_COUNT = 0.1
 
+# Whole texts of about this many words together are scored at a time, so that their arrays stay in the cache.
+PIECE_WORDS = 30_000
+
 # Every word of the training texts gives up this much of its count to the words that the network spells.
 DISCOUNT = 0.75
 
@@ -68,34 +72,23 @@ class SubwordModel:
         uses = self.counts.in_words + SUBWORD_PSEUDO_COUNT
         return np.log(uses / np.bincount(self.classes, uses)[self.classes]).astype(np.float32)
 
+    @cached_property
+    def class_counts(self) -> SubwordCounts:
+        """The summed counts of each class."""
+        return SubwordCounts(*(np.bincount(self.classes, uses) for uses in self.counts))
+
     def windows(self, spellings: pa.ListArray) -> Windows:
         """The overlapping windows in which each subword, and each text's end, is a target exactly once."""
-        words = spellings.values
-        offsets = words.offsets.to_numpy()[spellings.offsets.to_numpy()]
-        return cut_windows(words.values.to_numpy(), offsets, len(self.classes) - 1, self.shape)
+        words = spellings.flatten()
+        offsets = _offsets(words)[_offsets(spellings)]
+        return cut_windows(words.flatten().to_numpy(), offsets, len(self.classes) - 1, self.shape)
 
     def score(self, spellings: pa.ListArray, counts: np.ndarray) -> Scores:
         """Score texts that are lists of words, each a list of subwords, given every word's count in training."""
-        logs, stops = self._predict(self.windows(spellings))
-
-        # A text's targets lie side by side from its first window on. ``firsts`` and ``ends`` are places among them.
-        word_offsets, offsets = spellings.offsets.to_numpy(), spellings.values.offsets.to_numpy().astype(np.int64)
-        lengths = np.diff(offsets[word_offsets])
-        starts = offsets_of(lengths // self.shape.stride + 1)[:-1] * self.shape.stride
-        shifts = np.repeat(starts - offsets[word_offsets[:-1]], np.diff(word_offsets))
-        firsts, follows, ends = offsets[:-1] + shifts, offsets[1:] + shifts, starts + lengths
-
-        openers = spellings.values.values.to_numpy().take(offsets[:-1])
-        classes, running = self.classes.take(openers), np.cumsum(logs, dtype=np.float64)
-        first_shares = self.log_shares.take(openers)
-        opened = logs.take(firsts) - first_shares - stops.take(firsts)
-        spelled = first_shares + running.take(follows - 1) - running.take(firsts) + stops.take(follows)
-
-        tokens, distinct = (np.bincount(self.classes, uses) for uses in self.counts)
-        guesses = (spelled + np.log1p(DISCOUNT * distinct).take(classes)).astype(np.float32)
-        blended = guesses.astype(np.float64)
-        np.log(counts - DISCOUNT + np.exp(blended), out=blended, where=counts > 0)
-        return Scores(opened + blended - np.log1p(tokens).take(classes), logs[ends] - stops[ends], guesses, lengths + 1)
+        offsets = _offsets(spellings)
+        cuts = pairwise([0, *np.flatnonzero(np.diff(offsets[:-1] // PIECE_WORDS)) + 1, len(spellings)])
+        pieces = [self._score_piece(spellings[first:end], counts[offsets[first] : offsets[end]]) for first, end in cuts]
+        return Scores(*map(np.concatenate, zip(*pieces)))
 
     def regrouped(self) -> SubwordModel:
         """The model with subwords in one class if attending to them has a similar effect on the predictions."""
@@ -114,6 +107,29 @@ class SubwordModel:
         }
         return replace(self, weights=weights, classes=classes, opening_classes=int(classes[continues].min()))
 
+    def _score_piece(self, spellings: pa.ListArray, counts: np.ndarray) -> Scores:
+        windows = self.windows(spellings)
+        logs, stops = self._predict(windows)
+
+        # A text's targets lie side by side from its first window on. ``firsts`` and ``ends`` are places among them.
+        word_offsets, offsets = _offsets(spellings), _offsets(spellings.flatten())
+        lengths = np.diff(offsets[word_offsets])
+        starts = offsets_of(lengths // self.shape.stride + 1)[:-1] * self.shape.stride
+        shifts = np.repeat(starts - offsets[word_offsets[:-1]], np.diff(word_offsets))
+        firsts, follows, ends = offsets[:-1] + shifts, offsets[1:] + shifts, starts + lengths
+
+        openers = windows.targets.ravel()[firsts].astype(np.int64)
+        classes, running = self.classes[openers], logs.astype(np.float64).cumsum()
+        first_shares = self.log_shares[openers]
+        opened = logs[firsts] - first_shares - stops[firsts]
+        spelled = first_shares + running[follows - 1] - running[firsts] + stops[follows]
+
+        tokens, distinct = self.class_counts
+        guesses = (spelled + np.log1p(DISCOUNT * distinct)[classes]).astype(np.float32)
+        blended = guesses.astype(np.float64)
+        np.log(counts - DISCOUNT + np.exp(blended), out=blended, where=counts > 0)
+        return Scores(opened + blended - np.log1p(tokens)[classes], logs[ends] - stops[ends], guesses, lengths + 1)
+
     def _predict(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
         """For every target its log probability, and the log probability that a word stops before it."""
         logs, stops = np.empty((2, *windows.targets.shape), np.float32)
@@ -121,7 +137,7 @@ class SubwordModel:
             batch = slice(start, start + BATCH_WINDOWS)
             targets = windows.targets[batch].astype(np.int64)
             network = ForwardPass(self.weights, self.shape, windows.inputs[batch])
-            logs[batch] = network.log_probabilities(self.classes.take(targets)) + self.log_shares.take(targets)
+            logs[batch] = network.log_probabilities(self.classes[targets]) + self.log_shares[targets]
             stops[batch] = network.log_probabilities_below(self.opening_classes)
         return logs.ravel(), stops.ravel()
 
@@ -162,3 +178,9 @@ def _means(rows: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> np.ndarra
 
 def _renumbered(groups: np.ndarray) -> np.ndarray:
     return np.unique(groups, return_inverse=True)[1]
+
+
+def _offsets(lists: pa.ListArray) -> np.ndarray:
+    """Where each list starts among the flattened values, also in a slice of an array."""
+    offsets = lists.offsets.to_numpy()
+    return offsets - np.int64(offsets[0])
