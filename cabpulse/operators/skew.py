@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabpulse.session import shuffle_partitions
@@ -19,6 +19,9 @@ from cabpulse.session import shuffle_partitions
 PIECE_ROWS_SETTING = "spark.cabpulse.skew.minPieceRows"
 DEFAULT_PIECE_ROWS = 25_000
 
+TASK_ROWS_SETTING = "spark.cabpulse.skew.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 # All hot keys together are cut into at most about this many pieces, however large the input is.
 # This bounds everything that is collected, put into a plan or broadcast on their behalf.
 MAX_PIECES = 32_768
@@ -32,11 +35,13 @@ class HotKeys:
     """The hot values of some key columns, identified by hash, so null keys can be hot too.
 
     A key that shares its hash with a hot one is treated as hot, which costs a little and is harmless.
+    ``partitions`` is the number of tasks that share the ordinary keys; None leaves that to Spark.
     """
 
     keys: tuple[str, ...]
     pieces: dict[int, int]
     piece_rows: int
+    partitions: int | None = None
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -62,9 +67,10 @@ class HotKeys:
 
     def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """Return the ordinary rows, partitioned by key, and the hot rows, if any, left where they are."""
+        layout = self.keys if self.partitions is None else (self.partitions, *self.keys)
         if not self:
-            return rows.repartition(*self.keys), None
-        return rows.where(~self.is_hot).repartition(*self.keys), rows.where(self.is_hot)
+            return rows.repartition(*layout), None
+        return rows.where(~self.is_hot).repartition(*layout), rows.where(self.is_hot)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_piece_rows: int | None = None) -> HotKeys:
@@ -94,9 +100,24 @@ def _heaviest_keys(rows: DataFrame, keys: Sequence[str], size: Column, min_piece
     counts = rows.withColumn("key_hash", F.xxhash64(*keys)).rollup("key_hash").agg(size.alias("size"))
     sizes = dict(counts.where(F.col("size") >= 2 * min_piece_rows).orderBy(F.desc("size")).take(budget))
 
-    piece_rows = max(min_piece_rows, math.ceil(sizes.pop(None, 0) / budget))
+    total = sizes.pop(None, 0)
+    piece_rows = max(min_piece_rows, math.ceil(total / budget))
     pieces = {key_hash: math.ceil(size / piece_rows) for key_hash, size in sizes.items() if size >= 2 * piece_rows}
-    return HotKeys(tuple(keys), pieces, piece_rows)
+    return HotKeys(tuple(keys), pieces, piece_rows, _partitions_for(rows.sparkSession, total))
+
+
+def _partitions_for(spark: SparkSession, row_count: float) -> int | None:
+    """Enough partitions to bound the rows of a task, or None if one partition per core does that already.
+
+    Left to itself, Spark never adds partitions, and it merges them by their compressed size. Narrow rows take
+    many times that size in the hash tables and sorts of a task, whose memory would then grow with the input.
+    """
+    needed = math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    usual = shuffle_partitions(spark)
+    if needed <= min(usual, spark.sparkContext.defaultParallelism):
+        return None
+    # With fewer partitions than usual, a later join would shuffle the rows again.
+    return max(needed, usual)
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]) -> DataFrame:

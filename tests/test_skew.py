@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cabpulse.analytics import duckdb_sql, queries
 from cabpulse.operators import timeline
-from cabpulse.operators.skew import find_hot_keys, salted_join
+from cabpulse.operators.skew import TASK_ROWS_SETTING, find_hot_keys, per_key, salted_join
 from cabpulse.operators.timeline import Timeline
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame, rows_of, run_duckdb, settings
 
 
 @pytest.fixture
@@ -44,6 +45,22 @@ def test_a_hot_key_is_cut_evenly_even_within_one_instant(lopsided):
     assert cut.rows().where("key = 0 AND position <> id / 3 + 1").isEmpty()
 
 
+@pytest.mark.parametrize("row_count", [60_000, 300_000])
+def test_the_rows_of_a_task_do_not_grow_with_the_input(spark, row_count):
+    rows = spark.range(row_count).withColumn("key", F.col("id") % 5_000)
+    with settings(spark, {TASK_ROWS_SETTING: "5000"}):
+        distinct = per_key(rows, ["key"], lambda part: part.distinct())
+        sizes = [size for _, size in rows_of(distinct.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == row_count
+    assert max(sizes) < 7_500
+
+
+def test_bounding_the_rows_of_a_task_keeps_the_account_of_the_loads(spark, hostile_data, small_pieces):
+    with settings(spark, {TASK_ROWS_SETTING: "100", "spark.sql.shuffle.partitions": "2"}):
+        account = queries.dedup_across_batches(spark, hostile_data)
+        assert_same_rows(account, run_duckdb(duckdb_sql.DEDUP_ACROSS_BATCHES, hostile_data))
+
+
 def test_measures_over_pieces_equal_plain_windows(events, small_pieces):
     ordered = Timeline.of(events, ["key"], ["time", "seq"])
     assert ordered.hot.select("key").distinct().count() == 2
