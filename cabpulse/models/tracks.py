@@ -1,26 +1,25 @@
 """Telling apart the devices that report under one taxi id.
 
 An id is shared if its position keeps jumping. Its reports are then linked into tracks, across short silences
-first and across longer ones afterwards. In each step, the open ends of tracks are joined to the open starts
-within a car's reach, by time bucket and cube of space, and the pairs are scored by a motion model. An end
+first and across longer ones afterwards. In each step, the open ends of tracks meet the open starts within a
+car's reach, by time bucket and cube of space, and look for their best partner under a motion model. An end
 and a start are linked if each is the other's best. The model alone decides; the cubes only divide the work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cabpulse.functions.geo import cube_of, cubes_near, hop_hours, is_jump, is_located, point_in_space
 from cabpulse.functions.times import HOUR_US, SECOND_US, bucket_number, floor_quotient, micros_between
+from cabpulse.models.motion import AXES, MISMATCH_COSTS, best_pairs, reach_m
 from cabpulse.operators.components import connected_components
 from cabpulse.operators.pings import ARRIVAL_ORDER, DEVICE_ORDER, REPORT_KEY, usable_pings
 from cabpulse.operators.ranking import first_per_group
 from cabpulse.operators.skew import find_hot_keys, salted_join
 from cabpulse.operators.timeline import Timeline, next_row, previous_row
-from cabpulse.session import checkpoint
+from cabpulse.session import checkpoint, measured
 
 # An id is shared if, in some hour, this many of its hops and this share of them are jumps.
 MIN_JUMPS = 10
@@ -29,34 +28,13 @@ MIN_JUMP_SHARE = 0.2
 # For each step, the longest silence that it bridges, in seconds, and the highest cost that it accepts.
 LINK_STEPS = ((35, 24.0), (35, 26.0), (150, 28.0), (900, 30.0), (3_600, 31.0))
 
-# A car's reach. It may go somewhat faster than it reported, but after a while it turns and wanders.
-REACH_SLACK_M = 50.0
-SPEED_SLACK_M_PER_S = 10.0
-STRAIGHT_SECONDS = 120.0
-
-# Where it is expected. Speed and heading predict for a while; the error grows with time and with their change.
-PREDICTED_SECONDS = 60.0
-FIX_ERROR_M = 6.0
-DRIFT_M_PER_S = 1.0
-TURN_ERROR = 0.35
-DEGREES_OF_FREEDOM = 3
-
-# Costs are negative log-likelihoods. A device mostly reports at its usual pace and keeps its traits.
-USUAL_SECONDS = 5.0
-PACE_COST = 5.0
-CADENCE_TOLERANCE = 0.2
-CADENCE_COST = 4.0
-LONE_REPORT_COST = 3.0
-WHOLE_SECONDS_COST = 3.0
-MISMATCH_COSTS = {"operator": 4.0, "device": 8.0, "app_version": 8.0}
-
-# A cube is this many times as wide as a standing car's reach. At a crowded stand every start meets every
-# end, so far fewer rows than usual make a task's fill.
+# A bucket holds as many of a step's silences as fit into this time, and at least one. A cube is this many times
+# as wide as a standing car's reach in a bucket. Few reports then lie near a border and are sent across it.
+BUCKET_SECONDS = 300
 CUBE_REACHES = 4.0
-STARTS_PER_TASK = 1_000
+STARTS_PER_TASK = 10_000
 
-_AXES = ("x", "y", "z")
-_CELL = ["taxi", "bucket", *[f"cube_{axis}" for axis in _AXES]]
+_CELL = ["taxi", "bucket", *[f"cube_{axis}" for axis in AXES]]
 
 
 def split_tracks(pings: DataFrame, cube_reaches: float = CUBE_REACHES) -> DataFrame:
@@ -68,7 +46,7 @@ def split_tracks(pings: DataFrame, cube_reaches: float = CUBE_REACHES) -> DataFr
     """
     usable = usable_pings(pings)
     hot_taxis = find_hot_keys(usable, ["taxi"])
-    shared = checkpoint(shared_ids(pings))
+    shared = measured(shared_ids(pings))
     columns = ["seq", "taxi", "timestamp_utc", "received_at"]
 
     traits = [F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in MISMATCH_COSTS]
@@ -76,13 +54,13 @@ def split_tracks(pings: DataFrame, cube_reaches: float = CUBE_REACHES) -> DataFr
     reports = checkpoint(first_per_group(interleaved, [*REPORT_KEY, "lat", "lon"], ARRIVAL_ORDER))
     placed = _place_unlocated(reports.join(_chains(reports.where(is_located()), cube_reaches), "seq", "left"))
     track_id = F.concat("taxi", F.lit("#"), "first_seq")
-    named = placed.select(*columns, F.lit(True).alias("is_shared"), track_id.alias("track_id"))
+    named = checkpoint(placed.select(*columns, F.lit(True).alias("is_shared"), track_id.alias("track_id")))
     ordinary = salted_join(usable.select(columns), shared, hot_taxis, "left_anti")
     tracked = named.unionByName(ordinary.withColumns({"is_shared": F.lit(False), "track_id": F.col("taxi")}))
 
     track = ["taxi", "track_id"]
     ordered = (
-        Timeline.of(checkpoint(tracked), track, DEVICE_ORDER)
+        Timeline.of(tracked, track, DEVICE_ORDER)
         .transform(lambda rows: first_per_group(rows, ["timestamp_utc", *track], ARRIVAL_ORDER))
         .annotate(previous=previous_row("timestamp_utc"))
         .rows()
@@ -112,7 +90,7 @@ def _chains(reports: DataFrame, cube_reaches: float) -> DataFrame:
     edges = reports.select(F.col("seq").alias("source"), F.col("seq").alias("target"))
     for seconds, max_cost in LINK_STEPS:
         ends = checkpoint(ends)
-        links = checkpoint(_mutual_best(_candidates(ends, seconds, cube_reaches).where(F.col("cost") < max_cost)))
+        links = checkpoint(_mutual_best(_candidates(ends, seconds, max_cost, cube_reaches)))
         edges = edges.union(links.select("source", "target"))
         ends = _close_ends(ends, links)
 
@@ -144,8 +122,8 @@ def _loose_ends(reports: DataFrame) -> DataFrame:
         "seq",
         F.unix_micros("timestamp_utc").alias("time_us"),
         speed.alias("speed"),
-        *[(1000 * km).alias(axis) for axis, km in zip(_AXES, point_in_space())],
-        *[F.coalesce(F.nanvl(part, F.lit(0.0)), F.lit(0.0)).alias(f"v{axis}") for axis, part in zip(_AXES, velocity)],
+        *[(1000 * km).alias(axis) for axis, km in zip(AXES, point_in_space())],
+        *[F.coalesce(F.nanvl(part, F.lit(0.0)), F.lit(0.0)).alias(f"v{axis}") for axis, part in zip(AXES, velocity)],
         *MISMATCH_COSTS,
         F.lit(None).cast("double").alias("cadence"),
         F.lit(True).alias("is_start"),
@@ -153,60 +131,48 @@ def _loose_ends(reports: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(ends: DataFrame, seconds: int, cube_reaches: float) -> DataFrame:
-    """Every pair of an end and a start that follows within ``seconds`` and within reach, with its ``cost``."""
-    bucket = floor_quotient(F.col("time_us"), seconds * SECOND_US)
-    place_km = [F.col(axis) / 1000 for axis in _AXES]
-    side_km = cube_reaches * _reach_m(0.0, seconds) / 1000
-    report = F.struct(*ends.drop("taxi", "is_start", "is_end").columns)
-
-    starts = ends.where("is_start").select("taxi", bucket, *cube_of(place_km, side_km), report).toDF(*_CELL, "start")
-    around = cubes_near(place_km, _reach_m(F.col("speed"), seconds) / 1000, side_km)
-    probes = ends.where("is_end").select("taxi", F.array(bucket, bucket + 1), *around, report).toDF(*_CELL, "end")
-    for name in _CELL[1:]:
-        probes = probes.withColumn(name, F.explode(name))
-
-    start, end = F.col("start"), F.col("end")
-    elapsed = (start["time_us"] - end["time_us"]) / SECOND_US
-    in_reach = _squared(start[axis] - end[axis] for axis in _AXES) <= _squared([_reach_m(end["speed"], elapsed)])
-    pairs = salted_join(starts, probes, find_hot_keys(starts, _CELL, STARTS_PER_TASK))
-    return pairs.where((elapsed > 0) & (elapsed <= seconds) & in_reach).select(
-        end["seq"].alias("source"),
-        start["seq"].alias("target"),
-        elapsed.alias("elapsed"),
-        (_motion_cost(end, start, elapsed) + _habit_cost(end, start, elapsed)).alias("cost"),
-    )
-
-
-def _reach_m(speed: Column | float, seconds: Column | float) -> Column | float:
-    return REACH_SLACK_M + (speed + SPEED_SLACK_M_PER_S) * seconds / (1 + seconds / STRAIGHT_SECONDS) ** 0.5
-
-
-def _motion_cost(end: Column, start: Column, elapsed: Column) -> Column:
-    """How far a start is from where the two velocities put it, under a heavy-tailed Student distribution."""
-    predicted = F.least(elapsed, F.lit(PREDICTED_SECONDS))
-    velocities = [(end[f"v{axis}"], start[f"v{axis}"]) for axis in _AXES]
-    miss = _squared(start[axis] - end[axis] - sum(both) * predicted / 2 for axis, both in zip(_AXES, velocities))
-    turning = [TURN_ERROR * predicted * (after - before) for before, after in velocities]
-    variance = _squared([F.lit(FIX_ERROR_M), DRIFT_M_PER_S * elapsed, *turning])
-    return F.log(variance) + (DEGREES_OF_FREEDOM / 2 + 1) * F.log1p(miss / variance / DEGREES_OF_FREEDOM)
+def _candidates(ends: DataFrame, seconds: int, max_cost: float, cube_reaches: float) -> DataFrame:
+    """A few pairs per report, with their ``cost``: among them each end's best start, and that start's best end.
 
-
-def _habit_cost(end: Column, start: Column, elapsed: Column) -> Column:
-    """How unlike one device the two reports are. A lone report is often a bad fix, and a poor bridge."""
-    cadence_change = F.abs(F.log(start["cadence"] / end["cadence"]))
-    breaches = [
-        (cadence_change > CADENCE_TOLERANCE, CADENCE_COST),
-        (cadence_change.isNull() & (elapsed > PREDICTED_SECONDS), LONE_REPORT_COST),
-        ((start["time_us"] % SECOND_US == 0) != (end["time_us"] % SECOND_US == 0), WHOLE_SECONDS_COST),
-        *[(start[name] != end[name], cost) for name, cost in MISMATCH_COSTS.items()],
-    ]
-    pace = PACE_COST * F.abs(F.log(F.least(elapsed, F.lit(PREDICTED_SECONDS)) / USUAL_SECONDS))
-    return pace + sum(F.when(breach, cost).otherwise(0.0) for breach, cost in breaches)
-
-
-def _squared(vector: Iterable[Column]) -> Column:
-    return sum(part * part for part in vector)
+    A tick lasts ``seconds``. A crowded cell is cut into slices of whole ticks, and if that is not enough, its
+    starts are salted too.
+    """
+    ticks = max(1, BUCKET_SECONDS // seconds)
+    tick = floor_quotient(F.col("time_us"), seconds * SECOND_US)
+    place_km = [F.col(axis) / 1000 for axis in AXES]
+    side_km = cube_reaches * reach_m(0.0, ticks * seconds) / 1000
+
+    starts = ends.where("is_start").withColumns(dict(zip(_CELL[2:], cube_of(place_km, side_km))))
+    probes = ends.where("is_end")
+    for name, cubes in zip(_CELL[2:], cubes_near(place_km, reach_m(F.col("speed"), seconds) / 1000, side_km)):
+        probes = probes.withColumn(name, F.explode(cubes))
+    crowded = find_hot_keys(starts.withColumn("bucket", floor_quotient(tick, ticks)), _CELL, STARTS_PER_TASK)
+    slices, salts = F.least("spread", F.lit(ticks)), F.ceil(F.col("spread") / ticks)
+
+    def slice_of(edge: Column) -> Column:
+        inside = F.least(F.greatest(edge - F.col("bucket") * ticks, F.lit(0)), F.lit(ticks - 1))
+        return F.floor(inside * slices / ticks)
+
+    def pieces(reports: DataFrame, edges: tuple[Column, Column], salt: Column) -> GroupedData:
+        placed = (
+            reports.withColumn("bucket", F.explode(F.sequence(*[floor_quotient(edge, ticks) for edge in edges])))
+            .withColumn("spread", crowded.spread)
+            .withColumn("slice", F.explode(F.sequence(*map(slice_of, edges))))
+            .withColumn("salt", salt)
+            .drop("spread", "is_start", "is_end")
+        )
+        # Naming the columns anew keeps Spark from confusing the two sides, which come from one table.
+        return placed.toDF(*placed.columns).groupBy(*_CELL, "slice", "salt")
+
+    # A start also goes to the ticks beside its own, so that an end at a border finds its successor and stops early.
+    start_pieces = pieces(starts, (tick - 1, tick + 1), F.pmod(F.xxhash64("seq"), salts))
+    end_pieces = pieces(probes, (tick, tick + 1), F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    seq_type = ends.schema["seq"].dataType.simpleString()
+    pairs = end_pieces.cogroup(start_pieces).applyInArrow(
+        lambda earlier, later: best_pairs(earlier, later, seconds, max_cost),
+        f"source {seq_type}, target {seq_type}, elapsed double, cost double",
+    )
+    return pairs.where(F.col("cost") < max_cost)
 
 
 def _mutual_best(candidates: DataFrame) -> DataFrame:
